@@ -1,0 +1,36 @@
+"""Questions about folders, answered by the cluster's file system and not the local disk."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(settings), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def parent_names(spark: SparkSession, glob: str) -> list[str]:
+    """The names of the folders that hold the files matching ``glob``."""
+    file_system, location = _locate(spark, glob)
+    return [match.getPath().getParent().getName() for match in file_system.globStatus(location)]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def create_temporary(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

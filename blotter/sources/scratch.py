@@ -1,0 +1,49 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blotter.sources import folders
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder named by ``spark.checkpoint.dir``."""
+    return f"{_shared_folder(spark)}/blotter/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a table in the shared folder that lasts until the application ends.
+
+    This cuts the lineage as a checkpoint does. Being Parquet, the table also lets later steps
+    prune columns, and gives the planner its true size for choosing a join strategy.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    folders.create_temporary(spark, folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while several outputs are written from them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
