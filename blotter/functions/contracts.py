@@ -9,7 +9,7 @@ other rule is refused rather than half checked.
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column
@@ -56,7 +56,7 @@ _BROKEN_WHEN = {
     "exclusiveMinimum": lambda value, bound: value.compare("<=", bound),
     "maximum": lambda value, bound: value.compare(">", bound),
     "exclusiveMaximum": lambda value, bound: value.compare(">=", bound),
-    "enum": lambda value, options: value.present & ~any_of(map(value.equals, options)),
+    "enum": lambda value, options: value.present & ~value.is_one_of(options),
     "format": _wrong_format,
 }
 _OBJECT_KEYWORDS = {"required", "properties", "additionalProperties"}
@@ -73,6 +73,10 @@ class _Rule:
     missing_key: str | None = None
     unknown_keys: Column | None = None
 
+    def only_if(self, condition: Column) -> "_Rule":
+        keys = None if self.unknown_keys is None else F.when(condition, self.unknown_keys)
+        return replace(self, broken=self.broken & condition, unknown_keys=keys)
+
     @property
     def location(self) -> str:
         return " -> ".join(self.path)
@@ -118,12 +122,28 @@ class ContractCheck:
 
     Violations are ordered by path, so those of the payload as a whole come first. ``format`` is an
     annotation unless ``check_formats`` is set, as JSON Schema prescribes.
+
+    The reports evaluate all rules side by side and not one behind another's condition. Spark then
+    extracts each field once, and the generated method stays small enough for the JIT compiler.
     """
 
     def __init__(self, payload: Json, contract: Contract, check_formats: bool = False):
         unparsable = _Rule((), "json", ~payload.present)
         self._rules = [unparsable, *_rules(payload, contract, check_formats)]
 
+    @classmethod
+    def chosen_by(
+        cls, column: str, payload: Json, contracts: Mapping[str, Contract], check_formats: bool
+    ) -> "ContractCheck":
+        """Apply to each row the contract that its ``column`` names. Rows without one pass."""
+        combined = cls(payload, {})
+        combined._rules = [
+            rule.only_if(holds(F.col(column) == name))
+            for name, contract in contracts.items()
+            for rule in cls(payload, contract, check_formats)._rules
+        ] or [_Rule((), "json", F.lit(False))]
+        return combined
+
     @property
     def passed(self) -> Column:
         """Whether no rule is broken."""
@@ -137,13 +157,11 @@ class ContractCheck:
     @property
     def first_violation(self) -> Column:
         """A struct with the ``path`` and ``message`` of the first violation, or null."""
-
-        def described(rule: _Rule) -> Column:
-            return F.struct(
-                F.lit(rule.location).alias("path"), F.lit(rule.message).alias("message")
-            )
-
-        return F.coalesce(*[F.when(rule.broken, described(rule)) for rule in self._rules])
+        numbers = [F.when(rule.broken, number) for number, rule in enumerate(self._rules)]
+        first = F.least(*numbers, F.lit(None))
+        paths = F.lit([rule.location for rule in self._rules]).alias("path")
+        messages = F.lit([rule.message for rule in self._rules]).alias("message")
+        return F.get(F.arrays_zip(paths, messages), first)
 
     @property
     def bad_keys(self) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import all_of, any_of
-from blotter.functions.payload import Json
+from blotter.functions.payload import Json, Payload
 
 Pattern = Mapping[str, Any]
 
@@ -64,4 +64,4 @@ def needs_payload(pattern: Pattern) -> Column:
 
 def event_matches(pattern: Pattern) -> Column:
     """Whether an envelope, with its payload parsed, matches the pattern."""
-    return envelope_matches(pattern) & _value_matches(Json(), pattern.get("detail", {}))
+    return envelope_matches(pattern) & _value_matches(Payload(), pattern.get("detail", {}))

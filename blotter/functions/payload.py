@@ -7,8 +7,9 @@ apart what ``from_json`` blurs: an absent key, a JSON null, and a value of the w
 import operator
 import re
 import secrets
+from collections.abc import Sequence
 from decimal import Decimal
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from blotter.schemas import AMOUNT
 PARSED = "parsed"
 
 Number = int | float | Decimal
+Constant = str | bool | Number | None
 
 COMPARISONS = {
     "<": operator.lt,
@@ -44,47 +46,57 @@ _JSON_TYPES = {
 }
 _TYPE_PREFIX_LENGTH = 2
 
+_MEMBERS = "map<string,variant>"
 _END_MARKER = secrets.token_hex(8)
 
 
 def with_json(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add ``parsed``: the text as a variant, or null unless it is exactly one JSON value.
+    """Add ``parsed``, for ``Payload`` to read. It is null unless the text is one JSON value.
 
     Spark stops reading after the first value and ignores whatever follows it. So the text is
     parsed as the first element of an array, and counts only if the next element is the marker.
     """
     bracketed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARKER}"]'))
     complete = F.try_variant_get(PARSED, "$[1]", "string") == _END_MARKER
-    value = F.when(complete, F.try_variant_get(PARSED, "$[0]", "variant"))
-    return compute_once(rows.withColumn(PARSED, F.try_parse_json(bracketed)), PARSED, value)
+    members = F.col("_members")
+    other = F.when(members.isNull(), F.try_variant_get(PARSED, "$[0]", "variant"))
+    value = F.when(complete, F.struct(members.alias("members"), other.alias("other")))
+    return (
+        rows.withColumn(PARSED, F.try_parse_json(bracketed))
+        .withColumn("_members", F.try_variant_get(PARSED, "$[0]", _MEMBERS))
+        .transform(compute_once, PARSED, value)
+        .drop("_members")
+    )
 
 
 def with_payload(envelopes: DataFrame, only: Column | None = None) -> DataFrame:
     """Add ``parsed`` for the envelopes' ``detail``, unless an earlier step already has.
 
-    With ``only``, payloads of other envelopes are not parsed and read as null.
+    A missing payload counts as an empty object. With ``only``, the payloads of other envelopes are
+    not parsed and read as null.
     """
     if PARSED in envelopes.columns:
         return envelopes
-    return with_json(envelopes, "detail" if only is None else F.when(only, F.col("detail")))
+    text = F.coalesce("detail", F.lit("{}"))
+    return with_json(envelopes, text if only is None else F.when(only, text))
 
 
 class Json:
-    """A JSON value in every row; by default the ``parsed`` column.
+    """A JSON value in every row, held in a variant column.
 
-    ``Json()["price"].compare(">", 100)`` is an ordinary Column. Predicates are never null.
+    ``trade["price"].compare(">", 100)`` is an ordinary Column. Predicates are never null.
     """
 
-    def __init__(self, value: ColumnOrName = PARSED):
+    def __init__(self, value: ColumnOrName):
         self.value = as_column(value)
 
     def __getitem__(self, key: str) -> "Json":
-        if re.fullmatch(r"\w+", key):
-            return Json(F.try_variant_get(self.value, f"$.{key}", "variant"))
-        return Json(F.try_element_at(self.members, F.lit(key)))
+        return Json(self.members[key])
 
     def at(self, path: str) -> "Json":
-        """The value at a JSON path such as ``$.instrument_metadata.sector``."""
+        """The value at a JSON path such as ``$.instrument_metadata.sector`` or ``$.tags[0]``."""
+        if re.fullmatch(r"\$(\.\w+)+", path):
+            return reduce(Json.__getitem__, path.split(".")[1:], self)
         return Json(F.try_variant_get(self.value, path, "variant"))
 
     def _as(self, spark_type: str) -> Column:
@@ -122,7 +134,7 @@ class Json:
     @cached_property
     def members(self) -> Column:
         """An object as a map from key to variant; null for other values."""
-        return self._as("map<string,variant>")
+        return self._as(_MEMBERS)
 
     @cached_property
     def text(self) -> Column:
@@ -155,12 +167,23 @@ class Json:
         """
         if sign not in COMPARISONS:
             raise ValueError(f"unknown comparison: {sign!r}")
-        relation = COMPARISONS[sign]
+        relation, rough_bound = COMPARISONS[sign], float(bound)
+        if_above, if_below, if_equal = relation(1, 0), relation(0, 1), relation(0, 0)
         exactly = relation(self._as("decimal(38,20)"), F.lit(Decimal(str(bound))))
-        tie_break = F.when(self.double == float(bound), exactly)
-        return F.coalesce(tie_break, relation(self.double, float(bound)), F.lit(False))
-
-    def equals(self, constant: str | bool | Number | None) -> Column:
+        return (
+            F.when(~self.is_a("number"), False)
+            .when(self._as("double") > rough_bound, if_above)
+            .when(self._as("double") < rough_bound, if_below)
+            .otherwise(F.coalesce(exactly, F.lit(if_equal)))
+        )
+
+    def is_one_of(self, constants: Sequence[Constant]) -> Column:
+        """Whether the value equals any of these JSON constants."""
+        if all(isinstance(constant, str) for constant in constants):
+            return holds(self.string.isin(list(constants)))
+        return any_of(map(self.equals, constants))
+
+    def equals(self, constant: Constant) -> Column:
         """Whether the value is this JSON constant; ``"5"`` does not equal ``5``."""
         if constant is None:
             return self.is_a("null")
@@ -185,6 +208,23 @@ class Json:
         return columns
 
 
+class Payload(Json):
+    """The whole document that ``with_json`` or ``with_payload`` has parsed.
+
+    An object is kept as a map of its members, in which a key is found many times faster than in a
+    variant.
+    """
+
+    def __init__(self):
+        members, other = F.col(PARSED)["members"], F.col(PARSED)["other"]
+        super().__init__(F.coalesce(other, F.to_variant_object(members)))
+        self.members = members
+        self.present = F.col(PARSED).isNotNull()
+
+    def is_a(self, json_type: str) -> Column:
+        return self.members.isNotNull() if json_type == "object" else super().is_a(json_type)
+
+
 def json_object(*fields: ColumnOrName) -> Column:
     """The fields as the text of a JSON object, nulls included."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

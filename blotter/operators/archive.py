@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import policy
 from blotter.functions.patterns import Pattern
-from blotter.functions.payload import Json, with_payload
+from blotter.functions.payload import Payload, with_payload
 from blotter.functions.times import SECOND, as_utc, period_start, utc_date
 from blotter.operators.keyed import latest_per_key
 from blotter.operators.ordering import number_rows
@@ -49,7 +49,7 @@ def replay_events(
 def restore_trades(archive: DataFrame, as_of: datetime) -> DataFrame:
     """The latest valid version of every trade published before ``as_of``."""
     valid = valid_trade_events(published_between(archive, end=as_of))
-    versions = valid.select(*Json().decode(TRADE), *EVENT_ORDER)
+    versions = valid.select(*Payload().decode(TRADE), *EVENT_ORDER)
     return with_trade_date(latest_per_key(versions, ["trade_id"], EVENT_ORDER))
 
 
@@ -59,7 +59,7 @@ def sample_events(archive: DataFrame, fraction: float = 0.1, seed: int = 0) -> D
     The draw is a hash of the trade id, or of the event id for other events, so it does not depend
     on what else the archive holds.
     """
-    trade_id = Json()["trade_id"].identifier
+    trade_id = Payload()["trade_id"].identifier
     unit = F.xxhash64(F.lit(seed), trade_id.isNull(), F.coalesce(trade_id, "event_id"))
     draw = F.shiftrightunsigned(unit, 64 - _HASH_BITS) / 2**_HASH_BITS
     return with_payload(archive).where(draw < fraction).select(*archive.columns).distinct()
@@ -110,8 +110,8 @@ def bus_throughput(archive: DataFrame) -> DataFrame:
 def log_account(envelopes: DataFrame) -> DataFrame:
     """Per producer, event type and day, the envelopes and the distinct records that they carry."""
     is_credit = F.col("detail_type") == policy.CREDIT_DECISION_MADE
-    record_id = F.when(is_credit, Json()["application_id"].string).otherwise(
-        Json()["trade_id"].string
+    record_id = F.when(is_credit, Payload()["application_id"].string).otherwise(
+        Payload()["trade_id"].string
     )
     return (
         with_payload(envelopes)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import compute_once, first_label, present_values
-from blotter.functions.payload import Json, with_payload
+from blotter.functions.payload import Payload, with_payload
 from blotter.functions.text import is_filled
 from blotter.functions.times import micros, micros_between
 from blotter.operators.archive import EVENT_ORDER
@@ -25,7 +25,7 @@ _CHUNK_ID = r"(?s)^(.{36})-[0-9]+\z"
 def _events_of_trades(envelopes: DataFrame, *detail_types: str) -> DataFrame:
     """The events of these types that name a trade, with ``trade_id`` and the payload parsed."""
     parsed = with_payload(envelopes.where(F.col("detail_type").isin(*detail_types)))
-    named = compute_once(parsed, "trade_id", Json()["trade_id"].identifier)
+    named = compute_once(parsed, "trade_id", Payload()["trade_id"].identifier)
     return named.where(F.col("trade_id").isNotNull())
 
 
@@ -86,7 +86,7 @@ def enrichment_lag(envelopes: DataFrame, goal: timedelta = LATENCY_GOAL) -> Data
 
 def reconcile_with_lake(envelopes: DataFrame, trades: DataFrame) -> DataFrame:
     """Whether each trade on the bus is in the lake once, and with its latest published values."""
-    trade = Json()
+    trade = Payload()
     values = {
         "instrument": trade["instrument"].string,
         "direction": trade["direction"].string,
@@ -130,7 +130,7 @@ def report_status(trades: DataFrame, traders: DataFrame, envelopes: DataFrame) -
     )
     downloads = (
         with_payload(envelopes.where(F.col("detail_type") == REPORT_DOWNLOADED))
-        .groupBy(*[Json()[key].string.alias(key) for key in ("bank", "report_date")])
+        .groupBy(*[Payload()[key].string.alias(key) for key in ("bank", "report_date")])
         .agg(
             F.count_distinct("event_id").alias("download_count"),
             F.max("published_at").alias("last_download"),
@@ -160,7 +160,7 @@ def correlation_groups(envelopes: DataFrame) -> DataFrame:
     def marked(kind: str, identifier: Column) -> Column:
         return F.concat(F.lit(f"{kind}:"), identifier)
 
-    payload = Json()
+    payload = Payload()
     call = marked("call", F.regexp_replace(payload["correlation_id"].identifier, _CHUNK_ID, "$1"))
     records = present_values(
         marked(kind, payload[f"{kind}_id"].identifier) for kind in ("trade", "application")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import any_of, first_label
 from blotter.functions.contracts import Contract
-from blotter.functions.payload import Json, with_payload
+from blotter.functions.payload import Json, Payload, with_json
 from blotter.operators.keyed import lookup
 from blotter.operators.ordering import number_rows
 from blotter.policy import PUBLISHED_CONTRACT, TRADE_EXECUTED
@@ -28,9 +28,9 @@ def _shapes(envelopes: DataFrame) -> DataFrame:
     members = F.col("members")
     json_types = F.transform(F.map_values(members), lambda value: Json(value).json_type)
     return (
-        with_payload(envelopes)
-        .where(Json().is_a("object"))
-        .withColumn("members", Json().members)
+        with_json(envelopes, "detail")
+        .where(Payload().is_a("object"))
+        .withColumn("members", Payload().members)
         .groupBy("detail_type", F.map_keys(members).alias("fields"), json_types.alias("json_types"))
         .agg(
             F.count_distinct("event_id").alias("event_count"),

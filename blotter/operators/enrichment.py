@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import first_label
 from blotter.functions.money import notional
-from blotter.functions.payload import PARSED, Json, with_json
+from blotter.functions.payload import PARSED, Payload, with_json
 from blotter.functions.text import is_filled
 from blotter.operators.keyed import lookup
 from blotter.operators.ordering import look_back
@@ -16,7 +16,7 @@ METADATA_FIELDS = ["sector", "currency", "exchange", "market_cap", "industry"]
 
 
 def _messages(batches: DataFrame, records: Column) -> DataFrame:
-    body = Json()
+    body = Payload()
     reasons = {
         "UNPARSABLE": ~body.present,
         "NOT_OBJECT": ~body.is_a("object"),

@@ -19,11 +19,19 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``. The input partition breaks ties, so even a mass of copies is split."""
+    """Add ``_slice``, and give each slice a task.
+
+    The input partition breaks ties, so even a mass of copies is split. The number of slices is
+    fixed, because Spark would merge slices by their compressed size, which copies hardly have.
+    """
+    settings = rows.sparkSession.conf
+    widest = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    slices = int(widest or settings.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_slice")
+        .repartitionByRange(slices, *keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(slices, "_slice")
     )
 
 
@@ -80,7 +88,7 @@ def look_back(
             }
         )
     )
-    # At most two rows for each shuffle partition, however large the table.
+    # At most two rows for each slice, however large the table.
     carried_in = F.broadcast(_carried_in(scanned, keys, totals, latest))
 
     before, carried, zero = F.col("_before"), F.col("_carried"), F.lit(0)

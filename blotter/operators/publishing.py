@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotter import policy
 from blotter.functions.columns import ColumnOrName, first_label, holds
 from blotter.functions.contracts import ContractCheck
-from blotter.functions.payload import Json, json_object, with_json, with_members
+from blotter.functions.payload import Json, Payload, json_object, with_json, with_members
 from blotter.functions.text import non_empty, uuid_per
 from blotter.functions.times import iso_text
 from blotter.operators.ordering import number_rows
@@ -87,7 +87,7 @@ def producer_error(trade: Json) -> Column:
 
 def check_trades(submissions: DataFrame) -> DataFrame:
     """Add the ``error`` of each submitted ``payload``, and its fields as variants of any type."""
-    trade = Json()
+    trade = Payload()
     fields = [trade[name].value.alias(name) for name in _SUBMITTED_FIELDS]
     return with_json(submissions, "payload").select(
         *submissions.columns, producer_error(trade).alias("error"), *fields
@@ -174,7 +174,7 @@ def enriched_events(enriched: DataFrame, bus: str = policy.DEFAULT_BUS) -> DataF
         "enrichment_timestamp": iso_text("enrichment_timestamp"),
         "enrichment_run_id": F.col("enrichment_run_id"),
     }
-    detail = with_members(F.col("body"), Json(), additions)
+    detail = with_members(F.col("body"), Payload(), additions)
     envelope = _envelope(
         policy.ENRICHMENT_SOURCE, policy.TRADE_ENRICHED, detail, bus, "received_at"
     )

@@ -21,6 +21,7 @@ from blotter.operators.trades import (
     with_event_time,
 )
 from blotter.policy import BUY, INGEST_CONTRACT, LATENCY_GOAL, PRICE_CEILING, SELL
+from blotter.sources.scratch import materialize
 
 RELEASED, HELD = "RELEASED", "HELD"
 
@@ -116,8 +117,9 @@ def quality_scorecard(trades: DataFrame) -> DataFrame:
 def landing_delays(trades: DataFrame, goal: timedelta = LATENCY_GOAL) -> DataFrame:
     """How long trades took to reach the lake, per exchange and trade date."""
     day, delay = ["exchange", "trade_date"], F.col("delay")
-    delays = with_event_time(dated_trades(trades)).select(
-        *day, micros_between("event_time", "landed_at").alias("delay")
+    timed = with_event_time(dated_trades(trades))
+    delays = materialize(
+        timed.select(*day, micros_between("event_time", "landed_at").alias("delay"))
     )
     counts = delays.groupBy(*day).agg(
         F.count("*").alias("trade_count"),

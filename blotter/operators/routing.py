@@ -10,7 +10,7 @@ from blotter import policy
 from blotter.functions.columns import any_of, compute_once, present_values
 from blotter.functions.contracts import Contract
 from blotter.functions.patterns import Pattern, envelope_matches, event_matches, needs_payload
-from blotter.functions.payload import Json, Number, with_payload
+from blotter.functions.payload import Json, Number, Payload, with_payload
 from blotter.operators.ordering import number_rows
 from blotter.operators.validation import VERDICT_COLUMNS, has_contract, is_invalid, validate_events
 
@@ -91,7 +91,7 @@ def reshape_events(envelopes: DataFrame, template: Mapping[str, str]) -> DataFra
         path, _, kind = entry.rpartition(":")
         if kind not in readers:
             path, kind = entry, "string"
-        columns.append(readers[kind](Json().at(path)).alias(name))
+        columns.append(readers[kind](Payload().at(path)).alias(name))
     return with_payload(envelopes).select(*envelopes.columns, *columns)
 
 

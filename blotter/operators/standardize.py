@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import first_label
-from blotter.functions.payload import Json, with_payload
+from blotter.functions.payload import Payload, with_payload
 from blotter.functions.text import non_empty, tidy_code
 from blotter.policy import CUSTOMER_UPDATED, DEFAULT_CURRENCY
 
@@ -79,7 +79,7 @@ def standardize_contacts(envelopes: DataFrame, country_code: str | None = None)
     may be an object or one line that ends in the town. A status says whether each was MISSING,
     INVALID, UNCHANGED or REFORMATTED.
     """
-    customer, address = Json(), Json()["address"]
+    customer, address = Payload(), Payload()["address"]
     line = r"(?s)^(.*),([^,]*)\z"
     street = F.coalesce(address["street"].string, F.regexp_extract(address.string, line, 1))
     town = F.coalesce(address["town"].string, F.regexp_extract(address.string, line, 2))

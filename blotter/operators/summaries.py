@@ -130,7 +130,8 @@ def top_volume_days(
     days = daily_volumes(with_trade_date(trades).where(in_month & (F.col("price") > min_price)))
     order = [F.desc_nulls_last("total_volume"), F.asc_nulls_last("instrument"), F.asc("trade_date")]
     top = days.drop("trade_count").orderBy(*order).limit(k)
-    return top.withColumn("volume_rank", F.row_number().over(Window.orderBy(*order)))
+    ranking = Window.partitionBy(F.trunc("trade_date", "month")).orderBy(*order)
+    return top.withColumn("volume_rank", F.row_number().over(ranking))
 
 
 def live_volume(

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.money import positive_amounts
@@ -26,35 +26,50 @@ MATCH_WINDOW = timedelta(seconds=10)
 _TERMS = ["instrument", "quantity", "price"]
 
 
-def _matchable(trades: DataFrame) -> DataFrame:
+def _candidates(trades: DataFrame, window: timedelta) -> DataFrame:
+    """The distinct trades that share their terms and a ``slot`` of time with an opposite trade.
+
+    A slot is two windows long. A purchase stands in its own slot and a sale in both that it can
+    reach, so every match meets in exactly one. Few trades have a counterpart, and a first pass
+    over nothing but a hash of terms and slot finds them without shuffling the others.
+    """
+    if window < SECOND or window % SECOND:
+        raise ValueError("the window must be a whole number of seconds")
+
+    def slots(*shifts: timedelta) -> Column:
+        return F.array(*[period_number(plus("event_time", shift), 2 * window) for shift in shifts])
+
+    is_buy = F.col("direction") == BUY
     named = trades.dropna(subset=["trader_id", "instrument"])
-    return timed_trades(named.where(positive_amounts() & F.col("direction").isin(BUY, SELL)))
+    usable = timed_trades(named.where(positive_amounts() & F.col("direction").isin(BUY, SELL)))
+    reach = F.when(is_buy, slots(timedelta(0))).otherwise(slots(-window, window))
+    placed = (
+        usable.select(*_TERMS, "direction", "trade_id", "trader_id", "timestamp", "event_time")
+        .withColumn("slot", F.explode(reach))
+        .withColumn("place", F.xxhash64(*_TERMS, "slot"))
+    )
+    sides = placed.groupBy("place").agg((F.bool_or(is_buy) & F.bool_or(~is_buy)).alias("both"))
+    two_sided = materialize(sides.where("both"))
+    return materialize(placed.join(two_sided, "place", "left_semi").drop("place").distinct())
 
 
 def matched_opposite_trades(trades: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
     """Every purchase and sale of the same instrument, quantity and price within ``window``.
 
-    Trades are joined on their terms and a short cell of time, so each meets only its neighbours in
+    Trades are joined on their terms and a short slot of time, so each meets only its neighbours in
     time, however busy the instrument. Repeated deliveries of a trade count once.
     """
-    if window < SECOND or window % SECOND:
-        raise ValueError("the window must be a whole number of seconds")
-    usable = _matchable(trades.dropna(subset=["trade_id"]))
+    candidates = _candidates(trades.dropna(subset=["trade_id"]), window)
 
     def side(direction: str, *names: str) -> DataFrame:
-        rows = usable.where(F.col("direction") == direction)
-        deliveries = rows.select(*_TERMS, "trade_id", "trader_id", "event_time", "timestamp")
-        return deliveries.distinct().drop("timestamp").toDF(*_TERMS, *names)
-
-    # A sale's window is as long as a cell, so it reaches into exactly two.
-    cell = 2 * window
-    reach = F.array(*[period_number(plus("sold_at", shift), cell) for shift in (-window, window)])
-    buys = side(BUY, "buy_trade_id", "buyer", "bought_at")
-    sells = side(SELL, "sell_trade_id", "seller", "sold_at").withColumn("cell", F.explode(reach))
+        rows = candidates.where(F.col("direction") == direction)
+        own = rows.select(*_TERMS, "slot", "trade_id", "trader_id", "event_time")
+        return own.toDF(*_TERMS, "slot", *names)
+
     gap = micros_between("bought_at", "sold_at")
     return (
-        buys.withColumn("cell", period_number("bought_at", cell))
-        .join(sells, [*_TERMS, "cell"])
+        side(BUY, "buy_trade_id", "buyer", "bought_at")
+        .join(side(SELL, "sell_trade_id", "seller", "sold_at"), [*_TERMS, "slot"])
         .where((F.abs(gap) <= micros(window)) & (F.col("buy_trade_id") != F.col("sell_trade_id")))
         .select(
             *("buy_trade_id", "sell_trade_id", *_TERMS, "buyer", "seller"),
@@ -73,7 +88,7 @@ def _spanning_matches(trades: DataFrame, window: timedelta) -> DataFrame:
     therefore bridged by these nearest trades, which also match each other.
     """
     is_buy = F.col("direction") == BUY
-    placed = _matchable(trades).select(
+    placed = _candidates(trades, window).select(
         *_TERMS,
         is_buy.alias("is_buy"),
         period_number("event_time", window).alias("cell"),
@@ -99,8 +114,8 @@ def trading_rings(
 
     A match belongs to the UTC day of its purchase. A ring is named after its smallest trader id.
     """
-    if window < SECOND or window % SECOND or DAY % window:
-        raise ValueError("the window must be a whole number of seconds that divides a day")
+    if not window or DAY % window:
+        raise ValueError("the window must divide a day")
     purchase = F.when(F.col("is_buy"), F.col("own")).otherwise(F.col("other"))
     ring_date = utc_date(purchase["event_time"]).alias("ring_date")
     a, b = (F.struct("instrument", ring_date, f"{end}.trader_id") for end in ("own", "other"))

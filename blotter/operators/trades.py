@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import compute_once, first_label
 from blotter.functions.money import notional, read_amount
-from blotter.functions.payload import Json, Number, with_json
+from blotter.functions.payload import Number, Payload, with_json
 from blotter.functions.text import is_blank, is_filled
 from blotter.functions.times import iso_text, read_instant, utc_date, written_date
 from blotter.policy import HIGH_VALUE
@@ -48,7 +48,7 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
 
     A line is a trade if it is one JSON object, whatever its keys. Nothing is validated.
     """
-    line = Json()
+    line = Payload()
     kinds = {TRADE_LINE: line.is_a("object"), BLANK_LINE: is_blank("line_text")}
     kind = first_label(kinds, otherwise=MALFORMED_LINE).alias("line_kind")
     return with_json(lines, "line_text").select(*lines.columns, kind, *line.decode(TRADE))

@@ -1,6 +1,6 @@
 """Checking payloads against the data contracts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter import policy
 from blotter.functions.columns import ColumnOrName, compute_once, first_label, holds
 from blotter.functions.contracts import Contract, ContractCheck
-from blotter.functions.payload import PARSED, Json, with_json, with_payload
+from blotter.functions.payload import Payload, with_json, with_payload
 from blotter.functions.times import utc_date
 from blotter.operators.publishing import producer_error
 
@@ -27,17 +27,6 @@ def is_invalid() -> Column:
     return F.col("validation").isin(FAILED, ERROR)
 
 
-def _by_event_type(
-    contracts: Mapping[str, Contract],
-    check_formats: bool,
-    outcome: Callable[[ContractCheck], Column],
-) -> Column:
-    checks = {name: ContractCheck(Json(), contracts[name], check_formats) for name in contracts}
-    return F.coalesce(
-        *[F.when(F.col("detail_type") == name, outcome(check)) for name, check in checks.items()]
-    )
-
-
 def validate_events(
     envelopes: DataFrame,
     contracts: Mapping[str, Contract] = policy.INGEST_CONTRACTS,
@@ -52,11 +41,11 @@ def validate_events(
     """
     checked = has_contract(contracts)
     violation, validation = F.col("violation"), F.col("validation")
-    payload = F.when(F.col("detail").isNull(), F.parse_json(F.lit("{}"))).otherwise(F.col(PARSED))
-    first_violation = _by_event_type(contracts, check_formats, lambda check: check.first_violation)
-    outcomes = {SKIPPED: ~checked, ERROR: ~Json().present, FAILED: violation.isNotNull()}
+    payload = Payload()
+    check = ContractCheck.chosen_by("detail_type", payload, contracts, check_formats)
+    outcomes = {SKIPPED: ~checked, ERROR: ~payload.present, FAILED: violation.isNotNull()}
     status_code = F.coalesce(*[F.when(validation == key, n) for key, n in STATUS_CODES.items()])
-    record_id = F.coalesce(Json()[id_key].string, F.lit(policy.UNKNOWN))
+    record_id = F.coalesce(payload[id_key].string, F.lit(policy.UNKNOWN))
     message = (
         F.when(validation == SKIPPED, "No schema defined")
         .when(validation == ERROR, "detail is not valid JSON")
@@ -64,8 +53,7 @@ def validate_events(
     )
     return (
         with_payload(envelopes, only=checked)
-        .withColumn(PARSED, payload)
-        .transform(compute_once, "violation", first_violation)
+        .transform(compute_once, "violation", check.first_violation)
         .withColumn("validation", first_label(outcomes, otherwise=SUCCESS))
         .select(
             *envelopes.columns,
@@ -81,7 +69,7 @@ def validate_events(
 def valid_trade_events(envelopes: DataFrame) -> DataFrame:
     """The executed trades that meet the ingest contract, with their payload parsed."""
     executed = with_payload(envelopes.where(F.col("detail_type") == policy.TRADE_EXECUTED))
-    valid = ContractCheck(Json(), policy.INGEST_CONTRACT).passed
+    valid = ContractCheck(Payload(), policy.INGEST_CONTRACT).passed
     return compute_once(executed, "_valid", valid).where("_valid").drop("_valid")
 
 
@@ -89,7 +77,7 @@ def contract_violations(
     rows: DataFrame, payload: ColumnOrName, contract: Contract, check_formats: bool = False
 ) -> DataFrame:
     """Add ``is_valid`` and ``violations``, which lists every broken rule, ordered by path."""
-    violations = ContractCheck(Json(), contract, check_formats).violations
+    violations = ContractCheck(Payload(), contract, check_formats).violations
     return (
         with_json(rows, payload)
         .transform(compute_once, "violations", violations)
@@ -103,17 +91,17 @@ def enforce_published_contract(
     check_formats: bool = False,
 ) -> DataFrame:
     """The envelopes that consumers have a contract for, with ``accepted`` and ``bad_keys``."""
-    bad_keys = _by_event_type(contracts, check_formats, lambda check: check.bad_keys)
+    check = ContractCheck.chosen_by("detail_type", Payload(), contracts, check_formats)
     return (
-        with_payload(envelopes.where(F.col("detail_type").isin(list(contracts))))
-        .transform(compute_once, "bad_keys", bad_keys)
+        with_json(envelopes.where(F.col("detail_type").isin(list(contracts))), "detail")
+        .transform(compute_once, "bad_keys", check.bad_keys)
         .select(*envelopes.columns, (F.size("bad_keys") == 0).alias("accepted"), "bad_keys")
     )
 
 
 def compare_contracts(submissions: DataFrame) -> DataFrame:
     """Count each day's submitted trades by the verdicts of the three trade contracts."""
-    trade = Json()
+    trade = Payload()
     verdicts = with_json(submissions, "payload").select(
         utc_date("submitted_at").alias("submission_date"),
         producer_error(trade).isNull().alias("producer_ok"),

@@ -12,7 +12,7 @@ from blotter.operators.trades import (
     parse_trade_lines,
 )
 from blotter.sources.json_files import read_raw_trades
-from blotter.sources.scratch import cached, materialize
+from blotter.sources.scratch import materialize
 from blotter.sources.tables import register_table, write_summary, write_table
 
 INSTRUMENT_SUMMARY, TRADER_METRICS = "trade-aggregations", "trader-metrics"
@@ -51,13 +51,12 @@ def run_daily_batch(spark: SparkSession, source: str, target: str, database: str
 
 def build_processed_trades(lines: DataFrame, target: str, database: str) -> DataFrame:
     """Turn lines of JSON into typed trades, and return them registered as ``processed_trades``."""
-    kind = F.col("line_kind")
-    malformed_text = F.when(kind == MALFORMED_LINE, F.col("line_text"))
-    with cached(parse_trade_lines(lines).withColumn("line_text", malformed_text)) as parsed:
-        rejects = parsed.where(kind == MALFORMED_LINE).select(*lines.columns)
-        write_table(rejects, f"{target}/rejects/processed-trades")
-        trades = normalize_trades(parsed.where(kind == TRADE_LINE).drop("line_text", "line_kind"))
-        path = write_summary(trades, target, "trades")
+    # Parsing the lines a second time costs less than keeping all of them between the two writes.
+    parsed, kind = parse_trade_lines(lines), F.col("line_kind")
+    rejects = parsed.where(kind == MALFORMED_LINE).select(*lines.columns)
+    write_table(rejects, f"{target}/rejects/processed-trades")
+    trades = normalize_trades(parsed.where(kind == TRADE_LINE).drop("line_text", "line_kind"))
+    path = write_summary(trades, target, "trades")
     return register_table(
         lines.sparkSession, path, trades.schema, ["trade_date"], database, "processed_trades"
     )

@@ -8,13 +8,14 @@ from blotter.sources.keyed import KeyedTable
 from blotter.sources.tables import read_table, store_table
 
 
-def _versioned(spark: SparkSession, path: str) -> KeyedTable:
+def instrument_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``load_instruments`` keeps."""
     return KeyedTable(spark, path, record(INSTRUMENT, action=TEXT), ["instrument_code"])
 
 
 def read_instruments(spark: SparkSession, path: str) -> DataFrame:
     """The instruments at ``path``: a table kept by ``load_instruments``, or plain Parquet."""
-    table = _versioned(spark, path)
+    table = instrument_table(spark, path)
     return table.read().drop("action") if table.exists() else read_table(spark, path, INSTRUMENT)
 
 
@@ -24,7 +25,7 @@ def load_instruments(updates: DataFrame, path: str, initial: DataFrame | None =
     Each load writes a new version, so readers have the earlier one until it is complete. A table
     that does not exist yet starts from ``initial``.
     """
-    table = _versioned(updates.sparkSession, path)
+    table = instrument_table(updates.sparkSession, path)
     current = table.read() if initial is None or table.exists() else initial
     table.replace(upsert_reference(current.select(*INSTRUMENT.names), updates))
     return table.read()

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import policy
 from blotter.functions.columns import compute_once, first_label
-from blotter.functions.payload import Json, with_payload
+from blotter.functions.payload import Payload, with_payload
 from blotter.functions.times import iso_text, read_instant, utc_date
 from blotter.operators import routing, validation
 from blotter.operators.enrichment import METADATA_FIELDS, enrich_trades, metadata_columns
@@ -17,7 +17,7 @@ from blotter.plans.publishing import publish_events, published_envelopes, submis
 from blotter.schemas import DATE, ENVELOPE, INSTANT, INSTRUMENT, TEXT, TRADE, record
 from blotter.sources.json_files import read_events
 from blotter.sources.loads import LoadId, append_once, new_run_id, read_load, read_loads
-from blotter.sources.scratch import cached
+from blotter.sources.scratch import materialize, scratch_scope
 from blotter.sources.tables import on_dates_of, read_table, store_table, write_summary, write_table
 
 HIGH_VALUE_ROUTE, STANDARD_ROUTE = "HIGH_VALUE", "STANDARD"
@@ -53,14 +53,12 @@ def validate_event_files(spark: SparkSession, source: str, target: str) -> DataF
 
 def quarantine_events(envelopes: DataFrame, target: str) -> DataFrame:
     """Split the distinct trade events under the published contract, and return both parts."""
-    judged = validation.enforce_published_contract(envelopes.select(*ENVELOPE.names).distinct())
-    with cached(judged):
-        accepted = store_table(
-            judged.where("accepted").select(*ENVELOPE.names), f"{target}/published/accepted"
-        )
-        quarantined = store_table(
-            judged.where(~F.col("accepted")).drop("accepted"), f"{target}/published/quarantine"
-        )
+    envelopes = envelopes.select(*ENVELOPE.names)
+    faulty = validation.enforce_published_contract(envelopes).where(~F.col("accepted"))
+    quarantined = store_table(faulty.drop("accepted").distinct(), f"{target}/published/quarantine")
+    governed = envelopes.where(F.col("detail_type").isin(list(policy.PUBLISHED_CONTRACTS)))
+    sound = governed.join(quarantined, "event_id", "left_anti").distinct()
+    accepted = store_table(sound, f"{target}/published/accepted")
     both = accepted.withColumn("bad_keys", F.array()).unionByName(quarantined)
     return both.select(*ENVELOPE.names, (F.size("bad_keys") == 0).alias("accepted"), "bad_keys")
 
@@ -79,7 +77,7 @@ def feed_batch_processing(
     template: Mapping[str, str] = BATCH_FEED_TEMPLATE,
 ) -> DataFrame:
     """Write the trades worth more than ``minimum``, reshaped and enriched, in numbered groups."""
-    trade = Json()
+    trade = Payload()
     valuable = (
         with_payload(envelopes.where(F.col("detail_type") == policy.TRADE_EXECUTED))
         .transform(compute_once, "valuable", routing.worth_more_than(trade, minimum))
@@ -118,19 +116,25 @@ def read_landed_trades(spark: SparkSession, target: str) -> DataFrame:
 def process_events(envelopes: DataFrame, instruments: DataFrame, target: str, load: LoadId) -> None:
     """Validate, route, enrich and land one load of events. Each output takes the load once."""
 
-    def goes_to(name: str):
+    def goes_to(name: str) -> Column:
         return F.array_contains("targets", name)
 
     executed = with_payload(envelopes.where(F.col("detail_type") == policy.TRADE_EXECUTED))
     routes = {HIGH_VALUE_ROUTE: goes_to(policy.FRAUD_REVIEW), STANDARD_ROUTE: goes_to(policy.BATCH)}
-    addressed = routing.with_targets(executed).select(
-        *ENVELOPE.names,
-        *validation.VERDICT_COLUMNS,
-        "targets",
-        first_label(routes).alias("route"),
-        *Json().decode(TRADE),
+    # A standard trade lands in typed form, so its payload text need not be kept.
+    decoded = (
+        routing.with_targets(executed)
+        .withColumn("detail", F.when(~goes_to(policy.BATCH), F.col("detail")))
+        .select(
+            *ENVELOPE.names,
+            *validation.VERDICT_COLUMNS,
+            "targets",
+            first_label(routes).alias("route"),
+            *Payload().decode(TRADE),
+        )
     )
-    with cached(addressed):
+    with scratch_scope():
+        addressed = materialize(decoded)
         invalid = addressed.where(goes_to(policy.DEAD_LETTER))
         with_verdicts = invalid.select(*ENVELOPE.names, *validation.VERDICT_COLUMNS)
         append_once(with_verdicts, f"{target}/dead-letters/events", load)

@@ -11,7 +11,7 @@ from blotter.operators.quality import RELEASED, quality_gate
 from blotter.operators.summaries import regulatory_report
 from blotter.operators.trades import with_trade_date
 from blotter.sources.scratch import materialize
-from blotter.sources.tables import register_table, write_summary, write_table
+from blotter.sources.tables import register_table, summary_path, write_reports, write_table
 
 
 def write_regulatory_reports(
@@ -21,8 +21,8 @@ def write_regulatory_reports(
     undated = with_trade_date(trades).where(F.col("trade_date").isNull()).drop("trade_date")
     write_table(undated, f"{target}/rejects/undated-trades")
     report, partitions = regulatory_report(trades, traders), ["bank", "trade_date"]
-    path = f"{target}/processed/regulatory-reports"
-    write_table(report, path, partitions)
+    path = summary_path(target, "regulatory-reports")
+    write_reports(report, path, partitions)
     return register_table(
         trades.sparkSession, path, report.schema, partitions, database, "regulatory_reports"
     )
@@ -41,7 +41,8 @@ def release_daily_reports(
     doubtful = with_trade_date(trades).withColumn("reason", first_label(faults))
     write_table(doubtful.where(F.col("reason").isNotNull()), f"{target}/review/daily-report")
 
-    write_summary(verdicts.where(F.col("status") == RELEASED), target, "daily-report")
+    released = verdicts.where(F.col("status") == RELEASED)
+    write_reports(released, summary_path(target, "daily-report"), ["trade_date"])
 
     notifications = verdicts.select("trade_date", "status", "trade_count", "bad_count")
     write_table(notifications, f"{target}/notifications/daily-report")

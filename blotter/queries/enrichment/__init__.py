@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.payload import Json, with_payload
+from blotter.functions.payload import Payload, with_payload
 from blotter.operators import enrichment
 from blotter.operators.enrichment import metadata_columns
 from blotter.operators.instruments import reference_gaps as find_gaps
@@ -22,7 +22,7 @@ def enrich_queued_trades(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "enrich-queue"),
     )
     published = run.receipts.where(F.col("error").isNull())
-    trade, metadata = Json(), Json()["instrument_metadata"]
+    trade, metadata = Payload(), Payload()["instrument_metadata"]
     return with_payload(published.select("batch_id", "record_no", "envelope.*")).select(
         *("batch_id", "record_no", "source", "detail_type"),
         trade["trade_id"].string.alias("trade_id"),

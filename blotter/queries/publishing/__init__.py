@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from blotter.functions.payload import Json, with_json
+from blotter.functions.payload import Payload, with_json
 from blotter.operators.archive import log_account
 from blotter.plans import processing, publishing
 from blotter.sources.event_log import event_log_path, read_event_log
@@ -13,7 +13,7 @@ _HEADER = ["error", "envelope.event_id", "envelope.source", "envelope.detail_typ
 
 
 def _published(key: str, alias: str | None = None) -> Column:
-    return Json()[key].string.alias(alias or key)
+    return Payload()[key].string.alias(alias or key)
 
 
 def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:

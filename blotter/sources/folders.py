@@ -1,5 +1,7 @@
 """Questions about folders, answered by the cluster's file system and not the local disk."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +29,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_temporary(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def create_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that lasts until the application ends, or until the result is called."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove

@@ -2,13 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources import folders
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,24 +29,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/blotter/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, as a table in the shared folder that lasts until the application ends.
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, as a table in a new folder within the shared one.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the table also lets later steps
-    prune columns, and gives the planner its true size for choosing a join strategy.
+    prune columns, and gives the planner its true size for choosing a join strategy. It is removed
+    at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    spark = rows.sparkSession
+    spark = read_with or rows.sparkSession
     folder = new_folder(spark, "scratch")
-    folders.create_temporary(spark, folder)
+    remove = folders.create_temporary(spark, folder)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while several outputs are written from them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def scratch_scope() -> Iterator[None]:
+    """Remove on leaving the tables materialized inside, so that a long stream leaves none."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -64,6 +64,16 @@ def store_table(
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_reports(reports: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace a table that has one row in each partition.
+
+    Its cost lies in the number of files, so the work is spread although there is little data.
+    """
+    tasks = reports.sparkSession.sparkContext.defaultParallelism
+    writer = reports.repartition(tasks, *partition_by).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+
 def summary_path(target: str, name: str) -> str:
     """Where the summary of that name lies under a job's target folder."""
     return f"{target}/processed/{name}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.sources.scratch import cached
+from blotter.sources.scratch import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -71,7 +71,7 @@ def start_stream(
     After a stop the last batch may be handed over again under the same number, so ``handle`` must
     write each number once. The checkpoint lies in ``target`` to keep numbers and output in step.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    writer = rows.writeStream.outputMode("update").foreachBatch(scratch_scope()(handle))
     if pace.every is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -82,13 +82,16 @@ def start_stream(
 def start_stateful_stream(
     rows: DataFrame, handle: BatchHandler, target: str, name: str, pace: Pace
 ) -> StreamingQuery:
-    """``start_stream`` for rows that come out of an aggregate or a deduplication."""
+    """``start_stream`` for rows that come out of an aggregate or a deduplication.
 
-    def handle_in_full(batch: DataFrame, number: int) -> None:
-        # State is saved only if the whole batch is computed, even when its output already exists.
-        with cached(batch):
-            batch.count()
-            handle(batch, number)
+    Each batch is computed in full before it is handed over, since Spark saves the state only then,
+    even if the output already exists. It is handed over in the caller's session, because a stateful
+    stream's own has adaptive execution, and with it the handling of skew, turned off.
+    """
+    spark = rows.sparkSession
+
+    def handle_computed(batch: DataFrame, number: int) -> None:
+        handle(materialize(batch, read_with=spark), number)
 
-    with _state_on_disk(rows.sparkSession):
-        return start_stream(rows, handle_in_full, target, name, pace)
+    with _state_on_disk(spark):
+        return start_stream(rows, handle_computed, target, name, pace)

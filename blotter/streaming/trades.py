@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from blotter.functions.payload import Json
+from blotter.functions.payload import Payload
 from blotter.operators.audit import enrichment_lag
 from blotter.operators.enrichment import attach_traders
 from blotter.operators.routing import match_events
@@ -66,7 +66,7 @@ def stream_high_value_alerts(
     # High-value events are rare, so they are picked out before the full contract is checked.
     candidates = match_events(table_stream(spark, source, ENVELOPE, pace), HIGH_VALUE_TRADES)
     trades = valid_trade_events(candidates).select(
-        "event_id", "published_at", *Json().decode(_ALERTED_TRADE)
+        "event_id", "published_at", *Payload().decode(_ALERTED_TRADE)
     )
     firsts = drop_redeliveries(trades)
     return start_stateful_stream(firsts, raise_alerts, target, "trader-alerts", pace)
