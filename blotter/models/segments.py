@@ -28,7 +28,7 @@ def trader_day_segments(trades: DataFrame, segments: int = 5, seed: int = 0) ->
     Counts and sizes are compared by their logarithms, and all three features weigh the same.
     """
     days = materialize(trader_days(trades))
-    if days.isEmpty():
+    if days.drop("trader_id", "trade_date").distinct().limit(2).count() < 2:
         return days.withColumn("segment", F.lit(0))
     logarithms = {"log_count": F.log("trade_count"), "log_size": F.log("mean_notional")}
     stages = [

@@ -10,12 +10,18 @@ from blotter.functions.payload import Payload, with_payload
 from blotter.functions.text import is_filled
 from blotter.functions.times import micros, micros_between
 from blotter.operators.archive import EVENT_ORDER
-from blotter.operators.enrichment import with_trader
+from blotter.operators.enrichment import enrich_as_of_trade_time, with_trader
 from blotter.operators.graph import connected_components
 from blotter.operators.keyed import latest_per_key, lookup
 from blotter.operators.ordering import look_back
 from blotter.operators.trades import dated_trades
-from blotter.policy import LATENCY_GOAL, REPORT_DOWNLOADED, TRADE_ENRICHED, TRADE_EXECUTED
+from blotter.policy import (
+    LATENCY_GOAL,
+    METADATA_DEFAULTS,
+    REPORT_DOWNLOADED,
+    TRADE_ENRICHED,
+    TRADE_EXECUTED,
+)
 from blotter.sources.scratch import materialize
 
 # The correlation id of a chunk of a batch call: that of the call, then the chunk's offset.
@@ -84,6 +90,37 @@ def enrichment_lag(envelopes: DataFrame, goal: timedelta = LATENCY_GOAL) -> Data
     )
 
 
+def stale_enrichments(
+    envelopes: DataFrame, instruments: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Each sector, currency or exchange in an enriched event that was wrong when it was published.
+
+    ``expected_value`` is what the instrument data in force at that moment would have given.
+    """
+    trade, fields = Payload(), list(METADATA_DEFAULTS)
+    carried = F.struct(*[trade["instrument_metadata"][name].string.alias(name) for name in fields])
+    events = with_payload(envelopes.where(F.col("detail_type") == TRADE_ENRICHED)).select(
+        "event_id",
+        F.col("published_at").alias("event_time"),
+        trade["instrument"].string.alias("instrument"),
+        carried.alias("carried"),
+    )
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col("carried")[name].alias("published_value"),
+            F.col("instrument_metadata")[name].alias("expected_value"),
+        )
+        for name in fields
+    ]
+    return (
+        enrich_as_of_trade_time(events.distinct(), instruments, updates)
+        .withColumnRenamed("event_time", "published_at")
+        .select("event_id", "published_at", "instrument", F.inline(F.array(*comparisons)))
+        .where(~F.col("published_value").eqNullSafe(F.col("expected_value")))
+    )
+
+
 def reconcile_with_lake(envelopes: DataFrame, trades: DataFrame) -> DataFrame:
     """Whether each trade on the bus is in the lake once, and with its latest published values."""
     trade = Payload()

@@ -179,6 +179,27 @@ def latency_percentiles(
     )
 
 
+def delivery_coverage(attempts: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per producer and day of publication, the archived events by their delivery state.
+
+    ``never_attempted`` counts events that no delivery was even tried for, which no alarm on the
+    attempts alone can reveal.
+    """
+    day = utc_date("published_at").alias("event_date")
+    events, status = archive.select("event_id", "source", day).distinct(), F.col("status")
+    return (
+        events.join(dead_letters(attempts).select("event_id", "status"), "event_id", "left")
+        .groupBy("source", "event_date")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(status == DELIVERED).alias("delivered"),
+            F.count_if(status == RETRY).alias("awaiting_retry"),
+            F.count_if(status == DEAD).alias("dead"),
+            F.count_if(status.isNull()).alias("never_attempted"),
+        )
+    )
+
+
 def redrive_candidates(attempts: DataFrame, archive: DataFrame) -> DataFrame:
     """The messages that are still dead, each with its archived envelope if there is one."""
     dead = materialize(

@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Column
 ) -> DataFrame:
     """Each key's greatest row by ``order``, nulls lowest, with ``measures`` over all its rows.
 

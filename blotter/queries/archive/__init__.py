@@ -63,6 +63,12 @@ def trade_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.trade_audit_trail(load_table(spark, data_dir, "bus_events"))
 
 
+def stale_enrichments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find enriched events whose instrument data was out of date when they were published."""
+    names = ["bus_events", "instruments", "instrument_updates"]
+    return audit.stale_enrichments(*[load_table(spark, data_dir, name) for name in names])
+
+
 def reconcile_bus_with_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every trade on the bus reached the lake with the same values."""
     return audit.reconcile_with_lake(

@@ -38,6 +38,13 @@ def delivery_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.withColumnRenamed("period_start", "hour_start")
 
 
+def delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every archived event as delivered, awaiting a retry, dead or never attempted."""
+    return delivery.delivery_coverage(
+        load_table(spark, data_dir, "delivery_attempts"), load_table(spark, data_dir, "bus_events")
+    )
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each producer's daily delivery latency percentiles."""
     return delivery.latency_percentiles(

@@ -15,7 +15,7 @@ from blotter.sources.tables import load_table
 def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every payload by domain and day, and count what each folder holds."""
     events = load_table(spark, data_dir, "bus_events")
-    landed = lake.land_raw_events(events, new_folder(spark, "raw-lake"), new_database())
+    landed = lake.land_raw_events(events, new_folder(spark, "raw-lake"), new_database(spark))
     return landed.groupBy("domain", "year", "month", "day").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("event_count"),
@@ -26,7 +26,7 @@ def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_processed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw trade lines into the typed table of processed trades."""
     lines = load_table(spark, data_dir, "trade_lines")
-    table = daily.build_processed_trades(lines, new_folder(spark, "processed"), new_database())
+    table = daily.build_processed_trades(lines, new_folder(spark, "processed"), new_database(spark))
     return table.select(
         *("file_name", "line_no", "trade_id", "instrument", "trader_id", "direction"),
         *("quantity", "price", "event_time", "timestamp_iso", "trade_date", "error"),

@@ -3,10 +3,17 @@
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyspark.sql import SparkSession
+
+from blotter.sources.scratch import new_folder
+from blotter.sources.tables import sql_text
+
 # The close of the quarter that the ready-made queries report on.
 AS_OF = datetime(2024, 4, 1, tzinfo=UTC)
 
 
-def new_database() -> str:
-    """An unused database name, so that a trial run never replaces a registered table."""
-    return f"blotter_{uuid4().hex[:12]}"
+def new_database(spark: SparkSession) -> str:
+    """Create a database for one run, so that it never replaces a table that others query."""
+    name = f"blotter_{uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(new_folder(spark, 'database'))}")
+    return name

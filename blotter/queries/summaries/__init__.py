@@ -42,7 +42,7 @@ def regulatory_report(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "raw_trades"),
         load_table(spark, data_dir, "traders"),
         new_folder(spark, "regulatory-reports"),
-        new_database(),
+        new_database(spark),
     )
 
 

@@ -5,6 +5,7 @@ and counts once Spark has put its success marker there. A load that is repeated
 therefore either skipped or written afresh, and readers never see half of one.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -32,12 +33,14 @@ def new_run_id() -> str:
 
 def load_folder(path: str, load: LoadId) -> str:
     """The folder of one load."""
+    if not re.fullmatch(r"[\w.-]+", str(load)):
+        raise ValueError(f"a load id holds only letters, digits, dots and dashes, got {load!r}")
     return f"{path}/load={load}"
 
 
 def committed_loads(spark: SparkSession, path: str) -> list[str]:
     """The ids of the table's complete loads."""
-    names = folders.parent_names(spark, f"{load_folder(path, '*')}/{_MARKER}")
+    names = folders.parent_names(spark, f"{path}/load=*/{_MARKER}")
     return [name.partition("=")[2] for name in names]
 
 

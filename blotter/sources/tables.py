@@ -86,6 +86,12 @@ def write_summary(summary: DataFrame, target: str, name: str, scope: Scope = "al
     return path
 
 
+def sql_text(text: str) -> str:
+    """The text as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def register_table(
     spark: SparkSession,
     path: str,
@@ -104,10 +110,9 @@ def register_table(
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; replacing it would delete its data")
         spark.sql(f"DROP TABLE {name}")
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'"
+        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {sql_text(path)}"
     )
     spark.catalog.recoverPartitions(name)
     return spark.table(name).select(*schema.names)
