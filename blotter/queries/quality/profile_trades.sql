@@ -1,18 +1,15 @@
-WITH cells AS (
-    SELECT unnest([
-            'trade_id', 'instrument', 'quantity', 'price', 'trader_id', 'timestamp', 'direction',
-            'exchange', 'correlation_id'
-        ]) AS column_name,
-        unnest([
-            trade_id, instrument, quantity::VARCHAR, price::VARCHAR, trader_id, "timestamp",
-            direction, exchange, correlation_id
-        ]) AS text,
-        unnest([NULL, NULL, quantity, price]) AS number
+WITH profiles AS (
+    SELECT {
+        'filled': count(COLUMNS(* EXCLUDE landed_at)),
+        'different': count(DISTINCT COLUMNS(* EXCLUDE landed_at)),
+        'lowest': min(COLUMNS(* EXCLUDE landed_at))::VARCHAR,
+        'highest': max(COLUMNS(* EXCLUDE landed_at))::VARCHAR,
+        'size': count(*),
+        'repeats': count(trade_id) - count(DISTINCT trade_id)
+    } AS "\0"
     FROM raw_trades
 )
-SELECT column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
-    count(DISTINCT text) AS distinct_count, coalesce(min(number)::VARCHAR, min(text)) AS min_value,
-    coalesce(max(number)::VARCHAR, max(text)) AS max_value,
-    (SELECT count(trade_id) - count(DISTINCT trade_id) FROM raw_trades) AS duplicate_keys
-FROM cells
-GROUP BY column_name
+SELECT column_name, profile.size AS row_count, profile.size - profile.filled AS null_count,
+    profile.different AS distinct_count, profile.lowest AS min_value, profile.highest AS max_value,
+    profile.repeats AS duplicate_keys
+FROM (UNPIVOT profiles ON COLUMNS(*) INTO NAME column_name VALUE profile)
