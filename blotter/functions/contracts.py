@@ -59,121 +59,151 @@ _BROKEN_WHEN = {
     "enum": lambda value, options: value.present & ~value.is_one_of(options),
     "format": _wrong_format,
 }
+# How each keyword is explained to whoever inspects a dead letter.
+_DEMANDS = {
+    "type": "must be of type {}",
+    "pattern": "must match {}",
+    "minLength": "must have a length of at least {}",
+    "maxLength": "must have a length of at most {}",
+    "minimum": "must be at least {}",
+    "exclusiveMinimum": "must be above {}",
+    "maximum": "must be at most {}",
+    "exclusiveMaximum": "must be below {}",
+    "enum": "must be one of {}",
+    "format": "must be a {}",
+    "required": "must have the key {}",
+    "additionalProperties": "must have no keys but {}",
+    "json": "must be valid JSON",
+}
 _OBJECT_KEYWORDS = {"required", "properties", "additionalProperties"}
 _ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "examples", "default"}
 
 
 @dataclass(frozen=True)
-class _Rule:
-    """One keyword applied at one path. Key rules also say which keys are missing or unknown."""
+class Rule:
+    """One keyword with its argument at one path, and the rows in which it is broken."""
 
     path: tuple[str, ...]
     keyword: str
+    argument: Any
     broken: Column
-    missing_key: str | None = None
     unknown_keys: Column | None = None
 
-    def only_if(self, condition: Column) -> "_Rule":
+    def only_if(self, condition: Column) -> "Rule":
+        """The same rule for just the rows that meet the condition."""
         keys = None if self.unknown_keys is None else F.when(condition, self.unknown_keys)
         return replace(self, broken=self.broken & condition, unknown_keys=keys)
 
     @property
     def location(self) -> str:
+        """The path for people; empty for the payload as a whole."""
         return " -> ".join(self.path)
 
     @property
-    def message(self) -> str:
-        suffix = "" if self.missing_key is None else f" {self.missing_key}"
+    def code(self) -> str:
+        """A short and stable name for a violation, such as ``price: minimum``."""
+        suffix = f" {self.argument}" if self.keyword == "required" else ""
         return f"{self.location}: {self.keyword}{suffix}"
 
+    @property
+    def demand(self) -> str:
+        """The rule in words, such as ``price must be at least 0.01``."""
+        return f"{self.location or 'payload'} {_DEMANDS[self.keyword].format(self.argument)}"
+
     @property
     def culprit(self) -> str:
-        path = self.path if self.missing_key is None else (*self.path, self.missing_key)
+        """The dotted path of the key at fault; ``$`` for the payload as a whole."""
+        path = (*self.path, self.argument) if self.keyword == "required" else self.path
         return ".".join(path) if path else "$"
 
 
-def _rules(
-    value: Json, contract: Contract, check_formats: bool, path: tuple[str, ...] = ()
-) -> Iterator[_Rule]:
-    unsupported = set(contract) - set(_BROKEN_WHEN) - _OBJECT_KEYWORDS - _ANNOTATIONS
-    if unsupported:
-        raise ValueError(f"unsupported contract keywords: {sorted(unsupported)}")
-    is_open = contract.get("additionalProperties", True)
-    if not isinstance(is_open, bool):
-        raise ValueError("additionalProperties must be true or false")
-
-    for keyword, broken_when in _BROKEN_WHEN.items():
-        if keyword in contract and (check_formats or keyword != "format"):
-            yield _Rule(path, keyword, broken_when(value, contract[keyword]))
-    for key in contract.get("required", ()):
-        yield _Rule(path, "required", ~value[key].present & value.is_a("object"), missing_key=key)
-
-    properties = contract.get("properties", {})
-    if not is_open:
-        known = F.lit(list(properties)).cast("array<string>")
-        unknown = F.array_except(F.map_keys(value.members), known)
-        yield _Rule(path, "additionalProperties", holds(F.size(unknown) > 0), unknown_keys=unknown)
-    for key in sorted(properties):
-        yield from _rules(value[key], properties[key], check_formats, (*path, key))
-
-
+@dataclass(frozen=True)
 class ContractCheck:
-    """A contract applied to a parsed payload, with several ways to report the outcome.
-
-    Violations are ordered by path, so those of the payload as a whole come first. ``format`` is an
-    annotation unless ``check_formats`` is set, as JSON Schema prescribes.
+    """Rules applied to a parsed payload, ordered by path, with several ways to report on them.
 
     The reports evaluate all rules side by side and not one behind another's condition. Spark then
     extracts each field once, and the generated method stays small enough for the JIT compiler.
     """
 
-    def __init__(self, payload: Json, contract: Contract, check_formats: bool = False):
-        unparsable = _Rule((), "json", ~payload.present)
-        self._rules = [unparsable, *_rules(payload, contract, check_formats)]
-
-    @classmethod
-    def chosen_by(
-        cls, column: str, payload: Json, contracts: Mapping[str, Contract], check_formats: bool
-    ) -> "ContractCheck":
-        """Apply to each row the contract that its ``column`` names. Rows without one pass."""
-        combined = cls(payload, {})
-        combined._rules = [
-            rule.only_if(holds(F.col(column) == name))
-            for name, contract in contracts.items()
-            for rule in cls(payload, contract, check_formats)._rules
-        ] or [_Rule((), "json", F.lit(False))]
-        return combined
+    rules: Sequence[Rule]
 
     @property
     def passed(self) -> Column:
         """Whether no rule is broken."""
-        return ~any_of(rule.broken for rule in self._rules)
+        return ~any_of(rule.broken for rule in self.rules)
 
     @property
     def violations(self) -> Column:
-        """Every violation as ``path: keyword``, joined by ``; ``. Empty if there is none."""
-        return F.concat_ws("; ", *[F.when(rule.broken, rule.message) for rule in self._rules])
+        """The codes of all violations, joined by ``; ``. Empty if there is none."""
+        return F.concat_ws("; ", *[F.when(rule.broken, rule.code) for rule in self.rules])
 
     @property
     def first_violation(self) -> Column:
         """A struct with the ``path`` and ``message`` of the first violation, or null."""
-        numbers = [F.when(rule.broken, number) for number, rule in enumerate(self._rules)]
-        first = F.least(*numbers, F.lit(None))
-        paths = F.lit([rule.location for rule in self._rules]).alias("path")
-        messages = F.lit([rule.message for rule in self._rules]).alias("message")
-        return F.get(F.arrays_zip(paths, messages), first)
+
+        def texts(values: list[str], name: str) -> Column:
+            return F.lit(values).cast("array<string>").alias(name)
+
+        none = F.lit(len(self.rules))
+        numbers = [F.when(rule.broken, number) for number, rule in enumerate(self.rules)]
+        paths = texts([rule.location for rule in self.rules], "path")
+        messages = texts([rule.demand for rule in self.rules], "message")
+        return F.get(F.arrays_zip(paths, messages), F.array_min(F.array(*numbers, none)))
 
     @property
     def bad_keys(self) -> Column:
-        """The missing, offending and unknown keys as sorted dotted paths; ``$`` is the whole."""
+        """The missing, offending and unknown keys as sorted dotted paths."""
 
-        def unknown_paths(rule: _Rule) -> Column:
+        def unknown_paths(rule: Rule) -> Column:
             keys = F.coalesce(rule.unknown_keys, F.array())
             if not rule.path:
                 return keys
             return F.transform(keys, lambda key: F.concat(F.lit(f"{rule.culprit}."), key))
 
-        named = [rule for rule in self._rules if rule.unknown_keys is None]
-        closed = [rule for rule in self._rules if rule.unknown_keys is not None]
+        named = [rule for rule in self.rules if rule.unknown_keys is None]
+        closed = [rule for rule in self.rules if rule.unknown_keys is not None]
         culprits = present_values(F.when(rule.broken, rule.culprit) for rule in named)
         return F.sort_array(F.array_distinct(F.concat(culprits, *map(unknown_paths, closed))))
+
+
+def _rules(
+    value: Json, contract: Contract, check_formats: bool, path: tuple[str, ...] = ()
+) -> Iterator[Rule]:
+    unsupported = set(contract) - set(_BROKEN_WHEN) - _OBJECT_KEYWORDS - _ANNOTATIONS
+    if unsupported:
+        raise ValueError(f"unsupported contract keywords: {sorted(unsupported)}")
+    is_open = contract.get("additionalProperties", True)
+    if not isinstance(is_open, bool):
+        raise ValueError("additionalProperties must be true or false")
+
+    for keyword, broken_when in _BROKEN_WHEN.items():
+        if keyword in contract and (check_formats or keyword != "format"):
+            yield Rule(path, keyword, contract[keyword], broken_when(value, contract[keyword]))
+    for key in contract.get("required", ()):
+        yield Rule(path, "required", key, ~value[key].present & value.is_a("object"))
+
+    properties = contract.get("properties", {})
+    known = sorted(properties)
+    if not is_open:
+        unknown = F.array_except(F.map_keys(value.members), F.lit(known).cast("array<string>"))
+        yield Rule(path, "additionalProperties", known, holds(F.size(unknown) > 0), unknown)
+    for key in known:
+        yield from _rules(value[key], properties[key], check_formats, (*path, key))
+
+
+def check_contract(payload: Json, contract: Contract, check_formats: bool = False) -> ContractCheck:
+    """Apply a contract. As JSON Schema prescribes, ``format`` is checked only on request."""
+    unparsable = Rule((), "json", None, ~payload.present)
+    return ContractCheck([unparsable, *_rules(payload, contract, check_formats)])
+
+
+def check_by_event_type(
+    payload: Json, contracts: Mapping[str, Contract], check_formats: bool = False
+) -> ContractCheck:
+    """Apply to each envelope the contract for its ``detail_type``. Those without one pass."""
+    rules = []
+    for detail_type, contract in contracts.items():
+        applies = holds(F.col("detail_type") == detail_type)
+        check = check_contract(payload, contract, check_formats)
+        rules += [rule.only_if(applies) for rule in check.rules]
+    return ContractCheck(rules)

@@ -132,17 +132,11 @@ def reconcile_with_lake(envelopes: DataFrame, trades: DataFrame) -> DataFrame:
     }
     terms = F.struct(*[value.alias(name) for name, value in values.items()]).alias("terms")
     events = _events_of_trades(envelopes, TRADE_EXECUTED).select("trade_id", *EVENT_ORDER, terms)
-    published = materialize(
-        latest_per_key(events.distinct(), ["trade_id"], EVENT_ORDER, bus_count=F.count("*"))
-    )
-    landed = (
-        lookup(trades, published.select("trade_id", "terms"), ["trade_id"], "inner")
-        .groupBy("trade_id")
-        .agg(
-            F.count("*").alias("lake_count"),
-            F.count_if(F.struct(*values) == F.col("terms")).alias("agreeing_count"),
-        )
-    )
+    published = latest_per_key(events.distinct(), ["trade_id"], EVENT_ORDER, bus_count=F.count("*"))
+    # The lake is counted before it is joined, so each join meets one row per key.
+    landed = trades.groupBy("trade_id").agg(F.count("*").alias("lake_count"))
+    versions = trades.groupBy("trade_id", F.struct(*values).alias("terms"))
+    agreeing = versions.agg(F.count("*").alias("agreeing_count"))
     in_lake = F.col("lake_count")
     states = {
         "MISSING": in_lake == 0,
@@ -151,6 +145,7 @@ def reconcile_with_lake(envelopes: DataFrame, trades: DataFrame) -> DataFrame:
     }
     return (
         published.join(landed, "trade_id", "left")
+        .join(agreeing, ["trade_id", "terms"], "left")
         .select("trade_id", "event_id", "bus_count", "lake_count", "agreeing_count")
         .fillna(0)
         .withColumn("status", first_label(states, otherwise="MATCHED"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import policy
 from blotter.functions.columns import ColumnOrName, first_label, holds
-from blotter.functions.contracts import ContractCheck
+from blotter.functions.contracts import check_contract
 from blotter.functions.payload import Json, Payload, json_object, with_json, with_members
 from blotter.functions.text import non_empty, uuid_per
 from blotter.functions.times import iso_text
@@ -82,7 +82,7 @@ def as_submissions(trades: DataFrame, submitted_at: Column | None = None) -> Dat
 def producer_error(trade: Json) -> Column:
     """The first of the producer's checks that a parsed trade fails, or null."""
     checks = policy.PRODUCER_CHECKS.items()
-    return first_label({error: ~ContractCheck(trade, rule).passed for error, rule in checks})
+    return first_label({error: ~check_contract(trade, rule).passed for error, rule in checks})
 
 
 def check_trades(submissions: DataFrame) -> DataFrame:

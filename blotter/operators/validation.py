@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter import policy
 from blotter.functions.columns import ColumnOrName, compute_once, first_label, holds
-from blotter.functions.contracts import Contract, ContractCheck
+from blotter.functions.contracts import Contract, check_by_event_type, check_contract
 from blotter.functions.payload import Payload, with_json, with_payload
 from blotter.functions.times import utc_date
 from blotter.operators.publishing import producer_error
@@ -42,15 +42,11 @@ def validate_events(
     checked = has_contract(contracts)
     violation, validation = F.col("violation"), F.col("validation")
     payload = Payload()
-    check = ContractCheck.chosen_by("detail_type", payload, contracts, check_formats)
+    check = check_by_event_type(payload, contracts, check_formats)
     outcomes = {SKIPPED: ~checked, ERROR: ~payload.present, FAILED: violation.isNotNull()}
     status_code = F.coalesce(*[F.when(validation == key, n) for key, n in STATUS_CODES.items()])
     record_id = F.coalesce(payload[id_key].string, F.lit(policy.UNKNOWN))
-    message = (
-        F.when(validation == SKIPPED, "No schema defined")
-        .when(validation == ERROR, "detail is not valid JSON")
-        .otherwise(F.concat(F.lit("violates "), F.ltrim(violation["message"], F.lit(": "))))
-    )
+    message = F.when(validation == SKIPPED, "No schema defined").otherwise(violation["message"])
     return (
         with_payload(envelopes, only=checked)
         .transform(compute_once, "violation", check.first_violation)
@@ -69,7 +65,7 @@ def validate_events(
 def valid_trade_events(envelopes: DataFrame) -> DataFrame:
     """The executed trades that meet the ingest contract, with their payload parsed."""
     executed = with_payload(envelopes.where(F.col("detail_type") == policy.TRADE_EXECUTED))
-    valid = ContractCheck(Payload(), policy.INGEST_CONTRACT).passed
+    valid = check_contract(Payload(), policy.INGEST_CONTRACT).passed
     return compute_once(executed, "_valid", valid).where("_valid").drop("_valid")
 
 
@@ -77,7 +73,7 @@ def contract_violations(
     rows: DataFrame, payload: ColumnOrName, contract: Contract, check_formats: bool = False
 ) -> DataFrame:
     """Add ``is_valid`` and ``violations``, which lists every broken rule, ordered by path."""
-    violations = ContractCheck(Payload(), contract, check_formats).violations
+    violations = check_contract(Payload(), contract, check_formats).violations
     return (
         with_json(rows, payload)
         .transform(compute_once, "violations", violations)
@@ -91,7 +87,7 @@ def enforce_published_contract(
     check_formats: bool = False,
 ) -> DataFrame:
     """The envelopes that consumers have a contract for, with ``accepted`` and ``bad_keys``."""
-    check = ContractCheck.chosen_by("detail_type", Payload(), contracts, check_formats)
+    check = check_by_event_type(Payload(), contracts, check_formats)
     return (
         with_json(envelopes.where(F.col("detail_type").isin(list(contracts))), "detail")
         .transform(compute_once, "bad_keys", check.bad_keys)
@@ -105,7 +101,7 @@ def compare_contracts(submissions: DataFrame) -> DataFrame:
     verdicts = with_json(submissions, "payload").select(
         utc_date("submitted_at").alias("submission_date"),
         producer_error(trade).isNull().alias("producer_ok"),
-        ContractCheck(trade, policy.INGEST_CONTRACT).passed.alias("ingest_ok"),
-        ContractCheck(trade, policy.PUBLISHED_CONTRACT).passed.alias("published_ok"),
+        check_contract(trade, policy.INGEST_CONTRACT).passed.alias("ingest_ok"),
+        check_contract(trade, policy.PUBLISHED_CONTRACT).passed.alias("published_ok"),
     )
     return verdicts.groupBy(*verdicts.columns).agg(F.count("*").alias("trade_count"))

@@ -16,7 +16,7 @@ from blotter.operators.trades import with_trade_date
 from blotter.plans.publishing import publish_events, published_envelopes, submission_receipts
 from blotter.schemas import DATE, ENVELOPE, INSTANT, INSTRUMENT, TEXT, TRADE, record
 from blotter.sources.json_files import read_events
-from blotter.sources.loads import LoadId, append_once, new_run_id, read_load, read_loads
+from blotter.sources.loads import LoadId, append_once, new_run_id, read_loads
 from blotter.sources.scratch import materialize, scratch_scope
 from blotter.sources.tables import on_dates_of, read_table, store_table, write_summary, write_table
 
@@ -65,7 +65,11 @@ def quarantine_events(envelopes: DataFrame, target: str) -> DataFrame:
 
 def deliver_to_targets(envelopes: DataFrame, target: str) -> DataFrame:
     """Write each routing target's envelopes to ``routed/target=<name>``, and return them all."""
-    return store_table(routing.route_events(envelopes), f"{target}/routed", ["target"])
+    routed, path = routing.route_events(envelopes), f"{target}/routed"
+    # With so few targets every task can write to all of them, and nothing needs a shuffle.
+    writer = routed.write.partitionBy("target").option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+    return read_table(envelopes.sparkSession, path, routed.schema)
 
 
 def feed_batch_processing(
@@ -158,7 +162,7 @@ def submissions_to_summary(
     receipts = publish_events(submission_receipts(submissions), target, run_id)
     process_events(published_envelopes(receipts), instruments, target, run_id)
 
-    new_trades = read_load(spark, _landed_trades_path(target), run_id, _LANDED_TRADE)
+    new_trades = read_loads(spark, _landed_trades_path(target), _LANDED_TRADE, only=[run_id])
     standard = read_landed_trades(spark, target).where(F.col("route") == STANDARD_ROUTE)
     volumes = daily_volumes(standard.where(on_dates_of(new_trades, "trade_date")))
     day = ["instrument", "trade_date"]

@@ -16,7 +16,7 @@ from blotter.operators import publishing
 from blotter.operators.enrichment import enrich_trades, read_queue_batches
 from blotter.policy import CREDIT_SOURCE, DEFAULT_BUS, TRADING_SOURCE
 from blotter.sources.event_log import append_events, event_log_path
-from blotter.sources.loads import append_once, new_run_id, read_load
+from blotter.sources.loads import append_once, new_run_id, read_loads
 
 OnError = Literal["skip", "raise"]
 
@@ -66,7 +66,7 @@ def publish_events(
     for name, rows in receipts.items():
         path = f"{target}/receipts/{name}"
         append_once(rows, path, run_id)
-        stored[name] = read_load(rows.sparkSession, path, run_id, rows.schema)
+        stored[name] = read_loads(rows.sparkSession, path, rows.schema, only=[run_id])
         append_once(publishing.rejected_records(stored[name]), f"{target}/rejects/{name}", run_id)
     append_events(published_envelopes(stored), event_log_path(target), "-".join([run_id, *stored]))
     return stored

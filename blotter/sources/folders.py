@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, f"{path}/*")
+    return [match.getPath().getName() for match in file_system.globStatus(location)]
+
+
 def parent_names(spark: SparkSession, glob: str) -> list[str]:
     """The names of the folders that hold the files matching ``glob``."""
     file_system, location = _locate(spark, glob)

@@ -10,11 +10,20 @@ from pyspark.sql.types import StructType
 from blotter.operators.keyed import latest_per_key
 from blotter.schemas import LONG, record
 from blotter.sources import folders
-from blotter.sources.loads import append_once, committed_loads, load_folder, no_rows
+from blotter.sources.loads import append_once, committed_loads, load_folder, read_loads
+from blotter.sources.tables import no_rows
 
 _COMPACTION_CHECK_INTERVAL = 16
 
 
+@dataclass(frozen=True)
+class _Part:
+    """Some of the numbered loads in one folder."""
+
+    path: str
+    versions: list[int]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The newest snapshot under ``path``, overlaid with the changes written since.
@@ -32,20 +41,17 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
-        return any(self._live_versions())
+        return self._last_version() >= 0
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, changes = self._live_versions()
-        parts = [
-            self._read_versions(kind, versions)
-            for kind, versions in (("snapshots", snapshot), ("changes", changes))
-            if versions
-        ]
+        parts = [part for part in self._live_parts() if part.versions]
         if not parts:
             return no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if len(snapshot + changes) > 1:
+        versioned = record(self.schema, load=LONG)
+        tables = [read_loads(self.spark, part.path, versioned, part.versions) for part in parts]
+        rows = reduce(DataFrame.unionByName, tables)
+        if sum(len(part.versions) for part in parts) > 1:
             rows = latest_per_key(rows, self.keys, [*self.newest_by, "load"])
         return rows.select(*self.schema.names)
 
@@ -54,52 +60,40 @@ class KeyedTable:
 
         A stream passes its batch number as ``version``, so that a repeated batch is skipped.
         """
-        self._write("changes", rows, self._next_version() if version is None else version)
-        if self._needs_compaction():
-            self.compact()
+        next_version = self._last_version() + 1
+        version = next_version if version is None else version
+        if version >= next_version:
+            _, changes = self._live_parts()
+            self._write(rows, changes.path, version)
+            if self._needs_compaction():
+                self._write(self.read(), f"{self.path}/snapshots", version)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write("snapshots", rows, self._next_version())
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that readers need not merge them."""
-        _, changes = self._live_versions()
-        if changes:
-            self._write("snapshots", self.read(), changes[-1])
+        self._write(rows, f"{self.path}/snapshots", self._last_version() + 1)
 
-    def _write(self, kind: str, rows: DataFrame, version: int) -> None:
-        rows = rows.select(*self.schema.names)
-        append_once(rows, f"{self.path}/{kind}", version, sort_by=self.keys)
+    def _write(self, rows: DataFrame, path: str, version: int) -> None:
+        append_once(rows.select(*self.schema.names), path, version, sort_by=self.keys)
 
-    def _folders(self, kind: str, versions: list[int]) -> list[str]:
-        return [load_folder(f"{self.path}/{kind}", version) for version in versions]
+    def _versions_in(self, path: str) -> list[int]:
+        return sorted(map(int, committed_loads(self.spark, path)))
 
-    def _read_versions(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(record(self.schema, load=LONG))
-        reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*self._folders(kind, versions))
-
-    def _live_versions(self) -> tuple[list[int], list[int]]:
+    def _live_parts(self) -> tuple[_Part, _Part]:
         """The newest snapshot, if there is one, and the changes that follow it."""
-        snapshots, changes = (
-            sorted(map(int, committed_loads(self.spark, f"{self.path}/{kind}")))
-            for kind in ("snapshots", "changes")
-        )
-        newest = max(snapshots, default=-1)
-        return snapshots[-1:], [version for version in changes if version > newest]
+        snapshots = f"{self.path}/snapshots"
+        newest = self._versions_in(snapshots)[-1:]
+        changes = f"{self.path}/changes-since-{newest[0] if newest else 'start'}"
+        return _Part(snapshots, newest), _Part(changes, self._versions_in(changes))
+
+    def _last_version(self) -> int:
+        return max((number for part in self._live_parts() for number in part.versions), default=-1)
 
-    def _next_version(self) -> int:
-        snapshot, changes = self._live_versions()
-        return 1 + max(snapshot + changes, default=-1)
+    def _size(self, part: _Part) -> int:
+        loads = [load_folder(part.path, version) for version in part.versions]
+        return sum(folders.size_in_bytes(self.spark, load) for load in loads)
 
     def _needs_compaction(self) -> bool:
         """Whether the changes outweigh the snapshot, which keeps all rewriting linear in them."""
-        snapshot, changes = self._live_versions()
-        if not changes or len(changes) % _COMPACTION_CHECK_INTERVAL:
-            return False
-        snapshot_size, changes_size = (
-            sum(folders.size_in_bytes(self.spark, folder) for folder in self._folders(*part))
-            for part in (("snapshots", snapshot), ("changes", changes))
-        )
-        return changes_size >= snapshot_size
+        snapshot, changes = self._live_parts()
+        is_due = len(changes.versions) % _COMPACTION_CHECK_INTERVAL == 0
+        return is_due and self._size(changes) >= self._size(snapshot)

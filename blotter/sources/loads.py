@@ -11,11 +11,10 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.sources import folders
-from blotter.sources.tables import read_table, table_writer
+from blotter.sources.tables import no_rows, table_writer
 
 LoadId = str | int
 
@@ -58,20 +57,12 @@ def append_once(
         writer.mode("overwrite").save(folder)
 
 
-def read_load(spark: SparkSession, path: str, load: LoadId, schema: StructType) -> DataFrame:
-    """The rows of one load."""
-    return read_table(spark, load_folder(path, load), schema)
-
-
-def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of all complete loads; none if the table does not exist yet."""
-    loads = [load_folder(path, load) for load in committed_loads(spark, path)]
-    if not loads:
+def read_loads(
+    spark: SparkSession, path: str, schema: StructType, only: Sequence[LoadId] | None = None
+) -> DataFrame:
+    """The rows of all complete loads, or of those in ``only``; none if there are no loads yet."""
+    ids = committed_loads(spark, path) if only is None else only
+    if not ids:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*loads).select(*schema.names)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*[load_folder(path, load) for load in ids]).select(*schema.names)

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.operators.keyed import lookup
 from blotter.operators.serving import write_effects
 from blotter.schemas import LONG, SERVING_KEY, SERVING_VALUES, SERVING_WRITE, TEXT, record
+from blotter.sources.journal import DayJournal
 from blotter.sources.keyed import KeyedTable
-from blotter.sources.loads import append_once, read_loads
-from blotter.sources.tables import on_dates_of
 from blotter.streaming.runner import Pace, start_stream, table_stream
 
 _MILLIS_PER_DAY = 86_400_000
@@ -38,15 +37,14 @@ def stream_change_feed(
     Writes are journaled by the day in their key. A batch reads back the writes on its own keys,
     from those days only, and restates the feed from each key's earliest new write onwards.
     """
-    journal, feed = f"{target}/journals/serving-writes", _effects(spark, target)
-    key = SERVING_KEY.names
+    journal = DayJournal(spark, f"{target}/journals/serving-writes", _JOURNALED_WRITE, "epoch_day")
+    feed = _effects(spark, target)
 
     def update(batch: DataFrame, number: int) -> None:
-        append_once(batch, journal, number, ["epoch_day"], key)
-        touched = batch.groupBy(*key).agg(F.min("seq_no").alias("restate_from"))
-        days = on_dates_of(batch, "epoch_day")
-        history = read_loads(spark, journal, _JOURNALED_WRITE).where(days)
-        effects = write_effects(lookup(history, touched, key, "inner"), keep=["restate_from"])
+        journal.record(batch.distinct(), number)
+        touched = batch.groupBy(*SERVING_KEY.names).agg(F.min("seq_no").alias("restate_from"))
+        history = lookup(journal.days_of(batch), touched, SERVING_KEY.names, "inner")
+        effects = write_effects(history, keep=["restate_from"])
         feed.upsert(effects.where(F.col("seq_no") >= F.col("restate_from")), number)
 
     writes = table_stream(spark, source, SERVING_WRITE, pace)

@@ -8,9 +8,8 @@ from blotter.functions.times import utc_date
 from blotter.operators.delivery import deaths, failed, first_success
 from blotter.policy import MAX_ATTEMPTS
 from blotter.schemas import DATE, DELIVERY_ATTEMPT, INSTANT, LONG, TEXT, record
+from blotter.sources.journal import DayJournal
 from blotter.sources.keyed import KeyedTable
-from blotter.sources.loads import append_once, read_loads
-from blotter.sources.tables import on_dates_of
 from blotter.streaming.runner import Pace, start_stateful_stream, table_stream
 
 _FAILURE = record(DELIVERY_ATTEMPT, attempt_date=DATE)
@@ -54,24 +53,21 @@ def stream_dead_letters(
     a journal. Only when a batch touches a message with enough failures are they read back, from
     the days on which they happened, and the message judged again.
     """
-    journal, entries = f"{target}/journals/failed-attempts", _entries(spark, target)
+    journal = DayJournal(spark, f"{target}/journals/failed-attempts", _FAILURE, "attempt_date")
+    entries = _entries(spark, target)
 
     def update(batch: DataFrame, number: int) -> None:
-        new_failures = batch.where(failed()).select(*_FAILURE.names)
-        append_once(new_failures, journal, number, ["attempt_date"])
+        journal.record(batch.where(failed()).distinct(), number)
         suspects = batch.where(F.col("failed_rows").isNotNull())
         days = suspects.select(F.explode(F.sequence("first_day", "last_day")).alias("attempt_date"))
         successes = suspects.select("event_id", "recovered_at")
-        failures = (
-            read_loads(spark, journal, _FAILURE)
-            .where(on_dates_of(days, "attempt_date"))
-            .join(successes, "event_id", "left_semi")
-        )
+        failures = journal.days_of(days).join(successes, "event_id", "left_semi")
         dead = deaths(failures, max_attempts, successes)
         entries.upsert(dead.join(suspects.select("event_id"), "event_id", "right"), number)
 
     attempts = table_stream(spark, source, DELIVERY_ATTEMPT, pace)
     attempts = attempts.withColumn("attempt_date", utc_date("attempted_at"))
+    # A stream has one output, so a batch holds both kinds of row: new failures, and suspects.
     both = attempts.where(failed()).unionByName(
         _suspects(attempts, max_attempts), allowMissingColumns=True
     )

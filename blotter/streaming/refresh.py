@@ -9,9 +9,10 @@ from blotter.operators.trades import parse_trade_lines
 from blotter.plans.daily import INSTRUMENT_SUMMARY, TRADER_METRICS, tally_lines
 from blotter.schemas import AMOUNT, DATE, LONG, TEXT, VOLUME, record
 from blotter.sources import folders
+from blotter.sources.journal import DayJournal
 from blotter.sources.json_files import as_trade_lines
-from blotter.sources.loads import append_once, no_rows, read_loads
-from blotter.sources.tables import on_dates_of, read_table, summary_path, write_summary
+from blotter.sources.loads import append_once
+from blotter.sources.tables import no_rows, read_table, summary_path, write_summary
 from blotter.streaming.runner import Pace, file_stream, start_stream
 
 _SUMMARIES = {INSTRUMENT_SUMMARY: instrument_summary_of, TRADER_METRICS: activity_of}
@@ -46,13 +47,13 @@ def refresh_summaries(
     anew from all its tallies, so late trades correct old days and no file is ever read twice.
     Corrected days get ``run_no`` as their ``last_run``, or else the number of the batch.
     """
-    journal = f"{target}/journals/trade-tallies"
 
     def refresh(lines: DataFrame, number: int) -> None:
         tallies, rejects = tally_lines(parse_trade_lines(lines))
         append_once(rejects, f"{target}/rejects/new-trade-lines", number)
-        append_once(tallies, journal, number, ["trade_date"])
-        days = read_loads(spark, journal, tallies.schema).where(on_dates_of(tallies, "trade_date"))
+        journal = DayJournal(spark, f"{target}/journals/tallies", tallies.schema, "trade_date")
+        journal.record(tallies, number)
+        days = journal.days_of(tallies)
         last_run = F.lit(number + 1 if run_no is None else run_no).cast("int")
         for name, summarize in _SUMMARIES.items():
             summary = summarize(days).withColumn("last_run", last_run)

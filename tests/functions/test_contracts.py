@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from blotter.functions.contracts import ContractCheck
+from blotter.functions.contracts import check_contract
 from blotter.functions.payload import Payload, with_json
 from blotter.operators.publishing import producer_error
 from blotter.policy import INGEST_CONTRACT, PUBLISHED_CONTRACT
@@ -53,8 +53,8 @@ def test_the_three_trade_contracts(spark):
     changes, producer, ingest, published = zip(*VERDICTS)
     trades = parsed(spark, [trade_text(**change) for change in changes])
     assert in_order(trades, producer_error(Payload())) == list(producer)
-    assert in_order(trades, ContractCheck(Payload(), INGEST_CONTRACT).violations) == list(ingest)
-    assert in_order(trades, ContractCheck(Payload(), PUBLISHED_CONTRACT).violations) == [
+    assert in_order(trades, check_contract(Payload(), INGEST_CONTRACT).violations) == list(ingest)
+    assert in_order(trades, check_contract(Payload(), PUBLISHED_CONTRACT).violations) == [
         loose if strict is AS_INGEST else strict for loose, strict in zip(ingest, published)
     ]
 
@@ -65,7 +65,7 @@ def test_formats_are_checked_on_request(spark):
         trade_text(timestamp="2024-03-12T12:00:00"),
         trade_text(timestamp="2024-02-30T12:00:00Z", correlation_id="c1"),
     ]
-    check = ContractCheck(Payload(), PUBLISHED_CONTRACT, check_formats=True)
+    check = check_contract(Payload(), PUBLISHED_CONTRACT, check_formats=True)
     assert in_order(parsed(spark, texts), check.bad_keys) == [
         [],
         ["timestamp"],
@@ -92,7 +92,7 @@ def test_a_contract_of_the_callers_own(spark):
         {"months": 60.5, "grade": "1", "terms": {"rate": 1}},
         {"grade": 0, "terms": {"fee": 2}},
     ]
-    rows, check = parsed(spark, [*map(json.dumps, loans), "{"]), ContractCheck(Payload(), contract)
+    rows, check = parsed(spark, [*map(json.dumps, loans), "{"]), check_contract(Payload(), contract)
     assert in_order(rows, check.violations) == [
         "",
         "grade: enum; months: type; months: maximum; terms -> rate: exclusiveMaximum",
@@ -113,4 +113,4 @@ def test_a_contract_of_the_callers_own(spark):
 )
 def test_rules_that_cannot_be_checked_are_refused(spark, contract):
     with pytest.raises(ValueError):
-        ContractCheck(Payload(), contract)
+        check_contract(Payload(), contract)

@@ -32,11 +32,11 @@ def test_verdicts(spark):
         (200, "SUCCESS", "TRD0000000042", None, None),
         (200, "SKIPPED", None, None, "No schema defined"),
         (200, "SKIPPED", None, None, "No schema defined"),
-        (400, "FAILED", "UNKNOWN", "", "violates required trade_id"),
-        (500, "ERROR", None, None, "detail is not valid JSON"),
-        (400, "FAILED", "UNKNOWN", "", "violates type"),
-        (400, "FAILED", "TRD0000000042", "price", "violates price: type"),
-        (400, "FAILED", "UNKNOWN", "", "violates required price"),
+        (400, "FAILED", "UNKNOWN", "", "payload must have the key trade_id"),
+        (500, "ERROR", None, None, "payload must be valid JSON"),
+        (400, "FAILED", "UNKNOWN", "", "payload must be of type object"),
+        (400, "FAILED", "TRD0000000042", "price", "price must be of type number"),
+        (400, "FAILED", "UNKNOWN", "", "payload must have the key price"),
     ]
 
 

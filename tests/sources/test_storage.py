@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blotter.operators.archive import published_between
 from blotter.schemas import ENVELOPE, LONG, TEXT, record
 from blotter.sources import event_log, json_files, loads, scratch, tables
+from blotter.sources.journal import DayJournal
 from blotter.sources.keyed import KeyedTable
 from tests.builders import NOON, at, envelope, frame, plain, table, values
 from tests.comparison import assert_same_rows
@@ -65,7 +66,7 @@ def test_a_keyed_table_folds_its_changes_by_itself(spark, target):
         keyed.upsert(pairs(spark, **{f"k{version % 3}": version}), version)
     assert content(keyed.read()) == {"k0": 15, "k1": 16, "k2": 14}
     read = {Path(name).parts[-3:-1] for name in keyed.read().inputFiles()}
-    assert read == {("snapshots", "load=15"), ("changes", "load=16")}
+    assert read == {("snapshots", "load=15"), ("changes-since-15", "load=16")}
 
 
 def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, target):
@@ -86,6 +87,16 @@ def test_a_summary_replaces_everything_or_only_its_own_days(spark, configure, ta
     assert values(spark.read.parquet(path), "value") == kept
 
 
+def test_a_journal_reads_only_the_days_asked_for(spark, target):
+    journal = DayJournal(spark, target, PAIR, day="value")
+    journal.record(pairs(spark, a=0, b=1, c=None), 0)
+    for _ in range(2):
+        journal.record(pairs(spark, d=0), 1)
+    found = journal.days_of(pairs(spark, x=0, y=None, z=5))
+    assert values(found, "key", "value") == [("a", 0), ("c", None), ("d", 0)]
+    assert len(found.inputFiles()) == 3
+
+
 def test_registering_never_replaces_a_managed_table(spark, target):
     pairs(spark, a=1).write.saveAsTable("default.precious")
     with pytest.raises(ValueError, match="not an external table"):
