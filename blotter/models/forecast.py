@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.money import ratio
 from blotter.operators.risk import traded_volumes
+from blotter.operators.trades import written_between
 
 _SATURDAY = 5
 
@@ -38,8 +39,7 @@ def volume_forecast(
     learned_volume = F.sum(F.when(day <= last_day, F.col("total_volume")))
     # An instrument's series has at most one entry for each day of the two periods.
     series = (
-        traded_volumes(trades)
-        .where(day.between(first_day, horizon[-1]))
+        traded_volumes(written_between(trades, first_day, horizon[-1]))
         .groupBy("instrument")
         .agg(
             F.map_from_entries(F.collect_list(F.struct(day, "total_volume"))).alias("volumes"),

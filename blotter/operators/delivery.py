@@ -149,8 +149,12 @@ def pipeline_alarms(
         .join(latencies, "period_start", "left")
         .withColumn("dead_letters", F.coalesce("count", F.lit(0)))
         .select(
-            *("period_start", "attempts", "failures", "dead_letters"),
-            *("p99_latency_ms", "peak_throttles"),
+            "period_start",
+            "attempts",
+            "failures",
+            "dead_letters",
+            "p99_latency_ms",
+            "peak_throttles",
             (F.col("dead_letters") > limits.dead_letters).alias("dead_letter_alarm"),
             (F.col("failures") > F.col("attempts") * F.lit(limits.error_rate)).alias("error_alarm"),
             holds(F.col("p99_latency_ms") > limits.p99_latency_ms).alias("latency_alarm"),

@@ -100,7 +100,11 @@ def schema_versions(envelopes: DataFrame) -> DataFrame:
     rarity = F.struct((-F.col("event_count")).alias("rarity"), "version")
     usual = versions.groupBy("detail_type").agg(F.min_by("entries", rarity).alias("usual"))
     return lookup(versions, usual, ["detail_type"]).select(
-        *("detail_type", "shape", F.col("version").cast("int")),
-        *("event_count", "first_seen", "last_seen"),
+        "detail_type",
+        "shape",
+        F.col("version").cast("int"),
+        "event_count",
+        "first_seen",
+        "last_seen",
         (F.size(F.array_except("usual", "entries")) > 0).alias("breaking"),
     )

@@ -6,6 +6,7 @@ within each slice, and a group that spans slices gets what its earlier slices ad
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,19 +36,33 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     )
 
 
-def _accumulated(
-    values: Column, totals: Sequence[str], latest: Sequence[str], frame: WindowSpec
-) -> Column:
-    """A struct with the sum or the last non-null value of each field of ``values``."""
-    sums = [F.sum(values[name]).over(frame).alias(name) for name in totals]
-    lasts = [F.last(values[name], ignorenulls=True).over(frame).alias(name) for name in latest]
-    return F.struct(*sums, *lasts)
+@dataclass(frozen=True)
+class _Running:
+    """How a struct of values is carried along: ``totals`` are summed, ``latest`` are replaced."""
 
+    totals: Sequence[str]
+    latest: Sequence[str]
 
-def _carried_in(
-    scanned: DataFrame, keys: Sequence[str], totals: Sequence[str], latest: Sequence[str]
-) -> DataFrame:
-    """What earlier slices hand on to each slice's first and last group; no others span slices."""
+    def over_earlier_rows(self, values: Column, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, -1)
+        sums = [F.sum(values[name]).over(frame).alias(name) for name in self.totals]
+        lasts = [F.last(values[name], True).over(frame).alias(name) for name in self.latest]
+        return F.struct(*sums, *lasts)
+
+    def combined(self, earlier: Column, later: Column) -> Column:
+        sums = [
+            (F.coalesce(earlier[name], F.lit(0)) + F.coalesce(later[name], F.lit(0))).alias(name)
+            for name in self.totals
+        ]
+        lasts = [F.coalesce(later[name], earlier[name]).alias(name) for name in self.latest]
+        return F.struct(*sums, *lasts)
+
+
+def _carried_in(scanned: DataFrame, keys: Sequence[str], running: _Running) -> DataFrame:
+    """What earlier slices hand on to each slice's first and last group; no others span slices.
+
+    That makes at most two rows for each slice, however large the table.
+    """
     group = F.struct(*keys, "_through")
     edges = (
         scanned.where(F.col("_through").isNotNull())
@@ -55,8 +70,8 @@ def _carried_in(
         .agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("_edges"))
         .select("_slice", F.inline("_edges"))
     )
-    earlier_slices = _before(Window.partitionBy(*keys).orderBy("_slice"))
-    carried = _accumulated(F.col("_through"), totals, latest, earlier_slices)
+    slices_of_group = Window.partitionBy(*keys).orderBy("_slice")
+    carried = running.over_earlier_rows(F.col("_through"), slices_of_group)
     return edges.select("_slice", *keys, carried.alias("_carried"))
 
 
@@ -74,30 +89,27 @@ def look_back(
     ``latest`` adds one with the last non-null value among them.
     """
     totals, latest = totals or {}, latest or {}
+    running = _Running(list(totals), list(latest))
     values = F.struct(*[value.alias(name) for name, value in {**totals, **latest}.items()])
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends_group = F.lead("_slice").over(in_slice).isNull()
+    in_slice, before = Window.partitionBy(*keys, "_slice").orderBy(*order), F.col("_before")
 
     # Slice bounds come from a sample, so the slices are stored before they are read twice.
     scanned = materialize(
-        _sliced(rows, keys, order).withColumns(
+        _sliced(rows, keys, order)
+        .withColumns(
             {
-                "_before": _accumulated(values, totals, latest, _before(in_slice)),
-                "_through": F.when(ends_group, _accumulated(values, totals, latest, up_to_here)),
+                "_before": running.over_earlier_rows(values, in_slice),
+                "_ends_group": F.lead("_slice").over(in_slice).isNull(),
             }
         )
+        .withColumn("_through", F.when(F.col("_ends_group"), running.combined(before, values)))
+    )
+    carried_in = F.broadcast(_carried_in(scanned, keys, running))
+    return (
+        lookup(scanned, carried_in, ["_slice", *keys])
+        .withColumn("_before", running.combined(F.col("_carried"), before))
+        .select(*rows.columns, "_before.*")
     )
-    # At most two rows for each slice, however large the table.
-    carried_in = F.broadcast(_carried_in(scanned, keys, totals, latest))
-
-    before, carried, zero = F.col("_before"), F.col("_carried"), F.lit(0)
-    sums = [
-        (F.coalesce(before[name], zero) + F.coalesce(carried[name], zero)).alias(name)
-        for name in totals
-    ]
-    lasts = [F.coalesce(before[name], carried[name]).alias(name) for name in latest]
-    return lookup(scanned, carried_in, ["_slice", *keys]).select(*rows.columns, *sums, *lasts)
 
 
 def number_rows(

@@ -15,7 +15,7 @@ from blotter.functions.payload import Json, Payload, json_object, with_json, wit
 from blotter.functions.text import non_empty, uuid_per
 from blotter.functions.times import iso_text
 from blotter.operators.ordering import number_rows
-from blotter.schemas import CREDIT_DECISION, ENVELOPE, TRADE
+from blotter.schemas import CREDIT_DECISION, ENVELOPE, SUBMISSION, TRADE
 
 CHUNK_SIZE = 10
 
@@ -61,22 +61,29 @@ def stamp_defaults(
     )
 
 
-def as_submissions(trades: DataFrame, submitted_at: Column | None = None) -> DataFrame:
-    """Typed trades as single submissions, for callers that hold a table and not JSON text.
+def _receipts(checked: DataFrame, given: list[str], envelope: Column) -> DataFrame:
+    """Defaults go into the envelope only; the ``given`` columns stay as they were handed in."""
+    stamped = stamp_defaults(checked.withColumn("_given", F.struct(*given)))
+    return stamped.select("_given.*", "error", envelope)
 
-    Every column but ``correlation_id`` goes into the payload. A null timestamp is left out, so
-    that the publisher fills it.
+
+def as_submissions(trades: DataFrame) -> DataFrame:
+    """Typed trades as submissions, for callers that hold a table and not JSON text.
+
+    Columns of a submission, such as ``call_id`` and ``correlation_id``, stay as they are, and all
+    others go into the payload. A null timestamp is left out, so that the publisher fills it.
     """
-    fields = [name for name in trades.columns if name != "correlation_id"]
+    fields = [name for name in trades.columns if name not in SUBMISSION.names]
     payload = json_object(*[name for name in fields if name != "timestamp"])
     if "timestamp" in fields:
         payload = F.when(F.col("timestamp").isNull(), payload).otherwise(json_object(*fields))
-    correlation_id = F.col("correlation_id") if fields != trades.columns else F.lit(None)
-    return trades.select(
-        (F.current_timestamp() if submitted_at is None else submitted_at).alias("submitted_at"),
-        correlation_id.cast("string").alias("correlation_id"),
-        payload.alias("payload"),
-    )
+    defaults = {
+        "is_batch": F.lit("item_no" in trades.columns),
+        "submitted_at": F.current_timestamp(),
+        "correlation_id": F.lit(None).cast("string"),
+    }
+    added = {name: value for name, value in defaults.items() if name not in trades.columns}
+    return trades.withColumns({**added, "payload": payload}).drop(*fields)
 
 
 def producer_error(trade: Json) -> Column:
@@ -103,7 +110,7 @@ def _trade_receipts(
 ) -> DataFrame:
     detail = json_object(*TRADE.names)
     envelope = _envelope(source, policy.TRADE_EXECUTED, detail, bus, "submitted_at", resources)
-    return stamp_defaults(check_trades(submissions)).select(*submissions.columns, "error", envelope)
+    return _receipts(check_trades(submissions), submissions.columns, envelope)
 
 
 def trade_events(
@@ -160,8 +167,7 @@ def credit_events(
     """Receipts for credit decisions. A decision without a limit has an explicit null for it."""
     detail = json_object(*CREDIT_DECISION.names)
     envelope = _envelope(source, policy.CREDIT_DECISION_MADE, detail, bus, "submitted_at")
-    checked = check_credit_decisions(decisions).withColumn("given", F.struct(*decisions.columns))
-    return stamp_defaults(checked).select("given.*", "error", envelope)
+    return _receipts(check_credit_decisions(decisions), decisions.columns, envelope)
 
 
 def enriched_events(enriched: DataFrame, bus: str = policy.DEFAULT_BUS) -> DataFrame:

@@ -7,17 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import is_filled
-from blotter.functions.times import as_utc
+from blotter.functions.times import DAY, as_utc
 from blotter.operators.keyed import latest_per_key
 from blotter.operators.ordering import look_back, newest_rows
-from blotter.operators.trades import timed_trades
+from blotter.operators.trades import timed_trades, written_between
 from blotter.policy import SERVING_TIME_TO_LIVE
 from blotter.schemas import SERVING_KEY, SERVING_VALUES
 
 
-def _traded_between(trades: DataFrame, after: datetime, until: datetime) -> DataFrame:
-    time = F.col("event_time")
-    return timed_trades(trades).where((time > as_utc(after)) & (time <= as_utc(until)))
+def _recent(trades: DataFrame, as_of: datetime, period: timedelta) -> DataFrame:
+    """The trades of the period that ends at ``as_of``, its start excluded."""
+    end, time = as_utc(as_of), F.col("event_time")
+    start = end - period
+    # A written date is at most one day off the UTC date.
+    near = written_between(trades, start.date() - DAY, end.date() + DAY)
+    return timed_trades(near).where((time > start) & (time <= end))
 
 
 def _named(column: str, wanted: Sequence[str] | None) -> Column:
@@ -42,8 +46,7 @@ def trader_activity(
 ) -> DataFrame:
     """Each trader's newest ``n`` trades in the ``period`` that ends at ``as_of``."""
     order = ["event_time", "trade_id", "instrument", "direction", "quantity", "price"]
-    as_of = as_utc(as_of)
-    recent = _traded_between(trades.where(_named("trader_id", traders)), as_of - period, as_of)
+    recent = _recent(trades.where(_named("trader_id", traders)), as_of, period)
     return newest_rows(recent, "trader_id", order, n).select("trader_id", "recency", *order)
 
 
@@ -55,8 +58,7 @@ def unexpired_trades(
     Of trades that share a key the last to land wins; ``overwritten`` counts the others.
     """
     values = ["trade_id", "quantity", "price", "trader_id"]
-    as_of = as_utc(as_of)
-    alive = _traded_between(trades.where(is_filled("instrument")), as_of - time_to_live, as_of)
+    alive = _recent(trades.where(is_filled("instrument")), as_of, time_to_live)
     items = alive.select(
         "instrument", F.unix_millis("event_time").alias("epoch_ms"), "landed_at", *values
     )

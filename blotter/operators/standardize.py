@@ -102,9 +102,16 @@ def standardize_contacts(envelopes: DataFrame, country_code: str | None = None)
     )
     extension = non_empty(F.regexp_extract("raw_phone", _EXTENSION, 1))
     return contacts.select(
-        *("event_id", "published_at", "customer_id", "raw_phone", "phone"),
+        "event_id",
+        "published_at",
+        "customer_id",
+        "raw_phone",
+        "phone",
         F.when(F.col("phone").isNotNull(), extension).alias("phone_extension"),
         _status(F.col("raw_phone"), F.col("phone")).alias("phone_status"),
-        *("raw_address", "street", "town", "address"),
+        "raw_address",
+        "street",
+        "town",
+        "address",
         _status(F.col("raw_address"), F.col("address")).alias("address_status"),
     )

@@ -4,6 +4,7 @@ The two daily summaries are defined on tallies, which can be added together. A j
 its input once and derive both, or combine the tallies of several runs without rereading trades.
 """
 
+from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -16,7 +17,7 @@ from blotter.functions.payload import Number
 from blotter.functions.text import is_filled, non_empty
 from blotter.functions.times import HOUR, period_start, plus, utc_date
 from blotter.operators.enrichment import enrich_trades, metadata_columns, with_trader
-from blotter.operators.trades import dated_trades, timed_trades, with_trade_date
+from blotter.operators.trades import dated_trades, timed_trades, with_trade_date, written_between
 from blotter.policy import BUY, SELL, UNKNOWN
 from blotter.schemas import VOLUME
 
@@ -58,8 +59,15 @@ def _added(name: str) -> Column:
 def tally_trades(trades: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Tally the trades by day, instrument and trader."""
     measures = [
-        *("trade_count", "total_volume", "buy_volume", "sell_volume", "total_value"),
-        *("price_count", "price_sum", "high_price", "low_price"),
+        "trade_count",
+        "total_volume",
+        "buy_volume",
+        "sell_volume",
+        "total_value",
+        "price_count",
+        "price_sum",
+        "high_price",
+        "low_price",
     ]
     return _single_tallies(trades).groupBy(*_TALLY_KEYS, *also_by).agg(*map(_added, measures))
 
@@ -109,9 +117,9 @@ def regulatory_report(trades: DataFrame, traders: DataFrame) -> DataFrame:
     return activity_of(_single_tallies(booked.withColumn("bank", bank)), party="bank")
 
 
-def daily_volumes(trades: DataFrame, *also_by: Column | str) -> DataFrame:
+def daily_volumes(trades: DataFrame) -> DataFrame:
     """The short daily summary: volume, unweighted mean price and trade count."""
-    return with_trade_date(trades).groupBy("instrument", "trade_date", *also_by).agg(
+    return with_trade_date(trades).groupBy("instrument", "trade_date").agg(
         F.sum("quantity").alias("total_volume"),
         ratio(F.sum("price"), F.count("price")).alias("avg_price"),
         F.count("*").alias("trade_count"),
@@ -122,12 +130,9 @@ def top_volume_days(
     trades: DataFrame, year: int, month: int, min_price: Number = 100, k: int = 100
 ) -> DataFrame:
     """A month's ``k`` instrument days with most volume among trades priced above ``min_price``."""
-    first_day = date(year, month, 1)
-    if "trade_date" not in trades.columns:
-        # The written date begins the time text, so this lets the scan skip other months.
-        trades = trades.where(F.col("timestamp").startswith(f"{year:04d}-{month:02d}-"))
-    in_month = F.col("trade_date").between(first_day, F.last_day(F.lit(first_day)))
-    days = daily_volumes(with_trade_date(trades).where(in_month & (F.col("price") > min_price)))
+    first_day, last_day = date(year, month, 1), date(year, month, monthrange(year, month)[1])
+    dear = written_between(trades.where(F.col("price") > min_price), first_day, last_day)
+    days = daily_volumes(dated_trades(dear))
     order = [F.desc_nulls_last("total_volume"), F.asc_nulls_last("instrument"), F.asc("trade_date")]
     top = days.drop("trade_count").orderBy(*order).limit(k)
     ranking = Window.partitionBy(F.trunc("trade_date", "month")).orderBy(*order)

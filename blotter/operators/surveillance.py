@@ -72,7 +72,11 @@ def matched_opposite_trades(trades: DataFrame, window: timedelta = MATCH_WINDOW)
         .join(side(SELL, "sell_trade_id", "seller", "sold_at"), [*_TERMS, "slot"])
         .where((F.abs(gap) <= micros(window)) & (F.col("buy_trade_id") != F.col("sell_trade_id")))
         .select(
-            *("buy_trade_id", "sell_trade_id", *_TERMS, "buyer", "seller"),
+            "buy_trade_id",
+            "sell_trade_id",
+            *_TERMS,
+            "buyer",
+            "seller",
             gap.alias("gap_micros"),
             (F.col("buyer") == F.col("seller")).alias("same_trader"),
         )

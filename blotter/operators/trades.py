@@ -1,5 +1,6 @@
 """Turning raw trades into typed ones, and selecting among them."""
 
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from blotter.functions.columns import compute_once, first_label
 from blotter.functions.money import notional, read_amount
 from blotter.functions.payload import Number, Payload, with_json
 from blotter.functions.text import is_blank, is_filled
-from blotter.functions.times import iso_text, read_instant, utc_date, written_date
+from blotter.functions.times import DAY, iso_text, read_instant, utc_date, written_date
 from blotter.policy import HIGH_VALUE
 from blotter.schemas import AMOUNT, TEXT, TRADE
 
@@ -43,6 +44,18 @@ def timed_trades(trades: DataFrame) -> DataFrame:
     return with_event_time(trades).where(F.col("event_time").isNotNull())
 
 
+def written_between(trades: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Drop trades whose written date is outside the range, by a filter that a scan can apply.
+
+    A table with ``trade_date`` is pruned by partition. Otherwise the time text is compared, which
+    sorts by its date, and unreadable text may pass.
+    """
+    if "trade_date" in trades.columns:
+        return trades.where(F.col("trade_date").between(first_day, last_day))
+    text = F.col("timestamp")
+    return trades.where((text >= first_day.isoformat()) & (text < (last_day + DAY).isoformat()))
+
+
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line_text`` its ``line_kind`` and the fields of the declared trade schema.
 

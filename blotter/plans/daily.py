@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.operators import summaries
 from blotter.operators.trades import (
@@ -13,7 +14,7 @@ from blotter.operators.trades import (
 )
 from blotter.sources.json_files import read_raw_trades
 from blotter.sources.scratch import materialize
-from blotter.sources.tables import register_table, write_summary, write_table
+from blotter.sources.tables import register_table, summary_path, write_summary, write_table
 
 INSTRUMENT_SUMMARY, TRADER_METRICS = "trade-aggregations", "trader-metrics"
 
@@ -34,6 +35,14 @@ def tally_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tallies, groups.where(reject.isNotNull()).select("reject.file_name", "reject.line_text")
 
 
+def register_summary(
+    spark: SparkSession, target: str, schema: StructType, database: str
+) -> DataFrame:
+    """Make the stored instrument summary queryable as ``trade_aggregations``."""
+    path = summary_path(target, INSTRUMENT_SUMMARY)
+    return register_table(spark, path, schema, ["trade_date"], database, "trade_aggregations")
+
+
 def run_daily_batch(spark: SparkSession, source: str, target: str, database: str) -> DataFrame:
     """Summarize all trade files in ``source`` by instrument and by trader, replacing earlier runs.
 
@@ -43,10 +52,8 @@ def run_daily_batch(spark: SparkSession, source: str, target: str, database: str
     write_table(rejects, f"{target}/rejects/trade-lines")
     write_summary(summaries.activity_of(tallies), target, TRADER_METRICS)
     summary = summaries.stamp_processing_time(summaries.instrument_summary_of(tallies))
-    path = write_summary(summary, target, INSTRUMENT_SUMMARY)
-    return register_table(
-        spark, path, summary.schema, ["trade_date"], database, "trade_aggregations"
-    )
+    write_summary(summary, target, INSTRUMENT_SUMMARY)
+    return register_summary(spark, target, summary.schema, database)
 
 
 def build_processed_trades(lines: DataFrame, target: str, database: str) -> DataFrame:

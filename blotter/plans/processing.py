@@ -100,7 +100,11 @@ def feed_batch_processing(
         enrich_trades(grouped, instruments)
         .withColumn("event_time", read_instant("timestamp"))
         .select(
-            *("event_id", "event_date", "group_no", "published_at", "record.*"),
+            "event_id",
+            "event_date",
+            "group_no",
+            "published_at",
+            "record.*",
             F.col("instrument_metadata").alias("enriched_data"),
             iso_text("event_time").alias("timestamp_iso"),
         )

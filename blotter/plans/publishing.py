@@ -102,9 +102,8 @@ def publish_trades(
     on_error: OnError = "skip",
 ) -> DataFrame:
     """Publish the singly submitted trades, and return their receipts."""
-    if "is_batch" in submissions.columns:
-        submissions = submissions.where(~F.col("is_batch"))
-    receipts = {TRADES: publishing.trade_events(submissions, source, bus)}
+    singles = submissions.where(~F.col("is_batch"))
+    receipts = {TRADES: publishing.trade_events(singles, source, bus)}
     return publish_events(receipts, target, run_id, on_error)[TRADES]
 
 

@@ -22,8 +22,14 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "redrive"),
     )
     return redriven.select(
-        *("event_id", "failures", "dead_at", "action"),
-        *("source", "detail_type", "detail", "published_at"),
+        "event_id",
+        "failures",
+        "dead_at",
+        "action",
+        "source",
+        "detail_type",
+        "detail",
+        "published_at",
     )
 
 

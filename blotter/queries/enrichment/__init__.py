@@ -24,7 +24,10 @@ def enrich_queued_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     published = run.receipts.where(F.col("error").isNull())
     trade, metadata = Payload(), Payload()["instrument_metadata"]
     return with_payload(published.select("batch_id", "record_no", "envelope.*")).select(
-        *("batch_id", "record_no", "source", "detail_type"),
+        "batch_id",
+        "record_no",
+        "source",
+        "detail_type",
         trade["trade_id"].string.alias("trade_id"),
         trade["instrument"].string.alias("instrument"),
         trade["exchange"].string.alias("trade_exchange"),
@@ -60,7 +63,11 @@ def enrich_lake_trades(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "backfill"),
     )
     return enriched.select(
-        *("trade_id", "instrument", "quantity", "price", "landed_at"),
+        "trade_id",
+        "instrument",
+        "quantity",
+        "price",
+        "landed_at",
         F.col("exchange").alias("trade_exchange"),
         "matched",
         *metadata_columns("sector", "currency", "listing_exchange", "market_cap", "industry"),
@@ -75,7 +82,10 @@ def enrich_as_of_trade_time(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "instrument_updates"),
     )
     return enriched.select(
-        *("trade_id", "instrument", "event_time", "update_id"),
+        "trade_id",
+        "instrument",
+        "event_time",
+        "update_id",
         *metadata_columns("sector", "currency", "listing_exchange", "market_cap"),
     )
 

@@ -28,8 +28,18 @@ def build_processed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_table(spark, data_dir, "trade_lines")
     table = daily.build_processed_trades(lines, new_folder(spark, "processed"), new_database(spark))
     return table.select(
-        *("file_name", "line_no", "trade_id", "instrument", "trader_id", "direction"),
-        *("quantity", "price", "event_time", "timestamp_iso", "trade_date", "error"),
+        "file_name",
+        "line_no",
+        "trade_id",
+        "instrument",
+        "trader_id",
+        "direction",
+        "quantity",
+        "price",
+        "event_time",
+        "timestamp_iso",
+        "trade_date",
+        "error",
     )
 
 
@@ -42,9 +52,16 @@ def deduplicate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the lake to one row per trade, and show where deliveries disagree."""
     trades = load_table(spark, data_dir, "raw_trades")
     return lake.write_deduplicated_trades(trades, new_folder(spark, "deduplicate")).select(
-        *("trade_id", "instrument", "quantity", "price", "trader_id"),
+        "trade_id",
+        "instrument",
+        "quantity",
+        "price",
+        "trader_id",
         F.col("timestamp").alias("trade_timestamp"),
-        *("direction", "landed_at", "copies", "versions"),
+        "direction",
+        "landed_at",
+        "copies",
+        "versions",
     )
 
 

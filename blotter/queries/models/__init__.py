@@ -23,8 +23,13 @@ def credit_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions = load_table(spark, data_dir, "credit_decisions")
     model_path = new_folder(spark, "approval-model")
     return approval.train_approval_model(decisions, TRAINING_END, model_path).select(
-        *("application_id", "submitted_at", "credit_score", "risk_category", "decision"),
-        *("row_use", "approval_probability"),
+        "application_id",
+        "submitted_at",
+        "credit_score",
+        "risk_category",
+        "decision",
+        "row_use",
+        "approval_probability",
     )
 
 

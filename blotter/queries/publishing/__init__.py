@@ -21,7 +21,9 @@ def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     submissions = load_table(spark, data_dir, "trade_submissions")
     receipts = publishing.publish_trades(submissions, new_folder(spark, "publish-trades"))
     return with_json(receipts, "envelope.detail").select(
-        *("call_id", "item_no", *_HEADER),
+        "call_id",
+        "item_no",
+        *_HEADER,
         _published("trade_id"),
         _published("timestamp", "trade_timestamp"),
         _published("correlation_id"),
@@ -34,7 +36,9 @@ def publish_trade_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     submissions = load_table(spark, data_dir, "trade_submissions")
     receipts = publishing.publish_trade_batches(submissions, new_folder(spark, "publish-batches"))
     return with_json(receipts, "envelope.detail").select(
-        *("call_id", "item_no", "chunk_offset"),
+        "call_id",
+        "item_no",
+        "chunk_offset",
         receipts["error"].isNull().alias("published"),
         "envelope.event_id",
         _published("trade_id"),

@@ -14,8 +14,15 @@ def trader_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "raw_trades"), load_table(spark, data_dir, "traders")
     )
     return checked.select(
-        *("trade_id", "trader_id", "landed_at", notional().alias("notional")),
-        *("trader_name", "team", "authorization_level", "max_trade_limit", "over_limit"),
+        "trade_id",
+        "trader_id",
+        "landed_at",
+        notional().alias("notional"),
+        "trader_name",
+        "team",
+        "authorization_level",
+        "max_trade_limit",
+        "over_limit",
     )
 
 

@@ -16,7 +16,13 @@ def stream_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_folder(spark, "stream-trades")
     trades.stream_trades(spark, events, instruments, target).awaitTermination()
     return read_landed_trades(spark, target).select(
-        *("event_id", "route", "trade_id", "instrument", "quantity", "price", "trade_date"),
+        "event_id",
+        "route",
+        "trade_id",
+        "instrument",
+        "quantity",
+        "price",
+        "trade_date",
         *metadata_columns("sector", "currency", "listing_exchange"),
     )
 
@@ -72,6 +78,9 @@ def stream_serving_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     writes, target = table_path(data_dir, "serving_writes"), new_folder(spark, "change-feed")
     change_feed.stream_change_feed(spark, writes, target).awaitTermination()
     return change_feed.read_change_feed(spark, target).select(
-        *("seq_no", "instrument", "epoch_ms", "change_type"),
+        "seq_no",
+        "instrument",
+        "epoch_ms",
+        "change_type",
         *item_columns("trade_id", "price", "status"),
     )

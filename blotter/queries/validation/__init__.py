@@ -63,7 +63,11 @@ def filter_reshape_group_trades(spark: SparkSession, data_dir: str) -> DataFrame
         new_folder(spark, "batch-feed"),
     )
     return feed.select(
-        *("event_id", "event_date", "group_no", "trade_id", "instrument"),
+        "event_id",
+        "event_date",
+        "group_no",
+        "trade_id",
+        "instrument",
         *metadata_columns("sector", "currency", "listing_exchange", struct="enriched_data"),
         "timestamp_iso",
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from blotter.operators.summaries import activity_of, instrument_summary_of
+from blotter.operators.summaries import activity_of, instrument_summary_of, stamp_processing_time
 from blotter.operators.trades import parse_trade_lines
-from blotter.plans.daily import INSTRUMENT_SUMMARY, TRADER_METRICS, tally_lines
+from blotter.plans.daily import INSTRUMENT_SUMMARY, TRADER_METRICS, register_summary, tally_lines
 from blotter.schemas import AMOUNT, DATE, LONG, TEXT, VOLUME, record
 from blotter.sources import folders
 from blotter.sources.journal import DayJournal
@@ -15,7 +15,6 @@ from blotter.sources.loads import append_once
 from blotter.sources.tables import no_rows, read_table, summary_path, write_summary
 from blotter.streaming.runner import Pace, file_stream, start_stream
 
-_SUMMARIES = {INSTRUMENT_SUMMARY: instrument_summary_of, TRADER_METRICS: activity_of}
 _REFRESHED_SUMMARY = record(
     instrument=TEXT,
     trade_date=DATE,
@@ -39,13 +38,19 @@ def read_refreshed_summary(spark: SparkSession, target: str) -> DataFrame:
 
 
 def refresh_summaries(
-    spark: SparkSession, source: str, target: str, run_no: int | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_no: int | None = None,
+    database: str | None = None,
+    pace: Pace = Pace(),
 ) -> None:
     """Read the trade files in ``source`` that are new, and correct the days that they touch.
 
     Each batch of files is tallied once and the tallies are kept. A touched day is then summarized
     anew from all its tallies, so late trades correct old days and no file is ever read twice.
-    Corrected days get ``run_no`` as their ``last_run``, or else the number of the batch.
+    Corrected days get ``run_no`` as their ``last_run``, or else the number of the batch. With a
+    ``database``, the instrument summary is kept registered as ``trade_aggregations``.
     """
 
     def refresh(lines: DataFrame, number: int) -> None:
@@ -55,9 +60,13 @@ def refresh_summaries(
         journal.record(tallies, number)
         days = journal.days_of(tallies)
         last_run = F.lit(number + 1 if run_no is None else run_no).cast("int")
-        for name, summarize in _SUMMARIES.items():
-            summary = summarize(days).withColumn("last_run", last_run)
-            write_summary(summary, target, name, scope="partitions")
+        metrics = activity_of(days).withColumn("last_run", last_run)
+        write_summary(metrics, target, TRADER_METRICS, scope="partitions")
+        summary = instrument_summary_of(days).withColumn("last_run", last_run)
+        stamped = stamp_processing_time(summary)
+        write_summary(stamped, target, INSTRUMENT_SUMMARY, scope="partitions")
+        if database is not None:
+            register_summary(spark, target, stamped.schema, database)
 
     new_lines = as_trade_lines(file_stream(spark, pace).text(source))
     start_stream(new_lines, refresh, target, "summaries", pace).awaitTermination()

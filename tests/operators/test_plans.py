@@ -40,7 +40,8 @@ def test_the_daily_summary_reads_few_columns_and_shuffles_once(plan, trades):
 
 def test_top_days_filter_in_the_scan_and_do_not_sort_everything(plan, trades):
     text = plan(summaries.top_volume_days(trades, 2024, 2))
-    assert "StringStartsWith(timestamp,2024-02-)" in text and "GreaterThan(price,100" in text
+    assert "GreaterThanOrEqual(timestamp,2024-02-01), LessThan(timestamp,2024-03-01)" in text
+    assert "GreaterThan(price,100" in text
     assert "TakeOrderedAndProject" in text
 
 

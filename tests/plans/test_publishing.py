@@ -15,7 +15,6 @@ from blotter.sources.event_log import event_log_path, read_event_log
 from blotter.sources.tables import load_table
 from tests.builders import (
     ABSENT,
-    NOON,
     decision,
     instrument,
     lake_trade,
@@ -99,14 +98,22 @@ def test_a_batch_is_cut_into_chunks_of_ten(spark, target, logged):
 
 def test_typed_trades_can_be_published(spark, target, logged):
     rows = [lake_trade(timestamp=None, exchange=None, correlation_id="c1"), lake_trade(price=None)]
-    typed = table(spark, "raw_trades", rows).drop("landed_at")
-    receipts = publishing.publish_trades(as_submissions(typed, F.lit(NOON)), target)
+    typed = table(spark, "raw_trades", rows).withColumnRenamed("landed_at", "submitted_at")
+    receipts = publishing.publish_trades(as_submissions(typed), target)
     assert values(receipts, "error") == [None, "price must be positive"]
     assert json.loads(logged()[0]["detail"]) == trade(
         timestamp="2024-03-12T12:00:00.000000", exchange=None, correlation_id="c1"
     )
 
 
+def test_typed_trades_with_a_place_in_a_call_are_a_batch(spark, target):
+    typed = table(spark, "raw_trades", [lake_trade(quantity=n) for n in (3, 1, 2)])
+    placed = typed.drop("landed_at").withColumns({"call_id": F.lit(1), "item_no": typed.quantity})
+    receipts = publishing.publish_trade_batches(as_submissions(placed), target, chunk_size=2)
+    assert values(receipts, "item_no", "chunk_offset") == [(1, 0), (2, 0), (3, 2)]
+    assert set(values(receipts, "error")) == {None}
+
+
 def test_a_decision_without_a_limit_has_an_explicit_null(spark, target, logged):
     given = decision(credit_limit=None, timestamp="", correlation_id="c1")
     publishing.publish_credit_decisions(table(spark, "credit_decisions", [given]), target)

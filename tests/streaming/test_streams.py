@@ -88,13 +88,13 @@ def test_a_running_stream_follows_the_event_log(spark, tmp_path, target):
 
 
 def test_a_refresh_rewrites_only_the_days_that_new_files_touch(
-    spark, source, target, stored, lose_last_commit
+    spark, source, target, database, stored, lose_last_commit
 ):
     def on(day, **changes):
         return trade_text(timestamp=f"2024-03-{day}T09:00:00Z", **changes)
 
     def run(run_no):
-        refresh.refresh_summaries(spark, str(source), target, run_no)
+        refresh.refresh_summaries(spark, str(source), target, run_no, database)
         summary = refresh.read_refreshed_summary(spark, target)
         return values(summary, "trade_date", "instrument", "trade_count", "avg_price", "last_run")
 
@@ -112,6 +112,7 @@ def test_a_refresh_rewrites_only_the_days_that_new_files_touch(
     ]
     assert run(2) == expected
     assert data_files(untouched) == files
+    assert values(spark.table(f"{database}.trade_aggregations"), "trade_count") == [1, 1, 1, 3]
 
     lose_last_commit()
     assert run(2) == expected
