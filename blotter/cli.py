@@ -117,11 +117,16 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         if parameter.default is parameter.empty:
             parser.add_argument(flag, required=True, **form)
         else:
-            parser.add_argument(flag, default=parameter.default, help="[%(default)s]", **form)
+            note = "optional" if parameter.default is None else "default: %(default)s"
+            parser.add_argument(flag, default=parameter.default, help=note, **form)
+
+
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _description(function).splitlines()[0]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the whole result, in place of a preview")
     for job in JOBS:
         name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=_summary(job), description=_description(job))
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)

@@ -20,7 +20,7 @@ from blotter.functions.money import read_amount
 from blotter.functions.text import non_empty
 from blotter.schemas import AMOUNT
 
-PARSED = "parsed"
+PARSED = "_parsed"
 
 Number = int | float | Decimal
 Constant = str | bool | Number | None
@@ -51,7 +51,7 @@ _END_MARKER = secrets.token_hex(8)
 
 
 def with_json(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add ``parsed``, for ``Payload`` to read. It is null unless the text is one JSON value.
+    """Add ``PARSED``, for ``Payload`` to read. It is null unless the text is one JSON value.
 
     Spark stops reading after the first value and ignores whatever follows it. So the text is
     parsed as the first element of an array, and counts only if the next element is the marker.
@@ -70,7 +70,7 @@ def with_json(rows: DataFrame, text: ColumnOrName) -> DataFrame:
 
 
 def with_payload(envelopes: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add ``parsed`` for the envelopes' ``detail``, unless an earlier step already has.
+    """Add ``PARSED`` for the envelopes' ``detail``, unless an earlier step already has.
 
     A missing payload counts as an empty object. With ``only``, the payloads of other envelopes are
     not parsed and read as null.

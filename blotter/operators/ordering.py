@@ -126,6 +126,7 @@ def newest_rows(
     """Each key's ``count`` greatest rows by ``order``, numbered from 1.
 
     Spark applies the bound in every task before the shuffle, so a hot key is not gathered whole.
+    It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.
     """
     newest_first = Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, order))
     return rows.withColumn(name, F.row_number().over(newest_first)).where(F.col(name) <= count)

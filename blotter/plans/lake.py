@@ -16,11 +16,11 @@ from blotter.policy import CREDIT_DECISION_MADE, TRADE_EXECUTED
 from blotter.schemas import INSTANT, TEXT, record
 from blotter.sources import folders
 from blotter.sources.tables import (
+    append_table,
     on_dates_of,
     read_table,
     register_table,
     store_table,
-    table_writer,
     write_table,
 )
 
@@ -46,7 +46,7 @@ def _land_domain(envelopes: DataFrame, path: str) -> None:
         touched = on_dates_of(rows.withColumns(folder), "folder")
         landed = read_table(spark, path, _RAW_EVENT).withColumns(folder).where(touched)
         rows = rows.exceptAll(landed.drop("folder"))
-    table_writer(rows, list(_DAY_FOLDERS)).mode("append").save(path)
+    append_table(rows, path, list(_DAY_FOLDERS))
 
 
 def land_raw_events(envelopes: DataFrame, target: str, database: str) -> DataFrame:

@@ -45,7 +45,10 @@ def expire_serving_items(
     as_of: datetime,
     time_to_live: timedelta = SERVING_TIME_TO_LIVE,
 ) -> None:
-    """Rewrite the table of processed trades without the items that have expired at ``as_of``."""
+    """Rewrite the table of processed trades without the items that have expired at ``as_of``.
+
+    A late write on an expired key shows until the next expiry, so run this after the day's loads.
+    """
     table, cutoff = _items(spark, target), F.lit(as_utc(as_of) - time_to_live)
     table.replace(table.read().where(F.col("epoch_ms") > F.unix_millis(cutoff)))
 

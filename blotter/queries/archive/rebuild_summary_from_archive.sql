@@ -9,7 +9,8 @@ restored AS (
     WHERE ingest_ok
     QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY published_at DESC, event_id DESC) = 1
 )
-SELECT instrument, trade_date, sum(quantity) AS total_volume, avg(price) AS avg_price,
+SELECT instrument, trade_date, sum(quantity) AS total_volume,
+    sum(price)::DOUBLE / count(price) AS avg_price,
     count(*) AS trade_count
 FROM restored
 GROUP BY ALL

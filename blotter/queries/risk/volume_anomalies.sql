@@ -4,7 +4,8 @@ days AS (
     FROM lake WHERE quantity > 0
     GROUP BY ALL
 )
-SELECT d.*, count(*)::INTEGER AS baseline_days, avg(b.total_volume) AS baseline_mean,
+SELECT d.*, count(*)::INTEGER AS baseline_days,
+    sum(b.total_volume)::DOUBLE / count(*) AS baseline_mean,
     stddev_samp(b.total_volume) AS baseline_stddev,
     (d.total_volume - baseline_mean) / baseline_stddev AS z_score
 FROM days AS d

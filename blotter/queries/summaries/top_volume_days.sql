@@ -1,5 +1,6 @@
 WITH $lake
-SELECT instrument, trade_date, sum(quantity) AS total_volume, avg(price) AS avg_price,
+SELECT instrument, trade_date, sum(quantity) AS total_volume,
+    sum(price)::DOUBLE / count(price) AS avg_price,
     row_number() OVER (
         ORDER BY total_volume DESC NULLS LAST, instrument NULLS LAST, trade_date
     )::INTEGER AS volume_rank

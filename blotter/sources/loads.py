@@ -5,6 +5,7 @@ and counts once Spark has put its success marker there. A load that is repeated
 therefore either skipped or written afresh, and readers never see half of one.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -24,6 +25,8 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def new_run_id() -> str:
     """A unique load id that sorts by time."""
@@ -52,9 +55,12 @@ def append_once(
 ) -> None:
     """Add the rows to the table, unless it already holds this load."""
     folder = load_folder(path, load)
-    if not folders.exists(rows.sparkSession, f"{folder}/{_MARKER}"):
-        writer = table_writer(rows, partition_by, sort_by).options(**_WRITE_OPTIONS)
-        writer.mode("overwrite").save(folder)
+    if folders.exists(rows.sparkSession, f"{folder}/{_MARKER}"):
+        logger.info("kept %s, which is complete", folder)
+        return
+    writer = table_writer(rows, partition_by, sort_by).options(**_WRITE_OPTIONS)
+    writer.mode("overwrite").save(folder)
+    logger.info("wrote %s", folder)
 
 
 def read_loads(

@@ -1,5 +1,7 @@
 """Parquet tables: reading with a declared schema, writing in partitions, registering for SQL."""
 
+import logging
+import secrets
 from collections.abc import Sequence
 from typing import Literal
 
@@ -13,6 +15,8 @@ Scope = Literal["all", "partitions"]
 
 _OVERWRITE_MODES = {"all": "static", "partitions": "dynamic"}
 
+logger = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where one of the platform's input tables lies in a data folder."""
@@ -60,6 +64,17 @@ def write_table(
     """Replace the table's content: all of it, or only the partitions that ``rows`` holds."""
     writer = table_writer(rows, partition_by, sort_by).mode("overwrite")
     writer.option("partitionOverwriteMode", _OVERWRITE_MODES[scope]).save(path)
+    logger.info("wrote %s", path)
+
+
+def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add the rows to the table.
+
+    Under the default attempt id, a write would also commit the files that a killed one left behind.
+    """
+    writer = table_writer(rows, partition_by).mode("append")
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).save(path)
+    logger.info("appended to %s", path)
 
 
 def store_table(
@@ -78,6 +93,7 @@ def write_reports(reports: DataFrame, path: str, partition_by: Sequence[str]) ->
     tasks = reports.sparkSession.sparkContext.defaultParallelism
     writer = reports.repartition(tasks, *partition_by).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    logger.info("wrote %s", path)
 
 
 def summary_path(target: str, name: str) -> str:

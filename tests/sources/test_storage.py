@@ -87,6 +87,12 @@ def test_a_summary_replaces_everything_or_only_its_own_days(spark, configure, ta
     assert values(spark.read.parquet(path), "value") == kept
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, target):
+    pairs(spark, stale=1).write.parquet(f"{target}/_temporary/0/task_2024_0001_m_000000")
+    tables.append_table(pairs(spark, fresh=1), target)
+    assert content(spark.read.parquet(target)) == {"fresh": 1}
+
+
 def test_a_journal_reads_only_the_days_asked_for(spark, target):
     journal = DayJournal(spark, target, PAIR, day="value")
     journal.record(pairs(spark, a=0, b=1, c=None), 0)

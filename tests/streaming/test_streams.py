@@ -98,6 +98,7 @@ def test_a_refresh_rewrites_only_the_days_that_new_files_touch(
         summary = refresh.read_refreshed_summary(spark, target)
         return values(summary, "trade_date", "instrument", "trade_count", "avg_price", "last_run")
 
+    # The lines that are no trade are made up for this test.
     deliver_lines(source, "a.json", on(11, price=1), on(11, price=2), on(12), "not JSON")
     run(1)
     untouched = f"{target}/processed/trade-aggregations/trade_date=2024-03-12"
