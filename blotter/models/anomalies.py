@@ -15,7 +15,7 @@ from blotter.operators.enrichment import enrich_trades, metadata_columns, with_t
 from blotter.operators.keyed import lookup
 from blotter.operators.ordering import number_rows
 from blotter.operators.trades import timed_trades
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 # The team's habits weigh as much as this many of a trader's own trades.
 _TEAM_WEIGHT = 10

@@ -13,7 +13,7 @@ from blotter.models.logistic import fit_logistic, with_probability
 from blotter.operators.enrichment import attach_traders
 from blotter.operators.keyed import lookup
 from blotter.operators.trades import with_event_time
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 # The first and the last hour of the main trading session, in UTC.
 TRADING_HOURS = (8, 16)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.functions.money import notional, positive_amounts, ratio
 from blotter.operators.trades import dated_trades
 from blotter.policy import BUY
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 
 def trader_days(trades: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from blotter.policy import (
     TRADE_ENRICHED,
     TRADE_EXECUTED,
 )
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 # The correlation id of a chunk of a batch call: that of the call, then the chunk's offset.
 _CHUNK_ID = r"(?s)^(.{36})-[0-9]+\z"

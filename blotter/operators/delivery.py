@@ -12,7 +12,7 @@ from blotter.functions.times import HOUR, MINUTE, period_start, plus, utc_date
 from blotter.operators.keyed import lookup
 from blotter.operators.quantiles import exact_quantiles
 from blotter.policy import DEAD_LETTER_RETENTION, MAX_ATTEMPTS, UNKNOWN
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 DELIVERED, RETRY, DEAD, RECOVERED = "DELIVERED", "RETRY", "DEAD", "RECOVERED"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.keyed import lookup
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 # Keeping the same random order for two passes collapses a star whole, where a new order would
 # only halve it.

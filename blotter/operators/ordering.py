@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.operators.keyed import lookup
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -21,7 +21,7 @@ from blotter.operators.trades import (
     with_event_time,
 )
 from blotter.policy import BUY, INGEST_CONTRACT, LATENCY_GOAL, PRICE_CEILING, SELL
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 RELEASED, HELD = "RELEASED", "HELD"
 

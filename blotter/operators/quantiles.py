@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import any_of
 from blotter.operators.keyed import lookup
 from blotter.operators.ordering import look_back
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 _BANDS_PER_E_FOLD = 64
 

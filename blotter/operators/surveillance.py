@@ -19,7 +19,7 @@ from blotter.operators.graph import connected_components
 from blotter.operators.keyed import lookup
 from blotter.operators.trades import timed_trades
 from blotter.policy import BUY, SELL
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 
 MATCH_WINDOW = timedelta(seconds=10)
 

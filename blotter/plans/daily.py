@@ -12,8 +12,8 @@ from blotter.operators.trades import (
     normalize_trades,
     parse_trade_lines,
 )
+from blotter.scratch import materialize
 from blotter.sources.json_files import read_raw_trades
-from blotter.sources.scratch import materialize
 from blotter.sources.tables import register_table, summary_path, write_summary, write_table
 
 INSTRUMENT_SUMMARY, TRADER_METRICS = "trade-aggregations", "trader-metrics"

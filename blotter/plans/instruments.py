@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter import folders
 from blotter.operators.instruments import instrument_history, upsert_reference
 from blotter.schemas import INSTRUMENT, TEXT, record
 from blotter.sources.keyed import KeyedTable
@@ -25,7 +26,10 @@ def load_instruments(updates: DataFrame, path: str, initial: DataFrame | None =
     Each load writes a new version, so readers have the earlier one until it is complete. A table
     that does not exist yet starts from ``initial``.
     """
-    table = instrument_table(updates.sparkSession, path)
+    spark = updates.sparkSession
+    if any(name.endswith(".parquet") for name in folders.child_names(spark, path)):
+        raise ValueError(f"{path} is a plain table; pass it as `initial` and name a new path")
+    table = instrument_table(spark, path)
     current = table.read() if initial is None or table.exists() else initial
     table.replace(upsert_reference(current.select(*INSTRUMENT.names), updates))
     return table.read()

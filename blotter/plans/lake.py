@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter import folders
 from blotter.functions.columns import holds
 from blotter.functions.text import is_filled
 from blotter.functions.times import utc_date
@@ -14,7 +15,6 @@ from blotter.operators.quality import flag_price_outliers
 from blotter.operators.trades import deduplicate_trades
 from blotter.policy import CREDIT_DECISION_MADE, TRADE_EXECUTED
 from blotter.schemas import INSTANT, TEXT, record
-from blotter.sources import folders
 from blotter.sources.tables import (
     append_table,
     on_dates_of,

@@ -15,9 +15,9 @@ from blotter.operators.summaries import daily_volumes
 from blotter.operators.trades import with_trade_date
 from blotter.plans.publishing import publish_events, published_envelopes, submission_receipts
 from blotter.schemas import DATE, ENVELOPE, INSTANT, INSTRUMENT, TEXT, TRADE, record
+from blotter.scratch import materialize, scratch_scope
 from blotter.sources.json_files import read_events
 from blotter.sources.loads import LoadId, append_once, new_run_id, read_loads
-from blotter.sources.scratch import materialize, scratch_scope
 from blotter.sources.tables import on_dates_of, read_table, store_table, write_summary, write_table
 
 HIGH_VALUE_ROUTE, STANDARD_ROUTE = "HIGH_VALUE", "STANDARD"

@@ -9,8 +9,8 @@ from blotter.functions.patterns import Pattern
 from blotter.operators.archive import replay_events, resource_index, restore_trades, sample_events
 from blotter.operators.delivery import DEAD, dead_letters, redrive_candidates
 from blotter.operators.summaries import daily_volumes
+from blotter.scratch import materialize
 from blotter.sources.event_log import append_missing_events, event_log_path, read_event_log
-from blotter.sources.scratch import materialize
 from blotter.sources.tables import store_table, write_table
 
 

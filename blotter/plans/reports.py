@@ -10,7 +10,7 @@ from blotter.functions.money import plausible_price
 from blotter.operators.quality import RELEASED, quality_gate
 from blotter.operators.summaries import regulatory_report
 from blotter.operators.trades import with_trade_date
-from blotter.sources.scratch import materialize
+from blotter.scratch import materialize
 from blotter.sources.tables import register_table, summary_path, write_reports, write_table
 
 

@@ -11,7 +11,7 @@ from blotter.operators.retention import ARCHIVE_POLICY, retention_tiers
 from blotter.plans import recovery
 from blotter.policy import CREDIT_SOURCE, TRADING_SOURCE
 from blotter.queries.shared import AS_OF
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 _CONTENT = ["source", "detail_type", "detail", "published_at"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import archive, delivery
 from blotter.plans import recovery
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 

@@ -10,7 +10,7 @@ from blotter.operators.instruments import reference_gaps as find_gaps
 from blotter.plans.instruments import load_instruments, write_instrument_history
 from blotter.plans.lake import backfill_instrument_data
 from blotter.plans.publishing import enrich_queue
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 

@@ -8,7 +8,7 @@ from blotter.operators import quality
 from blotter.operators.retention import LAKE_POLICY, retention_tiers
 from blotter.plans import daily, lake
 from blotter.queries.shared import AS_OF, new_database
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 

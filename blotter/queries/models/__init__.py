@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.models import anomalies, approval, forecast, fraud, segments
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 TRAINING_END = datetime(2024, 3, 1, tzinfo=UTC)

@@ -5,8 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from blotter.functions.payload import Payload, with_json
 from blotter.operators.archive import log_account
 from blotter.plans import processing, publishing
+from blotter.scratch import new_folder
 from blotter.sources.event_log import event_log_path, read_event_log
-from blotter.sources.scratch import new_folder
 from blotter.sources.tables import load_table
 
 _HEADER = ["error", "envelope.event_id", "envelope.source", "envelope.detail_type"]

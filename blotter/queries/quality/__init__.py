@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import profiling, quality, standardize
 from blotter.plans import lake
 from blotter.schemas import TRADE
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 

@@ -9,7 +9,7 @@ from blotter.operators import serving, trades
 from blotter.plans import serving as jobs
 from blotter.queries.shared import AS_OF
 from blotter.schemas import SERVING_KEY
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import sql_text
 
 # The close of the quarter that the ready-made queries report on.

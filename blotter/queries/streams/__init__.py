@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.enrichment import metadata_columns
 from blotter.operators.serving import item_columns
 from blotter.plans.processing import read_landed_trades
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import table_path
 from blotter.streaming import change_feed, dashboards, dead_letters, deduplication, trades
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import summaries
 from blotter.plans import reports
 from blotter.queries.shared import new_database
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 

@@ -7,7 +7,7 @@ from blotter import policy
 from blotter.operators import drift, routing, validation
 from blotter.operators.enrichment import metadata_columns
 from blotter.plans import processing
-from blotter.sources.scratch import new_folder
+from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources import folders
+from blotter import folders
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.sources import folders
+from blotter import folders
 from blotter.sources.tables import no_rows, write_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

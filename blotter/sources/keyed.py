@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from blotter import folders
 from blotter.operators.keyed import latest_per_key
 from blotter.schemas import LONG, record
-from blotter.sources import folders
 from blotter.sources.loads import append_once, committed_loads, load_folder, read_loads
 from blotter.sources.tables import no_rows
 

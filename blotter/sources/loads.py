@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.sources import folders
+from blotter import folders
 from blotter.sources.tables import no_rows, table_writer
 
 LoadId = str | int

@@ -11,6 +11,7 @@ from blotter.sources.journal import DayJournal
 from blotter.sources.keyed import KeyedTable
 from blotter.streaming.runner import Pace, start_stream, table_stream
 
+_FOLDER = "live/change-feed"
 _MILLIS_PER_DAY = 86_400_000
 
 _JOURNALED_WRITE = record(SERVING_WRITE, epoch_day=LONG)
@@ -21,7 +22,7 @@ _EFFECT = record(
 
 def _effects(spark: SparkSession, target: str) -> KeyedTable:
     """Every write's effect, even if none: a late write can rob an earlier entry of its effect."""
-    return KeyedTable(spark, f"{target}/live/change-feed", _EFFECT, ["seq_no"])
+    return KeyedTable(spark, f"{target}/{_FOLDER}", _EFFECT, ["seq_no"])
 
 
 def read_change_feed(spark: SparkSession, target: str) -> DataFrame:
@@ -49,4 +50,4 @@ def stream_change_feed(
 
     writes = table_stream(spark, source, SERVING_WRITE, pace)
     writes = writes.withColumn("epoch_day", F.floor(F.col("epoch_ms") / _MILLIS_PER_DAY))
-    return start_stream(writes, update, target, "change-feed", pace)
+    return start_stream(writes, update, target, _FOLDER, pace)

@@ -20,6 +20,8 @@ from blotter.sources.tables import read_table
 from blotter.streaming.deduplication import drop_redeliveries
 from blotter.streaming.runner import Pace, start_stateful_stream, table_stream
 
+_VOLUME_FOLDER, _METRICS_FOLDER = "live/volume", "live/trader-metrics"
+
 _VOLUME = record(
     instrument=TEXT, window_start=INSTANT, window_end=INSTANT, trade_count=LONG, total_volume=VOLUME
 )
@@ -35,7 +37,8 @@ _TRADER_METRICS = record(
 
 def live_volume_table(spark: SparkSession, target: str) -> KeyedTable:
     """The table that ``stream_live_volume`` keeps."""
-    return KeyedTable(spark, f"{target}/live/volume", _VOLUME, ["window_start", "instrument"])
+    keys = ["window_start", "instrument"]
+    return KeyedTable(spark, f"{target}/{_VOLUME_FOLDER}", _VOLUME, keys)
 
 
 def stream_live_volume(
@@ -49,7 +52,7 @@ def stream_live_volume(
     """Keep the volume per instrument and window current. ``delay`` is as for ``live_volume``."""
     volumes = live_volume(table_stream(spark, source, LAKE_TRADE, pace), window, delay)
     table = live_volume_table(spark, target)
-    return start_stateful_stream(volumes, table.upsert, target, "live-volume", pace)
+    return start_stateful_stream(volumes, table.upsert, target, _VOLUME_FOLDER, pace)
 
 
 def running_trader_metrics(trades: DataFrame, traders: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def running_trader_metrics(trades: DataFrame, traders: DataFrame) -> DataFrame:
 def trader_metrics_table(spark: SparkSession, target: str) -> KeyedTable:
     """The table that ``stream_trader_metrics`` keeps."""
     keys = ["trade_date", "trader_id"]
-    return KeyedTable(spark, f"{target}/live/trader-metrics", _TRADER_METRICS, keys)
+    return KeyedTable(spark, f"{target}/{_METRICS_FOLDER}", _TRADER_METRICS, keys)
 
 
 def stream_trader_metrics(
@@ -88,4 +91,4 @@ def stream_trader_metrics(
     trades = table_stream(spark, source, LAKE_TRADE, pace)
     metrics = running_trader_metrics(trades, read_table(spark, traders, TRADER))
     table = trader_metrics_table(spark, target)
-    return start_stateful_stream(metrics, table.upsert, target, "trader-metrics", pace)
+    return start_stateful_stream(metrics, table.upsert, target, _METRICS_FOLDER, pace)

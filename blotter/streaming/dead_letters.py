@@ -12,13 +12,15 @@ from blotter.sources.journal import DayJournal
 from blotter.sources.keyed import KeyedTable
 from blotter.streaming.runner import Pace, start_stateful_stream, table_stream
 
+_FOLDER = "live/dead-letters"
+
 _FAILURE = record(DELIVERY_ATTEMPT, attempt_date=DATE)
 _ENTRY = record(event_id=TEXT, dead_at=INSTANT, failures=LONG, recovered_at=INSTANT, status=TEXT)
 
 
 def _entries(spark: SparkSession, target: str) -> KeyedTable:
     """The list's entries. One without a status has been withdrawn or was never due."""
-    return KeyedTable(spark, f"{target}/live/dead-letters", _ENTRY, ["event_id"])
+    return KeyedTable(spark, f"{target}/{_FOLDER}", _ENTRY, ["event_id"])
 
 
 def read_dead_letter_list(spark: SparkSession, target: str) -> DataFrame:
@@ -71,4 +73,4 @@ def stream_dead_letters(
     both = attempts.where(failed()).unionByName(
         _suspects(attempts, max_attempts), allowMissingColumns=True
     )
-    return start_stateful_stream(both, update, target, "dead-letters", pace)
+    return start_stateful_stream(both, update, target, _FOLDER, pace)

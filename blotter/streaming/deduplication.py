@@ -12,6 +12,8 @@ from blotter.schemas import ENVELOPE
 from blotter.sources.event_log import append_events, read_event_log
 from blotter.streaming.runner import Pace, start_stateful_stream, table_stream
 
+_FOLDER = "first-deliveries"
+
 
 def _thinned(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows without the repeats that lie close together.
@@ -51,7 +53,7 @@ def drop_redeliveries(
 
 def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:
     """The events that ``stream_first_deliveries`` has passed on."""
-    return read_event_log(spark, f"{target}/first-deliveries")
+    return read_event_log(spark, f"{target}/{_FOLDER}")
 
 
 def stream_first_deliveries(
@@ -60,7 +62,7 @@ def stream_first_deliveries(
     """Append the first delivery of every event in ``source`` to an event log."""
 
     def append(batch: DataFrame, number: int) -> None:
-        append_events(batch, f"{target}/first-deliveries", number)
+        append_events(batch, f"{target}/{_FOLDER}", number)
 
     firsts = drop_redeliveries(table_stream(spark, source, ENVELOPE, pace))
-    return start_stateful_stream(firsts, append, target, "first-deliveries", pace)
+    return start_stateful_stream(firsts, append, target, _FOLDER, pace)

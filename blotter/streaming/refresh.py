@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
+from blotter import folders
 from blotter.operators.summaries import activity_of, instrument_summary_of, stamp_processing_time
 from blotter.operators.trades import parse_trade_lines
 from blotter.plans.daily import INSTRUMENT_SUMMARY, TRADER_METRICS, register_summary, tally_lines
 from blotter.schemas import AMOUNT, DATE, LONG, TEXT, VOLUME, record
-from blotter.sources import folders
 from blotter.sources.journal import DayJournal
 from blotter.sources.json_files import as_trade_lines
 from blotter.sources.loads import append_once
 from blotter.sources.tables import no_rows, read_table, summary_path, write_summary
 from blotter.streaming.runner import Pace, file_stream, start_stream
 
+_JOURNAL_FOLDER = "journals/tallies"
+
 _REFRESHED_SUMMARY = record(
     instrument=TEXT,
     trade_date=DATE,
@@ -56,7 +58,7 @@ def refresh_summaries(
     def refresh(lines: DataFrame, number: int) -> None:
         tallies, rejects = tally_lines(parse_trade_lines(lines))
         append_once(rejects, f"{target}/rejects/new-trade-lines", number)
-        journal = DayJournal(spark, f"{target}/journals/tallies", tallies.schema, "trade_date")
+        journal = DayJournal(spark, f"{target}/{_JOURNAL_FOLDER}", tallies.schema, "trade_date")
         journal.record(tallies, number)
         days = journal.days_of(tallies)
         last_run = F.lit(number + 1 if run_no is None else run_no).cast("int")
@@ -69,4 +71,4 @@ def refresh_summaries(
             register_summary(spark, target, stamped.schema, database)
 
     new_lines = as_trade_lines(file_stream(spark, pace).text(source))
-    start_stream(new_lines, refresh, target, "summaries", pace).awaitTermination()
+    start_stream(new_lines, refresh, target, _JOURNAL_FOLDER, pace).awaitTermination()

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.sources.scratch import materialize, scratch_scope
+from blotter import folders
+from blotter.scratch import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -64,23 +65,26 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def start_stream(
-    rows: DataFrame, handle: BatchHandler, target: str, name: str, pace: Pace
+    rows: DataFrame, handle: BatchHandler, target: str, output: str, pace: Pace
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``handle``, along with the batch's number.
 
     After a stop the last batch may be handed over again under the same number, so ``handle`` must
-    write each number once. The checkpoint lies in ``target`` to keep numbers and output in step.
+    write each number once. ``output`` names the folder in ``target`` where it does so.
     """
+    spark, checkpoint = rows.sparkSession, f"{target}/checkpoints/{output.replace('/', '-')}"
+    if folders.exists(spark, f"{target}/{output}") and not folders.exists(spark, checkpoint):
+        raise RuntimeError(f"{checkpoint} is missing, so new batches would be taken for old ones")
     writer = rows.writeStream.outputMode("update").foreachBatch(scratch_scope()(handle))
     if pace.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every.total_seconds()} seconds")
-    return writer.option("checkpointLocation", f"{target}/checkpoints/{name}").start()
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def start_stateful_stream(
-    rows: DataFrame, handle: BatchHandler, target: str, name: str, pace: Pace
+    rows: DataFrame, handle: BatchHandler, target: str, output: str, pace: Pace
 ) -> StreamingQuery:
     """``start_stream`` for rows that come out of an aggregate or a deduplication.
 
@@ -94,4 +98,4 @@ def start_stateful_stream(
         handle(materialize(batch, read_with=spark), number)
 
     with _state_on_disk(spark):
-        return start_stream(rows, handle_computed, target, name, pace)
+        return start_stream(rows, handle_computed, target, output, pace)

@@ -20,6 +20,8 @@ from blotter.sources.tables import read_table
 from blotter.streaming.deduplication import drop_redeliveries
 from blotter.streaming.runner import Pace, start_stateful_stream, start_stream, table_stream
 
+_ARCHIVE_FOLDER, _ALERT_FOLDER, _LAG_FOLDER = "archive", "trader-alerts", "live/enrichment-lag"
+
 _ALERTED_TRADE = record(
     trade_id=TEXT, instrument=TEXT, trader_id=TEXT, quantity=AMOUNT, price=AMOUNT
 )
@@ -42,16 +44,16 @@ def stream_trades(
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        append_events(batch, f"{target}/archive", number)
+        append_events(batch, f"{target}/{_ARCHIVE_FOLDER}", number)
         process_events(batch, read_instruments(spark, instruments), target, number)
 
     events = table_stream(spark, source, ENVELOPE, pace)
-    return start_stream(events, process, target, "trades", pace)
+    return start_stream(events, process, target, _ARCHIVE_FOLDER, pace)
 
 
 def read_trader_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The alerts that ``stream_high_value_alerts`` has raised."""
-    return read_loads(spark, f"{target}/trader-alerts", _ALERT)
+    return read_loads(spark, f"{target}/{_ALERT_FOLDER}", _ALERT)
 
 
 def stream_high_value_alerts(
@@ -61,7 +63,7 @@ def stream_high_value_alerts(
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
         alerts = attach_traders(batch, read_table(spark, traders, TRADER))
-        append_once(alerts.select(*_ALERT.names), f"{target}/trader-alerts", number)
+        append_once(alerts.select(*_ALERT.names), f"{target}/{_ALERT_FOLDER}", number)
 
     # High-value events are rare, so they are picked out before the full contract is checked.
     candidates = match_events(table_stream(spark, source, ENVELOPE, pace), HIGH_VALUE_TRADES)
@@ -69,12 +71,12 @@ def stream_high_value_alerts(
         "event_id", "published_at", *Payload().decode(_ALERTED_TRADE)
     )
     firsts = drop_redeliveries(trades)
-    return start_stateful_stream(firsts, raise_alerts, target, "trader-alerts", pace)
+    return start_stateful_stream(firsts, raise_alerts, target, _ALERT_FOLDER, pace)
 
 
 def enrichment_lag_table(spark: SparkSession, target: str) -> KeyedTable:
     """The table that ``stream_enrichment_lag`` keeps."""
-    return KeyedTable(spark, f"{target}/live/enrichment-lag", _LAG, ["trade_id"])
+    return KeyedTable(spark, f"{target}/{_LAG_FOLDER}", _LAG, ["trade_id"])
 
 
 def stream_enrichment_lag(
@@ -83,4 +85,4 @@ def stream_enrichment_lag(
     """Keep each trade's execution and enrichment paired, whichever of the two arrives first."""
     lags = enrichment_lag(table_stream(spark, source, ENVELOPE, pace))
     table = enrichment_lag_table(spark, target)
-    return start_stateful_stream(lags, table.upsert, target, "enrichment-lag", pace)
+    return start_stateful_stream(lags, table.upsert, target, _LAG_FOLDER, pace)

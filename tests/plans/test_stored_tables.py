@@ -37,6 +37,13 @@ def test_instrument_loads_replace_whole_rows_and_can_be_repeated(spark, target):
     assert values(load_instruments(updates, target), "instrument_code", "sector") == sectors
 
 
+def test_a_plain_instrument_table_is_not_taken_over(spark, target):
+    table(spark, "instruments", [instrument()]).write.parquet(target)
+    with pytest.raises(ValueError, match="plain table"):
+        load_instruments(table(spark, "instrument_updates", []), target)
+    assert values(read_instruments(spark, target), "instrument_code") == ["OAK"]
+
+
 def test_a_later_run_removes_expired_trades(spark, target):
     rows = [lake_trade(trade_id=f"T{n}", timestamp=at(days=-n).isoformat()) for n in range(3)]
     trades, two_days = table(spark, "raw_trades", rows), timedelta(days=2)

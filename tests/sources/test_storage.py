@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from blotter import scratch
 from blotter.operators.archive import published_between
 from blotter.schemas import ENVELOPE, LONG, TEXT, record
-from blotter.sources import event_log, json_files, loads, scratch, tables
+from blotter.sources import event_log, json_files, loads, tables
 from blotter.sources.journal import DayJournal
 from blotter.sources.keyed import KeyedTable
 from tests.builders import NOON, at, envelope, frame, plain, table, values

@@ -87,6 +87,13 @@ def test_a_running_stream_follows_the_event_log(spark, tmp_path, target):
     assert scratch_tables() == before
 
 
+def test_a_stream_refuses_earlier_output_without_its_checkpoint(spark, source, target):
+    deliver(source, "bus_events", [envelope("new")])
+    deliver(Path(target, "archive", "load=0"), "bus_events", [envelope("old")])
+    with pytest.raises(RuntimeError, match="checkpoints/archive is missing"):
+        trades.stream_trades(spark, str(source), "unused", target)
+
+
 def test_a_refresh_rewrites_only_the_days_that_new_files_touch(
     spark, source, target, database, stored, lose_last_commit
 ):
