@@ -43,7 +43,8 @@ def compute_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     payload would be parsed again for each rule. It does not look through a generator, and this
     one yields exactly one row. Filters on other columns still reach the scan.
     """
-    # The generator's input goes first: after a struct column, it would trip over SPARK-39854.
+    # The generator's input goes first, because Spark tracks it by position and loses it when it
+    # splits up a struct column that stands before it.
     boxed = rows.select(F.array(expression).alias("_boxed"), "*")
     return boxed.withColumn(name, F.explode_outer("_boxed")).drop("_boxed")
 

@@ -63,7 +63,7 @@ def _rarities(habits: DataFrame, totals: DataFrame, aspect: str) -> DataFrame:
 
 
 def _with_price_surprise(trades: DataFrame) -> DataFrame:
-    """Judge each price against the other trades in its instrument on that day."""
+    """Compare each price with the other trades in its instrument on that day."""
     day, price, others = ["instrument", "day"], F.col("log_price"), F.col("n") - 1
     market = materialize(trades.groupBy(*day).agg(*_moments("log_price")))
     mean, mean_square = (F.col("total") - price) / others, (F.col("squares") - price**2) / others
@@ -73,7 +73,7 @@ def _with_price_surprise(trades: DataFrame) -> DataFrame:
 
 
 def _with_habit_surprises(trades: DataFrame, traders: DataFrame) -> DataFrame:
-    """Judge each trade's size, hour and instrument against its trader's habits."""
+    """Compare each trade's size, hour and instrument with its trader's habits."""
     aspects, sums = ["hour", "instrument", "sector"], ["n", "total", "squares"]
     counted = trades.groupBy("trader_id", *aspects).agg(*_moments("log_size"))
     habits = materialize(with_trader(counted, traders.select("trader_id", "team")))

@@ -182,12 +182,8 @@ def report_status(trades: DataFrame, traders: DataFrame, envelopes: DataFrame) -
     )
 
 
-def correlation_groups(envelopes: DataFrame) -> DataFrame:
-    """Each event with the business flow that correlation, trade and application ids tie it to.
-
-    Events are first bundled under their widest id. Only bundles that share a trade or an
-    application are linked, so the graph holds the few exceptions and not every event.
-    """
+def _bundled(envelopes: DataFrame) -> DataFrame:
+    """Each distinct event with the ``records`` that it names and its widest id, the ``bundle``."""
 
     def marked(kind: str, identifier: Column) -> Column:
         return F.concat(F.lit(f"{kind}:"), identifier)
@@ -198,12 +194,21 @@ def correlation_groups(envelopes: DataFrame) -> DataFrame:
         marked(kind, payload[f"{kind}_id"].identifier) for kind in ("trade", "application")
     )
     bundle = F.coalesce("call", F.get("records", 0), marked("event", F.col("event_id")))
-    events = materialize(
+    return (
         with_payload(envelopes)
         .select(*EVENT_ORDER, call.alias("call"), records.alias("records"))
         .distinct()
         .select(*EVENT_ORDER, bundle.alias("bundle"), "records")
     )
+
+
+def correlation_groups(envelopes: DataFrame) -> DataFrame:
+    """Each event with the business flow that correlation, trade and application ids tie it to.
+
+    Events are first bundled under their widest id. Only bundles that share a trade or an
+    application are linked, so the graph holds the few exceptions and not every event.
+    """
+    events = materialize(_bundled(envelopes))
     mentions = events.select(F.explode("records").alias("id"), F.col("bundle").alias("a"))
     shared = (
         mentions.groupBy("id")

@@ -118,6 +118,20 @@ def dead_letter_depth(
     )
 
 
+def _attempt_counts(attempts: DataFrame) -> DataFrame:
+    """Per ``period_start``, the attempts, the failures and the throttles of the worst minute."""
+    minutes = attempts.groupBy("period_start", period_start("attempted_at", MINUTE)).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(failed()).alias("failures"),
+        F.count_if(F.col("error_code") == "THROTTLED").alias("throttles"),
+    )
+    return minutes.groupBy("period_start").agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+        F.max("throttles").alias("peak_throttles"),
+    )
+
+
 def pipeline_alarms(
     attempts: DataFrame, period: timedelta = HOUR, limits: AlarmLimits = AlarmLimits()
 ) -> DataFrame:
@@ -126,26 +140,13 @@ def pipeline_alarms(
         raise ValueError("the period must be a whole number of minutes")
     distinct = materialize(attempts.distinct())
     placed = distinct.withColumn("period_start", period_start("attempted_at", period))
-    counts = (
-        placed.groupBy("period_start", period_start("attempted_at", MINUTE))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(failed()).alias("failures"),
-            F.count_if(F.col("error_code") == "THROTTLED").alias("throttles"),
-        )
-        .groupBy("period_start")
-        .agg(
-            F.sum("attempts").alias("attempts"),
-            F.sum("failures").alias("failures"),
-            F.max("throttles").alias("peak_throttles"),
-        )
-    )
     died = deaths(distinct).groupBy(period_start("dead_at", period).alias("period_start")).count()
     latencies = exact_quantiles(
         placed.where(_has_latency()), ["period_start"], "latency_ms", {"p99_latency_ms": 0.99}
     )
     return (
-        counts.join(died, "period_start", "left")
+        _attempt_counts(placed)
+        .join(died, "period_start", "left")
         .join(latencies, "period_start", "left")
         .withColumn("dead_letters", F.coalesce("count", F.lit(0)))
         .select(
@@ -209,7 +210,7 @@ def redrive_candidates(attempts: DataFrame, archive: DataFrame) -> DataFrame:
     dead = materialize(
         deaths(attempts).where(F.col("status") == DEAD).select("event_id", "failures", "dead_at")
     )
-    found = archive.join(dead, "event_id", "left_semi").distinct()
+    found = lookup(archive, dead, ["event_id"], "left_semi").distinct()
     return dead.join(found.withColumn("archived", F.lit(True)), "event_id", "left").withColumn(
         "archived", holds(F.col("archived"))
     )

@@ -15,10 +15,6 @@ from blotter.operators.keyed import lookup
 from blotter.scratch import materialize
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, and give each slice a task.
 

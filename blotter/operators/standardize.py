@@ -23,6 +23,7 @@ STREET_TYPES = {
     "St": "Street",
 }
 
+_ADDRESS_LINE = r"(?s)^(.*),([^,]*)\z"
 _EXTENSION = r"(?i)(?:x|ext\.?|extension|#)\s*(\d+)\s*\z"
 _E164 = r"^\+[1-9]\d{6,14}\z"
 
@@ -72,6 +73,23 @@ def _spelled_out(street: Column) -> Column:
     return street
 
 
+def _contacts_as_sent(envelopes: DataFrame) -> DataFrame:
+    """Each distinct customer event's contact details, with the address also cut in two."""
+    customer = Payload()
+    address = customer["address"]
+    street, town = address["street"].string, address["town"].string
+    events = with_payload(envelopes.where(F.col("detail_type") == CUSTOMER_UPDATED))
+    return events.select(
+        "event_id",
+        "published_at",
+        customer["customer_id"].string.alias("customer_id"),
+        customer["phone"].text.alias("raw_phone"),
+        F.coalesce(F.concat(street, F.lit(", "), town), address.text).alias("raw_address"),
+        F.coalesce(street, F.regexp_extract(address.string, _ADDRESS_LINE, 1)).alias("street"),
+        F.coalesce(town, F.regexp_extract(address.string, _ADDRESS_LINE, 2)).alias("town"),
+    ).distinct()
+
+
 def standardize_contacts(envelopes: DataFrame, country_code: str | None = None) -> DataFrame:
     """The phone number and address of each distinct customer event, as sent and in standard form.
 
@@ -79,39 +97,15 @@ def standardize_contacts(envelopes: DataFrame, country_code: str | None = None)
     may be an object or one line that ends in the town. A status says whether each was MISSING,
     INVALID, UNCHANGED or REFORMATTED.
     """
-    customer, address = Payload(), Payload()["address"]
-    line = r"(?s)^(.*),([^,]*)\z"
-    street = F.coalesce(address["street"].string, F.regexp_extract(address.string, line, 1))
-    town = F.coalesce(address["town"].string, F.regexp_extract(address.string, line, 2))
-    as_sent = F.concat(address["street"].string, F.lit(", "), address["town"].string)
-    contacts = (
-        with_payload(envelopes.where(F.col("detail_type") == CUSTOMER_UPDATED))
-        .select(
-            "event_id",
-            "published_at",
-            customer["customer_id"].string.alias("customer_id"),
-            customer["phone"].text.alias("raw_phone"),
-            F.coalesce(as_sent, address.text).alias("raw_address"),
-            _proper_name(street).alias("street"),
-            _proper_name(town).alias("town"),
-        )
-        .distinct()
-        .withColumn("street", _spelled_out(F.col("street")))
-        .withColumn("phone", _international(F.col("raw_phone"), country_code))
+    raw_phone, phone = F.col("raw_phone"), F.col("phone")
+    extension = non_empty(F.regexp_extract(raw_phone, _EXTENSION, 1))
+    return (
+        _contacts_as_sent(envelopes)
+        .withColumn("street", _spelled_out(_proper_name(F.col("street"))))
+        .withColumn("town", _proper_name(F.col("town")))
         .withColumn("address", F.concat("street", F.lit(", "), "town"))
-    )
-    extension = non_empty(F.regexp_extract("raw_phone", _EXTENSION, 1))
-    return contacts.select(
-        "event_id",
-        "published_at",
-        "customer_id",
-        "raw_phone",
-        "phone",
-        F.when(F.col("phone").isNotNull(), extension).alias("phone_extension"),
-        _status(F.col("raw_phone"), F.col("phone")).alias("phone_status"),
-        "raw_address",
-        "street",
-        "town",
-        "address",
-        _status(F.col("raw_address"), F.col("address")).alias("address_status"),
+        .withColumn("address_status", _status(F.col("raw_address"), F.col("address")))
+        .withColumn("phone", _international(raw_phone, country_code))
+        .withColumn("phone_extension", F.when(phone.isNotNull(), extension))
+        .withColumn("phone_status", _status(raw_phone, phone))
     )

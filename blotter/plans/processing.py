@@ -11,6 +11,7 @@ from blotter.functions.payload import Payload, with_payload
 from blotter.functions.times import iso_text, read_instant, utc_date
 from blotter.operators import routing, validation
 from blotter.operators.enrichment import METADATA_FIELDS, enrich_trades, metadata_columns
+from blotter.operators.keyed import lookup
 from blotter.operators.summaries import daily_volumes
 from blotter.operators.trades import with_trade_date
 from blotter.plans.publishing import publish_events, published_envelopes, submission_receipts
@@ -57,7 +58,7 @@ def quarantine_events(envelopes: DataFrame, target: str) -> DataFrame:
     faulty = validation.enforce_published_contract(envelopes).where(~F.col("accepted"))
     quarantined = store_table(faulty.drop("accepted").distinct(), f"{target}/published/quarantine")
     governed = envelopes.where(F.col("detail_type").isin(list(policy.PUBLISHED_CONTRACTS)))
-    sound = governed.join(quarantined, "event_id", "left_anti").distinct()
+    sound = lookup(governed, quarantined, ["event_id"], "left_anti").distinct()
     accepted = store_table(sound, f"{target}/published/accepted")
     both = accepted.withColumn("bad_keys", F.array()).unionByName(quarantined)
     return both.select(*ENVELOPE.names, (F.size("bad_keys") == 0).alias("accepted"), "bad_keys")

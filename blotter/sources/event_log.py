@@ -38,7 +38,7 @@ def append_missing_events(envelopes: DataFrame, path: str, purpose: str) -> None
     earlier_loads = committed_loads(spark, path)
     if earlier_loads:
         logged = read_event_log(spark, path).where(on_dates_of(_dated(envelopes), "event_date"))
-        envelopes = envelopes.join(logged, "event_id", "left_anti")
+        envelopes = envelopes.join(logged.select("event_id").distinct(), "event_id", "left_anti")
     numbers = [load.removeprefix(f"{purpose}-") for load in earlier_loads]
     number = 1 + max((int(text) for text in numbers if text.isdigit()), default=0)
     append_events(envelopes, path, f"{purpose}-{number}")

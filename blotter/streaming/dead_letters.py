@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.times import utc_date
 from blotter.operators.delivery import deaths, failed, first_success
+from blotter.operators.keyed import lookup
 from blotter.policy import MAX_ATTEMPTS
 from blotter.schemas import DATE, DELIVERY_ATTEMPT, INSTANT, LONG, TEXT, record
 from blotter.sources.journal import DayJournal
@@ -63,7 +64,7 @@ def stream_dead_letters(
         suspects = batch.where(F.col("failed_rows").isNotNull())
         days = suspects.select(F.explode(F.sequence("first_day", "last_day")).alias("attempt_date"))
         successes = suspects.select("event_id", "recovered_at")
-        failures = journal.days_of(days).join(successes, "event_id", "left_semi")
+        failures = lookup(journal.days_of(days), successes, ["event_id"], "left_semi")
         dead = deaths(failures, max_attempts, successes)
         entries.upsert(dead.join(suspects.select("event_id"), "event_id", "right"), number)
 

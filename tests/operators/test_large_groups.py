@@ -39,6 +39,14 @@ def test_copies_are_numbered_without_gaps(spark):
     assert values(number_rows(copies, [], ["value"], "number"), "number") == list(range(1, 501))
 
 
+def test_one_group_of_copies_is_spread_over_all_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 8})
+    copies = spark.range(0, 64_000, numPartitions=64).select(F.lit("hot").alias("key"), F.lit(0))
+    numbered = number_rows(copies.toDF("key", "position"), ["key"], ["position"], "number")
+    sizes = [spark.read.parquet(file).count() for file in numbered.inputFiles()]
+    assert sum(sizes) == 64_000 and max(sizes) <= 12_000
+
+
 def test_exact_quantiles(spark, configure):
     configure({"spark.sql.shuffle.partitions": 5})
     draws = random.Random(1)
