@@ -2,6 +2,10 @@
 
 Payloads are parsed into Spark variants rather than structs, because the platform's rules tell
 apart what ``from_json`` blurs: an absent key, a JSON null, and a value of the wrong type.
+
+Spark decodes a variant's keys and strings in the JVM's default charset, which garbles them on a
+machine without a UTF-8 locale. For the few payloads that go beyond ASCII, they are therefore taken
+from ``from_json``.
 """
 
 import operator
@@ -46,7 +50,9 @@ _JSON_TYPES = {
 }
 _TYPE_PREFIX_LENGTH = 2
 
+_PATH_STEP = r"\.([^.\[]+)|\[(\d+)\]"
 _MEMBERS = "map<string,variant>"
+_TEXTS = "map<string,string>"
 _END_MARKER = secrets.token_hex(8)
 
 
@@ -56,16 +62,22 @@ def with_json(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     Spark stops reading after the first value and ignores whatever follows it. So the text is
     parsed as the first element of an array, and counts only if the next element is the marker.
     """
-    bracketed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARKER}"]'))
+    text, members = as_column(text), F.col("_members")
+    bracketed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
     complete = F.try_variant_get(PARSED, "$[1]", "string") == _END_MARKER
-    members = F.col("_members")
-    other = F.when(members.isNull(), F.try_variant_get(PARSED, "$[0]", "variant"))
-    value = F.when(complete, F.struct(members.alias("members"), other.alias("other")))
+    beyond_ascii = (F.length(text) != F.octet_length(text)) | text.contains("\\u")
+    reread = F.when(members.isNotNull() & beyond_ascii, text)
+    document = F.struct(
+        F.coalesce(F.from_json("_reread", _MEMBERS), members).alias("members"),
+        F.from_json("_reread", _TEXTS).alias("texts"),
+        F.when(members.isNull(), F.try_variant_get(PARSED, "$[0]", "variant")).alias("other"),
+    )
     return (
         rows.withColumn(PARSED, F.try_parse_json(bracketed))
         .withColumn("_members", F.try_variant_get(PARSED, "$[0]", _MEMBERS))
-        .transform(compute_once, PARSED, value)
-        .drop("_members")
+        .withColumn("_reread", reread)
+        .transform(compute_once, PARSED, F.when(complete, document))
+        .drop("_members", "_reread")
     )
 
 
@@ -81,23 +93,34 @@ def with_payload(envelopes: DataFrame, only: Column | None = None) -> DataFrame:
     return with_json(envelopes, text if only is None else F.when(only, text))
 
 
+def _quoted(text: Column) -> Column:
+    """Text as a JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 class Json:
     """A JSON value in every row, held in a variant column.
 
     ``trade["price"].compare(">", 100)`` is an ordinary Column. Predicates are never null.
     """
 
-    def __init__(self, value: ColumnOrName):
-        self.value = as_column(value)
+    def __init__(self, value: Column, reread_text: Column | None = None):
+        self.value = value
+        self._reread_text = F.lit(None).cast("string") if reread_text is None else reread_text
 
-    def __getitem__(self, key: str) -> "Json":
-        return Json(self.members[key])
+    def __getitem__(self, key: str | int | Column) -> "Json":
+        """An object's member by its key, or an array's element by its position."""
+        if isinstance(key, int):
+            texts = F.from_json(F.when(self.is_a("array"), self._reread_text), "array<string>")
+            return Json(F.try_variant_get(self.value, f"$[{key}]", "variant"), F.get(texts, key))
+        return Json(self.members[key], self._member_texts[key])
 
     def at(self, path: str) -> "Json":
         """The value at a JSON path such as ``$.instrument_metadata.sector`` or ``$.tags[0]``."""
-        if re.fullmatch(r"\$(\.\w+)+", path):
-            return reduce(Json.__getitem__, path.split(".")[1:], self)
-        return Json(F.try_variant_get(self.value, path, "variant"))
+        if not re.fullmatch(rf"\$(?:{_PATH_STEP})+", path):
+            raise ValueError(f"unsupported JSON path: {path!r}")
+        steps = [key or int(position) for key, position in re.findall(_PATH_STEP, path)]
+        return reduce(Json.__getitem__, steps, self)
 
     def _as(self, spark_type: str) -> Column:
         return F.try_variant_get(self.value, "$", spark_type)
@@ -106,6 +129,10 @@ class Json:
     def _type_prefix(self) -> Column:
         return F.schema_of_variant(self.value).substr(1, _TYPE_PREFIX_LENGTH)
 
+    @cached_property
+    def _member_texts(self) -> Column:
+        return F.from_json(F.when(self.is_a("object"), self._reread_text), _TEXTS)
+
     @cached_property
     def present(self) -> Column:
         """Whether there is a value; a JSON null is one."""
@@ -139,12 +166,21 @@ class Json:
     @cached_property
     def text(self) -> Column:
         """Any value as text; null if it is absent or a JSON null."""
-        return self._as("string")
+        return F.coalesce(F.when(~self.is_a("number"), self._reread_text), self._as("string"))
+
+    @cached_property
+    def json(self) -> Column:
+        """Any value as JSON text; null if it is absent."""
+        return (
+            F.when(self.is_a("string"), _quoted(self.text))
+            .when(self.is_a("null"), "null")
+            .otherwise(self.text)
+        )
 
     @cached_property
     def string(self) -> Column:
         """The value if it is a string, else null."""
-        return F.when(self.is_a("string"), self.text)
+        return F.when(self.is_a("string"), F.coalesce(self._reread_text, self._as("string")))
 
     @cached_property
     def identifier(self) -> Column:
@@ -218,7 +254,7 @@ class Payload(Json):
     def __init__(self):
         members, other = F.col(PARSED)["members"], F.col(PARSED)["other"]
         super().__init__(F.coalesce(other, F.to_variant_object(members)))
-        self.members = members
+        self.members, self._member_texts = members, F.col(PARSED)["texts"]
         self.present = F.col(PARSED).isNotNull()
 
     def is_a(self, json_type: str) -> Column:
@@ -230,15 +266,21 @@ def json_object(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def joined_objects(first: Column, second: Column) -> Column:
+    """The texts of two JSON objects without common keys as one. Members stay byte for byte."""
+    first = F.btrim(first, F.lit(" \t\r\n"))
+    joined = F.concat(first.substr(F.lit(1), F.length(first) - 1), F.overlay(second, F.lit(","), 1))
+    return F.when(first.rlike(r"^\{\s*+\}"), second).otherwise(joined)
+
+
 def with_members(text: Column, document: Json, members: dict[str, Column]) -> Column:
     """The text of a JSON object with ``members`` added, replacing any under the same keys.
 
-    ``document`` is the parsed ``text``. Unless a key must be replaced, the original text is kept
-    byte for byte.
+    ``document`` is the parsed ``text``, which is rewritten only if a key must be replaced.
     """
-    others = F.map_filter(document.members, lambda key, _: ~key.isin(list(members)))
+    other_keys = F.array_except(F.map_keys(document.members), F.lit(list(members)))
+    others = F.transform(other_keys, lambda key: F.concat_ws(":", _quoted(key), document[key].json))
+    rewritten = F.concat(F.lit("{"), F.concat_ws(",", others), F.lit("}"))
     clashes = any_of(document[key].present for key in members)
-    kept = F.btrim(F.when(clashes, F.to_json(others)).otherwise(text), F.lit(" \t\r\n"))
     added = json_object(*[value.alias(key) for key, value in members.items()])
-    joined = F.concat(kept.substr(F.lit(1), F.length(kept) - 1), F.overlay(added, F.lit(","), 1))
-    return F.when(kept.rlike(r"^\{\s*+\}"), added).otherwise(joined)
+    return joined_objects(F.when(clashes, rewritten).otherwise(text), added)

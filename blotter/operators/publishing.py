@@ -9,18 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import policy
-from blotter.functions.columns import ColumnOrName, first_label, holds
+from blotter.functions.columns import ColumnOrName, compute_once, first_label, holds
 from blotter.functions.contracts import check_contract
-from blotter.functions.payload import Json, Payload, json_object, with_json, with_members
+from blotter.functions.payload import (
+    Json,
+    Payload,
+    joined_objects,
+    json_object,
+    with_json,
+    with_members,
+)
 from blotter.functions.text import non_empty, uuid_per
 from blotter.functions.times import iso_text
 from blotter.operators.ordering import number_rows
-from blotter.schemas import CREDIT_DECISION, ENVELOPE, SUBMISSION, TRADE
+from blotter.schemas import CREDIT_DECISION, ENVELOPE, SUBMISSION
 
 CHUNK_SIZE = 10
 
-_SUBMITTED_FIELDS = [name for name in TRADE.names if name != "correlation_id"]
-
 
 def _envelope(
     source: str,
@@ -52,10 +57,9 @@ def stamp_defaults(
     Unless ``correlation_id`` is given, every record that needs one gets a UUID of its own.
     """
     fallback_id = F.uuid() if correlation_id is None else correlation_id
-    fallback_time = iso_text(now, zone_suffix="").cast(records.schema["timestamp"].dataType)
     return records.withColumns(
         {
-            "timestamp": F.coalesce("timestamp", fallback_time),
+            "timestamp": F.coalesce("timestamp", iso_text(now, zone_suffix="")),
             "correlation_id": F.coalesce(non_empty("correlation_id"), fallback_id),
         }
     )
@@ -93,24 +97,24 @@ def producer_error(trade: Json) -> Column:
 
 
 def check_trades(submissions: DataFrame) -> DataFrame:
-    """Add the ``error`` of each submitted ``payload``, and its fields as variants of any type."""
-    trade = Payload()
-    fields = [trade[name].value.alias(name) for name in _SUBMITTED_FIELDS]
-    return with_json(submissions, "payload").select(
-        *submissions.columns, producer_error(trade).alias("error"), *fields
-    )
+    """Parse each submitted ``payload``, and add its ``error`` under the producer's checks."""
+    return compute_once(with_json(submissions, "payload"), "error", producer_error(Payload()))
 
 
-def _resource_tag(prefix: str, field: str) -> Column:
-    return F.concat(F.lit(prefix), F.coalesce(Json(field).string, F.to_json(field)))
+def _resource_tag(prefix: str, key: str) -> Column:
+    return F.concat(F.lit(prefix), F.coalesce(Payload()[key].text, F.lit("null")))
 
 
 def _trade_receipts(
     submissions: DataFrame, source: str, bus: str, resources: Column | None = None
 ) -> DataFrame:
-    detail = json_object(*TRADE.names)
+    """The payload is published as submitted, with the correlation id and any missing timestamp."""
+    timestamp = Payload()["timestamp"]
+    only_id, both = json_object("correlation_id"), json_object("timestamp", "correlation_id")
+    detail = joined_objects(F.col("payload"), F.when(timestamp.present, only_id).otherwise(both))
     envelope = _envelope(source, policy.TRADE_EXECUTED, detail, bus, "submitted_at", resources)
-    return _receipts(check_trades(submissions), submissions.columns, envelope)
+    checked = check_trades(submissions).withColumn("timestamp", timestamp.string)
+    return _receipts(checked, submissions.columns, envelope)
 
 
 def trade_events(

@@ -84,7 +84,7 @@ def reshape_events(envelopes: DataFrame, template: Mapping[str, str]) -> DataFra
         "string": lambda value: value.string,
         "number": lambda value: value.decimal(),
         "boolean": lambda value: F.when(value.is_a("boolean"), value.equals(True)),
-        "json": lambda value: F.to_json(value.value),
+        "json": lambda value: value.json,
     }
     columns = []
     for name, entry in template.items():

@@ -39,6 +39,7 @@ _ODD_FIELDS = {
     "instrument_metadata": ["x", None, {}, {"currency": "GBP"}, {"currency": "eur", "sector": 1}],
     "enrichment_run_id": ["run"],
     "venue.segment": ["auction"],
+    "börse": ["Zürich", {"größe": ["é"]}],
     "application_id": ["APP1", "APP2"],
 }
 
@@ -81,7 +82,8 @@ class _Draws(random.Random):
         }
         for key in self.sample(list(_ODD_FIELDS), self.choice([0, 0, 1, 1, 3])):
             fields[key] = self.choice([ABSENT, *_ODD_FIELDS[key]])
-        return json.dumps({key: value for key, value in fields.items() if value is not ABSENT})
+        present = {key: value for key, value in fields.items() if value is not ABSENT}
+        return json.dumps(present, ensure_ascii=self.random() < 0.5)
 
     def lake_trade(self) -> dict:
         return {

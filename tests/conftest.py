@@ -11,12 +11,13 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend.
+    """A session with daylight saving and an ASCII locale, on which no result may depend.
 
     A failed task gets a second attempt, as it would on a cluster.
     """
     settings = {
         "spark.master": "local[8,2]",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",

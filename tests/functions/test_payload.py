@@ -1,6 +1,7 @@
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.payload import Payload, with_json, with_members
@@ -68,6 +69,17 @@ def test_added_members_replace_old_ones_and_leave_the_rest(spark):
     ]
 
 
+@pytest.mark.parametrize("escaped", [False, True])
+def test_text_beyond_ascii_is_kept_at_every_depth(spark, escaped):
+    original = {"börse": '["Zürich"]', "n": 1.5, "fees": {"kinds": ["€", None]}, "note": "old"}
+    rows, payload = parsed(spark, json.dumps(original, ensure_ascii=escaped)), Payload()
+    assert in_order(rows, payload["börse"].string) == ['["Zürich"]']
+    assert in_order(rows, payload["börse"][0].text) == [None]
+    assert in_order(rows, payload.at("$.fees.kinds[0]").string) == ["€"]
+    (merged,) = in_order(rows, with_members(F.col("text"), payload, {"note": F.lit("neü")}))
+    assert json.loads(merged) == original | {"note": "neü"}
+
+
 def test_fields_of_a_struct_can_be_picked_after_parsing(spark, tmp_path):
     nested = F.struct(F.lit("a").alias("a"), F.lit("b").alias("b"), F.lit("{}").alias("text"))
     spark.range(1).select(nested.alias("s")).write.parquet(str(tmp_path / "rows"))
