@@ -4,8 +4,7 @@ Payloads are parsed into Spark variants rather than structs, because the platfor
 apart what ``from_json`` blurs: an absent key, a JSON null, and a value of the wrong type.
 
 Spark decodes a variant's keys and strings in the JVM's default charset, which garbles them on a
-machine without a UTF-8 locale. For the few payloads that go beyond ASCII, they are therefore taken
-from ``from_json``.
+machine without a UTF-8 locale. There, payloads that go beyond ASCII are read again from their text.
 """
 
 import operator
@@ -52,8 +51,14 @@ _TYPE_PREFIX_LENGTH = 2
 
 _PATH_STEP = r"\.([^.\[]+)|\[(\d+)\]"
 _MEMBERS = "map<string,variant>"
-_TEXTS = "map<string,string>"
 _END_MARKER = secrets.token_hex(8)
+_ACCENT = "é"
+_BEYOND_ASCII = r"[^\p{ASCII}]|\\u"
+
+
+def _charset_garbles() -> Column:
+    """Whether this JVM garbles variants. Where not, the optimizer removes all rereading."""
+    return F.parse_json(F.lit(f'"{_ACCENT}"')).cast("string") != _ACCENT
 
 
 def with_json(rows: DataFrame, text: ColumnOrName) -> DataFrame:
@@ -62,22 +67,23 @@ def with_json(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     Spark stops reading after the first value and ignores whatever follows it. So the text is
     parsed as the first element of an array, and counts only if the next element is the marker.
     """
-    text, members = as_column(text), F.col("_members")
-    bracketed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
-    complete = F.try_variant_get(PARSED, "$[1]", "string") == _END_MARKER
-    beyond_ascii = (F.length(text) != F.octet_length(text)) | text.contains("\\u")
-    reread = F.when(members.isNotNull() & beyond_ascii, text)
+    text, members, ending = as_column(text), F.col("_members"), F.col("_ending")
+    bracketed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}{_ACCENT}"]'))
+    reread_text = F.when(_charset_garbles() & members.isNotNull() & text.rlike(_BEYOND_ASCII), text)
     document = F.struct(
-        F.coalesce(F.from_json("_reread", _MEMBERS), members).alias("members"),
-        F.from_json("_reread", _TEXTS).alias("texts"),
+        F.coalesce(F.from_json(reread_text, _MEMBERS), members).alias("members"),
         F.when(members.isNull(), F.try_variant_get(PARSED, "$[0]", "variant")).alias("other"),
+        reread_text.alias("reread_text"),
+    )
+    checked = F.when(_charset_garbles() | ending.endswith(_ACCENT), document).otherwise(
+        F.raise_error("an executor garbles JSON text; start them with -Dfile.encoding=UTF-8")
     )
     return (
         rows.withColumn(PARSED, F.try_parse_json(bracketed))
         .withColumn("_members", F.try_variant_get(PARSED, "$[0]", _MEMBERS))
-        .withColumn("_reread", reread)
-        .transform(compute_once, PARSED, F.when(complete, document))
-        .drop("_members", "_reread")
+        .withColumn("_ending", F.try_variant_get(PARSED, "$[1]", "string"))
+        .transform(compute_once, PARSED, F.when(ending.startswith(_END_MARKER), checked))
+        .drop("_members", "_ending")
     )
 
 
@@ -111,9 +117,12 @@ class Json:
     def __getitem__(self, key: str | int | Column) -> "Json":
         """An object's member by its key, or an array's element by its position."""
         if isinstance(key, int):
-            texts = F.from_json(F.when(self.is_a("array"), self._reread_text), "array<string>")
+            texts = F.from_json(self._reread("array"), "array<string>")
             return Json(F.try_variant_get(self.value, f"$[{key}]", "variant"), F.get(texts, key))
-        return Json(self.members[key], self._member_texts[key])
+        if isinstance(key, str) and re.fullmatch(r"\w+", key, re.ASCII):
+            return Json(self._member(key), F.get_json_object(self._reread("object"), f"$.{key}"))
+        texts = F.from_json(self._reread("object"), "map<string,string>")
+        return Json(self.members[key], texts[key])
 
     def at(self, path: str) -> "Json":
         """The value at a JSON path such as ``$.instrument_metadata.sector`` or ``$.tags[0]``."""
@@ -122,6 +131,12 @@ class Json:
         steps = [key or int(position) for key, position in re.findall(_PATH_STEP, path)]
         return reduce(Json.__getitem__, steps, self)
 
+    def _member(self, key: str) -> Column:
+        return F.try_variant_get(self.value, f"$.{key}", "variant")
+
+    def _reread(self, json_type: str) -> Column:
+        return F.when(self._reread_text.isNotNull() & self.is_a(json_type), self._reread_text)
+
     def _as(self, spark_type: str) -> Column:
         return F.try_variant_get(self.value, "$", spark_type)
 
@@ -129,10 +144,6 @@ class Json:
     def _type_prefix(self) -> Column:
         return F.schema_of_variant(self.value).substr(1, _TYPE_PREFIX_LENGTH)
 
-    @cached_property
-    def _member_texts(self) -> Column:
-        return F.from_json(F.when(self.is_a("object"), self._reread_text), _TEXTS)
-
     @cached_property
     def present(self) -> Column:
         """Whether there is a value; a JSON null is one."""
@@ -161,7 +172,7 @@ class Json:
     @cached_property
     def members(self) -> Column:
         """An object as a map from key to variant; null for other values."""
-        return self._as(_MEMBERS)
+        return F.coalesce(F.from_json(self._reread("object"), _MEMBERS), self._as(_MEMBERS))
 
     @cached_property
     def text(self) -> Column:
@@ -252,10 +263,13 @@ class Payload(Json):
     """
 
     def __init__(self):
-        members, other = F.col(PARSED)["members"], F.col(PARSED)["other"]
-        super().__init__(F.coalesce(other, F.to_variant_object(members)))
-        self.members, self._member_texts = members, F.col(PARSED)["texts"]
-        self.present = F.col(PARSED).isNotNull()
+        document = F.col(PARSED)
+        self.members, self.present = document["members"], document.isNotNull()
+        value = F.coalesce(document["other"], F.to_variant_object(self.members))
+        super().__init__(value, F.when(_charset_garbles(), document["reread_text"]))
+
+    def _member(self, key: str) -> Column:
+        return self.members[key]
 
     def is_a(self, json_type: str) -> Column:
         return self.members.isNotNull() if json_type == "object" else super().is_a(json_type)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings; speed and file layout do.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.executor.defaultJavaOptions": "-Dfile.encoding=UTF-8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

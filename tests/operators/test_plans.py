@@ -72,6 +72,6 @@ def test_a_pattern_filters_envelopes_in_the_scan(plan, events):
 def test_checks_parse_once_in_compiled_code_without_a_shuffle(plan, events, check):
     text = plan(check(events))
     assert text.count("parseJson") == 1
-    assert "Exchange" not in text and "Python" not in text
+    assert not any(word in text for word in ("Exchange", "Python", "from_json", "get_json_object"))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(check(events), "codegen"))
     assert 0 < max(map(int, sizes)) < LARGEST_JIT_COMPILED_METHOD
