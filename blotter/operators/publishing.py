@@ -71,6 +71,11 @@ def _receipts(checked: DataFrame, given: list[str], envelope: Column) -> DataFra
     return stamped.select("_given.*", "error", envelope)
 
 
+def _if_refused(text: str) -> Column:
+    """A record's JSON text, which a receipt need not repeat once it is in the envelope."""
+    return F.when(F.col("error").isNotNull(), F.col(text)).alias(text)
+
+
 def as_submissions(trades: DataFrame) -> DataFrame:
     """Typed trades as submissions, for callers that hold a table and not JSON text.
 
@@ -114,7 +119,8 @@ def _trade_receipts(
     detail = joined_objects(F.col("payload"), F.when(timestamp.present, only_id).otherwise(both))
     envelope = _envelope(source, policy.TRADE_EXECUTED, detail, bus, "submitted_at", resources)
     checked = check_trades(submissions).withColumn("timestamp", timestamp.string)
-    return _receipts(checked, submissions.columns, envelope)
+    receipts = _receipts(checked, submissions.columns, envelope)
+    return receipts.withColumn("payload", _if_refused("payload"))
 
 
 def trade_events(
@@ -189,7 +195,7 @@ def enriched_events(enriched: DataFrame, bus: str = policy.DEFAULT_BUS) -> DataF
         policy.ENRICHMENT_SOURCE, policy.TRADE_ENRICHED, detail, bus, "received_at"
     )
     return enriched.withColumnRenamed("reason", "error").select(
-        "batch_id", "record_no", "received_at", "message_id", "body", "error", envelope
+        "batch_id", "record_no", "received_at", "message_id", _if_refused("body"), "error", envelope
     )
 
 

@@ -50,8 +50,8 @@ def test_a_good_trade_is_published_and_a_bad_one_kept(spark, target, stored, log
     assert (event["source"], event["event_bus"]) == ("desk.north", "side-bus")
     assert event["resources"] == ["trading:instrument:OAK", "trading:trader:TRD007"]
     assert values(receipts, "call_id", "envelope.event_id") == [(1, event["event_id"]), (2, None)]
-    rejects = values(stored("rejects/trades"), "call_id", "error")
-    assert rejects == [(2, "quantity must be positive")]
+    rejects = values(stored("rejects/trades"), "call_id", "payload", "error")
+    assert rejects == [(2, trade_text(quantity=-1), "quantity must be positive")]
 
 
 def test_strict_mode_writes_nothing_if_anything_is_rejected(spark, target, logged):
@@ -127,8 +127,8 @@ def test_a_bad_body_fails_only_its_own_message(spark, target, stored, logged):
     batches = table(spark, "queue_batches", [queue_batch(1, *bodies), queue_batch(2)])
     run = publishing.enrich_queue(batches, table(spark, "instruments", [instrument()]), target)
     assert (run.enriched, run.failed, len(logged())) == (2, 2, 2)
-    rejects = values(stored("rejects/queue-messages"), "record_no", "error")
-    assert rejects == [(2, "NO_INSTRUMENT"), (3, "UNPARSABLE")]
+    rejects = values(stored("rejects/queue-messages"), "record_no", "body", "error")
+    assert rejects == [(2, bodies[2], "NO_INSTRUMENT"), (3, bodies[3], "UNPARSABLE")]
 
 
 def json_object(text):
