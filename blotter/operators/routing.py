@@ -67,7 +67,8 @@ def route_events(
 def worth_more_than(trade: Json, minimum: Number) -> Column:
     """Whether a payload's quantity and price are numbers whose product exceeds ``minimum``."""
     quantity, price = trade["quantity"], trade["price"]
-    excess = quantity.double * price.double - float(minimum)
+    # Zero times a number too large for a double is not a number, but is worth nothing.
+    excess = F.nanvl(quantity.double * price.double, F.lit(0.0)) - float(minimum)
     exact_value = quantity.decimal("decimal(19,9)") * price.decimal("decimal(18,9)")
     too_close = F.abs(excess) <= abs(float(minimum)) * _PRODUCT_TOLERANCE
     exactly = F.when(too_close, exact_value > F.lit(Decimal(str(minimum))))

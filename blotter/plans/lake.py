@@ -27,7 +27,7 @@ from blotter.sources.tables import (
 DOMAINS = {"trades": TRADE_EXECUTED, "credit": CREDIT_DECISION_MADE}
 OTHER_DOMAIN = "other"
 
-_DAY_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
+_DAY_FOLDERS = ["year", "month", "day"]
 _RAW_EVENT = record(
     event_id=TEXT,
     detail_type=TEXT,
@@ -38,15 +38,15 @@ _RAW_EVENT = record(
 
 
 def _land_domain(envelopes: DataFrame, path: str) -> None:
-    spark, day = envelopes.sparkSession, utc_date("published_at")
-    parts = {name: F.date_format(day, layout) for name, layout in _DAY_FOLDERS.items()}
+    spark, day = envelopes.sparkSession, F.split(utc_date("published_at").cast("string"), "-")
+    parts = {name: day[position] for position, name in enumerate(_DAY_FOLDERS)}
     rows = envelopes.withColumns(parts).select(*_RAW_EVENT.names)
     if folders.exists(spark, path):
         folder = {"folder": F.concat(*_DAY_FOLDERS)}
         touched = on_dates_of(rows.withColumns(folder), "folder")
         landed = read_table(spark, path, _RAW_EVENT).withColumns(folder).where(touched)
         rows = rows.exceptAll(landed.drop("folder"))
-    append_table(rows, path, list(_DAY_FOLDERS))
+    append_table(rows, path, _DAY_FOLDERS)
 
 
 def land_raw_events(envelopes: DataFrame, target: str, database: str) -> DataFrame:
@@ -63,7 +63,7 @@ def land_raw_events(envelopes: DataFrame, target: str, database: str) -> DataFra
         path = f"{target}/raw/{domain}"
         _land_domain(envelopes.where(selection), path)
         table = register_table(
-            envelopes.sparkSession, path, _RAW_EVENT, list(_DAY_FOLDERS), database, f"raw_{domain}"
+            envelopes.sparkSession, path, _RAW_EVENT, _DAY_FOLDERS, database, f"raw_{domain}"
         )
         tables.append(table.withColumn("domain", F.lit(domain)))
     return reduce(DataFrame.unionByName, tables)

@@ -115,10 +115,10 @@ def test_a_template_reads_each_type(spark):
 
 def test_a_value_exactly_at_the_minimum_is_not_above_it(spark):
     assert 1.1 * 100 > 110
-    amounts = [(1.1, 100), (1.1, 100.000000001), (-2, -100), (1e30, 1), ("200", 1)]
+    amounts = [(1.1, 100), (1.1, 100.000000001), (-2, -100), (1e30, 1), ("200", 1), (10**400, 0)]
     events = bus(spark, *[envelope("a", trade_text(quantity=q, price=p)) for q, p in amounts])
     worth = in_order(with_payload(events), routing.worth_more_than(Payload(), 110))
-    assert worth == [False, True, True, True, False]
+    assert worth == [False, True, True, True, False, False]
 
 
 def test_a_sample_keeps_trades_whole_and_is_not_swayed_by_other_rows(spark):
