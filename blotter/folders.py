@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would give it, for use by other clients."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the files and folders in a folder; none if it does not exist."""
     file_system, location = _locate(spark, f"{path}/*")

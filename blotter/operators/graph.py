@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.keyed import lookup
-from blotter.scratch import materialize
+from blotter.scratch import keeping_only_result, materialize
 
 # Keeping the same random order for two passes collapses a star whole, where a new order would
 # only halve it.
@@ -39,6 +39,7 @@ def _merged(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+@keeping_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the edges ``(a, b)`` as ``node`` and ``component``.
 

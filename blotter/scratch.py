@@ -1,53 +1,91 @@
 """Intermediate results that survive the loss of an executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import folders
+from blotter.session import shared_folder
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
-
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
-    return context.getCheckpointDir()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_lock = Lock()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/blotter/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/blotter/{purpose}-{uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
+    """A new shared folder that ends with the enclosing ``scratch_scope``, or the application."""
+    folder = new_folder(spark, purpose)
+    remove = folders.create_temporary(spark, folder)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
+    return folder
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, and not at some garbage collection."""
+    with _settings_lock:
+        earlier = _earlier_settings.setdefault(spark, [])
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier.pop())
 
 
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, as a table in a new folder within the shared one.
+    """Compute the rows once, as a table in a ``scratch_folder``.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the table also lets later steps
-    prune columns, and gives the planner its true size for choosing a join strategy. It is removed
-    at the end of the enclosing ``scratch_scope``, or else of the application.
+    prune columns, and gives the planner its true size for choosing a join strategy.
     """
     spark = read_with or rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    remove = folders.create_temporary(spark, folder)
-    if (scope := _scope.get()) is not None:
-        scope.callback(remove)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    path = f"{scratch_folder(spark)}/rows"
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _within(scope: ExitStack | None) -> Iterator[None]:
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove on leaving the tables materialized inside, so that a long stream leaves none."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+    with ExitStack() as scope, _within(scope):
         yield
+
+
+def keeping_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a computation so that its result is materialized and its other tables removed."""
+
+    @wraps(steps)
+    def run(*arguments, **options) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            result = steps(*arguments, **options)
+            with _within(outer):
+                return materialize(result)
+
+    return run

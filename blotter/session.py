@@ -1,9 +1,13 @@
 """The Spark session that the command line and the tests use."""
 
+import tempfile
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from blotter import folders
+
 # Results do not depend on these settings; speed and file layout do.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,3 +46,20 @@ def build_session(
     local = _local_settings(local_cores) if local_cores else {}
     merged = {**_SETTINGS, **local, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    A session that runs in a single process and names none gets one that ends with it.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    own = f"file://{tempfile.gettempdir()}/blotter-{uuid4().hex}"
+    folders.create_temporary(spark, own)
+    context.setCheckpointDir(own)
+    return context.getCheckpointDir()
