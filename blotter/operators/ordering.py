@@ -5,6 +5,7 @@ table. Here the sorted table is cut into slices of equal size, whatever the grou
 within each slice, and a group that spans slices gets what its earlier slices add up to.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,23 +14,48 @@ from pyspark.sql import functions as F
 
 from blotter.operators.keyed import lookup
 from blotter.scratch import materialize
+from blotter.sizing import source_bytes, tasks_for
+
+_BYTES_PER_SLICE = 128 << 20
+_ROWS_PER_SLICE = 4_000_000
+_SAMPLES_PER_SLICE = 20
+# Small tables are sampled as if their rows were this wide, to have enough samples if they are.
+_WIDE_ROW_BYTES = 1000
+
+
+def _slice_bounds(rows: DataFrame, position: Column) -> tuple[Column, int]:
+    """The sorted positions at which slices end, from a sample, and the number of slices."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_slice = min(_ROWS_PER_SLICE, source_bytes(rows) / _WIDE_ROW_BYTES / configured)
+    fraction = _SAMPLES_PER_SLICE / max(rows_per_slice, _SAMPLES_PER_SLICE)
+    sample = materialize(rows.select(position.alias("position")).sample(fraction, seed=0))
+    samples = sample.count()
+    by_rows = math.ceil(samples / fraction / _ROWS_PER_SLICE)
+    slices = max(configured, by_rows, tasks_for(rows, _BYTES_PER_SLICE))
+    thinned = sample.sample(min(1.0, 10 * _SAMPLES_PER_SLICE * slices / max(samples, 1)), seed=0)
+    ordered = F.sort_array(F.collect_list("position"))
+    ends = F.transform(
+        F.sequence(F.lit(1), F.lit(slices)),
+        lambda number: F.get(ordered, (number / slices * F.size(ordered)).cast("int")),
+    )
+    return thinned.agg(ends).scalar(), slices
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, and give each slice a task.
+    """Add ``_slice`` by a binary search in the bounds, and give each slice a task.
 
-    The input partition breaks ties, so even a mass of copies is split. The number of slices is
-    fixed, because Spark would merge slices by their compressed size, which copies hardly have.
+    The input partition breaks ties, so even a mass of copies is split. The number of tasks is
+    explicit, because Spark would merge slices by their compressed size, which copies hardly have.
     """
-    settings = rows.sparkSession.conf
-    widest = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    slices = int(widest or settings.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(slices, *keys, *order, "_slice")
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(slices, "_slice")
-    )
+    parts = [*map(F.col, [*keys, *order]), F.spark_partition_id()]
+    position = F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(parts)])
+    bounds, slices = _slice_bounds(rows, position)
+    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+    for bit in reversed(range((slices - 1).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        passed = F.get(bounds, further - 1) <= F.col("_position")
+        rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+    return rows.drop("_position").repartitionById(slices, "_slice")
 
 
 @dataclass(frozen=True)
@@ -89,7 +115,7 @@ def look_back(
     values = F.struct(*[value.alias(name) for name, value in {**totals, **latest}.items()])
     in_slice, before = Window.partitionBy(*keys, "_slice").orderBy(*order), F.col("_before")
 
-    # Slice bounds come from a sample, so the slices are stored before they are read twice.
+    # The slices are read twice, so they are stored and not sorted twice.
     scanned = materialize(
         _sliced(rows, keys, order)
         .withColumns(
