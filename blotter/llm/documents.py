@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.arrays import SLICE_BYTES
 from blotter.operators.keyed import lookup
 from blotter.sources.tables import table_path
 
 # What tells documents apart even if ids are null or repeated.
 IDENTITY = ["doc_id", "digest"]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels`` or ``benchmark``, with whatever columns it has."""
@@ -30,9 +33,21 @@ def digest() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16).alias("digest")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same table, in a session that hands Python one slice at a time unless told otherwise.
+
+    Spark's default of 64 MB suits narrow rows. With texts, that much is held several times over,
+    on both sides and outside the heap. The setting changes no result.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, str(SLICE_BYTES))
+    return docs
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can get in an operator's way."""
-    return docs.select(doc_id(), whole_text())
+    return in_small_batches(docs).select(doc_id(), whole_text())
 
 
 def beside(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:

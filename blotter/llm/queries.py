@@ -2,10 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, sharding, token_files
+from blotter.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    passages,
+    personal_data,
+    quality_rules,
+    sharding,
+    token_files,
+    toxicity,
+    weak_labels,
+)
 from blotter.llm.documents import load
 from blotter.scratch import scratch_folder
 
@@ -21,6 +32,28 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """The fifth of the ids whose labels no model learns from, so that it can be measured."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return load(spark, data_dir, "labels").where(~is_held_out())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document repeats benchmark items, which ones, and with how few edits."""
+    docs, benchmark = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.distance").alias("edit_distance"),
+    )
+
+
 def token_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as files of id planes, and describe each document as it is read back."""
     path, tokenizer = scratch_folder(spark, "tokens"), tokenizer_path(TOKENIZER_FILE)
@@ -30,6 +63,48 @@ def token_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word windows that earlier ones have too."""
+    kept = passages.remove_repeats(load(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the training labels and score every document."""
+    docs = load(spark, data_dir, "documents")
+    model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of the seeds, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data.find_personal_data(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, personal_data.SEED_KINDS),
+        F.sha2(listed(of_kinds(*personal_data.SEED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(personal_data.DISCOVERED),
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at five words and a similarity of 0.8."""
+    groups = jaccard.near_duplicate_groups(load(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "group_size")
+
+
 def jump_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, and the shard it would have if there were one more."""
     return sharding.plan_shards(load(spark, data_dir, "documents"), SHARDS).select(
@@ -46,9 +121,32 @@ def jump_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by merge replay and decode it again."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path(RANK_FILE))
-    return bpe.encode_documents(load(spark, data_dir, "documents"), vocabulary).select(
+    docs = load(spark, data_dir, "documents")
+    return bpe.encode_documents(docs, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it by cutoffs that are calibrated for its language."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    return quality_rules.judge_quality(docs, labels, stratum=F.col("lang")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def weak_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from heuristics alone and score every document."""
+    docs = load(spark, data_dir, "documents")
+    return weak_labels.score_quality(docs, weak_labels.train_quality(docs))
