@@ -25,6 +25,7 @@ THRESHOLD = 0.5
 
 _SIZES = range(3, 8)
 _BUCKET_BITS = 22
+_SENTENCE_WORDS = 20
 
 
 def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,7 +78,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int, smoothing: float)
 
 @dataclass(frozen=True)
 class _ScaledNgrams:
-    """Damped n-gram counts times their ratios. The norm grows more slowly than the text."""
+    """The root of each n-gram's rate times its ratio, so that length alone proves nothing."""
 
     buckets: np.ndarray
     ratios: np.ndarray
@@ -96,8 +97,8 @@ class _ScaledNgrams:
         counts = SparseRows.summed(
             len(texts), np.repeat(uses.rows, each), columns, np.repeat(uses.values, each)
         )
-        values = np.sqrt(counts.values) * self.ratios[counts.columns]
-        values /= (words.counts[counts.rows] + 100.0) ** 0.25
+        rates = counts.values / (1 + words.counts[counts.rows] / _SENTENCE_WORDS)
+        values = np.sqrt(rates) * self.ratios[counts.columns]
         return SparseRows(len(texts), counts.rows, counts.columns, values)
 
 
@@ -106,8 +107,8 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 40_000,
     max_features: int = 2_000,
-    smoothing: float = 10.0,
-    l2: float = 1.0,
+    smoothing: float = 1.0,
+    l2: float = 0.1,
 ) -> LinearScorer:
     """Learn ``labels.toxic`` from the whole texts of at most ``max_examples`` labelled documents.
 
