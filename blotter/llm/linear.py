@@ -1,61 +1,23 @@
-"""Linear models over hashed text features: sparse rows inside tasks, and fitting with Spark ML."""
+"""Linear models of texts: choosing the examples, fitting them in parallel, and scoring."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from blotter.llm.arrays import as_lists, run_starts, sliced, slices
+from blotter.llm.arrays import sliced, slices
 from blotter.llm.documents import doc_id, texts_of
+from blotter.llm.logistic import SparseRows, fit_logistic, sigmoid
 from blotter.scratch import materialize
-from blotter.sizing import tasks_for
 
-# Chosen examples are broadcast, at 16 bytes each.
+# The ids of the chosen examples are broadcast with their targets, at 16 bytes each.
 MOST_EXAMPLES = 1_000_000
 
-_TEXT_BYTES_PER_TASK = 32 << 20
-
-
-@dataclass(frozen=True)
-class SparseRows:
-    """The non-zero cells of a matrix with ``count`` rows, sorted by row and then by column."""
-
-    count: int
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def summed(cls, count: int, rows: np.ndarray, columns: np.ndarray, values=1.0) -> "SparseRows":
-        """From cells in any order; those in the same place add up."""
-        cells = rows.astype(np.int64) << 32 | columns
-        order = cells.argsort()
-        firsts = np.flatnonzero(run_starts(cells[order]))
-        sums = np.add.reduceat(np.broadcast_to(values, cells.shape)[order], firsts)
-        cells = cells[order[firsts]]
-        return cls(count, cells >> 32, cells.astype(np.int32), sums)
-
-    def row_sums(self, values: np.ndarray) -> np.ndarray:
-        """For each row, the sum of ``values``, which has one entry for each cell."""
-        return np.bincount(self.rows, values, self.count)
-
-    def as_vectors(self, width: int) -> pa.StructArray:
-        """The rows in the layout of Spark ML's sparse vectors."""
-        bounds = self.rows.searchsorted(np.arange(self.count + 1))
-        fields = {
-            "type": np.zeros(self.count, np.int8),
-            "size": np.full(self.count, width, np.int32),
-            "indices": as_lists(self.columns, bounds),
-            "values": as_lists(self.values.astype(np.float64), bounds),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
+_TEXT_BYTES_PER_SHARD = 16 << 20
 
 Featurizer = Callable[[pa.Array], SparseRows]
 
@@ -70,11 +32,8 @@ class LinearScorer:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each text."""
-        margins = [np.empty(0)]
-        for rows in slices(texts):
-            matrix = self.features(texts[rows])
-            margins.append(matrix.row_sums(matrix.values * self.weights[matrix.columns]))
-        return 0.5 + 0.5 * np.tanh((np.concatenate(margins) + self.intercept) / 2)
+        margins = [self.features(texts[rows]).times(self.weights) for rows in slices(texts)]
+        return sigmoid(np.concatenate([np.empty(0), *margins]) + self.intercept)
 
     def score(self, text: Column) -> Column:
         """The same as a column."""
@@ -107,37 +66,32 @@ def training_examples(docs: DataFrame, targets: DataFrame, max_examples: int) ->
     return materialize(examples.groupBy("text").agg(F.avg("target").alias("target")))
 
 
-def in_few_tasks(examples: DataFrame) -> DataFrame:
-    """Training sends a model-sized array from every task, so tasks should not be tiny."""
-    return examples.coalesce(tasks_for(examples, _TEXT_BYTES_PER_TASK))
-
-
 def fit_scorer(examples: DataFrame, features: Featurizer, width: int, l2: float) -> LinearScorer:
-    """Logistic regression of ``target``, which may lie anywhere from 0 to 1, on the features.
+    """Logistic regression of ``target`` on the features, by averaging the fits of random shards.
 
-    ``l2`` weighs half the squared norm against the summed loss. Without examples of both classes,
-    every text gets the smoothed share of positives.
+    That needs one pass and no exchange of gradients, and with shards of thousands of examples is
+    as accurate as a single fit (Zhang, Duchi and Wainwright, 2013). Without examples of both
+    classes, every text gets the smoothed share of positives.
     """
-    count, positives = examples.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    sums = (F.zeroifnull(F.sum(value)) for value in (F.lit(1), "target", F.octet_length("text")))
+    count, positives, size = examples.agg(*sums).first()
     if not (0 < positives < count and width):
         odds = (positives + 1) / (count - positives + 1)
-        return LinearScorer(features, np.zeros(width), float(np.log(odds)))
-
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            vectors = features(batch["text"]).as_vectors(width)
-            yield pa.record_batch({"features": vectors, "target": batch["target"]})
-
-    schema = StructType().add("features", VectorUDT()).add("target", "double")
-    both_labels = F.create_map(F.lit(1.0), F.col("target"), F.lit(0.0), 1 - F.col("target"))
-    weighted = (
-        in_few_tasks(materialize(in_few_tasks(examples).mapInArrow(vectorize, schema)))
-        .select("features", F.explode(both_labels).alias("label", "weight"))
-        .where(F.col("weight") > 0)
-    )
-    # Standardizing would undo the scaling that the features were given on purpose.
-    regression = LogisticRegression(
-        weightCol="weight", regParam=l2 / count, standardization=False, maxIter=60, tol=1e-5
+        return LinearScorer(features, np.zeros(width), math.log(odds))
+
+    def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = [(features(part["text"]), np.array(part["target"])) for part in sliced(batches)]
+        if shard:
+            weights = fit_logistic(*zip(*shard), width, l2)
+            yield pa.record_batch({"column": np.arange(width + 1), "weight": weights})
+
+    shards = size // _TEXT_BYTES_PER_SHARD + 1
+    averaged = (
+        examples.repartitionById(shards, F.pmod(F.hash("text"), F.lit(shards)))
+        .sortWithinPartitions(F.xxhash64("text"))
+        .mapInArrow(fit_shard, "column long, weight double")
+        .groupBy("column")
+        .agg(F.avg("weight").alias("weight"))
     )
-    model = regression.fit(weighted)
-    return LinearScorer(features, model.coefficients.toArray(), model.intercept)
+    weights = averaged.toArrow().sort_by("column")["weight"].to_numpy()
+    return LinearScorer(features, weights[:-1], weights[-1])

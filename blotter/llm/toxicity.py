@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrays import bounds_of, bytes_of, owners_of, ranges, run_starts, sliced
 from blotter.llm.documents import in_small_batches, texts_of, whole_text
-from blotter.llm.linear import LinearScorer, SparseRows, fit_scorer, in_few_tasks, training_examples
+from blotter.llm.linear import LinearScorer, fit_scorer, training_examples
+from blotter.llm.logistic import SparseRows
 from blotter.llm.words import MULTIPLIER, split_words
 from blotter.scratch import materialize, scratch_scope
+from blotter.sizing import tasks_for
 
 THRESHOLD = 0.5
 
@@ -62,8 +64,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _log_count_ratios(examples: DataFrame, max_features: int, smoothing: float) -> pa.Table:
     """``bucket, ratio`` of the buckets whose counts differ most surely between the classes."""
     toxic, clean = F.col("toxic"), F.col("clean")
+    # Every task sends on most of the buckets, so tasks should not be tiny.
     counts = materialize(
-        in_few_tasks(examples)
+        examples.coalesce(tasks_for(examples, 32 << 20))
         .mapInArrow(_count_ngrams, "bucket long, toxic double, clean double")
         .groupBy("bucket")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrays import bounds_of, bytes_of, owners_of, run_starts, sliced
 from blotter.llm.documents import texts_of
-from blotter.llm.linear import LinearScorer, SparseRows, fit_scorer, training_examples
+from blotter.llm.linear import LinearScorer, fit_scorer, training_examples
+from blotter.llm.logistic import SparseRows, sigmoid
 from blotter.llm.words import Words, fingerprints, mix, split_words
 from blotter.scratch import materialize, scratch_scope
 
@@ -158,8 +159,7 @@ class LabelModel:
     def posteriors(self, patterns: np.ndarray) -> np.ndarray:
         """The probability of being good, for each combination of votes."""
         start, evidence = self._log_odds()
-        odds = start + evidence[np.arange(len(evidence)), patterns].sum(axis=1)
-        return 0.5 + 0.5 * np.tanh(odds / 2)
+        return sigmoid(start + evidence[np.arange(len(evidence)), patterns].sum(axis=1))
 
     def posterior(self, votes: Column) -> Column:
         """The same for a column with an array of votes."""
