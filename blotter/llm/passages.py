@@ -12,6 +12,7 @@ Routing by anchor is what keeps the work linear: no text meets an automaton that
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -33,14 +34,22 @@ from blotter.sizing import tasks_for
 
 WINDOW_WORDS = 50
 
-# An automaton takes some fifty bytes for each character of its passages.
-SHARD_CHARACTERS = 100_000
-_STRETCHES_PER_SCAN = 2_000
 _BYTES_PER_TASK = 32 << 20
 # A stretch's id has room in its low bits for a word's place within the stretch.
 _PLACE_BITS = 16
 
 
+@dataclass(frozen=True)
+class Automata:
+    """The characters of passages in one automaton, and the stretches that one copy of it scans.
+
+    An automaton takes some fifty bytes for each character. Neither number changes any result.
+    """
+
+    characters: int = 100_000
+    stretches: int = 2_000
+
+
 def _list_anchors(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         windows = Windows.of(split_words(batch["text"]), size)
@@ -156,10 +165,10 @@ def _routed(rows: DataFrame, crowded: DataFrame, size: int, shards: int) -> Data
     return rows.select(F.pmod(key, F.lit(shards)).alias("shard"), *IDENTITY, "start", "text")
 
 
-def _salted(routed: DataFrame) -> DataFrame:
+def _salted(routed: DataFrame, per_part: int) -> DataFrame:
     """Add ``salt``: a busy shard's stretches are dealt out, and its passages go to every part."""
     is_stretch = F.col("start").isNotNull()
-    salts = F.ceil(F.count("*") / _STRETCHES_PER_SCAN).alias("salts")
+    salts = F.ceil(F.count("*") / per_part).alias("salts")
     busy = materialize(routed.where(is_stretch).groupBy("shard").agg(salts).where("salts > 1"))
     parts = F.coalesce("salts", F.lit(1))
     own = F.array(F.pmod(F.xxhash64("doc_id", "start"), parts))
@@ -203,7 +212,7 @@ def _scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @keeping_only_result
 def find_repeats(
-    docs: DataFrame, size: int = WINDOW_WORDS, shard_characters: int = SHARD_CHARACTERS
+    docs: DataFrame, size: int = WINDOW_WORDS, automata: Automata = Automata()
 ) -> DataFrame:
     """``doc_id, digest, repeats`` of the documents that repeat ``size`` words of an earlier one.
 
@@ -213,13 +222,13 @@ def find_repeats(
         raise ValueError(f"a window cannot have {size} words")
     stretches = shared_stretches(docs, size)
     passages = materialize(recurring_passages(stretches, size))
-    volumes = passages.groupBy("anchor").agg(F.sum(F.length("text")).alias("characters"))
-    volumes = materialize(volumes)
-    shards = (volumes.agg(F.sum("characters")).first()[0] or 0) // shard_characters + 1
-    crowded = volumes.select("anchor", (F.col("characters") > 10 * shard_characters).alias("crowded"))
+    volume = F.sum(F.length("text")).alias("volume")
+    shards = (passages.agg(volume).first()[0] or 0) // automata.characters + 1
+    large = passages.groupBy("anchor").agg(volume).where(F.col("volume") > 10 * automata.characters)
+    crowded = materialize(large.select("anchor", F.lit(True).alias("crowded")))
     both = stretches.unionByName(passages, allowMissingColumns=True)
     return (
-        _salted(_routed(both, materialize(crowded.where("crowded")), size, shards))
+        _salted(_routed(both, crowded, size, shards), automata.stretches)
         .repartition(tasks_for(both, _BYTES_PER_TASK), "shard", "salt")
         .sortWithinPartitions("shard", "salt", F.col("start").isNotNull())
         .mapInArrow(_scan_shards, "doc_id long, digest binary, start long, end long")
@@ -244,7 +253,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(
-    docs: DataFrame, size: int = WINDOW_WORDS, shard_characters: int = SHARD_CHARACTERS
+    docs: DataFrame, size: int = WINDOW_WORDS, automata: Automata = Automata()
 ) -> DataFrame:
     """``doc_id, n_words, n_removed`` and the kept words as ``text``, joined by single spaces.
 
@@ -252,7 +261,7 @@ def remove_repeats(
     So repeats within a document, or between rows with the same id, stay. A row with a null id is
     neither earlier nor later than any other. A null text has no words and gives an empty one.
     """
-    repeats = find_repeats(docs, size, shard_characters)
+    repeats = find_repeats(docs, size, automata)
     marked = lookup(texts_of(docs).withColumn("digest", digest()), repeats, IDENTITY)
     return marked.drop("digest").mapInArrow(
         _cut_out, "doc_id long, n_words long, n_removed long, text string"

@@ -199,7 +199,7 @@ def discover_identifiers(
     edges = materialize(edges.select("value", "kind", "pattern", is_seed.alias("is_seed")))
     candidates = edges.where(F.col("kind") == DISCOVERED)
     confidence = F.when(F.col("is_seed"), 1.0).otherwise(F.col("precision")).alias("confidence")
-    found, count = None, 0
+    found, mass = None, None
     for _ in range(max(settings.iterations, 1)):
         patterns = _score_patterns(edges.dropna(subset="pattern"), found, settings.doubt)
         found = materialize(
@@ -209,8 +209,8 @@ def discover_identifiers(
             .agg(F.max(F.struct(confidence, "pattern")).alias("best"))
             .select("value", "best.*")
         )
-        count, earlier = found.count(), count
-        if count == earlier:
+        earlier, mass = mass, found.agg(F.round(F.sum("confidence"), 6)).first()[0]
+        if mass == earlier:
             break
     return found
 
