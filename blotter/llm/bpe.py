@@ -12,6 +12,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -32,7 +33,7 @@ from blotter.llm.arrays import (
     run_starts,
     slices,
 )
-from blotter.llm.documents import doc_id, whole_text
+from blotter.llm.documents import texts_of
 from blotter.llm.pieces import ID_TYPE, SPLIT_PATTERN, PieceEncoder
 
 _NONE = -1
@@ -149,7 +150,8 @@ class _Replay:
         return self.token[remaining].astype(ID_TYPE), remaining.searchsorted(self.bounds)
 
 
-def _encode_pieces(vocabulary: Vocabulary, pieces: pa.StringArray) -> pa.ListArray:
+def encode_pieces(vocabulary: Vocabulary, pieces: pa.StringArray) -> pa.ListArray:
+    """The ids of each string, from one replay over the words of all of them."""
     split, words, counts = regex.compile(SPLIT_PATTERN).findall, [], []
     for rows in slices(pieces, 1 << 16):
         matches = [split(piece) for piece in pieces[rows].to_numpy(zero_copy_only=False)]
@@ -168,38 +170,30 @@ def _decode(vocabulary: Vocabulary, packed: pa.BinaryArray) -> pa.BinaryArray:
     return as_binary(decoded, token_bounds[bounds // ID_TYPE.itemsize])
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The text's ids as packed little-endian 32-bit integers; none for a null text.
-
-    There are no special tokens: their spellings are encoded as any other text.
-    """
-
-    @F.arrow_udf("binary")
-    def encode_by_replay(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(lambda pieces: _encode_pieces(vocabulary, pieces))
-        yield from map(encoder.encode, batches)
-
-    return encode_by_replay(text)
-
-
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that packed ids stand for; none for null. An unknown id is an error."""
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in batches:
-            parts = [_decode(vocabulary, packed[rows]) for rows in slices(packed)]
-            yield pa.chunked_array(parts, pa.binary()).combine_chunks()
+            yield from (_decode(vocabulary, packed[rows]) for rows in slices(packed))
 
     return decode_ids(ids)
 
 
-def count_ids(ids: Column) -> Column:
-    """The number of packed ids."""
-    return (F.length(ids) / ID_TYPE.itemsize).cast("long")
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
+    """``doc_id, ids, n_tokens`` for every row, the ids packed as little-endian 32-bit integers.
+
+    A null or empty text has no ids. There are no special tokens: their spellings are encoded as any
+    other text. ``round_trip`` adds ``decoded``, the bytes that the ids stand for, in the same pass.
+    """
 
+    def encode_by_replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in PieceEncoder(partial(encode_pieces, vocabulary)).encode(batches):
+            if round_trip:
+                batch = batch.append_column("decoded", _decode(vocabulary, batch["ids"]))
+            yield batch
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id, n_tokens, ids`` for every row; a null or empty text has no ids."""
-    encoded = docs.select(doc_id(), encode(whole_text(), vocabulary).alias("ids"))
-    return encoded.select("doc_id", count_ids(F.col("ids")).alias("n_tokens"), "ids")
+    schema = "doc_id long, ids binary" + (", decoded binary" if round_trip else "")
+    n_tokens = (F.length("ids") / ID_TYPE.itemsize).cast("long")
+    return texts_of(docs).mapInArrow(encode_by_replay, schema).withColumn("n_tokens", n_tokens)

@@ -5,12 +5,12 @@ Some of those splits can be recognised from two or three bytes. Cutting there gi
 about a word long and repeat a great deal, and whose ids, put end to end, are those of the text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from blotter.llm.arrays import as_binary, bounds_of, bytes_of, slices
+from blotter.llm.arrays import as_binary, bytes_of, sliced
 
 # Contractions, then runs of letters, of digits and of other signs with one leading space, then
 # white space.
@@ -28,9 +28,6 @@ _BYTE_KINDS[list(b" \t\n\v\f\r")] = _SPACE
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_MARKS = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
-_GATHERED_BYTES = 24 << 20
-_REMEMBERED_BYTES = 32 << 20
-
 
 def cut_pieces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """The pieces of all texts, and their bounds.
@@ -55,36 +52,47 @@ class PieceEncoder:
     """Encodes texts through ``encode_pieces``, which gets only pieces not met before, many at once.
 
     ``encode_pieces`` maps an array of strings to lists of unsigned 32-bit ids. When the remembered
-    pieces outgrow a fixed amount of memory they are forgotten, which costs time only.
+    pieces outgrow a fixed amount of memory, some are forgotten, which costs time only.
     """
 
-    def __init__(self, encode_pieces: Callable[[pa.StringArray], pa.ListArray]):
+    def __init__(
+        self,
+        encode_pieces: Callable[[pa.StringArray], pa.ListArray],
+        gathered_bytes: int = 8 << 20,
+        remembered_bytes: int = 20 << 20,
+    ):
+        self._gathered_bytes, self._remembered_bytes = gathered_bytes, remembered_bytes
         self._encode_pieces = encode_pieces
-        self._forget()
-
-    def _forget(self) -> None:
         self._known = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
-    def _encode_gathered(self, texts: pa.Array) -> Iterator[pa.BinaryArray]:
-        if self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        cut = [cut_pieces(texts[rows]) for rows in slices(texts)]
+    def _encode_together(self, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if self._known.nbytes + self._ids.nbytes > self._remembered_bytes:
+            # The commonest pieces are met first, so the earlier half is the one worth keeping.
+            half = len(self._known) // 2
+            self._known, self._ids = self._known[:half], self._ids[:half]
+        cut = [cut_pieces(batch["text"]) for batch in batches]
         # A dictionary lists values by first appearance, so the known pieces keep their places.
         coded = pa.chunked_array([self._known, *(pieces for pieces, _ in cut)]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         places = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
         done = len(self._known)
         if coded.num_chunks:
             self._known = coded.chunks[-1].dictionary
             fresh = self._encode_pieces(self._known[done:].cast(pa.string()))
             self._ids = pa.concat_arrays([self._ids, fresh])
-        for pieces, bounds in cut:
+        for batch, (pieces, bounds) in zip(batches, cut):
             ids = self._ids.take(places[done : done + len(pieces)].combine_chunks())
             done += len(pieces)
-            yield as_binary(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])
-
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        """Each text's ids, packed as ``ID_TYPE``."""
-        gathered = (texts[rows] for rows in slices(texts, _GATHERED_BYTES))
-        parts = [part for some in gathered for part in self._encode_gathered(some)]
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+            packed = as_binary(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])
+            yield batch.append_column("ids", packed).drop_columns("text")
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows with ``ids``, packed as ``ID_TYPE``, instead of ``text``."""
+        gathered, size = [], 0
+        for batch in sliced(batches):
+            gathered.append(batch)
+            if (size := size + batch.nbytes) >= self._gathered_bytes:
+                yield from self._encode_together(gathered)
+                gathered, size = [], 0
+        yield from self._encode_together(gathered)

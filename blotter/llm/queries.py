@@ -122,11 +122,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by merge replay and decode it again."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path(RANK_FILE))
     docs = load(spark, data_dir, "documents")
-    return bpe.encode_documents(docs, vocabulary).select(
+    return bpe.encode_documents(docs, vocabulary, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -5,6 +5,7 @@ manifest of them. Readers go by the manifest, so what a failed or repeated task
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 from uuid import uuid4
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from blotter import folders
-from blotter.llm.arrays import as_binary, bounds_of, bytes_of, run_starts, slices
+from blotter.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, run_starts, sliced, slices
 from blotter.llm.documents import texts_of
 from blotter.llm.pieces import ID_TYPE, PieceEncoder
 from blotter.llm.planes import Layout, PlaneReader, PlaneWriter
@@ -28,7 +29,7 @@ from blotter.scratch import materialize, scratch_scope
 from blotter.sizing import tasks_for
 
 _FILES = "part int, file string, n_docs long, n_tokens long"
-_IDS_READ_AT_ONCE = 1 << 22
+_IDS_READ_AT_ONCE = 1 << 20
 
 
 class _TextEncoder:
@@ -39,7 +40,6 @@ class _TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_pieces = PieceEncoder(self._encode_each) if self._splits_into_pieces() else None
 
     def _splits_into_pieces(self) -> bool:
         """Whether nothing but the byte-level pattern splits the text, and nothing rewrites it."""
@@ -49,22 +49,35 @@ class _TextEncoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and all(self._tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
             and all(token.special for token in added.values())
         )
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for rows in slices(texts, 1 << 14):
-            strings = texts[rows].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-        return pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks()
-
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        if self._by_pieces:
-            return self._by_pieces.encode(texts)
-        ids = self._encode_each(texts)
-        return as_binary(ids.values.to_numpy(), ids.offsets.to_numpy())
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        """A byte-level token has one character for each byte, which shows where pieces end."""
+        parts = [np.empty(0, ID_TYPE)]
+        for rows in slices(pieces, 1 << 12):
+            [encoding] = self._tokenizer.encode_batch_fast(
+                [pieces[rows].to_pylist()], is_pretokenized=True, add_special_tokens=False
+            )
+            parts.append(np.array(encoding.ids, ID_TYPE))
+        ids = np.concatenate(parts)
+        return as_lists(ids, bounds_of(self._token_bytes[ids]).searchsorted(bytes_of(pieces)[1]))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        ids = range(self._tokenizer.get_vocab_size())
+        return np.array([len(self._tokenizer.id_to_token(number) or "") for number in ids])
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if self._splits_into_pieces():
+            yield from PieceEncoder(self._encode_pieces).encode(batches)
+            return
+        for batch in sliced(batches):
+            texts = batch["text"].to_pylist()
+            each = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+            packed = pa.array([np.array(ids, ID_TYPE).tobytes() for ids in each], pa.binary())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
 
 
 def _terminated(packed: pa.BinaryArray, end_id: int) -> pa.BinaryArray:
@@ -80,7 +93,7 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int,
     layout: Layout = Layout(),
-    source_bytes_per_file: int = 128 << 20,
+    source_bytes_per_file: int = 64 << 20,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to the new dataset ``path``.
 
@@ -101,10 +114,8 @@ def write_token_files(
         file_system.create_dir(directory)
         with file_system.open_output_stream(f"{directory}/{name}") as sink:
             writer = PlaneWriter(sink, layout)
-            for batch in batches:
-                packed = encoder.encode(batch["text"])
-                for rows in slices(packed):
-                    writer.add(batch["doc_id"][rows], _terminated(packed[rows], end_id))
+            for batch in encoder.encode(batches):
+                writer.add(batch["doc_id"], _terminated(batch["ids"], end_id))
             counts = writer.finish()["n_tokens"].to_numpy()
         entry = {"file": [name], "n_docs": [len(counts)], "n_tokens": [int(counts.sum())]}
         yield pa.record_batch({"part": pa.array([part], pa.int32()), **entry})
