@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.columns import ColumnOrName, any_of, as_column, compute_once, holds
+from blotter.functions.digits import sign_of_excess, significant_digits
 from blotter.functions.money import read_amount
 from blotter.functions.text import non_empty
 from blotter.schemas import AMOUNT
@@ -50,6 +51,7 @@ _JSON_TYPES = {
 _TYPE_PREFIX_LENGTH = 2
 
 _PATH_STEP = r"\.([^.\[]+)|\[(\d+)\]"
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 _MEMBERS = "map<string,variant>"
 _END_MARKER = secrets.token_hex(8)
 _ACCENT = "é"
@@ -104,6 +106,17 @@ def _quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def _as_spelled(text: Column, key: str) -> Column:
+    """An object's member as JSON text, with numbers as they are written and keys in their order.
+
+    Every parser respells numbers, so they pass through it dressed as marked strings.
+    """
+    dressed = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_END_MARKER}$2"')
+    return F.regexp_replace(
+        F.get_json_object(dressed, f"$.{key}"), f'"?{_END_MARKER}([^"]*)"?', "$1"
+    )
+
+
 class Json:
     """A JSON value in every row, held in a variant column.
 
@@ -198,6 +211,11 @@ class Json:
         """The value if it is a non-empty string, else null."""
         return non_empty(self.string)
 
+    @cached_property
+    def boolean(self) -> Column:
+        """The value if it is true or false, else null."""
+        return F.when(self.is_a("boolean"), self._as("boolean"))
+
     @cached_property
     def double(self) -> Column:
         """The nearest double if the value is a number, else null."""
@@ -210,18 +228,17 @@ class Json:
     def compare(self, sign: str, bound: Number) -> Column:
         """Whether the value is a number that stands in this relation to ``bound``, unrounded.
 
-        Doubles settle nearly every case at any magnitude; decimals settle their ties.
+        Doubles settle nearly every case at any magnitude; the digits settle their ties.
         """
         if sign not in COMPARISONS:
             raise ValueError(f"unknown comparison: {sign!r}")
         relation, rough_bound = COMPARISONS[sign], float(bound)
-        if_above, if_below, if_equal = relation(1, 0), relation(0, 1), relation(0, 0)
-        exactly = relation(self._as("decimal(38,20)"), F.lit(Decimal(str(bound))))
+        excess = sign_of_excess(significant_digits(self._as("string")), Decimal(str(bound)))
         return (
             F.when(~self.is_a("number"), False)
-            .when(self._as("double") > rough_bound, if_above)
-            .when(self._as("double") < rough_bound, if_below)
-            .otherwise(F.coalesce(exactly, F.lit(if_equal)))
+            .when(self._as("double") > rough_bound, relation(1, 0))
+            .when(self._as("double") < rough_bound, relation(0, 1))
+            .otherwise(holds(relation(excess, 0)))
         )
 
     def is_one_of(self, constants: Sequence[Constant]) -> Column:
@@ -242,15 +259,21 @@ class Json:
             return self.compare("=", constant)
         raise ValueError(f"not a JSON constant: {constant!r}")
 
-    def decode(self, schema: StructType) -> list[Column]:
-        """One column per field: amounts from numbers or plain decimal text, the rest from text."""
+    def decode(self, schema: StructType, source: Column | None = None) -> list[Column]:
+        """One column per field: amounts from numbers or plain decimal text, the rest from text.
+
+        Given the ``source`` text of this object, values that are no strings keep their spelling.
+        """
         columns = []
         for field in schema:
             member = self[field.name]
             if field.dataType == AMOUNT:
                 column = F.coalesce(member.decimal(), read_amount(member.string))
-            else:
+            elif source is None:
                 column = member.text.try_cast(field.dataType)
+            else:
+                spelled = F.when(member.present, _as_spelled(source, field.name))
+                column = F.coalesce(member.string, spelled).try_cast(field.dataType)
             columns.append(column.alias(field.name))
         return columns
 

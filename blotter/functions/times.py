@@ -19,7 +19,7 @@ DAY = timedelta(days=1)
 # follows refuses impossible dates.
 _ISO_8601 = (
     r"^(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
@@ -38,11 +38,21 @@ def has_zone(text: Column) -> Column:
     return text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
 
 
+def _less_its_offset(text: Column) -> Column:
+    """The instant of text that ends in any offset; Spark's cast knows none beyond 18 hours."""
+    sign, hours, minutes = (F.substring(text, *place) for place in [(-6, 1), (-5, 2), (-2, 2)])
+    clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    size = (60 * hours.try_cast("long") + minutes.try_cast("long")) * micros(MINUTE)
+    offset = F.when(sign == "+", size).when(sign == "-", -size)
+    return F.timestamp_micros(F.unix_micros(clock) - offset)
+
+
 def read_instant(text: ColumnOrName) -> Column:
     """ISO 8601 text as an instant, UTC if it names no zone; null if it is unreadable."""
     text = as_column(text)
     zoned = F.when(has_zone(text), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_ISO_8601), zoned.try_cast("timestamp"))
+    instant = F.coalesce(zoned.try_cast("timestamp"), _less_its_offset(text))
+    return F.when(text.rlike(_ISO_8601), instant)
 
 
 def written_date(text: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blotter import policy
 from blotter.functions.columns import any_of, compute_once, present_values
 from blotter.functions.contracts import Contract
+from blotter.functions.digits import product_digits, sign_of_excess, significant_digits
 from blotter.functions.patterns import Pattern, envelope_matches, event_matches, needs_payload
 from blotter.functions.payload import Json, Number, Payload, with_payload
 from blotter.operators.ordering import number_rows
@@ -69,9 +70,9 @@ def worth_more_than(trade: Json, minimum: Number) -> Column:
     quantity, price = trade["quantity"], trade["price"]
     # Zero times a number too large for a double is not a number, but is worth nothing.
     excess = F.nanvl(quantity.double * price.double, F.lit(0.0)) - float(minimum)
-    exact_value = quantity.decimal("decimal(19,9)") * price.decimal("decimal(18,9)")
-    too_close = F.abs(excess) <= abs(float(minimum)) * _PRODUCT_TOLERANCE
-    exactly = F.when(too_close, exact_value > F.lit(Decimal(str(minimum))))
+    too_close = F.abs(excess) < abs(float(minimum)) * _PRODUCT_TOLERANCE
+    digits = product_digits(significant_digits(quantity.text), significant_digits(price.text))
+    exactly = F.when(too_close, sign_of_excess(digits, Decimal(str(minimum))) > 0)
     return F.coalesce(exactly, excess > 0, F.lit(False))
 
 
@@ -84,7 +85,7 @@ def reshape_events(envelopes: DataFrame, template: Mapping[str, str]) -> DataFra
     readers = {
         "string": lambda value: value.string,
         "number": lambda value: value.decimal(),
-        "boolean": lambda value: F.when(value.is_a("boolean"), value.equals(True)),
+        "boolean": lambda value: value.boolean,
         "json": lambda value: value.json,
     }
     columns = []

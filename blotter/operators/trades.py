@@ -64,7 +64,8 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
     line = Payload()
     kinds = {TRADE_LINE: line.is_a("object"), BLANK_LINE: is_blank("line_text")}
     kind = first_label(kinds, otherwise=MALFORMED_LINE).alias("line_kind")
-    return with_json(lines, "line_text").select(*lines.columns, kind, *line.decode(TRADE))
+    fields = line.decode(TRADE, source=F.col("line_text"))
+    return with_json(lines, "line_text").select(*lines.columns, kind, *fields)
 
 
 def normalize_trades(

@@ -31,7 +31,8 @@ json_trades AS (
             regexp_extract(strings['price'], '^-?\d+(\.\d+)?\z') AS DECIMAL(18, 4)
         )) AS lenient_price,
         CASE WHEN time_text >= '0001' AND regexp_full_match(time_text,
-            '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
+            '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+            || '(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
             THEN try_cast(time_text[:10] AS DATE) END AS trade_date,
         CASE WHEN trade_date IS NOT NULL THEN make_timestamp(epoch_us(try_cast(
             time_text || if(regexp_matches(time_text[20:], '[Z+-]'), '', 'Z') AS TIMESTAMPTZ
