@@ -8,13 +8,14 @@ of the team, so that a trader with few trades is judged mostly as the colleagues
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import first_label
+from blotter.functions.columns import first_label, holds
 from blotter.functions.money import positive_amounts
 from blotter.functions.times import utc_date, utc_hour
 from blotter.operators.enrichment import enrich_trades, metadata_columns, with_trader
 from blotter.operators.keyed import lookup
 from blotter.operators.ordering import number_rows
-from blotter.operators.trades import timed_trades
+from blotter.operators.quantiles import exact_quantiles
+from blotter.operators.trades import with_event_time
 from blotter.scratch import materialize
 
 # The team's habits weigh as much as this many of a trader's own trades.
@@ -23,7 +24,9 @@ _TEAM_WEIGHT = 10
 _DEGREES_OF_FREEDOM = 4
 # The least spreads, in logarithms, so that a run of equal values does not make any change extreme.
 _LEAST_SIZE_SPREAD, _LEAST_PRICE_SPREAD = 0.25, 0.01
-_LEAST_OTHER_PRICES = 2
+_FEWEST_PRICES = 3
+# How many standard deviations a normal distribution's quartiles lie from its median.
+_NORMAL_QUARTILE = 0.6745
 
 
 def _moments(value: str) -> list[Column]:
@@ -38,10 +41,10 @@ def _summed(rows: DataFrame, keys: list[str], names: list[str], prefix: str = ""
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(prefix + name) for name in names])
 
 
-def _distance_surprise(value: Column, mean: Column, mean_square: Column, least: float) -> Column:
-    variance = F.greatest(mean_square - mean**2, F.lit(least**2))
+def _distance_surprise(distance: Column, variance: Column, least: float) -> Column:
     degrees = _DEGREES_OF_FREEDOM
-    return (degrees + 1) / 2 * F.log1p((value - mean) ** 2 / variance / degrees)
+    standardized = distance**2 / F.greatest(variance, F.lit(least**2))
+    return (degrees + 1) / 2 * F.log1p(standardized / degrees)
 
 
 def _blended(own: str, teams: str) -> Column:
@@ -62,20 +65,23 @@ def _rarities(habits: DataFrame, totals: DataFrame, aspect: str) -> DataFrame:
     return materialize(compared.select("trader_id", aspect, excess.alias(f"{aspect}_rarity")))
 
 
-def _with_price_surprise(trades: DataFrame) -> DataFrame:
-    """Compare each price with the other trades in its instrument on that day."""
-    day, price, others = ["instrument", "day"], F.col("log_price"), F.col("n") - 1
-    market = materialize(trades.groupBy(*day).agg(*_moments("log_price")))
-    mean, mean_square = (F.col("total") - price) / others, (F.col("squares") - price**2) / others
-    surprise = _distance_surprise(price, mean, mean_square, _LEAST_PRICE_SPREAD)
-    judged = F.when(others >= _LEAST_OTHER_PRICES, surprise).otherwise(0.0)
-    return lookup(trades, market, day).select(*trades.columns, judged.alias("price_surprise"))
+def _with_price_surprise(trades: DataFrame, examples: DataFrame) -> DataFrame:
+    """Compare each price with the median and the quartiles of its instrument on that day."""
+    day = ["instrument", "day"]
+    market = exact_quantiles(examples, day, "log_price", {"low": 0.25, "median": 0.5, "high": 0.75})
+    # The nearer quartile stays put even if one of only three prices is far off.
+    deviation = F.least(F.col("high") - F.col("median"), F.col("median") - F.col("low"))
+    distance, variance = F.col("log_price") - F.col("median"), (deviation / _NORMAL_QUARTILE) ** 2
+    surprise = _distance_surprise(distance, variance, _LEAST_PRICE_SPREAD)
+    judged = F.when(F.col("value_count") >= _FEWEST_PRICES, surprise).otherwise(0.0)
+    priced = lookup(trades, materialize(market), day)
+    return priced.select(*trades.columns, judged.alias("price_surprise"))
 
 
-def _with_habit_surprises(trades: DataFrame, traders: DataFrame) -> DataFrame:
+def _with_habit_surprises(trades: DataFrame, examples: DataFrame, traders: DataFrame) -> DataFrame:
     """Compare each trade's size, hour and instrument with its trader's habits."""
     aspects, sums = ["hour", "instrument", "sector"], ["n", "total", "squares"]
-    counted = trades.groupBy("trader_id", *aspects).agg(*_moments("log_size"))
+    counted = examples.groupBy("trader_id", *aspects).agg(*_moments("log_size"))
     habits = materialize(with_trader(counted, traders.select("trader_id", "team")))
     own = _summed(habits, ["trader_id", "team"], sums, "trader_")
     totals = materialize(lookup(own, _summed(habits, ["team"], sums, "team_"), ["team"]))
@@ -84,7 +90,7 @@ def _with_habit_surprises(trades: DataFrame, traders: DataFrame) -> DataFrame:
     for aspect in aspects:
         judged = lookup(judged, _rarities(habits, totals, aspect), ["trader_id", aspect])
     mean, mean_square = (_blended(f"trader_{name}", f"team_{name}") for name in sums[1:])
-    size = _distance_surprise(F.col("log_size"), mean, mean_square, _LEAST_SIZE_SPREAD)
+    size = _distance_surprise(F.col("log_size") - mean, mean_square - mean**2, _LEAST_SIZE_SPREAD)
     return judged.select(
         *trades.columns,
         size.alias("size_surprise"),
@@ -98,12 +104,20 @@ def trade_anomaly_scores(
 ) -> DataFrame:
     """Rank the trades by ``anomaly_score``, the sum of four surprises; rank 1 is the strangest.
 
-    An instrument is the more surprising if its sector is rare for the trader too. Trades need a
-    trader, an instrument, a readable time and positive amounts; the quality rules see to the rest.
+    An instrument is the more surprising if its sector is rare for the trader too. Habits and prices
+    are learned from distinct trades, so a trade's own redeliveries do not make it look usual.
+    Every row is returned. One without a trader, an instrument, a readable time or positive amounts
+    has no score and no rank, and ``main_reason`` says what it lacks.
     """
     shown = ["trade_id", "trader_id", "instrument", "event_time", "quantity", "price"]
-    usable = trades.dropna(subset=["trader_id", "instrument"]).where(positive_amounts())
-    observed = enrich_trades(timed_trades(usable), instruments).select(
+    lacks = {
+        "NO_TRADER": F.col("trader_id").isNull(),
+        "NO_INSTRUMENT": F.col("instrument").isNull(),
+        "NO_TIME": F.col("event_time").isNull(),
+        "NO_AMOUNTS": ~holds(positive_amounts()),
+    }
+    screened = with_event_time(trades).select(*shown, first_label(lacks).alias("main_reason"))
+    observed = enrich_trades(screened.where(F.col("main_reason").isNull()), instruments).select(
         *shown,
         *metadata_columns("sector"),
         utc_date("event_time").alias("day"),
@@ -111,16 +125,20 @@ def trade_anomaly_scores(
         F.log("price").alias("log_price"),
         (F.log("price") + F.log("quantity")).alias("log_size"),
     )
-    aspects = ["size", "price", "hour", "instrument"]
-    surprises = {name: F.col(f"{name}_surprise") for name in aspects}
+    examples = materialize(observed.distinct())
+    surprises = {
+        name: F.col(f"{name}_surprise") for name in ("size", "price", "hour", "instrument")
+    }
     largest = F.greatest(*surprises.values())
     reasons = {name.upper(): surprise == largest for name, surprise in surprises.items()}
-    scored = _with_habit_surprises(_with_price_surprise(observed), traders).select(
+    priced = _with_price_surprise(observed, examples)
+    scored = _with_habit_surprises(priced, examples, traders).select(
         *shown,
         *surprises.values(),
         sum(surprises.values()).alias("anomaly_score"),
         first_label(reasons).alias("main_reason"),
     )
     # Rounding keeps the order of summation from deciding between trades that score the same.
-    ordered = scored.withColumn("usualness", -F.round("anomaly_score", 6))
-    return number_rows(ordered, [], ["usualness", *shown], "anomaly_rank").drop("usualness")
+    ordered = materialize(scored.withColumn("usualness", -F.round("anomaly_score", 6)))
+    ranked = number_rows(ordered, [], ["usualness", *shown], "anomaly_rank").drop("usualness")
+    return ranked.unionByName(screened.dropna(subset="main_reason"), allowMissingColumns=True)

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import compute_once, first_label, present_values
+from blotter.functions.columns import compute_once, first_label, holds, present_values
 from blotter.functions.payload import Payload, with_payload
-from blotter.functions.text import is_filled
+from blotter.functions.text import is_filled, tidy_code
 from blotter.functions.times import micros, micros_between
 from blotter.operators.archive import EVENT_ORDER
 from blotter.operators.enrichment import enrich_as_of_trade_time, with_trader
 from blotter.operators.graph import connected_components
+from blotter.operators.instruments import instrument_history
 from blotter.operators.keyed import latest_per_key, lookup
 from blotter.operators.ordering import look_back
 from blotter.operators.trades import dated_trades
@@ -90,13 +91,8 @@ def enrichment_lag(envelopes: DataFrame, goal: timedelta = LATENCY_GOAL) -> Data
     )
 
 
-def stale_enrichments(
-    envelopes: DataFrame, instruments: DataFrame, updates: DataFrame
-) -> DataFrame:
-    """Each sector, currency or exchange in an enriched event that was wrong when it was published.
-
-    ``expected_value`` is what the instrument data in force at that moment would have given.
-    """
+def _mismatches(envelopes: DataFrame, instruments: DataFrame, updates: DataFrame) -> DataFrame:
+    """The fields of enriched events that differ from the data in force, beyond case and spaces."""
     trade, fields = Payload(), list(METADATA_DEFAULTS)
     carried = F.struct(*[trade["instrument_metadata"][name].string.alias(name) for name in fields])
     events = with_payload(envelopes.where(F.col("detail_type") == TRADE_ENRICHED)).select(
@@ -113,11 +109,60 @@ def stale_enrichments(
         )
         for name in fields
     ]
+    events = materialize(events.distinct())
+    compared = enrich_as_of_trade_time(events, instruments, updates).unionByName(
+        events.where(~is_filled("instrument")), allowMissingColumns=True
+    )
     return (
-        enrich_as_of_trade_time(events.distinct(), instruments, updates)
-        .withColumnRenamed("event_time", "published_at")
+        compared.withColumnRenamed("event_time", "published_at")
         .select("event_id", "published_at", "instrument", F.inline(F.array(*comparisons)))
-        .where(~F.col("published_value").eqNullSafe(F.col("expected_value")))
+        .where(~holds(tidy_code("published_value") == tidy_code("expected_value")))
+    )
+
+
+def _periods_of_values(instruments: DataFrame, updates: DataFrame) -> DataFrame:
+    """``instrument, field, value, valid_to``. Until its first update, a new code has defaults."""
+    code = "instrument_code"
+    new_codes = updates.select(code).distinct().join(instruments, code, "left_anti")
+    everything = instruments.unionByName(new_codes, allowMissingColumns=True)
+    values = [
+        F.struct(F.lit(name), tidy_code(F.coalesce(name, F.lit(default))))
+        for name, default in METADATA_DEFAULTS.items()
+    ]
+    periods = instrument_history(everything, updates)
+    return periods.select(code, F.inline(F.array(*values)), "valid_to").toDF(
+        "instrument", "field", "value", "valid_to"
+    )
+
+
+def stale_enrichments(
+    envelopes: DataFrame, instruments: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Each sector, currency or exchange in an enriched event that was wrong when it was published.
+
+    ``expected_value`` is what the instrument data in force at that moment would have given; case
+    and surrounding spaces do not count. The ``finding`` is STALE if the instrument had the value
+    until ``superseded_at``, NOT_YET_VALID if it got it only later, NEVER_HELD if at no time, and
+    MISSING if the event lacks the value or names no instrument.
+    """
+    keys, wrong = ["instrument", "field", "value"], _mismatches(envelopes, instruments, updates)
+    periods = materialize(_periods_of_values(instruments, updates))
+    ends = periods.dropna(subset="valid_to").withColumn("published_at", F.col("valid_to"))
+    carried = wrong.withColumn("value", tidy_code("published_value"))
+    timeline = look_back(
+        carried.unionByName(ends, allowMissingColumns=True),
+        keys,
+        ["published_at", "event_id"],
+        latest={"superseded_at": F.col("valid_to")},
+    )
+    ever_held = periods.select(*keys, F.lit(True).alias("held")).distinct()
+    findings = {
+        "MISSING": F.col("published_value").isNull() | ~is_filled("instrument"),
+        "STALE": F.col("superseded_at").isNotNull(),
+        "NOT_YET_VALID": F.col("held"),
+    }
+    return lookup(timeline.dropna(subset="event_id"), ever_held, keys).select(
+        *wrong.columns, first_label(findings, "NEVER_HELD").alias("finding"), "superseded_at"
     )
 
 

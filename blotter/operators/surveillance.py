@@ -20,10 +20,16 @@ from blotter.operators.keyed import lookup
 from blotter.operators.trades import timed_trades
 from blotter.policy import BUY, SELL
 from blotter.scratch import materialize
+from blotter.sizing import tasks_for
 
 MATCH_WINDOW = timedelta(seconds=10)
 
 _TERMS = ["instrument", "quantity", "price"]
+_MEETING = [*_TERMS, "cell", "step"]
+
+_BLOCK_SIDE = 500
+_BLOCKS_PER_TASK = 40
+_BYTES_PER_TASK = 32 << 20
 
 
 def _candidates(trades: DataFrame, window: timedelta) -> DataFrame:
@@ -53,23 +59,71 @@ def _candidates(trades: DataFrame, window: timedelta) -> DataFrame:
     return materialize(placed.join(two_sided, "place", "left_semi").drop("place").distinct())
 
 
+def _with_partners(candidates: DataFrame, window: timedelta) -> DataFrame:
+    """Each trade once for every ``_MEETING`` in which it has a match.
+
+    Time is cut into cells as long as the window. A meeting holds the purchases of one cell and the
+    sales of that cell or of one beside it. There, the first and the last time of the other side
+    tell exactly whether a trade matches any.
+    """
+    is_buy, time = F.col("is_buy"), F.unix_micros("event_time")
+    own_cell = period_number("event_time", window)
+    placed = (
+        candidates.drop("slot")
+        .distinct()
+        .withColumn("is_buy", F.col("direction") == BUY)
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("cell", F.when(is_buy, own_cell).otherwise(own_cell - F.col("step")))
+    )
+    others = placed.groupBy(*_MEETING, (~is_buy).alias("is_buy")).agg(
+        (F.min(time) - micros(window)).alias("since"), (F.max(time) + micros(window)).alias("until")
+    )
+    met = lookup(placed, others, [*_MEETING, "is_buy"], "inner")
+    return materialize(met.where(time.between(F.col("since"), F.col("until"))))
+
+
+def _in_blocks(trades: DataFrame) -> tuple[DataFrame, int]:
+    """Spread each meeting's pairs over a grid of ``block``s, and say how many tasks they need.
+
+    A purchase goes to all blocks of one row and a sale to all of one column, so they meet once.
+    """
+    is_buy, rows, columns = F.col("is_buy"), F.col("rows"), F.col("columns")
+    buys, sales = F.count_if(is_buy), F.count_if(~is_buy)
+    grids = trades.groupBy(*_MEETING).agg(
+        F.ceil(buys / _BLOCK_SIDE).alias("rows"),
+        F.ceil(sales / _BLOCK_SIDE).alias("columns"),
+        (buys / _BLOCK_SIDE * sales / _BLOCK_SIDE).alias("blocks"),
+    )
+    blocks = grids.agg(F.sum("blocks")).first()[0] or 0
+    own = F.pmod(F.xxhash64("trade_id", "timestamp"), F.when(is_buy, rows).otherwise(columns))
+    across, other = F.when(is_buy, columns).otherwise(rows), F.col("other")
+    spread = (
+        lookup(trades, grids, _MEETING, "inner")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), across - 1)))
+        .withColumn("block", F.when(is_buy, own * columns + other).otherwise(other * columns + own))
+    )
+    return spread, max(tasks_for(trades, _BYTES_PER_TASK), int(blocks) // _BLOCKS_PER_TASK)
+
+
 def matched_opposite_trades(trades: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
     """Every purchase and sale of the same instrument, quantity and price within ``window``.
 
-    Trades are joined on their terms and a short slot of time, so each meets only its neighbours in
-    time, however busy the instrument. Repeated deliveries of a trade count once.
+    Only trades that have a match are joined, each with its neighbours in time, and a burst is
+    shared among tasks by its number of pairs. Repeated deliveries of a trade count once.
     """
     candidates = _candidates(trades.dropna(subset=["trade_id"]), window)
+    spread, tasks = _in_blocks(_with_partners(candidates, window))
+    keys = [*_MEETING, "block"]
 
     def side(direction: str, *names: str) -> DataFrame:
-        rows = candidates.where(F.col("direction") == direction)
-        own = rows.select(*_TERMS, "slot", "trade_id", "trader_id", "event_time")
-        return own.toDF(*_TERMS, "slot", *names)
+        rows = spread.where(F.col("direction") == direction)
+        own = rows.select(*keys, "trade_id", "trader_id", "event_time")
+        return own.toDF(*keys, *names).repartition(tasks, *keys)
 
     gap = micros_between("bought_at", "sold_at")
     return (
         side(BUY, "buy_trade_id", "buyer", "bought_at")
-        .join(side(SELL, "sell_trade_id", "seller", "sold_at"), [*_TERMS, "slot"])
+        .join(side(SELL, "sell_trade_id", "seller", "sold_at"), keys)
         .where((F.abs(gap) <= micros(window)) & (F.col("buy_trade_id") != F.col("sell_trade_id")))
         .select(
             "buy_trade_id",

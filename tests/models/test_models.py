@@ -131,11 +131,27 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark):
         table(spark, "traders", [{"trader_id": "TRD007", "team": "day"}]),
         table(spark, "instruments", [instrument()]),
     )
-    assert values(scores, "anomaly_rank") == list(range(1, 255))
+    assert values(scores, "anomaly_rank") == [None, *range(1, 255)]
     strangest = values(scores.where("anomaly_rank <= 4"), "trade_id", "main_reason")
     assert strangest == [(name, name) for name in ("HOUR", "INSTRUMENT", "PRICE", "SIZE")]
 
 
 def test_anomaly_scores_are_finite_on_awkward_trades(spark, awkward_data):
-    scores = values(models.trade_anomaly_scores(spark, awkward_data), "anomaly_score")
+    rows = values(models.trade_anomaly_scores(spark, awkward_data), "anomaly_score", "main_reason")
+    assert len(rows) == load_table(spark, awkward_data, "raw_trades").count()
+    scores = [score for score, reason in rows if not reason.startswith("NO_")]
     assert len(scores) > 400 and all(0 <= score < np.inf for score in scores)
+
+
+def test_redelivery_does_not_make_an_off_market_price_look_usual(spark):
+    def market(code, copies):
+        usual = [{"trade_id": f"usual{n}", "price": 12.5 + n / 100} for n in range(10)]
+        rows = usual + copies * [{"trade_id": "dear", "price": 125}]
+        return [lake_trade(instrument=code, trader_id=code, **row) for row in rows]
+
+    trades = table(spark, "raw_trades", market("OAK", 1) + market("ELM", 12))
+    scores = anomalies.trade_anomaly_scores(
+        trades, table(spark, "traders", []), table(spark, "instruments", [])
+    )
+    dear = values(scores.where("trade_id = 'dear'"), "anomaly_score")
+    assert dear == pytest.approx(13 * dear[:1]) and dear[0] > 20

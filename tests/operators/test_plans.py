@@ -3,10 +3,21 @@
 import re
 
 import pytest
-
-from blotter.operators import enrichment, routing, serving, summaries, validation
+from pyspark.sql import functions as F
+
+from blotter.operators import (
+    enrichment,
+    ordering,
+    publishing,
+    routing,
+    serving,
+    summaries,
+    surveillance,
+    validation,
+)
 from blotter.policy import HIGH_VALUE_TRADES
 from blotter.sources.tables import load_table
+from tests.builders import at, lake_trade, table
 
 LARGEST_JIT_COMPILED_METHOD = 8000
 
@@ -75,3 +86,41 @@ def test_checks_parse_once_in_compiled_code_without_a_shuffle(plan, events, chec
     assert not any(word in text for word in ("Exchange", "Python", "from_json", "get_json_object"))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(check(events), "codegen"))
     assert 0 < max(map(int, sizes)) < LARGEST_JIT_COMPILED_METHOD
+
+
+def test_ordered_operators_shuffle_their_rows_once(spark, small_data, plan, monkeypatch):
+    plans, store = [], ordering.materialize
+    monkeypatch.setattr(
+        ordering, "materialize", lambda rows: plans.append(plan(rows)) or store(rows)
+    )
+    names = ["raw_trades", "instruments", "instrument_updates"]
+    enrichment.enrich_as_of_trade_time(*(load_table(spark, small_data, name) for name in names))
+    publishing.trade_event_batches(load_table(spark, small_data, "trade_submissions"))
+    # The sample that the slices' bounds come from is gathered in a single partition.
+    shuffles = [len(re.findall(r"Exchange (?!SinglePartition)", text)) for text in plans]
+    assert shuffles == [0, 1, 0, 1]
+
+
+def bursts(spark, size, seconds_apart):
+    sides = {"BUY": at().isoformat(), "SELL": at(seconds_apart).isoformat()}
+    rows = [
+        lake_trade(trade_id=f"{direction}{n}", direction=direction, timestamp=time)
+        for direction, time in sides.items()
+        for n in range(size)
+    ]
+    return table(spark, "raw_trades", rows)
+
+
+def test_bursts_without_a_match_never_reach_the_join(spark, monkeypatch):
+    joined, spread = [], surveillance._in_blocks
+    monkeypatch.setattr(
+        surveillance, "_in_blocks", lambda rows: joined.append(rows) or spread(rows)
+    )
+    assert surveillance.matched_opposite_trades(bursts(spark, 1000, 15)).count() == 0
+    assert joined[0].count() == 0
+
+
+def test_a_burst_of_matches_is_shared_among_tasks(spark):
+    pairs = surveillance.matched_opposite_trades(bursts(spark, 2000, 10))
+    shares = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 2000**2 and max(shares) <= 0.75 * sum(shares)
