@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans import (
+    alarms,
     daily,
     instruments,
     lake,
@@ -26,12 +27,22 @@ from blotter.plans import (
     publishing,
     recovery,
     reports,
+    retention,
     serving,
 )
 from blotter.queries.catalog import all_queries
 from blotter.session import build_session
 from blotter.sources.loads import committed_loads, load_folder
-from blotter.streaming import change_feed, dashboards, dead_letters, deduplication, refresh, trades
+from blotter.streaming import (
+    change_feed,
+    dashboards,
+    dead_letters,
+    deduplication,
+    enricher,
+    profiles,
+    refresh,
+    trades,
+)
 from blotter.streaming.runner import Pace
 
 JOBS = [
@@ -45,6 +56,9 @@ JOBS = [
     processing.deliver_to_targets,
     processing.feed_batch_processing,
     processing.submissions_to_summary,
+    alarms.dead_letter_invalid_events,
+    alarms.raise_validation_alarms,
+    daily.bus_to_lake_reports,
     daily.run_daily_batch,
     daily.build_processed_trades,
     refresh.refresh_summaries,
@@ -66,6 +80,9 @@ JOBS = [
     recovery.rebuild_from_archive,
     recovery.write_staging_sample,
     recovery.write_resource_index,
+    retention.archive_events,
+    enricher.stream_queue_enricher,
+    profiles.stream_customer_profiles,
     trades.stream_trades,
     trades.stream_high_value_alerts,
     trades.stream_enrichment_lag,

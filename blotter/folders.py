@@ -1,6 +1,6 @@
 """Questions about folders, answered by the cluster's file system and not the local disk."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +23,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of the files and folders in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, f"{path}/*")
+def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """The names of the files and folders in a folder that begin with ``prefix``, if any."""
+    file_system, location = _locate(spark, f"{path}/{prefix}*")
     return [match.getPath().getName() for match in file_system.globStatus(location)]
 
 
@@ -41,16 +41,49 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a new folder that lasts until the application ends, or until the result is called."""
+def files_under(spark: SparkSession, path: str) -> Iterator[str]:
+    """The paths of all files under a folder, relative to it. They are listed as they are needed."""
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    prefix = f"{file_system.makeQualified(location).toString()}/"
+    listing = file_system.listFiles(location, True)
+    while listing.hasNext():
+        yield listing.next().getPath().toString().removeprefix(prefix)
 
-    def remove() -> None:
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
 
-    return remove
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolder:
+    """A folder that this run creates. Only within such a folder does the library delete."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self.path = spark, path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self, part: str) -> None:
+        """Remove a file or folder that lies within this one."""
+        if not part.startswith(f"{self.path}/") or ".." in part.removeprefix(self.path).split("/"):
+            raise ValueError(f"{part} is not within {self.path}")
+        self._file_system.delete(_locate(self._spark, part)[1], True)
+
+    def remove(self) -> None:
+        """Remove the folder now, and not only when the application ends."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import first_label, holds
-from blotter.functions.times import HOUR, MINUTE, period_start, plus, utc_date
+from blotter.functions.times import HOUR, MINUTE, period_number, period_start, plus, utc_date
 from blotter.operators.keyed import lookup
 from blotter.operators.quantiles import exact_quantiles
+from blotter.operators.validation import ERROR
 from blotter.policy import DEAD_LETTER_RETENTION, MAX_ATTEMPTS, UNKNOWN
 from blotter.scratch import materialize
 
@@ -214,3 +215,35 @@ def redrive_candidates(attempts: DataFrame, archive: DataFrame) -> DataFrame:
     return dead.join(found.withColumn("archived", F.lit(True)), "event_id", "left").withColumn(
         "archived", holds(F.col("archived"))
     )
+
+
+def validation_alarms(
+    checked: DataFrame,
+    dead: DataFrame,
+    limits: AlarmLimits = AlarmLimits(),
+    retention: timedelta = DEAD_LETTER_RETENTION,
+) -> DataFrame:
+    """For each hour with ``checked`` events: its dead letters, the queue's depth and the alarms.
+
+    Events count once, in the hour of their publication. ``errors`` are the dead letters that are
+    no JSON at all, and ``depth`` is the number that have not yet outlived ``retention``.
+    """
+    hour = period_start("published_at", HOUR).alias("hour_start")
+    totals = checked.select(hour, "event_id").distinct().groupBy("hour_start").count()
+    failures = (
+        dead.groupBy(hour, "event_id")
+        .agg(F.bool_or(F.col("validation") == ERROR).alias("is_error"))
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("dead_letters"), F.count_if("is_error").alias("errors"))
+    )
+    # The window runs over one row for each hour.
+    kept = Window.orderBy(period_number("hour_start", HOUR)).rangeBetween(1 - retention // HOUR, 0)
+    return (
+        totals.withColumnRenamed("count", "checked")
+        .join(failures, "hour_start", "full")
+        .fillna(0)
+        .withColumn("depth", F.sum("dead_letters").over(kept))
+        .where(F.col("checked") > 0)
+        .withColumn("dead_letter_alarm", F.col("depth") > limits.dead_letters)
+        .withColumn("error_alarm", F.col("errors") > F.col("checked") * limits.error_rate)
+    )

@@ -124,6 +124,13 @@ def daily_activity_sketches(trades: DataFrame) -> DataFrame:
     )
 
 
+def merge_activity_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per exchange and landing date from several such sketches of it."""
+    merged = [F.hll_union_agg(name).alias(name) for name in ("trades", "pairs")]
+    days = sketches.groupBy("exchange", "landing_date")
+    return days.agg(F.sum("row_count").alias("row_count"), *merged)
+
+
 def _estimates() -> list[Column]:
     distinct = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}")

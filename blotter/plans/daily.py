@@ -1,10 +1,11 @@
-"""The daily jobs over raw JSON trade files."""
+"""The daily jobs over raw trades, be they JSON files or landed payloads."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators import summaries
+from blotter.operators.keyed import lookup
 from blotter.operators.trades import (
     BLANK_LINE,
     MALFORMED_LINE,
@@ -12,12 +13,37 @@ from blotter.operators.trades import (
     normalize_trades,
     parse_trade_lines,
 )
-from blotter.scratch import materialize
-from blotter.sources.json_files import read_raw_trades
-from blotter.sources.tables import register_table, summary_path, write_summary, write_table
+from blotter.plans.lake import land_raw_events, raw_path
+from blotter.scratch import materialize, scratch_scope
+from blotter.sources.json_files import read_raw_trades, read_trade_lines
+from blotter.sources.tables import (
+    register_dates,
+    register_table,
+    summary_path,
+    write_summary,
+    write_table,
+)
 
 INSTRUMENT_SUMMARY, TRADER_METRICS = "trade-aggregations", "trader-metrics"
 
+TOP_DAYS_OF_MONTH = """
+WITH top_days AS (
+    SELECT instrument, trade_date, month, sum(quantity) AS ranked_volume,
+        CAST(sum(price) AS DOUBLE) / count(price) AS ranked_avg_price
+    FROM IDENTIFIER(:trades)
+    WHERE year = :year AND month = :month AND price > 100
+    GROUP BY instrument, trade_date, month
+    ORDER BY ranked_volume DESC NULLS LAST, instrument NULLS LAST, trade_date
+    LIMIT 100
+)
+SELECT instrument, trade_date, row_number() OVER ranking AS volume_rank,
+    ranked_volume, ranked_avg_price
+FROM top_days
+WINDOW ranking AS (
+    PARTITION BY month ORDER BY ranked_volume DESC NULLS LAST, instrument NULLS LAST, trade_date
+)
+"""
+
 
 def tally_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tallies of the trades among parsed lines, and the lines that are malformed.
@@ -36,17 +62,31 @@ def tally_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def register_summary(
-    spark: SparkSession, target: str, schema: StructType, database: str
+    spark: SparkSession,
+    target: str,
+    schema: StructType,
+    database: str,
+    changed: DataFrame | None = None,
 ) -> DataFrame:
-    """Make the stored instrument summary queryable as ``trade_aggregations``."""
-    path = summary_path(target, INSTRUMENT_SUMMARY)
-    return register_table(spark, path, schema, ["trade_date"], database, "trade_aggregations")
+    """Make the stored instrument summary queryable as ``trade_aggregations``.
+
+    If it is registered already, and only the dates in ``changed`` are new, just those are added.
+    """
+    table, name = "trade_aggregations", f"`{database}`.trade_aggregations"
+    if changed is None or not spark.catalog.tableExists(name):
+        path = summary_path(target, INSTRUMENT_SUMMARY)
+        return register_table(spark, path, schema, ["trade_date"], database, table)
+    register_dates(changed, "trade_date", database, table)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
+@scratch_scope()
 def run_daily_batch(spark: SparkSession, source: str, target: str, database: str) -> DataFrame:
-    """Summarize all trade files in ``source`` by instrument and by trader, replacing earlier runs.
+    """Summarize all trades in ``source`` by instrument and by trader, replacing earlier runs.
 
-    Returns the instrument summary, which is registered as ``trade_aggregations``.
+    ``source`` holds JSON files, or is the trade folder that ``land_raw_events`` fills. Returns the
+    instrument summary, which is registered as ``trade_aggregations``.
     """
     tallies, rejects = tally_lines(read_raw_trades(spark, source))
     write_table(rejects, f"{target}/rejects/trade-lines")
@@ -56,14 +96,54 @@ def run_daily_batch(spark: SparkSession, source: str, target: str, database: str
     return register_summary(spark, target, summary.schema, database)
 
 
-def build_processed_trades(lines: DataFrame, target: str, database: str) -> DataFrame:
-    """Turn lines of JSON into typed trades, and return them registered as ``processed_trades``."""
+def store_processed_trades(lines: DataFrame, target: str, database: str) -> DataFrame:
+    """Turn lines of JSON into typed trades, and return them registered as ``processed_trades``.
+
+    ``timestamp`` is the time of the trade and ``timestamp_text`` what was written for it. The
+    table is partitioned by the ``year`` and ``month`` of ``trade_date``, and by that date.
+    """
     # Parsing the lines a second time costs less than keeping all of them between the two writes.
     parsed, kind = parse_trade_lines(lines), F.col("line_kind")
     rejects = parsed.where(kind == MALFORMED_LINE).select(*lines.columns)
     write_table(rejects, f"{target}/rejects/processed-trades")
-    trades = normalize_trades(parsed.where(kind == TRADE_LINE).drop("line_text", "line_kind"))
-    path = write_summary(trades, target, "trades")
+    normalized = normalize_trades(parsed.where(kind == TRADE_LINE).drop("line_text", "line_kind"))
+    trades = normalized.withColumnRenamed("timestamp", "timestamp_text").withColumns(
+        {
+            "timestamp": F.col("event_time"),
+            "year": F.year("trade_date"),
+            "month": F.month("trade_date"),
+        }
+    )
+    path, partitions = summary_path(target, "trades"), ["year", "month", "trade_date"]
+    write_table(trades, path, partitions)
     return register_table(
-        lines.sparkSession, path, trades.schema, ["trade_date"], database, "processed_trades"
+        lines.sparkSession, path, trades.schema, partitions, database, "processed_trades"
     )
+
+
+def build_processed_trades(
+    spark: SparkSession, source: str, target: str, database: str
+) -> DataFrame:
+    """Turn the JSON files or landed payloads in ``source`` into the table ``processed_trades``."""
+    return store_processed_trades(read_trade_lines(spark, source), target, database)
+
+
+def top_days_of_month(spark: SparkSession, database: str, year: int, month: int) -> DataFrame:
+    """The analysts' monthly query, as SQL on ``processed_trades``. It reads only its month."""
+    arguments = {"trades": f"`{database}`.processed_trades", "year": year, "month": month}
+    return spark.sql(TOP_DAYS_OF_MONTH, arguments)
+
+
+def bus_to_lake_reports(
+    envelopes: DataFrame, target: str, database: str, year: int, month: int
+) -> DataFrame:
+    """Land the events, summarize and transform the landed trades, and rank one month's days.
+
+    Returns the stored instrument summary, with the month's top days marked by their rank.
+    """
+    spark, landed = envelopes.sparkSession, raw_path(target, "trades")
+    land_raw_events(envelopes, target, database)
+    summary = run_daily_batch(spark, landed, target, database)
+    build_processed_trades(spark, landed, target, database)
+    ranked = top_days_of_month(spark, database, year, month)
+    return lookup(summary, ranked, ["instrument", "trade_date"])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import folders
 from blotter.operators.instruments import instrument_history, upsert_reference
 from blotter.schemas import INSTRUMENT, TEXT, record
+from blotter.scratch import scratch_scope
 from blotter.sources.keyed import KeyedTable
 from blotter.sources.tables import read_table, store_table
 
@@ -35,6 +36,7 @@ def load_instruments(updates: DataFrame, path: str, initial: DataFrame | None =
     return table.read()
 
 
+@scratch_scope()
 def write_instrument_history(instruments: DataFrame, updates: DataFrame, target: str) -> DataFrame:
     """Write and return each instrument's periods of validity."""
     history = instrument_history(instruments, updates)

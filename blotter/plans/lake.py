@@ -10,11 +10,12 @@ from blotter.functions.columns import holds
 from blotter.functions.text import is_filled
 from blotter.functions.times import utc_date
 from blotter.operators.enrichment import enrich_trades
-from blotter.operators.profiling import daily_activity_sketches
+from blotter.operators.profiling import daily_activity_sketches, merge_activity_sketches
 from blotter.operators.quality import flag_price_outliers
 from blotter.operators.trades import deduplicate_trades
 from blotter.policy import CREDIT_DECISION_MADE, TRADE_EXECUTED
 from blotter.schemas import INSTANT, TEXT, record
+from blotter.sources.loads import append_once, new_run_id, read_loads
 from blotter.sources.tables import (
     append_table,
     on_dates_of,
@@ -37,6 +38,11 @@ _RAW_EVENT = record(
 )
 
 
+def raw_path(target: str, domain: str) -> str:
+    """Where ``land_raw_events`` puts the payloads of a domain."""
+    return f"{target}/raw/{domain}"
+
+
 def _land_domain(envelopes: DataFrame, path: str) -> None:
     spark, day = envelopes.sparkSession, F.split(utc_date("published_at").cast("string"), "-")
     parts = {name: day[position] for position, name in enumerate(_DAY_FOLDERS)}
@@ -60,7 +66,7 @@ def land_raw_events(envelopes: DataFrame, target: str, database: str) -> DataFra
     selections[OTHER_DOMAIN] = ~holds(detail_type.isin(list(DOMAINS.values())))
     tables = []
     for domain, selection in selections.items():
-        path = f"{target}/raw/{domain}"
+        path = raw_path(target, domain)
         _land_domain(envelopes.where(selection), path)
         table = register_table(
             envelopes.sparkSession, path, _RAW_EVENT, _DAY_FOLDERS, database, f"raw_{domain}"
@@ -89,8 +95,11 @@ def write_deduplicated_trades(trades: DataFrame, target: str) -> DataFrame:
     return store_table(deduplicate_trades(trades), f"{target}/processed/deduplicated-trades")
 
 
-def store_activity_sketches(trades: DataFrame, target: str) -> DataFrame:
-    """Store the distinct-count sketches of the days in ``trades``, and return those of all days."""
+def store_activity_sketches(trades: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
+    """Add the daily distinct-count sketches of ``trades``, and return those of all runs.
+
+    Sketches merge, so a day may come in any number of runs. A repeated ``run_id`` adds nothing.
+    """
     path, sketches = f"{target}/processed/activity-sketches", daily_activity_sketches(trades)
-    write_table(sketches, path, ["landing_date"], scope="partitions")
-    return read_table(trades.sparkSession, path, sketches.schema)
+    append_once(sketches, path, run_id or new_run_id(), sort_by=["landing_date"])
+    return merge_activity_sketches(read_loads(trades.sparkSession, path, sketches.schema))

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter import policy
+from blotter import folders, policy
 from blotter.functions.columns import compute_once, first_label
 from blotter.functions.payload import Payload, with_payload
 from blotter.functions.times import iso_text, read_instant, utc_date
 from blotter.operators import routing, validation
 from blotter.operators.enrichment import METADATA_FIELDS, enrich_trades, metadata_columns
-from blotter.operators.keyed import lookup
 from blotter.operators.summaries import daily_volumes
 from blotter.operators.trades import with_trade_date
 from blotter.plans.publishing import publish_events, published_envelopes, submission_receipts
@@ -25,6 +24,14 @@ HIGH_VALUE_ROUTE, STANDARD_ROUTE = "HIGH_VALUE", "STANDARD"
 
 BATCH_FEED_TEMPLATE = {"trade_id": "$.trade_id", "instrument": "$.instrument"}
 
+VALIDATOR_DEAD_LETTERS, STREAM_DEAD_LETTERS = "dead-letters/validation", "dead-letters/events"
+
+_SIDE_OUTPUTS = {
+    policy.DEAD_LETTER: (STREAM_DEAD_LETTERS, [*ENVELOPE.names, *validation.VERDICT_COLUMNS]),
+    policy.FRAUD_REVIEW: (f"high-value/{policy.FRAUD_REVIEW}", ENVELOPE.names),
+    policy.ALERTS: (f"high-value/{policy.ALERTS}", ENVELOPE.names),
+}
+
 _LANDED_TRADE = record(
     record(event_id=TEXT, published_at=INSTANT, route=TEXT),
     TRADE,
@@ -46,22 +53,22 @@ def validate_event_files(spark: SparkSession, source: str, target: str) -> DataF
     )
     stored = store_table(judged, f"{target}/verdicts")
     verdicts = stored.where(is_envelope).drop("corrupt_line")
-    write_table(verdicts.where(validation.is_invalid()), f"{target}/dead-letters/validation")
+    write_table(verdicts.where(validation.is_invalid()), f"{target}/{VALIDATOR_DEAD_LETTERS}")
     corrupt = stored.where(~is_envelope).select("corrupt_line")
     write_table(corrupt, f"{target}/rejects/envelope-lines")
     return verdicts.select("event_id", *validation.VERDICT_COLUMNS)
 
 
 def quarantine_events(envelopes: DataFrame, target: str) -> DataFrame:
-    """Split the distinct trade events under the published contract, and return both parts."""
-    envelopes = envelopes.select(*ENVELOPE.names)
-    faulty = validation.enforce_published_contract(envelopes).where(~F.col("accepted"))
-    quarantined = store_table(faulty.drop("accepted").distinct(), f"{target}/published/quarantine")
-    governed = envelopes.where(F.col("detail_type").isin(list(policy.PUBLISHED_CONTRACTS)))
-    sound = lookup(governed, quarantined, ["event_id"], "left_anti").distinct()
-    accepted = store_table(sound, f"{target}/published/accepted")
-    both = accepted.withColumn("bad_keys", F.array()).unionByName(quarantined)
-    return both.select(*ENVELOPE.names, (F.size("bad_keys") == 0).alias("accepted"), "bad_keys")
+    """Check each distinct trade event under the published contract, and return them all.
+
+    They are written to ``published/verdict=accepted`` and ``published/verdict=quarantine``.
+    """
+    checked = validation.enforce_published_contract(envelopes.select(*ENVELOPE.names).distinct())
+    verdict = F.when(F.col("accepted"), "accepted").otherwise("quarantine")
+    writer = checked.withColumn("verdict", verdict).write.partitionBy("verdict")
+    writer.option("partitionOverwriteMode", "static").parquet(f"{target}/published", "overwrite")
+    return read_table(envelopes.sparkSession, f"{target}/published", checked.schema)
 
 
 def deliver_to_targets(envelopes: DataFrame, target: str) -> DataFrame:
@@ -73,6 +80,7 @@ def deliver_to_targets(envelopes: DataFrame, target: str) -> DataFrame:
     return read_table(envelopes.sparkSession, path, routed.schema)
 
 
+@scratch_scope()
 def feed_batch_processing(
     envelopes: DataFrame,
     instruments: DataFrame,
@@ -96,7 +104,7 @@ def feed_batch_processing(
         trade["timestamp"].string.alias("timestamp"),
         F.struct(*template).alias("record"),
     )
-    grouped = routing.group_events(records.distinct(), group_size)
+    grouped = routing.group_events(materialize(records.distinct()), group_size)
     feed = (
         enrich_trades(grouped, instruments)
         .withColumn("event_time", read_instant("timestamp"))
@@ -123,7 +131,10 @@ def read_landed_trades(spark: SparkSession, target: str) -> DataFrame:
 
 
 def process_events(envelopes: DataFrame, instruments: DataFrame, target: str, load: LoadId) -> None:
-    """Validate, route, enrich and land one load of events. Each output takes the load once."""
+    """Validate, route, enrich and land one load of events.
+
+    Each output takes the load once. The rare ones get a folder for it only if it has rows for them.
+    """
 
     def goes_to(name: str) -> Column:
         return F.array_contains("targets", name)
@@ -144,17 +155,18 @@ def process_events(envelopes: DataFrame, instruments: DataFrame, target: str, lo
     )
     with scratch_scope():
         addressed = materialize(decoded)
-        invalid = addressed.where(goes_to(policy.DEAD_LETTER))
-        with_verdicts = invalid.select(*ENVELOPE.names, *validation.VERDICT_COLUMNS)
-        append_once(with_verdicts, f"{target}/dead-letters/events", load)
-        for name in (policy.FRAUD_REVIEW, policy.ALERTS):
-            urgent = addressed.where(goes_to(name)).select(*ENVELOPE.names)
-            append_once(urgent, f"{target}/high-value/{name}", load)
+        reached = addressed.agg(F.flatten(F.collect_set("targets"))).first()[0]
+        for name, (folder, columns) in _SIDE_OUTPUTS.items():
+            if name in reached or not folders.exists(envelopes.sparkSession, f"{target}/{folder}"):
+                append_once(
+                    addressed.where(goes_to(name)).select(*columns), f"{target}/{folder}", load
+                )
         trades = with_trade_date(addressed.where(F.col("route").isNotNull()))
         enriched = enrich_trades(trades, instruments).select(*_LANDED_TRADE.names)
         append_once(enriched, _landed_trades_path(target), load, ["trade_date"])
 
 
+@scratch_scope()
 def submissions_to_summary(
     submissions: DataFrame, instruments: DataFrame, target: str, run_id: str | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.operators import publishing
 from blotter.operators.enrichment import enrich_trades, read_queue_batches
 from blotter.policy import CREDIT_SOURCE, DEFAULT_BUS, TRADING_SOURCE
+from blotter.scratch import scratch_scope
 from blotter.sources.event_log import append_events, event_log_path
 from blotter.sources.loads import append_once, new_run_id, read_loads
 
@@ -88,7 +89,8 @@ def submission_receipts(
     }
 
 
-def _queue_receipts(batches: DataFrame, instruments: DataFrame, bus: str, run_id: str) -> DataFrame:
+def queue_receipts(batches: DataFrame, instruments: DataFrame, bus: str, run_id: str) -> DataFrame:
+    """Receipts for the messages of queue batches, enriched and ready for ``publish_events``."""
     enriched = enrich_trades(read_queue_batches(batches), instruments, run_id)
     return publishing.enriched_events(enriched, bus)
 
@@ -107,6 +109,7 @@ def publish_trades(
     return publish_events(receipts, target, run_id, on_error)[TRADES]
 
 
+@scratch_scope()
 def publish_trade_batches(
     submissions: DataFrame,
     target: str,
@@ -144,13 +147,14 @@ def enrich_queue(
 ) -> EnrichmentRun:
     """Enrich the trades in the queue batches and publish them. A bad body fails only itself."""
     run_id = run_id or new_run_id()
-    receipts = {QUEUE_MESSAGES: _queue_receipts(batches, instruments, bus, run_id)}
+    receipts = {QUEUE_MESSAGES: queue_receipts(batches, instruments, bus, run_id)}
     stored = publish_events(receipts, target, run_id)[QUEUE_MESSAGES]
     received, failed = stored.agg(F.count("*"), F.count("error")).first()
     logger.info("run %s enriched %d messages and failed %d", run_id, received - failed, failed)
     return EnrichmentRun(stored, received - failed, failed)
 
 
+@scratch_scope()
 def publish_all(
     submissions: DataFrame,
     decisions: DataFrame,
@@ -165,6 +169,6 @@ def publish_all(
     receipts = {
         **submission_receipts(submissions, bus=bus),
         CREDIT_DECISIONS: publishing.credit_events(decisions, bus=bus),
-        QUEUE_MESSAGES: _queue_receipts(batches, instruments, bus, run_id),
+        QUEUE_MESSAGES: queue_receipts(batches, instruments, bus, run_id),
     }
     publish_events(receipts, target, run_id)

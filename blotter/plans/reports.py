@@ -10,19 +10,30 @@ from blotter.functions.money import plausible_price
 from blotter.operators.quality import RELEASED, quality_gate
 from blotter.operators.summaries import regulatory_report
 from blotter.operators.trades import with_trade_date
-from blotter.scratch import materialize
-from blotter.sources.tables import register_table, summary_path, write_reports, write_table
+from blotter.scratch import materialize, scratch_scope
+from blotter.sources.tables import (
+    fits_a_folder,
+    register_table,
+    summary_path,
+    write_reports,
+    write_table,
+)
 
 
+@scratch_scope()
 def write_regulatory_reports(
     trades: DataFrame, traders: DataFrame, target: str, database: str
 ) -> DataFrame:
-    """Replace every bank's daily reports, and return them registered as ``regulatory_reports``."""
+    """Replace every bank's daily reports, and return them registered as ``regulatory_reports``.
+
+    The reports of a bank whose name is too long for a folder go to ``rejects/unfiled-reports``.
+    """
     undated = with_trade_date(trades).where(F.col("trade_date").isNull()).drop("trade_date")
     write_table(undated, f"{target}/rejects/undated-trades")
-    report, partitions = regulatory_report(trades, traders), ["bank", "trade_date"]
+    report, partitions = materialize(regulatory_report(trades, traders)), ["bank", "trade_date"]
+    write_table(report.where(~fits_a_folder("bank")), f"{target}/rejects/unfiled-reports")
     path = summary_path(target, "regulatory-reports")
-    write_reports(report, path, partitions)
+    write_reports(report.where(fits_a_folder("bank")), path, partitions)
     return register_table(
         trades.sparkSession, path, report.schema, partitions, database, "regulatory_reports"
     )

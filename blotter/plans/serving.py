@@ -2,13 +2,16 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.text import non_empty
 from blotter.functions.times import as_utc, utc_date
+from blotter.operators.keyed import latest_per_key
 from blotter.operators.serving import deciding_writes, unexpired_trades
 from blotter.policy import SERVING_TIME_TO_LIVE
 from blotter.schemas import SERVING_KEY, SERVING_VALUES, SERVING_WRITE
+from blotter.scratch import materialize, scratch_scope
 from blotter.sources.keyed import KeyedTable
 from blotter.sources.tables import store_table
 
@@ -25,18 +28,45 @@ def load_serving_table(
     return store_table(dated, f"{target}/serving/recent-trades", ["item_date"], SERVING_KEY.names)
 
 
+def _millis(moment: datetime) -> Column:
+    return F.unix_millis(F.lit(as_utc(moment)))
+
+
 def _items(spark: SparkSession, target: str) -> KeyedTable:
     """Each key's deciding write. Deletes stay, so that an older put cannot revive their item."""
     path = f"{target}/serving/processed-trades"
     return KeyedTable(spark, path, SERVING_WRITE, SERVING_KEY.names, newest_by=["seq_no"])
 
 
+def _trader_index(spark: SparkSession, target: str) -> KeyedTable:
+    """The items again, by trader. A delete marks where an item no longer stands."""
+    path, keys = f"{target}/serving/trades-by-trader", ["trader_id", "epoch_ms", "instrument"]
+    return KeyedTable(spark, path, SERVING_WRITE, keys, newest_by=["seq_no"])
+
+
+def _index_entries(new: DataFrame, items: KeyedTable) -> DataFrame:
+    """For each key that is written, the winner under its trader and a delete under the loser's."""
+    key, (first, last) = SERVING_KEY.names, new.agg(F.min("epoch_ms"), F.max("epoch_ms")).first()
+    in_range = F.col("epoch_ms").between(first, last)
+    old = items.read(lambda rows: rows.where(in_range).join(new.select(*key), key, "left_semi"))
+    winners = latest_per_key(
+        new.unionByName(old), key, ["seq_no"], traders=F.collect_set(non_empty("trader_id"))
+    )
+    has_left = F.col("is_delete") | ~F.col("trader_id").eqNullSafe(F.col("trader"))
+    entries = winners.withColumn("trader", F.explode("traders"))
+    return entries.withColumns({"is_delete": has_left, "trader_id": F.col("trader")})
+
+
+@scratch_scope()
 def merge_serving_writes(writes: DataFrame, target: str) -> None:
-    """Merge one load of puts and deletes into the table of processed trades.
+    """Merge one load of puts and deletes into the table of processed trades and its index.
 
     The highest ``seq_no`` decides a key whichever load brings it, so loads may come late or twice.
+    The index is written first: until the table follows, a repeated load derives the same entries.
     """
-    _items(writes.sparkSession, target).upsert(deciding_writes(writes))
+    items, new = _items(writes.sparkSession, target), materialize(deciding_writes(writes))
+    _trader_index(writes.sparkSession, target).upsert(_index_entries(new, items))
+    items.upsert(new)
 
 
 def expire_serving_items(
@@ -45,15 +75,31 @@ def expire_serving_items(
     as_of: datetime,
     time_to_live: timedelta = SERVING_TIME_TO_LIVE,
 ) -> None:
-    """Rewrite the table of processed trades without the items that have expired at ``as_of``.
+    """Rewrite the processed trades and their index without the items expired at ``as_of``.
 
     A late write on an expired key shows until the next expiry, so run this after the day's loads.
     """
-    table, cutoff = _items(spark, target), F.lit(as_utc(as_of) - time_to_live)
-    table.replace(table.read().where(F.col("epoch_ms") > F.unix_millis(cutoff)))
+    alive = F.col("epoch_ms") > _millis(as_utc(as_of) - time_to_live)
+    for table in (_trader_index(spark, target), _items(spark, target)):
+        table.replace(table.read().where(alive))
 
 
 def read_serving_items(spark: SparkSession, target: str) -> DataFrame:
     """The items in the table of processed trades, each with the ``seq_no`` that decided it."""
     puts = _items(spark, target).read().where(~F.col("is_delete"))
     return puts.select(*SERVING_KEY.names, "seq_no", *SERVING_VALUES.names)
+
+
+def read_trader_index(spark: SparkSession, target: str) -> DataFrame:
+    """The items that have a trader, from the layout that is sorted by trader and time."""
+    entries = _trader_index(spark, target).read().where(~F.col("is_delete"))
+    values = [name for name in SERVING_VALUES.names if name != "trader_id"]
+    return entries.select("trader_id", "epoch_ms", "instrument", "seq_no", *values)
+
+
+def look_up_trader(
+    spark: SparkSession, target: str, trader_id: str, start: datetime, end: datetime
+) -> DataFrame:
+    """One trader's items from ``start`` up to ``end``. Other row groups are skipped."""
+    in_time = (F.col("epoch_ms") >= _millis(start)) & (F.col("epoch_ms") < _millis(end))
+    return read_trader_index(spark, target).where((F.col("trader_id") == trader_id) & in_time)

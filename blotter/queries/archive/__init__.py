@@ -4,11 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.folders import OwnFolder
 from blotter.functions.times import utc_date
 from blotter.operators import audit
 from blotter.operators.archive import resource_days
 from blotter.operators.retention import ARCHIVE_POLICY, retention_tiers
-from blotter.plans import recovery
+from blotter.plans import recovery, retention
 from blotter.policy import CREDIT_SOURCE, TRADING_SOURCE
 from blotter.queries.shared import AS_OF
 from blotter.scratch import new_folder
@@ -85,3 +86,12 @@ def report_status_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the events that ids tie together, through chains of any length."""
     return audit.correlation_groups(load_table(spark, data_dir, "bus_events"))
+
+
+def purge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the bus, apply retention with one instrument on legal hold, and account for it."""
+    folder, today = OwnFolder(spark, new_folder(spark, "retention")), AS_OF.date()
+    retention.archive_events(load_table(spark, data_dir, "bus_events"), folder.path)
+    legal_holds = [{"detail": {"instrument": ["ZQ0HX"]}}]
+    retention.apply_retention(spark, folder.path, today, legal_holds, folder.discard)
+    return retention.retention_account(spark, folder.path, today)

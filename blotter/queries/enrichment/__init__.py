@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.payload import Payload, with_payload
 from blotter.operators import enrichment
 from blotter.operators.enrichment import metadata_columns
 from blotter.operators.instruments import reference_gaps as find_gaps
 from blotter.plans.instruments import load_instruments, write_instrument_history
 from blotter.plans.lake import backfill_instrument_data
 from blotter.plans.publishing import enrich_queue
+from blotter.queries.shared import enriched_envelopes
 from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
@@ -21,23 +21,7 @@ def enrich_queued_trades(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "instruments"),
         new_folder(spark, "enrich-queue"),
     )
-    published = run.receipts.where(F.col("error").isNull())
-    trade, metadata = Payload(), Payload()["instrument_metadata"]
-    return with_payload(published.select("batch_id", "record_no", "envelope.*")).select(
-        "batch_id",
-        "record_no",
-        "source",
-        "detail_type",
-        trade["trade_id"].string.alias("trade_id"),
-        trade["instrument"].string.alias("instrument"),
-        trade["exchange"].string.alias("trade_exchange"),
-        metadata["sector"].text.alias("sector"),
-        metadata["currency"].text.alias("currency"),
-        metadata["exchange"].text.alias("listing_exchange"),
-        metadata["market_cap"].decimal("decimal(24,2)").alias("market_cap"),
-        metadata["industry"].text.alias("industry"),
-        "detail",
-    )
+    return enriched_envelopes(run.receipts).drop("event_id")
 
 
 def enrichment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_processed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw trade lines into the typed table of processed trades."""
     lines = load_table(spark, data_dir, "trade_lines")
-    table = daily.build_processed_trades(lines, new_folder(spark, "processed"), new_database(spark))
+    table = daily.store_processed_trades(lines, new_folder(spark, "processed"), new_database(spark))
     return table.select(
         "file_name",
         "line_no",
@@ -77,3 +77,18 @@ def lake_lifecycle_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = days.agg(F.count("*").alias("row_count"))
     tiers = retention_tiers(sizes, "landing_date", AS_OF.date(), LAKE_POLICY)
     return tiers.withColumnRenamed("tier", "storage_class")
+
+
+def bus_to_lake_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the bus, summarize and transform its trades, and rank February 2024's days by SQL."""
+    events, target = load_table(spark, data_dir, "bus_events"), new_folder(spark, "lake")
+    return daily.bus_to_lake_reports(events, target, new_database(spark), 2024, 2).select(
+        "instrument",
+        "trade_date",
+        "trade_count",
+        "total_volume",
+        "avg_price",
+        "volume_rank",
+        "ranked_volume",
+        "ranked_avg_price",
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import serving, trades
+from blotter.operators.ordering import number_rows
 from blotter.plans import serving as jobs
 from blotter.queries.shared import AS_OF
 from blotter.schemas import SERVING_KEY
@@ -36,8 +37,7 @@ def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_serving_table(lake, new_folder(spark, "serving"), AS_OF).drop("item_date")
 
 
-def merge_serving_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the puts and deletes in three loads, expire old items, and show what remains."""
+def _merged_in_three_loads(spark: SparkSession, data_dir: str) -> str:
     writes, logged_at = load_table(spark, data_dir, "serving_writes"), F.col("logged_at")
     second, third = datetime(2024, 3, 10, tzinfo=UTC), datetime(2024, 3, 20, tzinfo=UTC)
     loads = [logged_at < second, (logged_at >= second) & (logged_at < third), logged_at >= third]
@@ -45,7 +45,20 @@ def merge_serving_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in loads:
         jobs.merge_serving_writes(writes.where(load), target)
     jobs.expire_serving_items(spark, target, AS_OF)
-    return jobs.read_serving_items(spark, target)
+    return target
+
+
+def merge_serving_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the puts and deletes in three loads, expire old items, and show what remains."""
+    return jobs.read_serving_items(spark, _merged_in_three_loads(spark, data_dir))
+
+
+def maintain_trader_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the index by trader in step with three loads, and number each trader's items by age."""
+    index = jobs.read_trader_index(spark, _merged_in_three_loads(spark, data_dir))
+    aged = index.withColumn("age", -F.col("epoch_ms"))
+    numbered = number_rows(aged, ["trader_id"], ["age", "instrument"], "recency")
+    return numbered.select(*index.columns[:3], "recency", *index.columns[3:])
 
 
 def serving_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions.payload import Payload, with_payload
 from blotter.scratch import new_folder
 from blotter.sources.tables import sql_text
 
@@ -17,3 +19,25 @@ def new_database(spark: SparkSession) -> str:
     name = f"blotter_{uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(new_folder(spark, 'database'))}")
     return name
+
+
+def enriched_envelopes(receipts: DataFrame) -> DataFrame:
+    """The envelopes that an enricher has published, with the main fields of their payloads."""
+    published = receipts.where(F.col("error").isNull())
+    trade, metadata = Payload(), Payload()["instrument_metadata"]
+    return with_payload(published.select("batch_id", "record_no", "envelope.*")).select(
+        "batch_id",
+        "record_no",
+        "event_id",
+        "source",
+        "detail_type",
+        trade["trade_id"].string.alias("trade_id"),
+        trade["instrument"].string.alias("instrument"),
+        trade["exchange"].string.alias("trade_exchange"),
+        metadata["sector"].text.alias("sector"),
+        metadata["currency"].text.alias("currency"),
+        metadata["exchange"].text.alias("listing_exchange"),
+        metadata["market_cap"].decimal("decimal(24,2)").alias("market_cap"),
+        metadata["industry"].text.alias("industry"),
+        "detail",
+    )

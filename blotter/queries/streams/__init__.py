@@ -5,9 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.enrichment import metadata_columns
 from blotter.operators.serving import item_columns
 from blotter.plans.processing import read_landed_trades
+from blotter.queries.shared import enriched_envelopes
 from blotter.scratch import new_folder
+from blotter.sources.event_log import event_log_path
 from blotter.sources.tables import table_path
-from blotter.streaming import change_feed, dashboards, dead_letters, deduplication, trades
+from blotter.streaming import (
+    change_feed,
+    dashboards,
+    dead_letters,
+    deduplication,
+    enricher,
+    profiles,
+    trades,
+)
 
 
 def stream_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +73,7 @@ def stream_trader_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, traders = table_path(data_dir, "raw_trades"), table_path(data_dir, "traders")
     target = new_folder(spark, "trader-metrics")
     dashboards.stream_trader_metrics(spark, lake, traders, target).awaitTermination()
-    return dashboards.trader_metrics_table(spark, target).read()
+    return dashboards.read_trader_metrics(spark, target)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +94,19 @@ def stream_serving_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "change_type",
         *item_columns("trade_id", "price", "status"),
     )
+
+
+def stream_queue_enricher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the queued trades as they arrive, and show the envelopes put back on the bus."""
+    queue, instruments = table_path(data_dir, "queue_batches"), table_path(data_dir, "instruments")
+    target = new_folder(spark, "queue-enricher")
+    log = event_log_path(target)
+    enricher.stream_queue_enricher(spark, queue, instruments, log, target).awaitTermination()
+    return enriched_envelopes(enricher.read_enricher_receipts(spark, target))
+
+
+def stream_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one current profile per customer from the partial updates on the bus."""
+    events, target = table_path(data_dir, "bus_events"), new_folder(spark, "profiles")
+    profiles.stream_customer_profiles(spark, events, target).awaitTermination()
+    return profiles.customer_profile_table(spark, target).read()

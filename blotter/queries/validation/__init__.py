@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter import policy
 from blotter.operators import drift, routing, validation
 from blotter.operators.enrichment import metadata_columns
-from blotter.plans import processing
+from blotter.plans import alarms, processing
 from blotter.scratch import new_folder
 from blotter.sources.tables import load_table
 
@@ -71,3 +71,10 @@ def filter_reshape_group_trades(spark: SparkSession, data_dir: str) -> DataFrame
         *metadata_columns("sector", "currency", "listing_exchange", struct="enriched_data"),
         "timestamp_iso",
     )
+
+
+def validation_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead-letter the invalid trade events, and follow the queue's depth and alarms by the hour."""
+    events, target = load_table(spark, data_dir, "bus_events"), new_folder(spark, "alarms")
+    alarms.dead_letter_invalid_events(events, target)
+    return alarms.raise_validation_alarms(events, target)

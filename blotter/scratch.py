@@ -27,11 +27,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
     """A new shared folder that ends with the enclosing ``scratch_scope``, or the application."""
-    folder = new_folder(spark, purpose)
-    remove = folders.create_temporary(spark, folder)
+    folder = folders.OwnFolder(spark, new_folder(spark, purpose))
     if (scope := _scope.get()) is not None:
-        scope.callback(remove)
-    return folder
+        scope.callback(folder.remove)
+    return folder.path
 
 
 @contextmanager

@@ -60,6 +60,5 @@ def shared_folder(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     own = f"file://{tempfile.gettempdir()}/blotter-{uuid4().hex}"
-    folders.create_temporary(spark, own)
-    context.setCheckpointDir(own)
+    context.setCheckpointDir(folders.OwnFolder(spark, own).path)
     return context.getCheckpointDir()

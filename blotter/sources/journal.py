@@ -1,12 +1,15 @@
-"""A stream's own record of its input, from which it can rework any day."""
+"""A stream's own record of its input, from which it can rework any day or any key."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import folders
+from blotter.operators.keyed import lookup
+from blotter.sources.loads import append_once, read_loads
 from blotter.sources.tables import no_rows, write_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,3 +41,39 @@ class DayJournal:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{name}" for name in found]).select(*self.schema.names)
+
+
+def arrival() -> Column:
+    """In a stream, a number for the batch that brings a row. A repeated batch keeps its number."""
+    return F.unix_millis(F.current_timestamp())
+
+
+@dataclass(frozen=True)
+class KeyJournal:
+    """Rows stored by their ``arrival`` and sorted by ``keys``.
+
+    The stream's state says in which arrivals each key occurs. Fetching a history thus reads only
+    those, and of them only the range of keys that is wanted; a new key reads nothing older.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+
+    def record(self, rows: DataFrame) -> None:
+        """Add the rows of one batch, unless they are there already."""
+        if first := rows.select("arrival").first():
+            append_once(
+                rows.select(*self.schema.names), self.path, first.arrival, sort_by=self.keys
+            )
+
+    def history(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the ``wanted`` keys, which come with their ``arrivals``, and maybe more."""
+        leading = F.col(self.keys[0])
+        needs = wanted.select(leading, F.explode("arrivals").alias("arrival"))
+        extent = needs.agg(F.collect_set("arrival"), F.min(leading), F.max(leading))
+        arrivals, low, high = extent.first()
+        rows = read_loads(self.spark, self.path, self.schema, only=arrivals)
+        in_range = rows.where(leading.between(low, high))
+        return lookup(in_range, wanted.drop("arrivals"), self.keys, "inner")

@@ -1,8 +1,10 @@
 """Folders of JSON lines: raw trade files and delivered envelopes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from blotter import folders
 from blotter.functions.times import iso_text, read_instant
 from blotter.operators.trades import parse_trade_lines
 from blotter.schemas import ENVELOPE, TEXT, record
@@ -11,20 +13,36 @@ from blotter.schemas import ENVELOPE, TEXT, record
 _DELIVERY_KEYS = {"event_id": "id", "detail_type": "detail-type", "published_at": "time"}
 
 
-def as_trade_lines(text_files: DataFrame) -> DataFrame:
-    """A batch or streaming scan of text files as ``file_name`` and ``line_text``."""
-    return text_files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
-    )
+def scan_trade_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
+) -> DataFrame:
+    """``file_name`` and ``line_text`` of a folder of JSON files, or of landed trade payloads."""
+    names = (name.rpartition("/")[2] for name in folders.files_under(spark, path))
+    first = next((name for name in names if not name.startswith(("_", "."))), "")
+    if first.endswith(".parquet"):
+        stored = spark.read.parquet(path).columns
+        column = "line_text" if "line_text" in stored else "detail"
+        if column not in stored:
+            raise ValueError(f"{path} holds neither lines of JSON nor landed payloads")
+        rows = reader.schema(record(**{column: TEXT})).parquet(path)
+    else:
+        rows, column = reader.text(path), "value"
+    text = F.coalesce(column, F.lit(""))
+    return rows.select(F.col("_metadata.file_path").alias("file_name"), text.alias("line_text"))
 
 
-def read_raw_trades(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the trade files under ``path``, decoded by the declared trade schema.
+def read_trade_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines under ``path``; see ``scan_trade_lines``.
 
-    The files are scanned as text, because Spark's JSON reader would turn a line that is an array
+    JSON files are scanned as text, because Spark's JSON reader would turn a line that is an array
     into any number of trades, and would accept a line with more after its first object.
     """
-    return parse_trade_lines(as_trade_lines(spark.read.text(path, recursiveFileLookup=True)))
+    return scan_trade_lines(spark, spark.read.option("recursiveFileLookup", True), path)
+
+
+def read_raw_trades(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path``, decoded by the declared trade schema."""
+    return parse_trade_lines(read_trade_lines(spark, path))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

@@ -1,36 +1,50 @@
 """A Parquet table with one current row per key, updated without rewriting it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import folders
 from blotter.operators.keyed import latest_per_key
 from blotter.schemas import LONG, record
-from blotter.sources.loads import append_once, committed_loads, load_folder, read_loads
-from blotter.sources.tables import no_rows
+from blotter.sources.loads import append_once, committed_loads, read_loads
+from blotter.sources.tables import no_rows, read_table, write_table
 
 _COMPACTION_CHECK_INTERVAL = 16
+_SIDES = ("a", "b")
+_VERSION_MARKER = "_version-"
+_NO_SNAPSHOT = -1
 
 
 @dataclass(frozen=True)
-class _Part:
-    """Some of the numbered loads in one folder."""
+class _Side:
+    """A snapshot, and the numbered loads of changes that follow it."""
 
     path: str
-    versions: list[int]
+    snapshot: int
+    changes: list[int]
+
+    @property
+    def changes_path(self) -> str:
+        return f"{self.path}/_changes"
+
+    @property
+    def version(self) -> int:
+        return max([self.snapshot, *self.changes])
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The newest snapshot under ``path``, overlaid with the changes written since.
 
-    Snapshots and changes are numbered loads that are never altered, so a write that stops halfway
-    leaves the table as it was. A key's current row is the one written last, or the greatest by
-    ``newest_by`` if that is given. The table expects one writer at a time.
+    Snapshots are written to two sides in turn, so a write that stops halfway leaves the table as
+    it was, and no more than one earlier state stays on disk. A key's current row is the one
+    written last, or the greatest by ``newest_by``, or what ``merge`` makes of all its rows. The
+    table expects one writer at a time.
     """
 
     spark: SparkSession
@@ -38,21 +52,27 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
-        return self._last_version() >= 0
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        parts = [part for part in self._live_parts() if part.versions]
+        return self._live_side().version >= 0
+
+    def read(self, narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of the keys whose rows ``narrowed`` lets through."""
+        side, parts = self._live_side(), []
+        if side.snapshot != _NO_SNAPSHOT:
+            snapshot = read_table(self.spark, side.path, self.schema)
+            parts.append(snapshot.withColumn("load", F.lit(side.snapshot)))
+        if side.changes:
+            versioned = record(self.schema, load=LONG)
+            parts.append(read_loads(self.spark, side.changes_path, versioned, side.changes))
         if not parts:
             return no_rows(self.spark, self.schema)
-        versioned = record(self.schema, load=LONG)
-        tables = [read_loads(self.spark, part.path, versioned, part.versions) for part in parts]
-        rows = reduce(DataFrame.unionByName, tables)
-        if sum(len(part.versions) for part in parts) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.newest_by, "load"])
+        rows = narrowed(reduce(DataFrame.unionByName, parts))
+        if len(parts) > 1 or len(side.changes) > 1:
+            order = [*self.newest_by, "load"]
+            rows = self.merge(rows) if self.merge else latest_per_key(rows, self.keys, order)
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -60,40 +80,41 @@ class KeyedTable:
 
         A stream passes its batch number as ``version``, so that a repeated batch is skipped.
         """
-        next_version = self._last_version() + 1
-        version = next_version if version is None else version
-        if version >= next_version:
-            _, changes = self._live_parts()
-            self._write(rows, changes.path, version)
-            if self._needs_compaction():
-                self._write(self.read(), f"{self.path}/snapshots", version)
+        side = self._live_side()
+        version = side.version + 1 if version is None else version
+        if version > side.version:
+            changes = rows.select(*self.schema.names)
+            append_once(changes, side.changes_path, version, sort_by=self.keys)
+            is_due = (len(side.changes) + 1) % _COMPACTION_CHECK_INTERVAL == 0
+            if is_due and self._changes_outweigh_snapshot(side):
+                self._write_snapshot(self.read(), version)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows, f"{self.path}/snapshots", self._last_version() + 1)
-
-    def _write(self, rows: DataFrame, path: str, version: int) -> None:
-        append_once(rows.select(*self.schema.names), path, version, sort_by=self.keys)
-
-    def _versions_in(self, path: str) -> list[int]:
-        return sorted(map(int, committed_loads(self.spark, path)))
-
-    def _live_parts(self) -> tuple[_Part, _Part]:
-        """The newest snapshot, if there is one, and the changes that follow it."""
-        snapshots = f"{self.path}/snapshots"
-        newest = self._versions_in(snapshots)[-1:]
-        changes = f"{self.path}/changes-since-{newest[0] if newest else 'start'}"
-        return _Part(snapshots, newest), _Part(changes, self._versions_in(changes))
-
-    def _last_version(self) -> int:
-        return max((number for part in self._live_parts() for number in part.versions), default=-1)
-
-    def _size(self, part: _Part) -> int:
-        loads = [load_folder(part.path, version) for version in part.versions]
-        return sum(folders.size_in_bytes(self.spark, load) for load in loads)
-
-    def _needs_compaction(self) -> bool:
-        """Whether the changes outweigh the snapshot, which keeps all rewriting linear in them."""
-        snapshot, changes = self._live_parts()
-        is_due = len(changes.versions) % _COMPACTION_CHECK_INTERVAL == 0
-        return is_due and self._size(changes) >= self._size(snapshot)
+        self._write_snapshot(rows, self._live_side().version + 1)
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        """Each file gets a range of keys, so that a lookup skips the others by their footers."""
+        (path,) = {f"{self.path}/{name}" for name in _SIDES} - {self._live_side().path}
+        ranged = rows.select(*self.schema.names).repartitionByRange(*self.keys)
+        write_table(ranged, path, sort_by=self.keys)
+        folders.mark(self.spark, f"{path}/{_VERSION_MARKER}{version}")
+
+    def _snapshot_in(self, path: str) -> int:
+        markers = folders.child_names(self.spark, path, _VERSION_MARKER)
+        versions = (int(name.removeprefix(_VERSION_MARKER)) for name in markers)
+        return max(versions, default=_NO_SNAPSHOT)
+
+    def _live_side(self) -> _Side:
+        paths = [f"{self.path}/{name}" for name in _SIDES]
+        snapshots = {path: self._snapshot_in(path) for path in paths}
+        path = max(paths, key=snapshots.get)
+        changes = sorted(map(int, committed_loads(self.spark, f"{path}/_changes")))
+        return _Side(path, snapshots[path], changes)
+
+    def _changes_outweigh_snapshot(self, side: _Side) -> bool:
+        """Compacting no sooner keeps all rewriting linear in the changes."""
+        changes, whole = (
+            folders.size_in_bytes(self.spark, p) for p in (side.changes_path, side.path)
+        )
+        return 2 * changes >= whole

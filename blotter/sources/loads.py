@@ -1,8 +1,9 @@
 """Append-only tables that take each load exactly once.
 
-A load is one run of a job or one batch of a stream. It is written to its own ``load=<id>`` folder
-and counts once Spark has put its success marker there. A load that is repeated after a stop is
-therefore either skipped or written afresh, and readers never see half of one.
+A load is one run of a job or one batch of a stream. It is written out of sight and, once Spark has
+put its success marker there, moved to its own ``load=<id>`` folder. A load that is repeated after a
+stop is thus written afresh only if nobody can have seen it, and otherwise its move is completed. So
+neither a reader nor a stream that follows the table's files gets a row of a failed attempt.
 """
 
 import logging
@@ -20,6 +21,8 @@ from blotter.sources.tables import no_rows, table_writer
 LoadId = str | int
 
 _MARKER = "_SUCCESS"
+# Spark's readers skip folders whose names begin with an underscore.
+_STAGING = "_staging"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
@@ -54,15 +57,42 @@ def append_once(
     sort_by: Sequence[str] = (),
 ) -> None:
     """Add the rows to the table, unless it already holds this load."""
-    folder = load_folder(path, load)
-    if folders.exists(rows.sparkSession, f"{folder}/{_MARKER}"):
-        logger.info("kept %s, which is complete", folder)
-        return
-    writer = table_writer(rows, partition_by, sort_by).options(**_WRITE_OPTIONS)
-    writer.mode("overwrite").save(folder)
+    spark, folder = rows.sparkSession, load_folder(path, load)
+    staged = load_folder(f"{path}/{_STAGING}", load)
+    if not folders.exists(spark, f"{staged}/{_MARKER}"):
+        if folders.exists(spark, f"{folder}/{_MARKER}"):
+            logger.info("kept %s, which is complete", folder)
+            return
+        writer = table_writer(rows, partition_by, sort_by).options(**_WRITE_OPTIONS)
+        if folders.exists(spark, folder):
+            logger.warning("replacing %s, which some other writer left unfinished", folder)
+            writer.save(folder, mode="overwrite")
+            return
+        writer.save(staged, mode="overwrite")
+    _publish(spark, staged, folder)
     logger.info("wrote %s", folder)
 
 
+def _publish(spark: SparkSession, staged: str, folder: str) -> None:
+    """Object stores move a folder file by file, so a stop may have left the move half done."""
+    if not folders.exists(spark, folder):
+        folders.move(spark, staged, folder)
+        return
+    for name in sorted(folders.files_under(spark, staged), key=_MARKER.__eq__):
+        if not folders.exists(spark, f"{folder}/{name}"):
+            folders.move(spark, f"{staged}/{name}", f"{folder}/{name}")
+
+
+def abandoned_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files in load folders that were begun in plain sight and never finished."""
+    names = folders.child_names(spark, path)
+    begun = {name.removeprefix("load=") for name in names if name.startswith("load=")}
+    for place in (f"{path}/{_STAGING}", path) if begun else ():
+        begun.difference_update(committed_loads(spark, place))
+    files = (file for load in begun for file in folders.files_under(spark, load_folder(path, load)))
+    return [file.rpartition("/")[2] for file in files]
+
+
 def read_loads(
     spark: SparkSession, path: str, schema: StructType, only: Sequence[LoadId] | None = None
 ) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter import folders
 from blotter.schemas import TABLES
 
 Scope = Literal["all", "partitions"]
 
+_LONGEST_FILE_NAME = 255
 _OVERWRITE_MODES = {"all": "static", "partitions": "dynamic"}
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_table``, or no rows if nothing has been written there yet."""
+    if not folders.exists(spark, path):
+        return no_rows(spark, schema)
+    return read_table(spark, path, schema)
+
+
 def table_writer(
     rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrameWriter:
@@ -77,6 +86,17 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     logger.info("appended to %s", path)
 
 
+def append_missing(
+    rows: DataFrame, path: str, keys: Sequence[str], date_column: str | None = None
+) -> None:
+    """Add the rows whose keys the table lacks. Partitioned by a date, only their days are read."""
+    present = read_if_exists(rows.sparkSession, path, rows.schema)
+    if date_column:
+        present = present.where(on_dates_of(rows, date_column))
+    missing = rows.join(present.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    append_table(missing, path, [date_column] if date_column else [])
+
+
 def store_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,6 +105,12 @@ def store_table(
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def fits_a_folder(column: str) -> Column:
+    """Whether a partition folder can be named after the column's value; some signs take 3 bytes."""
+    escaped = F.regexp_count(column, F.lit(r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""))
+    return F.zeroifnull(F.octet_length(column) + 2 * escaped) < _LONGEST_FILE_NAME - len(column)
+
+
 def write_reports(reports: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace a table that has one row in each partition.
 
@@ -140,6 +166,16 @@ def register_table(
     return spark.table(name).select(*schema.names)
 
 
+def register_dates(rows: DataFrame, column: str, database: str, table: str) -> None:
+    """Tell a table that is partitioned by a date of those in ``rows``, without listing others."""
+    spark, name = rows.sparkSession, f"`{database}`.`{table}`"
+    dates = [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
+    if dates:
+        values = ("NULL" if date is None else sql_text(date) for date in dates)
+        partitions = " ".join(f"PARTITION ({column} = {value})" for value in values)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+
+
 def on_dates_of(rows: DataFrame, column: str) -> Column:
     """A filter for the dates, null included, that occur in ``rows``.
 

@@ -7,14 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.operators.keyed import lookup
 from blotter.operators.serving import write_effects
 from blotter.schemas import LONG, SERVING_KEY, SERVING_VALUES, SERVING_WRITE, TEXT, record
-from blotter.sources.journal import DayJournal
+from blotter.sources.journal import KeyJournal, arrival
 from blotter.sources.keyed import KeyedTable
-from blotter.streaming.runner import Pace, start_stream, table_stream
+from blotter.streaming.runner import Pace, start_stream_with_input, table_stream
 
 _FOLDER = "live/change-feed"
-_MILLIS_PER_DAY = 86_400_000
 
-_JOURNALED_WRITE = record(SERVING_WRITE, epoch_day=LONG)
 _EFFECT = record(
     record(seq_no=LONG), SERVING_KEY, change_type=TEXT, old=SERVING_VALUES, new=SERVING_VALUES
 )
@@ -35,19 +33,20 @@ def stream_change_feed(
 ) -> StreamingQuery:
     """Turn the puts and deletes in ``source`` into a feed of inserts, modifications and removals.
 
-    Writes are journaled by the day in their key. A batch reads back the writes on its own keys,
-    from those days only, and restates the feed from each key's earliest new write onwards.
+    A batch reads back the writes on its own keys, from just the batches that brought any, and
+    restates the feed from each key's earliest new write onwards.
     """
-    journal = DayJournal(spark, f"{target}/journals/serving-writes", _JOURNALED_WRITE, "epoch_day")
+    keys = ["epoch_ms", "instrument"]
+    journal = KeyJournal(spark, f"{target}/journals/serving-writes", SERVING_WRITE, keys)
     feed = _effects(spark, target)
 
-    def update(batch: DataFrame, number: int) -> None:
-        journal.record(batch.distinct(), number)
-        touched = batch.groupBy(*SERVING_KEY.names).agg(F.min("seq_no").alias("restate_from"))
-        history = lookup(journal.days_of(batch), touched, SERVING_KEY.names, "inner")
+    def update(new_writes: DataFrame, known: DataFrame, number: int) -> None:
+        journal.record(new_writes)
+        touched = new_writes.groupBy(*keys).agg(F.min("seq_no").alias("restate_from"))
+        history = journal.history(lookup(known, touched, keys))
         effects = write_effects(history, keep=["restate_from"])
         feed.upsert(effects.where(F.col("seq_no") >= F.col("restate_from")), number)
 
-    writes = table_stream(spark, source, SERVING_WRITE, pace)
-    writes = writes.withColumn("epoch_day", F.floor(F.col("epoch_ms") / _MILLIS_PER_DAY))
-    return start_stream(writes, update, target, _FOLDER, pace)
+    writes = table_stream(spark, source, SERVING_WRITE, pace).withColumn("arrival", arrival())
+    arrivals = writes.groupBy(*keys).agg(F.collect_set("arrival").alias("arrivals"))
+    return start_stream_with_input(writes, arrivals, update, target, _FOLDER, pace)

@@ -1,37 +1,50 @@
 """Streams that keep the dashboards' tables current as trades reach the lake.
 
-Totals live in Spark's state store, and a batch writes only the rows that it changed.
+A batch writes only the rows that it changes.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import BooleanType, DecimalType
 
+from blotter.functions.columns import holds
 from blotter.functions.money import notional
+from blotter.functions.times import period_start
 from blotter.operators.enrichment import attach_traders
+from blotter.operators.keyed import lookup
 from blotter.operators.summaries import DASHBOARD_WINDOW, live_volume
-from blotter.operators.trades import dated_trades
-from blotter.schemas import DATE, INSTANT, LAKE_TRADE, LONG, TEXT, TRADER, VOLUME, record
+from blotter.operators.trades import dated_trades, timed_trades
+from blotter.schemas import AMOUNT, DATE, INSTANT, LAKE_TRADE, LONG, TEXT, TRADER, VOLUME, record
 from blotter.sources.keyed import KeyedTable
+from blotter.sources.loads import append_once
 from blotter.sources.tables import read_table
-from blotter.streaming.deduplication import drop_redeliveries
-from blotter.streaming.runner import Pace, start_stateful_stream, table_stream
+from blotter.streaming.runner import (
+    Pace,
+    start_stateful_stream,
+    start_stream,
+    start_stream_with_input,
+    table_stream,
+)
 
 _VOLUME_FOLDER, _METRICS_FOLDER = "live/volume", "live/trader-metrics"
 
 _VOLUME = record(
     instrument=TEXT, window_start=INSTANT, window_end=INSTANT, trade_count=LONG, total_volume=VOLUME
 )
-_TRADER_DAY = record(trader_id=TEXT, trade_date=DATE)
-_TRADER_METRICS = record(
-    _TRADER_DAY,
+_TALLIED_TRADE = record(
+    trader_id=TEXT, instrument=TEXT, quantity=AMOUNT, price=AMOUNT, timestamp=TEXT
+)
+_TALLY_KEYS = ("trade_date", "trader_id", "instrument")
+_TALLY = record(
+    record(trade_date=DATE, trader_id=TEXT, instrument=TEXT),
     trades_count=LONG,
     total_value=DecimalType(38, 8),
-    instruments_traded=LONG,
     limit_breaches=LONG,
+    overflows=BooleanType(),
 )
 
 
@@ -49,46 +62,75 @@ def stream_live_volume(
     delay: timedelta | None = None,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Keep the volume per instrument and window current. ``delay`` is as for ``live_volume``."""
-    volumes = live_volume(table_stream(spark, source, LAKE_TRADE, pace), window, delay)
-    table = live_volume_table(spark, target)
-    return start_stateful_stream(volumes, table.upsert, target, _VOLUME_FOLDER, pace)
+    """Keep the volume per instrument and window current.
 
+    ``delay`` is as for ``live_volume``. The trades that come too late go to ``late/live-volume``.
+    """
+    trades, table = table_stream(spark, source, LAKE_TRADE, pace), live_volume_table(spark, target)
+    volumes = live_volume(trades, window, delay)
+    if delay is None:
+        return start_stateful_stream(volumes, table.upsert, target, _VOLUME_FOLDER, pace)
+
+    def update(arrived: DataFrame, changed: DataFrame, number: int) -> None:
+        placed = timed_trades(arrived).withColumn(
+            "window_start", period_start("event_time", window)
+        )
+        uncounted = lookup(placed, changed, table.keys, "left_anti")
+        append_once(uncounted.select(*LAKE_TRADE.names), f"{target}/late/live-volume", number)
+        table.upsert(changed, number)
+
+    return start_stream_with_input(trades, volumes, update, target, _VOLUME_FOLDER, pace)
+
+
+def _added_up(tallies: DataFrame, keys: Sequence[str] = _TALLY_KEYS, *more: Column) -> DataFrame:
+    """``overflows`` remembers that a null value stands for too large a sum, and not for none."""
+    value = F.try_sum("total_value")
+    overflows = F.bool_or("overflows") | (value.isNull() & (F.count("total_value") > 0))
+    return tallies.groupBy(*keys).agg(
+        F.sum("trades_count").alias("trades_count"),
+        F.when(~overflows, value).alias("total_value"),
+        *more,
+        F.sum("limit_breaches").alias("limit_breaches"),
+        overflows.alias("overflows"),
+    )
 
-def running_trader_metrics(trades: DataFrame, traders: DataFrame) -> DataFrame:
-    """Each trader's daily totals, distinct instruments and limit breaches.
 
-    A stream cannot count distinct values. So the first sighting of an instrument in a trader's day
-    enters the aggregate as a row of its own, and these rows are counted.
-    """
-    day = _TRADER_DAY.names
+def _tallies(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, f"{target}/{_METRICS_FOLDER}", _TALLY, _TALLY_KEYS, merge=_added_up)
+
+
+def tally_trader_days(trades: DataFrame, traders: DataFrame) -> DataFrame:
+    """Totals per trader, day and instrument. Unlike distinct counts, they add up across batches."""
     dated = dated_trades(trades.where(F.col("trader_id").isNotNull()))
-    booked = attach_traders(dated, traders).select(*day, notional().alias("value"), "over_limit")
-    sightings = dated.select(*day, "instrument").where(F.col("instrument").isNotNull())
-    firsts = drop_redeliveries(sightings, sightings.columns)
-    return (
-        booked.unionByName(firsts, allowMissingColumns=True)
-        .groupBy(*day)
-        .agg(
-            F.count_if(F.col("instrument").isNull()).alias("trades_count"),
-            F.try_sum("value").alias("total_value"),
-            F.count("instrument").alias("instruments_traded"),
-            F.count_if("over_limit").alias("limit_breaches"),
-        )
+    singles = attach_traders(dated, traders).select(
+        *_TALLY_KEYS,
+        F.lit(1).alias("trades_count"),
+        notional().alias("total_value"),
+        holds(F.col("over_limit")).cast("int").alias("limit_breaches"),
+        F.lit(False).alias("overflows"),
     )
+    return _added_up(singles)
 
 
-def trader_metrics_table(spark: SparkSession, target: str) -> KeyedTable:
-    """The table that ``stream_trader_metrics`` keeps."""
-    keys = ["trade_date", "trader_id"]
-    return KeyedTable(spark, f"{target}/{_METRICS_FOLDER}", _TRADER_METRICS, keys)
+def read_trader_metrics(spark: SparkSession, target: str) -> DataFrame:
+    """Each trader's daily totals, distinct instruments and limit breaches, as streamed so far."""
+    instruments = F.count("instrument").alias("instruments_traded")
+    days = _added_up(_tallies(spark, target).read(), ["trader_id", "trade_date"], instruments)
+    return days.drop("overflows")
 
 
 def stream_trader_metrics(
     spark: SparkSession, source: str, traders: str, target: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep each trader's daily metrics current. A late trade corrects its own day."""
-    trades = table_stream(spark, source, LAKE_TRADE, pace)
-    metrics = running_trader_metrics(trades, read_table(spark, traders, TRADER))
-    table = trader_metrics_table(spark, target)
-    return start_stateful_stream(metrics, table.upsert, target, _METRICS_FOLDER, pace)
+    """Keep each trader's daily metrics current. A late trade corrects its own day.
+
+    Each batch is tallied by itself, with the traders' limits as they are then, so the stream has no
+    state and adaptive execution can split a busy trader.
+    """
+
+    def update(batch: DataFrame, number: int) -> None:
+        limits = read_table(batch.sparkSession, traders, TRADER)
+        _tallies(spark, target).upsert(tally_trader_days(batch, limits), number)
+
+    trades = table_stream(spark, source, _TALLIED_TRADE, pace)
+    return start_stream(trades, update, target, _METRICS_FOLDER, pace)

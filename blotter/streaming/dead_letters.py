@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.times import utc_date
 from blotter.operators.delivery import deaths, failed, first_success
-from blotter.operators.keyed import lookup
 from blotter.policy import MAX_ATTEMPTS
-from blotter.schemas import DATE, DELIVERY_ATTEMPT, INSTANT, LONG, TEXT, record
-from blotter.sources.journal import DayJournal
+from blotter.schemas import DELIVERY_ATTEMPT, INSTANT, LONG, TEXT, record
+from blotter.sources.journal import KeyJournal, arrival
 from blotter.sources.keyed import KeyedTable
-from blotter.streaming.runner import Pace, start_stateful_stream, table_stream
+from blotter.streaming.runner import Pace, start_stream_with_input, table_stream
 
 _FOLDER = "live/dead-letters"
 
-_FAILURE = record(DELIVERY_ATTEMPT, attempt_date=DATE)
 _ENTRY = record(event_id=TEXT, dead_at=INSTANT, failures=LONG, recovered_at=INSTANT, status=TEXT)
 
 
@@ -36,8 +33,7 @@ def _suspects(attempts: DataFrame, max_attempts: int) -> DataFrame:
         .agg(
             first_success(),
             F.count_if(failed()).alias("failed_rows"),
-            F.min(F.when(failed(), F.col("attempt_date"))).alias("first_day"),
-            F.max(F.when(failed(), F.col("attempt_date"))).alias("last_day"),
+            F.collect_set(F.when(failed(), F.col("arrival"))).alias("arrivals"),
         )
         .where(F.col("failed_rows") >= max_attempts)
     )
@@ -54,24 +50,21 @@ def stream_dead_letters(
 
     Most attempts succeed, and of those the state store keeps one time per message. Failures go to
     a journal. Only when a batch touches a message with enough failures are they read back, from
-    the days on which they happened, and the message judged again.
+    just the batches that brought them, and the message judged again.
     """
-    journal = DayJournal(spark, f"{target}/journals/failed-attempts", _FAILURE, "attempt_date")
+    journal = KeyJournal(
+        spark, f"{target}/journals/failed-attempts", DELIVERY_ATTEMPT, ["event_id"]
+    )
     entries = _entries(spark, target)
 
-    def update(batch: DataFrame, number: int) -> None:
-        journal.record(batch.where(failed()).distinct(), number)
-        suspects = batch.where(F.col("failed_rows").isNotNull())
-        days = suspects.select(F.explode(F.sequence("first_day", "last_day")).alias("attempt_date"))
-        successes = suspects.select("event_id", "recovered_at")
-        failures = lookup(journal.days_of(days), successes, ["event_id"], "left_semi")
-        dead = deaths(failures, max_attempts, successes)
+    def update(failures: DataFrame, suspects: DataFrame, number: int) -> None:
+        journal.record(failures)
+        history = journal.history(suspects.select("event_id", "arrivals"))
+        dead = deaths(history, max_attempts, suspects.select("event_id", "recovered_at"))
         entries.upsert(dead.join(suspects.select("event_id"), "event_id", "right"), number)
 
-    attempts = table_stream(spark, source, DELIVERY_ATTEMPT, pace)
-    attempts = attempts.withColumn("attempt_date", utc_date("attempted_at"))
-    # A stream has one output, so a batch holds both kinds of row: new failures, and suspects.
-    both = attempts.where(failed()).unionByName(
-        _suspects(attempts, max_attempts), allowMissingColumns=True
+    attempts = table_stream(spark, source, DELIVERY_ATTEMPT, pace).withColumn("arrival", arrival())
+    suspected = _suspects(attempts, max_attempts)
+    return start_stream_with_input(
+        attempts.where(failed()), suspected, update, target, _FOLDER, pace
     )
-    return start_stateful_stream(both, update, target, _FOLDER, pace)

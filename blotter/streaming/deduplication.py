@@ -8,9 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.times import utc_date
+from blotter.operators.keyed import lookup
 from blotter.schemas import ENVELOPE
 from blotter.sources.event_log import append_events, read_event_log
-from blotter.streaming.runner import Pace, start_stateful_stream, table_stream
+from blotter.sources.tables import on_dates_of
+from blotter.streaming.runner import (
+    Pace,
+    start_stateful_stream,
+    start_stream_with_input,
+    table_stream,
+)
 
 _FOLDER = "first-deliveries"
 
@@ -40,7 +48,8 @@ def drop_redeliveries(
     """The first row for each key, of a table or a stream.
 
     By default a stream remembers every key, so it is exact however late a row comes. With
-    ``delay`` its state stays bounded, but rows whose ``time`` is further behind are lost.
+    ``delay`` its state stays bounded, but rows whose ``time`` is further behind are withheld;
+    ``stream_first_deliveries`` keeps those in a table.
     """
     keys = list(keys)
     if not rows.isStreaming:
@@ -57,12 +66,31 @@ def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_first_deliveries(
-    spark: SparkSession, source: str, target: str, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str,
+    delay: timedelta | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Append the first delivery of every event in ``source`` to an event log."""
+    """Append the first delivery of every event in ``source`` to an event log.
+
+    ``delay`` is as for ``drop_redeliveries``. An event that comes too late for it, and that the log
+    does not hold, goes to ``late/first-deliveries``.
+    """
+    events = table_stream(spark, source, ENVELOPE, pace)
+    firsts = drop_redeliveries(events, delay=delay)
 
-    def append(batch: DataFrame, number: int) -> None:
-        append_events(batch, f"{target}/{_FOLDER}", number)
+    def append(passed: DataFrame, number: int) -> None:
+        append_events(passed, f"{target}/{_FOLDER}", number)
 
-    firsts = drop_redeliveries(table_stream(spark, source, ENVELOPE, pace))
-    return start_stateful_stream(firsts, append, target, _FOLDER, pace)
+    def append_and_keep_late(arrived: DataFrame, passed: DataFrame, number: int) -> None:
+        append(passed, number)
+        withheld = lookup(arrived, passed, ["event_id"], "left_anti").distinct()
+        days = withheld.select(utc_date("published_at").alias("event_date"))
+        logged = read_first_deliveries(spark, target).where(on_dates_of(days, "event_date"))
+        late = lookup(withheld, logged.select("event_id"), ["event_id"], "left_anti")
+        append_events(late, f"{target}/late/{_FOLDER}", number)
+
+    if delay is None:
+        return start_stateful_stream(firsts, append, target, _FOLDER, pace)
+    return start_stream_with_input(events, firsts, append_and_keep_late, target, _FOLDER, pace)

@@ -10,7 +10,7 @@ from blotter.operators.trades import parse_trade_lines
 from blotter.plans.daily import INSTRUMENT_SUMMARY, TRADER_METRICS, register_summary, tally_lines
 from blotter.schemas import AMOUNT, DATE, LONG, TEXT, VOLUME, record
 from blotter.sources.journal import DayJournal
-from blotter.sources.json_files import as_trade_lines
+from blotter.sources.json_files import scan_trade_lines
 from blotter.sources.loads import append_once
 from blotter.sources.tables import no_rows, read_table, summary_path, write_summary
 from blotter.streaming.runner import Pace, file_stream, start_stream
@@ -49,6 +49,7 @@ def refresh_summaries(
 ) -> None:
     """Read the trade files in ``source`` that are new, and correct the days that they touch.
 
+    ``source`` holds JSON files, or is the trade folder that ``land_raw_events`` fills.
     Each batch of files is tallied once and the tallies are kept. A touched day is then summarized
     anew from all its tallies, so late trades correct old days and no file is ever read twice.
     Corrected days get ``run_no`` as their ``last_run``, or else the number of the batch. With a
@@ -68,7 +69,7 @@ def refresh_summaries(
         stamped = stamp_processing_time(summary)
         write_summary(stamped, target, INSTRUMENT_SUMMARY, scope="partitions")
         if database is not None:
-            register_summary(spark, target, stamped.schema, database)
+            register_summary(spark, target, stamped.schema, database, tallies if number else None)
 
-    new_lines = as_trade_lines(file_stream(spark, pace).text(source))
+    new_lines = scan_trade_lines(spark, file_stream(spark, pace), source)
     start_stream(new_lines, refresh, target, _JOURNAL_FOLDER, pace).awaitTermination()

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter import folders
 from blotter.scratch import materialize, scratch_scope
+from blotter.sources.loads import abandoned_files
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -47,8 +49,11 @@ def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """A Parquet table or an event log as a stream."""
-    return file_stream(spark, pace).schema(schema).parquet(path)
+    """A Parquet table, or the complete loads of an event log, as a stream."""
+    rows = file_stream(spark, pace).schema(schema).parquet(path)
+    if abandoned := abandoned_files(spark, path):
+        return rows.where(~F.col("_metadata.file_name").isin(abandoned))
+    return rows
 
 
 @contextmanager
@@ -99,3 +104,24 @@ def start_stateful_stream(
 
     with _state_on_disk(spark):
         return start_stream(rows, handle_computed, target, output, pace)
+
+
+def start_stream_with_input(
+    inputs: DataFrame,
+    results: DataFrame,
+    handle: Callable[[DataFrame, DataFrame, int], None],
+    target: str,
+    output: str,
+    pace: Pace,
+) -> StreamingQuery:
+    """``start_stateful_stream`` for a handler that needs a batch's inputs beside its results."""
+
+    def handle_both(batch: DataFrame, number: int) -> None:
+        parts = (batch.dropna(subset=name).select(f"{name}.*") for name in ("input", "result"))
+        handle(*parts, number)
+
+    # A stream has one output, so a batch holds both kinds of row.
+    both = inputs.select(F.struct("*").alias("input")).unionByName(
+        results.select(F.struct("*").alias("result")), allowMissingColumns=True
+    )
+    return start_stateful_stream(both, handle_both, target, output, pace)

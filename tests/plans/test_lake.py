@@ -52,7 +52,7 @@ def test_processed_trades_can_be_rebuilt(spark, target, database, stored):
         for number, text in enumerate([trade_text(price="n/a"), "", "17"], start=1)
     ]
     for _ in range(2):
-        daily.build_processed_trades(table(spark, "trade_lines", lines), target, database)
+        daily.store_processed_trades(table(spark, "trade_lines", lines), target, database)
     processed = spark.sql(f"SELECT * FROM {database}.processed_trades WHERE trade_date = '{DAY}'")
     assert values(processed, "line_no", "error") == [(1, "price")]
     assert values(stored("rejects/processed-trades"), "line_no", "line_text") == [(3, "17")]
@@ -94,7 +94,7 @@ def test_rows_that_a_job_cannot_use_are_kept_apart(spark, target, stored):
 def test_sketches_of_earlier_days_stay(spark, target):
     for day in (0, 1, 1):
         trades = table(spark, "raw_trades", [lake_trade(landed_at=at(days=day))])
-        sketches = lake.store_activity_sketches(trades, target)
+        sketches = lake.store_activity_sketches(trades, target, run_id=f"day-{day}")
     assert values(sketches, "landing_date", "row_count") == [(DAY, 1), (NEXT_DAY, 1)]
 
 

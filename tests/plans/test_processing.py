@@ -37,8 +37,9 @@ def test_accepted_events_are_stored_unchanged_and_others_quarantined(spark, targ
     good = [envelope("plain"), envelope("enriched", stamped, detail_type="TradeEnriched")]
     others = [envelope("stamped", stamped), envelope("credit", detail_type="CreditDecisionMade")]
     processing.quarantine_events(table(spark, "bus_events", 2 * (good + others)), target)
-    assert_same_rows(stored("published/accepted"), table(spark, "bus_events", good))
-    quarantined = values(stored("published/quarantine"), "event_id", "bad_keys")
+    accepted = stored("published/verdict=accepted").drop("accepted", "bad_keys")
+    assert_same_rows(accepted, table(spark, "bus_events", good))
+    quarantined = values(stored("published/verdict=quarantine"), "event_id", "bad_keys")
     assert quarantined == [("stamped", ["enrichment_run_id"])]
 
 

@@ -66,8 +66,8 @@ def test_a_keyed_table_folds_its_changes_by_itself(spark, target):
     for version in range(17):
         keyed.upsert(pairs(spark, **{f"k{version % 3}": version}), version)
     assert content(keyed.read()) == {"k0": 15, "k1": 16, "k2": 14}
-    read = {Path(name).parts[-3:-1] for name in keyed.read().inputFiles()}
-    assert read == {("snapshots", "load=15"), ("changes-since-15", "load=16")}
+    read = {Path(urlparse(name).path).parent for name in keyed.read().inputFiles()}
+    assert read == {Path(target, "b"), Path(target, "b", "_changes", "load=16")}
 
 
 def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, target):

@@ -8,7 +8,7 @@ from blotter.plans.processing import read_landed_trades
 from blotter.queries import streams
 from blotter.queries.catalog import equivalent_sql
 from blotter.sources.tables import load_table, table_path
-from blotter.streaming import change_feed, dashboards, dead_letters, deduplication, trades
+from blotter.streaming import change_feed, dashboards, dead_letters, deduplication, profiles, trades
 from blotter.streaming.runner import Pace
 from tests.builders import deliver
 from tests.comparison import assert_same_rows, records, run_sql
@@ -54,7 +54,12 @@ STREAMS = {
     streams.stream_trader_metrics: (
         dashboards.stream_trader_metrics,
         ["raw_trades", "traders"],
-        content_of(dashboards.trader_metrics_table),
+        dashboards.read_trader_metrics,
+    ),
+    streams.stream_customer_profiles: (
+        profiles.stream_customer_profiles,
+        ["bus_events"],
+        content_of(profiles.customer_profile_table),
     ),
     streams.stream_dead_letters: (
         dead_letters.stream_dead_letters,

@@ -161,7 +161,7 @@ def test_a_late_write_corrects_the_change_feed(spark, source, target):
     assert run(write(2, price=7)) == [(2, "INSERT", None, 7), (4, "REMOVE", 7, None)]
 
 
-def test_live_volume_with_a_delay_ignores_what_comes_too_late(spark, source, target):
+def test_live_volume_with_a_delay_sets_aside_what_comes_too_late(spark, source, target, stored):
     for days in (0, 2, 3, 0, 3):
         deliver(source, "raw_trades", [lake_trade(timestamp=at(days=days).isoformat())])
         stream = dashboards.stream_live_volume(spark, str(source), target, delay=timedelta(days=1))
@@ -170,6 +170,7 @@ def test_live_volume_with_a_delay_ignores_what_comes_too_late(spark, source, tar
     assert values(volumes, "window_end", "trade_count") == [
         (plain(at(900, days)), count) for days, count in [(0, 1), (2, 1), (3, 2)]
     ]
+    assert values(stored("late/live-volume"), "timestamp") == [at().isoformat()]
 
 
 def test_redeliveries_are_dropped_from_a_table_and_within_a_delay(spark, source, target):
