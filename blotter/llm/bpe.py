@@ -181,7 +181,9 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return decode_ids(ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False
+) -> DataFrame:
     """``doc_id, ids, n_tokens`` for every row, the ids packed as little-endian 32-bit integers.
 
     A null or empty text has no ids. There are no special tokens: their spellings are encoded as any

@@ -41,7 +41,9 @@ def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case. In scripts without spaces, single characters."""
     lowered = pc.replace_substring(pc.utf8_lower(pc.utf8_normalize(texts, "NFKC")), "ß", "ss")
     unspaced = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
-    return split_words(pc.replace_substring_regex(lowered, rf"([{unspaced}])|[^\pL\pN\pM]", r" \1 "))
+    return split_words(
+        pc.replace_substring_regex(lowered, rf"([{unspaced}])|[^\pL\pN\pM]", r" \1 ")
+    )
 
 
 def edit_distance_within(item: Sequence[int], text: Sequence[int]) -> int:

@@ -191,7 +191,8 @@ def discover_identifiers(
     once however many documents repeat it, so copies do not make a pattern look reliable.
     """
     mentions = scanned.select(F.inline("mentions"))
-    edges = mentions.select("value", "kind", F.explode_outer("patterns").alias("pattern")).distinct()
+    seen = mentions.select("value", "kind", F.explode_outer("patterns").alias("pattern"))
+    edges = seen.distinct()
     is_seed = F.col("kind") != DISCOVERED
     if seeds is not None:
         listed = seeds.select("value", F.lit(True).alias("listed")).distinct()
@@ -202,8 +203,9 @@ def discover_identifiers(
     found, mass = None, None
     for _ in range(max(settings.iterations, 1)):
         patterns = _score_patterns(edges.dropna(subset="pattern"), found, settings.doubt)
+        reliable = patterns.where(F.col("precision") >= settings.threshold)
         found = materialize(
-            lookup(candidates, patterns.where(F.col("precision") >= settings.threshold), ["pattern"])
+            lookup(candidates, reliable, ["pattern"])
             .where(confidence.isNotNull())
             .groupBy("value")
             .agg(F.max(F.struct(confidence, "pattern")).alias("best"))
@@ -274,7 +276,7 @@ def masked(text: Column, spans: Column) -> Column:
 def redact(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """All documents, with their personal data ``masked``. The others are left exactly as they are."""
+    """All documents, with their personal data ``masked``. Those without any stay as they are."""
     found = find_personal_data(docs, seeds, settings).where(F.size("spans") > 0).distinct()
     row, spans = F.col("row"), F.col("spans")
     redacted = let(masked(row.text, spans), lambda text: with_text(docs, row, text))

@@ -121,7 +121,9 @@ def tolerated_rejections(trials: Column, rate: float, significance: Column) -> C
     def step(at: Column, k: Column) -> Column:
         term = at.term + F.log((trials - k) / (k + 1) * (rate / (1 - rate)))
         total = at.total + F.log1p(F.exp(term - at.total))
-        return state(term, total, F.when(at.total <= F.log(significance), k).otherwise(at.tolerated))
+        return state(
+            term, total, F.when(at.total <= F.log(significance), k).otherwise(at.tolerated)
+        )
 
     none_rejected = trials * F.log1p(F.lit(-rate))
     start = state(none_rejected, none_rejected, F.lit(-1).cast("long"))
@@ -145,7 +147,9 @@ def calibrate(
         raise ValueError("false_rejection must lie between 0 and 1, confidence between 0.5 and 1")
     good_ids = labels.where(F.col("quality") == 1).select(doc_id())
     levels = F.create_map(*[part for rule in rules for part in (F.lit(rule.name), rule.level())])
-    strictest = F.create_map(*[F.lit(part) for rule in rules for part in (rule.name, rule.strictest)])
+    strictest = F.create_map(
+        *[F.lit(part) for rule in rules for part in (rule.name, rule.strictest)]
+    )
     histogram = materialize(
         measures.where(~F.col("base_failed"))
         .join(good_ids, "doc_id", "left_semi")
@@ -176,7 +180,9 @@ def calibrate(
     )
 
 
-def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_cutoffs(
+    measures: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add ``failed_rules`` and ``kept``. A share that equals its cutoff passes."""
     entries = F.collect_list(F.struct("rule", "cutoff"))
     by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(entries).alias("cutoffs"))

@@ -18,7 +18,9 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     shingles, bounds = words.ngrams(size)
     short = (words.counts > 0) & (words.counts < size)
-    wholes = words.joined(ranges(words.bounds[:-1][short], words.counts[short]), words.counts[short])
+    wholes = words.joined(
+        ranges(words.bounds[:-1][short], words.counts[short]), words.counts[short]
+    )
     shingles = np.insert(shingles, bounds[:-1][short], fingerprints(wholes))
     bounds = bounds + bounds_of(short)
     for start, end in pairwise(bounds.tolist()):

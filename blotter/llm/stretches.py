@@ -45,7 +45,7 @@ class Windows:
         return cls(text, first - phrase_bounds[text], anchor, phrases, first)
 
     def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each stretch's first window, its number of windows, and its anchor as an even key."""
+        """Each stretch's first window, its number of windows, and its anchor, evenly spread."""
         opens = place_in_run(run_starts(self.text, self.anchor)) % MOST_WINDOWS == 0
         firsts = np.flatnonzero(opens)
         return firsts, np.diff(firsts, append=len(opens)), mix(self.anchor[firsts]).view(np.int64)

@@ -91,7 +91,9 @@ class _ScaledNgrams:
         column_of[self.buckets] = np.arange(len(self.buckets))
         words = split_words(texts)
         distinct, places = words.vocabulary()
-        cells = np.concatenate([word << 32 | column_of[bucket] for word, bucket in _ngrams(distinct)])
+        cells = np.concatenate(
+            [word << 32 | column_of[bucket] for word, bucket in _ngrams(distinct)]
+        )
         cells = np.sort(cells[cells >= 0])
         bounds = (cells >> 32).searchsorted(np.arange(len(distinct) + 1))
         uses = SparseRows.summed(len(texts), owners_of(words.bounds), places)

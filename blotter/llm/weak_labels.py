@@ -174,16 +174,17 @@ def _hashed_features(texts: pa.Array) -> SparseRows:
     distinct, places = words.vocabulary()
     uses = SparseRows.summed(len(texts), owners_of(words.bounds), places)
     shares = uses.values / np.maximum(words.counts, _FEWEST_WORDS)[uses.rows]
-    parts = [distinct, pc.utf8_slice_codeunits(distinct, 0, 1), pc.utf8_slice_codeunits(distinct, -2)]
+    parts = [
+        distinct, pc.utf8_slice_codeunits(distinct, 0, 1), pc.utf8_slice_codeunits(distinct, -2)
+    ]
     cells = [(uses.rows, fingerprints(part)[uses.columns], shares) for part in parts]
     judged = np.flatnonzero(words.counts >= _FEWEST_WORDS)
     for values in signals(words).values():
         cells.append((judged, (values[judged] * _LEVELS).astype(np.uint64), np.ones(len(judged))))
     rows, hashes, values = zip(*cells)
     columns = [mix(mix(kind) + np.uint64(number)) % _WIDTH for number, kind in enumerate(hashes)]
-    return SparseRows.summed(
-        len(texts), np.concatenate(rows), np.concatenate(columns).view(np.int64), np.concatenate(values)
-    )
+    rows, columns, values = map(np.concatenate, (rows, columns, values))
+    return SparseRows.summed(len(texts), rows, columns.view(np.int64), values)
 
 
 @dataclass(frozen=True)

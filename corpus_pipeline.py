@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop the toxic, the duplicated and the contaminated, then redact.
+"""From raw documents to token ids: drop the toxic, duplicated and contaminated, and redact.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder with
 ``labels`` and ``benchmark``. All but the last return the columns they were given. Null and empty

@@ -85,6 +85,7 @@ def seed_spans(text: str | None) -> list[tuple]:
     return [
         (kind, *match.span())
         for kind, expression in expressions.items()
+        if {"email": "@", "ip": "."}.get(kind, "") in (text or "")
         for match in re.finditer(expression, text or "")
         if checks[kind](match[0], re.sub("[^0-9]", "", match[0]))
     ]
