@@ -64,11 +64,15 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def runs_of_total(sizes: np.ndarray, total: int) -> list[slice]:
+    """Cut rows into runs whose sizes exceed ``total`` by less than that of their last row."""
+    cuts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // total))
+    return [slice(start, end) for start, end in pairwise([*cuts.tolist(), len(sizes)])]
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Cut strings or binary values into runs of about ``limit`` bytes, never within a value."""
-    lengths = pc.fill_null(pc.binary_length(values), 0).to_numpy()
-    cuts = np.flatnonzero(run_starts(bounds_of(lengths)[:-1] // limit))
-    return [slice(start, end) for start, end in pairwise([*cuts.tolist(), len(values)])]
+    return runs_of_total(pc.fill_null(pc.binary_length(values), 0).to_numpy(), limit)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -8,12 +8,13 @@ ones, walks are added until trials with the most edits allowed reach the recall
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from blotter.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_starts
+from blotter.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_starts, runs_of_total
 from blotter.llm.cgk import BOUNDARY, PHASES, Walk, sample_keys
 from blotter.llm.words import Words, split_words
 
@@ -23,6 +24,7 @@ _SPANS = np.array([1, 2, 4, 7, 12])
 _BITS = 5
 _TRIALS = 2000
 _MOST_WALKS = 64
+_COLLISIONS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -80,15 +82,17 @@ class _Table:
         self.present = np.zeros(1 << 32 - int(self.shift), bool)
         self.present[self.keys >> self.shift] = True
 
-    def collisions(self, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The steps of the embedding that have one of the keys, and that key's place."""
+    def collisions(self, embedded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The steps of the embedding that have one of the keys, and that key's place, in parts."""
         keys = sample_keys(embedded, self.sample)
         steps = np.flatnonzero(self.present.take(keys >> self.shift))
         firsts = self.keys.searchsorted(keys[steps])
         found = self.keys.take(firsts, mode="clip") == keys[steps]
         steps, firsts = steps[found], firsts[found]
         counts = self.keys.searchsorted(keys[steps], side="right") - firsts
-        return np.repeat(steps, counts), self.places[ranges(firsts, counts)]
+        for some in runs_of_total(counts, _COLLISIONS_AT_ONCE):
+            entries = ranges(firsts[some], counts[some])
+            yield np.repeat(steps[some], counts[some]), self.places[entries]
 
 
 class ItemIndex:
@@ -140,18 +144,28 @@ class ItemIndex:
         for _ in range(_MOST_WALKS):
             walk = Walk.draw(random, len(self._vocabulary) + _UNKNOWN + 1, span, _BITS)
             self._walks.append((walk, list(self._tables(walk, items))))
-            at, place = self._collisions(symbols, *self._walks[-1])
-            found[trial_at[at][sources[trial_at[at]] == self._item_at[place]]] = True
+            for at, place in self._collisions(symbols, self._walks[-1:]):
+                found[trial_at[at][sources[trial_at[at]] == self._item_at[place]]] = True
             if found.mean() - 2 * found.std() / _TRIALS**0.5 >= recall:
                 return
         raise ValueError(f"{_MOST_WALKS} walks reach a recall of only {found.mean():.3f}")
 
-    def _collisions(self, symbols: np.ndarray, walk: Walk, tables: list[_Table]) -> np.ndarray:
-        """Pairs of places, in ``symbols`` and in the items, at which equal keys begin."""
-        cursor = np.repeat(np.arange(len(symbols), dtype=np.int32), walk.stays(symbols))
-        embedded = symbols.take(cursor)
-        steps, place = np.concatenate([table.collisions(embedded) for table in tables], axis=1)
-        return np.stack([cursor[steps], place])[:, embedded[steps] == self._symbols[place]]
+    def _collisions(self, symbols: np.ndarray, walks: list) -> Iterator[np.ndarray]:
+        """Pairs of places, in ``symbols`` and in the items, at which equal keys begin.
+
+        Items made from one template share keys, so the pairs come a bounded number at a time.
+        """
+        pairs = np.empty((2, 0), np.int64)
+        for walk, tables in walks:
+            cursor = np.repeat(np.arange(len(symbols), dtype=np.int32), walk.stays(symbols))
+            embedded = symbols.take(cursor)
+            for steps, place in chain.from_iterable(table.collisions(embedded) for table in tables):
+                genuine = embedded[steps] == self._symbols[place]
+                pairs = np.hstack([pairs, [cursor[steps[genuine]], place[genuine]]])
+                if pairs.shape[1] >= _COLLISIONS_AT_ONCE:
+                    yield pairs
+                    pairs = pairs[:, :0]
+        yield pairs
 
     def _symbols_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokens = split_words(texts)
@@ -161,10 +175,8 @@ class ItemIndex:
         symbols = as_lists(known, words.bounds).take(places)
         return _separated(symbols.values.to_numpy(), symbols.offsets.to_numpy()[tokens.bounds])
 
-    def _windows(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+    def _windows(self, at: np.ndarray, place: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
         """``text, item, start, end`` of the proposed windows; those that overlap are joined."""
-        found = [self._collisions(symbols, walk, tables) for walk, tables in self._walks]
-        at, place = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
         item, text = self._item_at[place], bounds.searchsorted(at, side="right") - 1
         start = at - (place - self._bounds[item] - 1) - self.allowed[item]
         order = np.lexsort([start, item, text])
@@ -174,13 +186,14 @@ class ItemIndex:
         opens[1:] |= start[1:] > end[:-1]
         start, end = np.maximum(start, bounds[text]), np.minimum(end, bounds[text + 1])
         columns = [text[opens], item[opens], start[opens], end[np.roll(opens, -1)]]
-        return iter(np.stack(columns, axis=1).tolist())
+        return np.stack(columns, axis=1).tolist()
 
     def matches(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The edit distance for each pair of a text's row and an item that the text repeats."""
         symbols, bounds = self._symbols_of(texts)
         distances = {}
-        for text, item, start, end in self._windows(symbols, bounds):
+        proposed = (self._windows(*part, bounds) for part in self._collisions(symbols, self._walks))
+        for text, item, start, end in chain.from_iterable(proposed):
             words, window = self._item(item), symbols[start:end].tolist()
             best = distances.get((text, item), self.allowed[item] + 1)
             # Each distinct word that the window lacks costs an edit.

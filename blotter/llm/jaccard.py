@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_starts, sliced
-from blotter.llm.documents import IDENTITY, beside, digest, texts_of
+from blotter.llm.documents import IDENTITY, digest, doc_id, texts_of
 from blotter.llm.shingles import shingle_sets
 from blotter.operators.graph import connected_components
 from blotter.operators.keyed import lookup
@@ -247,7 +247,10 @@ def keep_one_per_group(docs: DataFrame, rule: Similarity = Similarity()) -> Data
 
     Of rows with the same id and text, the one with the smallest hash of all its columns stays.
     """
-    leaders = near_duplicate_groups(docs, rule).where("leads").select(*IDENTITY).distinct()
+    leaders = near_duplicate_groups(docs, rule).where("leads")
+    wanted = leaders.select(F.struct(*IDENTITY).alias("identity")).distinct()
+    rows = docs.select(F.struct(doc_id(), digest()).alias("identity"), F.struct("*").alias("row"))
     first = F.min_by("row", F.xxhash64(F.to_json(F.col("row").withField("text", F.lit("")))))
-    kept = beside(docs, leaders, "left_semi").groupBy(*IDENTITY).agg(first.alias("row"))
-    return kept.select("row.*")
+    # Grouping and joining by the same key shuffles the text once.
+    distinct = rows.groupBy("identity").agg(first.alias("row"))
+    return distinct.join(wanted, "identity", "left_semi").select("row.*")

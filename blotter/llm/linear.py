@@ -54,14 +54,15 @@ def training_examples(docs: DataFrame, targets: DataFrame, max_examples: int) ->
     """
     if not 0 < max_examples <= MOST_EXAMPLES:
         raise ValueError(f"max_examples must be between 1 and {MOST_EXAMPLES}")
-    chosen = (
+    known = materialize(
         targets.where(F.col("target").isNotNull())
         .groupBy(doc_id())
         .agg(F.avg("target").alias("target"))
         .join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    # A limit alone would have every task send that many rows to a single one.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    chosen = known.where(lot < 2 * max_examples + 100).orderBy(lot, "doc_id").limit(max_examples)
     examples = texts_of(docs).join(F.broadcast(materialize(chosen)), "doc_id")
     return materialize(examples.groupBy("text").agg(F.avg("target").alias("target")))
 

@@ -20,7 +20,15 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from blotter import folders
-from blotter.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, run_starts, sliced, slices
+from blotter.llm.arrays import (
+    as_binary,
+    as_lists,
+    bounds_of,
+    bytes_of,
+    runs_of_total,
+    sliced,
+    slices,
+)
 from blotter.llm.documents import texts_of
 from blotter.llm.pieces import ID_TYPE, PieceEncoder
 from blotter.llm.planes import Layout, PlaneReader, PlaneWriter
@@ -139,11 +147,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def _documents_in(reader: PlaneReader, start: int) -> Iterator[pa.RecordBatch]:
     counts = reader.documents["n_tokens"].to_numpy()
     doc_ids, bounds = reader.documents["doc_id"].combine_chunks(), bounds_of(counts)
-    cuts = np.flatnonzero(run_starts(bounds[:-1] // _IDS_READ_AT_ONCE)).tolist()
-    for first, end in zip(cuts, [*cuts[1:], len(counts)]):
-        edges = bounds[first : end + 1]
+    for rows in runs_of_total(counts, _IDS_READ_AT_ONCE):
+        edges = bounds[rows.start : rows.stop + 1]
         ids = as_binary(reader.ids(edges[0], edges[-1]), edges - edges[0])
-        columns = [doc_ids[first:end], start + edges[:-1], counts[first:end], ids]
+        columns = [doc_ids[rows], start + edges[:-1], counts[rows], ids]
         yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
 

@@ -48,9 +48,14 @@ STAGES = [
 ]
 
 
+@keeping_only_result
+def _stage_result(spark: SparkSession, sf_dir: str, number: int) -> DataFrame:
+    """Stored as Parquet and read again. Once it is, what earlier stages stored is removed."""
+    docs = _stage_result(spark, sf_dir, number - 1) if number else load(spark, sf_dir, "documents")
+    _, stage = STAGES[number]
+    return stage(spark, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored as Parquet and read again."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keeping_only_result(stage)(spark, docs, sf_dir)
-    return docs
+    """Apply all stages to ``documents``, and return the result of the last."""
+    return _stage_result(spark, sf_dir, len(STAGES) - 1)

@@ -103,3 +103,10 @@ def test_dropping_keeps_the_other_rows_as_they_are(spark):
     assert bag(drop_contaminated(docs, items_table(spark, []))) == bag(docs)
     assert bag(drop_contaminated(docs, items_table(spark, [(1, None)]))) == bag(docs)
     assert find_leaks(table(spark, []), benchmark).count() == 0
+
+
+def test_items_that_share_a_template_are_told_apart():
+    template = prose(0, 20)
+    items = [f"{template} {prose(seed, 15)}" for seed in range(1, 500)]
+    texts = [f"{template} {prose(seed)}" for seed in range(1000, 1040)] + [items[77]]
+    assert ItemIndex(pa.array(items)).matches(pa.array(texts)) == {(40, 77): 0}
