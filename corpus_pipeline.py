@@ -6,8 +6,11 @@ texts pass through every stage and end as documents without tokens. Repeated row
 by the second stage, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter import build_session
 from blotter.llm import bpe, decontamination, jaccard, personal_data, toxicity
 from blotter.llm.documents import load
 from blotter.llm.queries import RANK_FILE, tokenizer_path, training_labels
@@ -59,3 +62,18 @@ def _stage_result(spark: SparkSession, sf_dir: str, number: int) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, and return the result of the last."""
     return _stage_result(spark, sf_dir, len(STAGES) - 1)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    parser.add_argument("--local-cores", type=int, metavar="N", help="run on this machine")
+    options = parser.parse_args()
+    spark = build_session("blotter corpus pipeline", options.local_cores)
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
