@@ -23,16 +23,22 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def _matches(spark: SparkSession, glob: str) -> list[str]:
+    """The matching paths. They are fetched as one text, since every call into the JVM is slow."""
+    file_system, location = _locate(spark, glob)
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    return list(filter(None, jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")))
+
+
 def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The names of the files and folders in a folder that begin with ``prefix``, if any."""
-    file_system, location = _locate(spark, f"{path}/{prefix}*")
-    return [match.getPath().getName() for match in file_system.globStatus(location)]
+    return [match.split("/")[-1] for match in _matches(spark, f"{path}/{prefix}*")]
 
 
 def parent_names(spark: SparkSession, glob: str) -> list[str]:
     """The names of the folders that hold the files matching ``glob``."""
-    file_system, location = _locate(spark, glob)
-    return [match.getPath().getParent().getName() for match in file_system.globStatus(location)]
+    return [match.split("/")[-2] for match in _matches(spark, glob)]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -44,10 +50,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def files_under(spark: SparkSession, path: str) -> Iterator[str]:
     """The paths of all files under a folder, relative to it. They are listed as they are needed."""
     file_system, location = _locate(spark, path)
-    prefix = f"{file_system.makeQualified(location).toString()}/"
+    root = file_system.makeQualified(location).toString()
     listing = file_system.listFiles(location, True)
     while listing.hasNext():
-        yield listing.next().getPath().toString().removeprefix(prefix)
+        yield listing.next().getPath().toString().removeprefix(root).lstrip("/")
 
 
 def mark(spark: SparkSession, path: str) -> None:

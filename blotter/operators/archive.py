@@ -18,6 +18,7 @@ from blotter.operators.routing import match_events
 from blotter.operators.trades import with_trade_date
 from blotter.operators.validation import valid_trade_events
 from blotter.schemas import TRADE
+from blotter.scratch import materialize
 
 EVENT_ORDER = ["published_at", "event_id"]
 
@@ -43,7 +44,7 @@ def replay_events(
 ) -> DataFrame:
     """Each matching event of the time range once, with its ``replay_no`` in time order."""
     selected = match_events(published_between(archive, start, end), pattern or {})
-    return number_rows(selected.distinct(), [], EVENT_ORDER, "replay_no")
+    return number_rows(materialize(selected.distinct()), [], EVENT_ORDER, "replay_no")
 
 
 def restore_trades(archive: DataFrame, as_of: datetime) -> DataFrame:

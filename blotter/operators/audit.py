@@ -46,7 +46,7 @@ def trade_audit_trail(envelopes: DataFrame) -> DataFrame:
         .withColumn("is_enrichment", F.col("detail_type") == TRADE_ENRICHED)
     )
     steps = look_back(
-        events,
+        materialize(events),
         ["trade_id"],
         ["published_at", "is_enrichment", "event_id"],
         totals={

@@ -11,6 +11,7 @@ from blotter.functions.payload import Json, Payload, with_json
 from blotter.operators.keyed import lookup
 from blotter.operators.ordering import number_rows
 from blotter.policy import PUBLISHED_CONTRACT, TRADE_EXECUTED
+from blotter.scratch import materialize
 
 _ABSENT = "absent"
 
@@ -96,7 +97,7 @@ def schema_versions(envelopes: DataFrame) -> DataFrame:
         .groupBy("detail_type", F.concat_ws(",", "entries").alias("shape"))
         .agg(*_sightings(), F.min("entries").alias("entries"))
     )
-    versions = number_rows(shapes, ["detail_type"], ["first_seen", "shape"], "version")
+    versions = number_rows(materialize(shapes), ["detail_type"], ["first_seen", "shape"], "version")
     rarity = F.struct((-F.col("event_count")).alias("rarity"), "version")
     usual = versions.groupBy("detail_type").agg(F.min_by("entries", rarity).alias("usual"))
     return lookup(versions, usual, ["detail_type"]).select(

@@ -9,6 +9,7 @@ from blotter.functions.columns import first_label
 from blotter.functions.text import tidy_code
 from blotter.operators.keyed import latest_per_key, lookup
 from blotter.operators.ordering import look_back, number_rows
+from blotter.scratch import materialize
 
 _TRACKED = ["sector", "currency", "exchange"]
 
@@ -51,7 +52,7 @@ def instrument_history(instruments: DataFrame, updates: DataFrame) -> DataFrame:
         .unionByName(instruments.select(code, state), allowMissingColumns=True)
     )
     changes = (
-        look_back(entries, [code], ["valid_from"], latest={"previous": F.col("state")})
+        look_back(materialize(entries), [code], ["valid_from"], latest={"previous": F.col("state")})
         .where(~F.col("state").eqNullSafe(F.col("previous")))
         .drop("previous")
     )

@@ -109,6 +109,8 @@ def look_back(
     Groups are given by ``keys`` and sorted by ``order``, ascending with nulls first. Each entry of
     ``totals`` adds a column with the sum over the earlier rows, 0 without any. Each entry of
     ``latest`` adds one with the last non-null value among them.
+
+    The sort columns are sampled first, so rows that are costly to compute should be stored.
     """
     totals, latest = totals or {}, latest or {}
     running = _Running(list(totals), list(latest))

@@ -49,7 +49,7 @@ def exact_quantiles(
         .where(any_of(map(_holds_rank, fractions.values())))
         .drop("_count")
     )
-    candidates = (
+    candidates = materialize(
         lookup(banded, wanted_bands, [*keys, "_band"], "inner")
         .groupBy(*wanted_bands.columns, value)
         .agg(count)

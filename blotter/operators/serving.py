@@ -13,6 +13,7 @@ from blotter.operators.ordering import look_back, newest_rows
 from blotter.operators.trades import timed_trades, written_between
 from blotter.policy import SERVING_TIME_TO_LIVE
 from blotter.schemas import SERVING_KEY, SERVING_VALUES
+from blotter.scratch import materialize
 
 
 def _recent(trades: DataFrame, as_of: datetime, period: timedelta) -> DataFrame:
@@ -109,7 +110,7 @@ def write_effects(writes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     outcomes = writes.select("seq_no", *SERVING_KEY.names, *keep, item.alias("new")).distinct()
     # The wrapping struct lets a delete, whose item is null, count as the previous outcome too.
     chained = look_back(
-        outcomes, SERVING_KEY.names, ["seq_no"], latest={"previous": F.struct("new")}
+        materialize(outcomes), SERVING_KEY.names, ["seq_no"], latest={"previous": F.struct("new")}
     )
     return chained.withColumn("old", F.col("previous.new")).select(
         "seq_no", *SERVING_KEY.names, _change_type(), "old", "new", *keep

@@ -1,5 +1,7 @@
 """Folders of JSON lines: raw trade files and delivered envelopes."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,10 +19,10 @@ def scan_trade_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
 ) -> DataFrame:
     """``file_name`` and ``line_text`` of a folder of JSON files, or of landed trade payloads."""
-    names = (name.rpartition("/")[2] for name in folders.files_under(spark, path))
-    first = next((name for name in names if not name.startswith(("_", "."))), "")
-    if first.endswith(".parquet"):
-        stored = spark.read.parquet(path).columns
+    files = folders.files_under(spark, path) if folders.exists(spark, path) else ()
+    first = next((name for name in files if not re.search("(^|/)[_.]", name)), "")
+    if (sample := f"{path}/{first}".rstrip("/")).endswith(".parquet"):
+        stored = spark.read.parquet(sample).columns
         column = "line_text" if "line_text" in stored else "detail"
         if column not in stored:
             raise ValueError(f"{path} holds neither lines of JSON nor landed payloads")

@@ -13,9 +13,11 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import folders
+from blotter.schemas import TEXT, record
 from blotter.sources.tables import no_rows, table_writer
 
 LoadId = str | int
@@ -83,13 +85,16 @@ def _publish(spark: SparkSession, staged: str, folder: str) -> None:
             folders.move(spark, f"{staged}/{name}", f"{folder}/{name}")
 
 
+def _unfinished_loads(spark: SparkSession, path: str) -> set[str]:
+    begun = {name.removeprefix("load=") for name in folders.child_names(spark, path, "load=")}
+    return begun.difference(committed_loads(spark, path)) if begun else begun
+
+
 def abandoned_files(spark: SparkSession, path: str) -> list[str]:
     """The names of the files in load folders that were begun in plain sight and never finished."""
-    names = folders.child_names(spark, path)
-    begun = {name.removeprefix("load=") for name in names if name.startswith("load=")}
-    for place in (f"{path}/{_STAGING}", path) if begun else ():
-        begun.difference_update(committed_loads(spark, place))
-    files = (file for load in begun for file in folders.files_under(spark, load_folder(path, load)))
+    moving = committed_loads(spark, f"{path}/{_STAGING}")
+    abandoned = (load_folder(path, load) for load in _unfinished_loads(spark, path) - set(moving))
+    files = (file for folder in abandoned for file in folders.files_under(spark, folder))
     return [file.rpartition("/")[2] for file in files]
 
 
@@ -97,8 +102,12 @@ def read_loads(
     spark: SparkSession, path: str, schema: StructType, only: Sequence[LoadId] | None = None
 ) -> DataFrame:
     """The rows of all complete loads, or of those in ``only``; none if there are no loads yet."""
-    ids = committed_loads(spark, path) if only is None else only
-    if not ids:
+    if only:
+        reader = spark.read.schema(schema).option("basePath", path)
+        return reader.parquet(*[load_folder(path, load) for load in only]).select(*schema.names)
+    if only is not None or not folders.exists(spark, path):
         return no_rows(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*[load_folder(path, load) for load in ids]).select(*schema.names)
+    # With the table as its one root, Spark lists the loads in parallel and prunes them by name.
+    unfinished = sorted(_unfinished_loads(spark, path))
+    rows = spark.read.schema(record(schema, load=TEXT)).parquet(path)
+    return rows.where(~F.col("load").isin(unfinished)).select(*schema.names)

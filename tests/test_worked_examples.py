@@ -319,3 +319,166 @@ def test_the_latest_update_with_a_key_decides_it(run):
     columns = "channel phone street address_text consent update_count"
     found = run("stream_customer_profiles", columns, bus_events=events)
     assert found == [("app", None, None, "1 Invented Lane", False, 3)]
+
+
+def test_a_bar_opens_with_the_nameless_trade_and_ends_before_the_hour(run):
+    trades = [
+        lake_trade(trade_id="a", price=1, quantity=1),
+        lake_trade(trade_id=None, price=9, quantity=1),
+        lake_trade(trade_id="a", price=3, quantity=2),
+        lake_trade(price=7, quantity=1, timestamp=at(3600).isoformat()),
+        lake_trade(price=0),
+    ]
+    found = run("intraday_price_bars", "bar_start open_price close_price vwap", raw_trades=trades)
+    assert found == [(plain(NOON), 9, 3, 4.0), (plain(at(3600)), 7, 7, 7.0)]
+
+
+def test_a_null_industry_is_not_taken_for_a_subtotal(run):
+    trades = [lake_trade(), lake_trade(instrument="ELM"), lake_trade(trader_id=None, quantity=None)]
+    tables = {
+        "raw_trades": trades, "instruments": [instrument(), instrument("ELM", industry="Pulp")]
+    }
+    columns = "rollup_level industry trade_count total_volume active_traders"
+    assert run("sector_rollup", columns, **tables) == [
+        ("CURRENCY", None, 3, 80, 1),
+        ("INDUSTRY", None, 2, 40, 1),
+        ("INDUSTRY", "Pulp", 1, 40, 1),
+        ("SECTOR", None, 3, 80, 1),
+    ]
+
+
+def test_a_short_position_can_be_the_peak(run):
+    trades = [lake_trade(direction="SELL")] * 2 + [
+        lake_trade(trade_id=None), lake_trade(quantity=0)
+    ]
+    trades.append(lake_trade(timestamp=at(days=1).isoformat()))
+    columns = "bought sold net_position peak_position"
+    assert run("trader_net_positions", columns, raw_trades=trades) == [
+        (0, 40, -40, 40), (40, 0, 0, 40)
+    ]
+
+
+def test_a_gap_gets_a_suggestion_only_for_spaces_and_small_letters(run):
+    trades = [lake_trade(instrument=code) for code in (" oak ", " oak ", "\tOAK", "", None, "OAK")]
+    tables = {"raw_trades": trades, "instruments": [instrument()], "traders": TRADERS}
+    found = run("reference_gaps", "missing_code trade_count suggestion", **tables)
+    assert found == [("", 1, None), ("\tOAK", 1, None), (" oak ", 2, "OAK")]
+
+
+def test_exactly_thirty_seconds_miss_the_goal(run):
+    trades = [lake_trade(landed_at=at(seconds), exchange=None) for seconds in (-1, 0, 30, 86_400)]
+    columns = "exchange early_count missed_goal_count over_day_count p50_micros p95_micros"
+    found = run("landing_delay_report", columns, raw_trades=2 * trades)
+    assert found == [(None, 2, 4, 2, 0, 86_400_000_000)]
+
+
+def test_the_earlier_of_two_equal_seconds_is_the_peak(run):
+    events = [envelope(f"e{time}", "é", published_at=at(time)) for time in (0, 0.999999, 1, 1.5)]
+    events += [events[3], envelope("null", None, published_at=at(9))]
+    columns = "event_count redeliveries payload_bytes peak_per_second peak_at"
+    assert run("bus_throughput", columns, bus_events=events) == [(5, 1, 8, 2, plain(NOON))]
+
+
+def test_a_power_of_ten_begins_its_magnitude(run):
+    trades = [lake_trade(price=price) for price in (1000, 1000, 999.9999, 0.001, 0, None)]
+    found = run("value_distributions", "measure value_kind magnitude row_count", raw_trades=trades)
+    assert [row[1:] for row in found if row[0] == "price"] == [
+        ("MISSING", None, 1),
+        ("POSITIVE", -3, 1),
+        ("POSITIVE", 2, 1),
+        ("POSITIVE", 3, 2),
+        ("ZERO", None, 1),
+    ]
+
+
+def test_the_lake_is_held_against_the_greatest_of_simultaneous_events(run):
+    prices = {"a": ("T1", 1), "b": ("T1", 12.49995), "c": ("T2", "5"), "d": ("T3", 1)}
+    events = [
+        envelope(key, trade_text(trade_id=of, price=price)) for key, (of, price) in prices.items()
+    ]
+    trades = [lake_trade(trade_id="T1"), *[lake_trade(trade_id="T2", price=None)] * 2]
+    found = run("reconcile_bus_with_lake", "event_id status", bus_events=events, raw_trades=trades)
+    assert found == [("b", "MATCHED"), ("c", "DUPLICATED"), ("d", "MISSING")]
+
+
+def test_an_execution_comes_before_a_simultaneous_enrichment(run):
+    enriched = {"detail_type": "TradeEnriched"}
+    events = [envelope("early", published_at=at(-1), **enriched), envelope("a", **enriched)]
+    events += [envelope("z"), envelope("z"), envelope("null", None)]
+    assert run("trade_audit_trail", "step_no event_id gap_micros finding", bus_events=events) == [
+        (1, "early", None, "NO_PRIOR_EXECUTION"),
+        (2, "z", 1_000_000, "OK"),
+        (3, "a", 0, "REPEATED"),
+    ]
+
+
+def test_a_report_downloaded_as_its_last_trade_lands_is_current(run):
+    def downloaded(bank, seconds):
+        detail = json.dumps({"bank": bank, "report_date": f"{DAY}"})
+        return envelope(bank, detail, detail_type="ReportDownloaded", published_at=at(seconds))
+
+    found = run(
+        "report_status_tracker",
+        "bank download_count status",
+        raw_trades=[lake_trade(trader_id=name) for name in "ABCD"],
+        traders=[{"trader_id": name, "bank": name if name < "D" else None} for name in "ABCD"],
+        bus_events=[downloaded("A", 0), downloaded("A", 0), downloaded("B", -1e-6)],
+    )
+    assert found == [("A", 1, "CURRENT"), ("B", 1, "STALE"), ("C", 0, "PENDING")]
+
+
+def test_an_added_key_breaks_nothing_but_a_null_does(run):
+    details = ['{"a": 1}', '{"a": 2}', '{"b": 1, "a": 1}', '{"a": null}', None]
+    events = [envelope(f"e{n}", detail) for n, detail in enumerate(details)]
+    assert run("schema_versions", "version shape breaking", bus_events=events) == [
+        (1, "a:null", True),
+        (2, "a:number", False),
+        (3, "a:number,b:number", False),
+    ]
+
+
+def test_of_files_that_land_together_the_later_name_repeats(run):
+    files = {"a": ["{}", " \t", "null", " {}"], "b": ["{}", "{}"]}
+    lines = [
+        {"file_name": name, "line_no": number, "landed_at": NOON, "line_text": text}
+        for name, texts in files.items()
+        for number, text in enumerate(texts, start=1)
+    ]
+    columns = "file_name blank_count trade_count first_malformed_line repeated_count"
+    assert run("raw_file_audit", columns, trade_lines=lines) == [
+        ("a", 1, 2, 3, 0), ("b", 0, 2, None, 2)
+    ]
+
+
+def test_exactly_five_percent_from_the_lower_median_is_no_outlier(run):
+    trades = [lake_trade(price=price) for price in (95, 100, 100, 101, 105, 105.0001, None)]
+    found = run(
+        "price_deviation_outliers", "median_price day_trades price_ratio", raw_trades=trades
+    )
+    assert found == [(100, 6, pytest.approx(1.050001))]
+
+
+def test_exactly_three_deviations_are_no_anomaly(run):
+    def days(code, last):
+        quantities = enumerate([9, 11] * 5 + [10, last, None])
+        return [
+            lake_trade(instrument=code, quantity=quantity, timestamp=at(days=day).isoformat())
+            for day, quantity in quantities
+        ]
+
+    trades = days("AT", 13) + days("ABOVE", 13.5)
+    found = run("volume_anomalies", "instrument baseline_days z_score", raw_trades=trades)
+    assert found == [("ABOVE", 11, pytest.approx(3.5))]
+
+
+def test_the_scorecard_fails_nulls_and_every_row_of_a_repeated_id(run):
+    trades = [lake_trade(quantity=1), lake_trade(price=1_000_000)]
+    trades += [lake_trade(trade_id="", quantity=None)] * 2
+    assert dict(run("quality_scorecard", "rule_name failed", raw_trades=trades)) == {
+        "required_fields": 2,
+        "price_range": 1,
+        "quantity_minimum": 2,
+        "direction_value": 0,
+        "timestamp_readable": 0,
+        "duplicate_id": 2,
+    }
