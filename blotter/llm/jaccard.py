@@ -123,19 +123,20 @@ def _buckets(nodes: DataFrame, segments: DataFrame, rule: Similarity) -> DataFra
 
 
 def _candidates(members: DataFrame, probes: DataFrame, rule: Similarity) -> DataFrame:
-    """Pairs ``a, b`` of a probe and a member of its bucket that are not connected but could link."""
+    """The pairs of a member ``a`` and an unconnected probe ``b`` of its bucket that could link.
+
+    Only a probe can be in very many pairs. It is joined last, when the rows already carry the
+    member's shingles, so that adaptive execution sees their true weight and splits them.
+    """
     others = probes.select("bucket", F.struct("node", "component", "size", "room").alias("probe"))
-    probe = F.col("probe")
+    probe, ends = F.col("probe"), F.col("ends")
     return (
         lookup(members, others, ["bucket"], "inner")
         .where(F.col("component") != probe.component)
         .where(rule.suffices(F.least("room", probe.room), F.col("size"), probe["size"]))
-        .select(
-            F.least("node", probe.node).alias("a"),
-            F.greatest("node", probe.node).alias("b"),
-            (F.col("size") + probe["size"]).alias("sizes"),
-        )
-        .distinct()
+        .groupBy(F.sort_array(F.array("node", probe.node)).alias("ends"))
+        .agg(F.min("node").alias("a"), F.min(F.col("size") + probe["size"]).alias("sizes"))
+        .select("a", F.array_remove(ends, F.col("a"))[0].alias("b"), "sizes")
     )
 
 

@@ -27,6 +27,14 @@ def prose(seed: int, count: int = 80) -> str:
     return " ".join(word + "." * (place % 11 == 10) for place, word in enumerate(words))
 
 
+def rude(seed: int, ending: str = "") -> str:
+    """Such words and three insults, which are made up for the tests too."""
+    words, draw = random_words(seed, 60), random.Random(seed)
+    for place in draw.sample(range(60), 3):
+        words[place] = draw.choice(["grumbl", "snarkt", "blorx"]) + ending
+    return " ".join(words)
+
+
 LONG_TEXT = prose(900, 40_000)
 
 ODD_ROWS = [

@@ -1,7 +1,5 @@
 """The toxicity classifier and the weakly supervised quality classifier."""
 
-import random
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,15 +8,7 @@ from blotter.llm import toxicity, weak_labels
 from blotter.llm.linear import training_examples
 from blotter.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel
 from blotter.llm.words import split_words
-from tests.llm.corpora import ODD_ROWS, bag, prose, random_words, table
-
-
-def rude(seed, ending=""):
-    # The insults are made up for the test.
-    words, draw = random_words(seed, 60), random.Random(seed)
-    for place in draw.sample(range(60), 3):
-        words[place] = draw.choice(["grumbl", "snarkt", "blorx"]) + ending
-    return " ".join(words)
+from tests.llm.corpora import ODD_ROWS, bag, prose, random_words, rude, table
 
 
 def labels_table(spark, rows):

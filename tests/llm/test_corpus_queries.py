@@ -9,8 +9,7 @@ from blotter.llm import bpe, queries
 from blotter.llm.documents import load
 from blotter.queries.catalog import equivalent_sql
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, bag, prose, table
-from tests.llm.test_classifiers import rude
+from tests.llm.corpora import ODD_ROWS, bag, prose, rude, table
 
 
 @pytest.mark.parametrize("query", [queries.repeated_passages, queries.jaccard_groups])
