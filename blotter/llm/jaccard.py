@@ -9,6 +9,7 @@ Filters that lose no link decide which pairs are counted at all:
 - equal texts are one node;
 - a text has no partner if too many of its shingles occur nowhere else;
 - linked texts share one of the rarest shingles of each, early enough to leave room for the overlap;
+- texts differ in at least one shingle for each thin fragment whose sizes differ in parity;
 - texts that are already connected need no further link.
 
 By the last rule a large group of near copies is joined through a few hubs, not by all its pairs.
@@ -23,15 +24,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_starts, sliced
+from blotter.functions.columns import all_of
+from blotter.llm.arrays import as_lists, bounds_of, ranges, sliced
 from blotter.llm.documents import IDENTITY, digest, doc_id, texts_of
-from blotter.llm.shingles import shingle_sets
+from blotter.llm.shingles import segment_of, shingle_sets
 from blotter.operators.graph import connected_components
 from blotter.operators.keyed import lookup
 from blotter.scratch import keeping_only_result, materialize
 
 # So many members of a bucket are compared with the rest at first; four times as many each time.
 _FIRST_PROBES = 64
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,10 @@ class Similarity:
         """Whether the overlap would do for any partner of a set of this size."""
         return self.suffices(overlap, size, overlap)
 
+    def largest_partner(self, overlap: Column, size: Column) -> Column:
+        """The greatest size of a set for which the overlap would do."""
+        return F.floor(100 * overlap / self.percent) + overlap - size
+
 
 def _list_heads(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A set's head is its first shingles, a third more than a partner may lack."""
@@ -88,15 +95,28 @@ def _screen(texts: DataFrame, rule: Similarity) -> DataFrame:
     return lookup(heads.drop("head"), marks, IDENTITY)
 
 
-def _cut_segments(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_sets(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's ``segments``, one for every fragment, and the ``parity`` of much thinner ones."""
     for batch in sliced(batches):
         shingles, bounds = shingle_sets(batch["text"], rule.words)
-        text = owners_of(bounds)
-        fragment = ((shingles >> 32) * rule.fragments >> 32).astype(np.int32)
-        firsts = np.flatnonzero(run_starts(text, fragment))
-        segments = as_lists(shingles.view(np.int64), np.append(firsts, len(shingles)))
-        node = batch["node"].take(text[firsts])
-        yield pa.record_batch({"node": node, "fragment": fragment[firsts], "shingles": segments})
+        rows, parity = np.arange(len(batch) + 1), np.zeros(len(batch) * _PARITY_WORDS, np.int64)
+        numbers = segment_of(shingles, bounds, rule.fragments)
+        edges = numbers.searchsorted(np.arange(len(batch) * rule.fragments + 1))
+        segments = as_lists(shingles.view(np.int64), edges)
+        bit = segment_of(shingles, bounds, 64 * _PARITY_WORDS)
+        np.bitwise_xor.at(parity, bit >> 6, 1 << (bit & 63))
+        yield pa.record_batch(
+            {
+                "node": batch["node"],
+                "segments": as_lists(segments, rows * rule.fragments),
+                "parity": as_lists(parity, rows * _PARITY_WORDS),
+            }
+        )
+
+
+def _segments(sets: DataFrame) -> DataFrame:
+    cut = sets.select("node", F.posexplode("segments").alias("fragment", "shingles"))
+    return cut.where(F.size("shingles") > 0)
 
 
 @keeping_only_result
@@ -128,14 +148,18 @@ def _candidates(members: DataFrame, probes: DataFrame, rule: Similarity) -> Data
     Only a probe can be in very many pairs. It is joined last, when the rows already carry the
     member's shingles, so that adaptive execution sees their true weight and splits them.
     """
-    others = probes.select("bucket", F.struct("node", "component", "size", "room").alias("probe"))
-    probe, ends = F.col("probe"), F.col("ends")
+    others = probes.select("bucket", F.struct("*").alias("probe"))
+    probe, ends, size = F.col("probe"), F.col("ends"), F.col("size")
+    bounds = [F.least("room", probe.room)]
+    if "parity" in probes.columns:
+        differing = (F.col("parity")[n].bitwiseXOR(probe.parity[n]) for n in range(_PARITY_WORDS))
+        bounds.append((size + probe["size"] - sum(map(F.bit_count, differing))) / 2)
     return (
         lookup(members, others, ["bucket"], "inner")
         .where(F.col("component") != probe.component)
-        .where(rule.suffices(F.least("room", probe.room), F.col("size"), probe["size"]))
+        .where(all_of(rule.suffices(bound, size, probe["size"]) for bound in bounds))
         .groupBy(F.sort_array(F.array("node", probe.node)).alias("ends"))
-        .agg(F.min("node").alias("a"), F.min(F.col("size") + probe["size"]).alias("sizes"))
+        .agg(F.min("node").alias("a"), F.min(size + probe["size"]).alias("sizes"))
         .select("a", F.array_remove(ends, F.col("a"))[0].alias("b"), "sizes")
     )
 
@@ -156,25 +180,30 @@ def _hubs(members: DataFrame) -> DataFrame:
     return members.groupBy("bucket").agg(hub.alias("hub")).select("bucket", "hub.*")
 
 
-def _with_probes(members: DataFrame, quota: int) -> DataFrame:
+def _with_probes(members: DataFrame, quota: int, rule: Similarity) -> DataFrame:
     """The members of buckets that span several components, with about ``quota`` marked ``probes``.
 
     Every pair that is still open has a member outside its bucket's largest component, so the
-    members of that component need never probe.
+    members of that component need never probe. Those whose size fits no other are left out.
     """
+    size, reach = F.col("size"), rule.largest_partner(F.col("room"), F.col("size"))
     split = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min(size).alias("size"), F.max(reach).alias("reach"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "component")).component.alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.min(size).alias("least_size"),
+            F.max("reach").alias("most_reach"),
         )
         .where(F.col("outsiders") > 0)
     )
+    fits = (reach >= F.col("least_size")) & (size <= F.col("most_reach"))
     drawn = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("outsiders")) < quota
     probes = drawn & (F.col("component") != F.col("largest"))
-    return lookup(members, split, ["bucket"], "inner").select(*members.columns, probes.alias("probes"))
+    still_open = lookup(members, split, ["bucket"], "inner").where(fits)
+    return still_open.select(*members.columns, probes.alias("probes"))
 
 
 def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -187,26 +216,28 @@ def _connect(texts: DataFrame, screened: DataFrame, rule: Similarity) -> DataFra
     """``digest, component`` of the texts that may link."""
     firsts = screened.where("may_link").select(*IDENTITY, "size").distinct()
     nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
-    segments = materialize(
+    schema = "node long, segments array<array<long>>, parity array<long>"
+    sets = materialize(
         lookup(texts, nodes, IDENTITY, "inner")
         .select("node", "text")
         .distinct()
-        .mapInArrow(partial(_cut_segments, rule), "node long, fragment int, shingles array<long>")
+        .mapInArrow(partial(_cut_sets, rule), schema)
     )
 
     def links_between(members: DataFrame, probes: DataFrame) -> DataFrame:
-        counted = overlaps(materialize(_candidates(members, probes, rule)), segments)
+        counted = overlaps(materialize(_candidates(members, probes, rule)), _segments(sets))
         linked = rule.suffices(F.col("overlap"), F.col("sizes"), F.lit(0))
         return materialize(counted.where(linked).select("a", "b"))
 
-    members = _buckets(nodes, segments, rule).withColumn("component", F.col("node"))
+    members = _buckets(nodes, _segments(sets), rule).withColumn("component", F.col("node"))
     links = links_between(members, _hubs(members))
     components, quota = connected_components(links), _FIRST_PROBES
     while True:
-        members = materialize(_with_probes(_in_components(members, components), quota))
+        members = materialize(_with_probes(_in_components(members, components), quota, rule))
         if members.isEmpty():
             return _in_components(nodes, components).select("digest", "component")
-        more = links_between(members, members.where("probes"))
+        detailed = members.join(sets.select("node", "parity"), "node")
+        more = links_between(detailed, detailed.where("probes"))
         if not more.isEmpty():
             links = links.unionByName(more)
             components = connected_components(links)

@@ -27,3 +27,8 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         shingles[start:end].sort()
     distinct = run_starts(shingles, owners_of(bounds))
     return shingles[distinct], bounds_of(distinct)[bounds]
+
+
+def segment_of(shingles: np.ndarray, bounds: np.ndarray, fragments: int) -> np.ndarray:
+    """Each shingle's segment, numbered through all sets, if their order has equal ``fragments``."""
+    return owners_of(bounds) * fragments + ((shingles >> 32) * fragments >> 32).view(np.int64)

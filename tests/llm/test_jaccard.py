@@ -44,20 +44,34 @@ def test_families_around_the_threshold_equal_brute_force(spark, rule):
     assert bag(near_duplicate_groups(table(spark, rows), rule), *COLUMNS) == bag(expected)
 
 
-def test_large_groups_and_shared_templates_need_few_comparisons(spark, monkeypatch):
-    compared, count_overlaps = [], jaccard.overlaps
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose overlap is counted, pass by pass."""
+    counts, count_overlaps = [], jaccard.overlaps
 
     def counting(pairs, segments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return count_overlaps(pairs, segments)
 
     monkeypatch.setattr(jaccard, "overlaps", counting)
+    return counts
+
+
+def test_large_groups_need_few_comparisons_whether_they_link_or_not(spark, compared):
+    def with_three_edits(key):
+        words = random_words(4, 120)
+        for place in random.Random(key).sample(range(5, 115, 5), 3):
+            words[place] = f"edit{key}"
+        return " ".join(words)
+
     near = [(key, f"{prose(1, 150)} ending{key}") for key in range(1500)]
     templated = [(key, f"{prose(2, 170)} {prose(key, 30)}") for key in range(1500, 3000)]
     copies = [(key, prose(3)) for key in range(3000, 4500)]
-    groups = bag(near_duplicate_groups(table(spark, near + templated + copies)), "group_size")
-    assert groups == {(1500,): 3000, (1,): 1500}
-    assert sum(compared) < 1500
+    almost = [(key, f"{prose(5, 30)} {with_three_edits(key)}") for key in range(4500, 4800)]
+    groups = near_duplicate_groups(table(spark, near + templated + copies + almost))
+    assert bag(groups.where("doc_id < 4500"), "group_size") == {(1500,): 3000, (1,): 1500}
+    assert bag(groups.where("doc_id >= 4500"), *COLUMNS) == bag(brute_force.jaccard_groups(almost))
+    assert sum(compared) < 10_000 and sum(compared[1:]) < 1000
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
