@@ -7,7 +7,7 @@ is counted in each fragment separately, and the partial counts are summed for th
 Filters that lose no link decide which pairs are counted at all:
 
 - equal texts are one node;
-- a text has no partner if too many of its shingles occur nowhere else;
+- a text has no partner if too few of its first shingles are among the first of any other;
 - linked texts share one of the rarest shingles of each, early enough to leave room for the overlap;
 - texts differ in at least one shingle for each thin fragment whose sizes differ in parity;
 - texts that are already connected need no further link.
@@ -35,6 +35,8 @@ from blotter.scratch import keeping_only_result, materialize
 # So many members of a bucket are compared with the rest at first; four times as many each time.
 _FIRST_PROBES = 64
 _PARITY_WORDS = 32
+# A head has one shingle to spare for so many of the set, and one more.
+_SURPLUS = 14
 
 
 @dataclass(frozen=True)
@@ -63,20 +65,24 @@ class Similarity:
 
 
 def _list_heads(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A set's head is its first shingles, a third more than a partner may lack."""
+    """A set's head is its first shingles: as many as a partner may lack, and a surplus.
+
+    Up to where the earlier of two linked sets' heads ends, both heads have all that the sets share.
+    That is no less than the surplus of the smaller set.
+    """
     for batch in sliced(batches):
         shingles, bounds = shingle_sets(batch["text"], rule.words)
         sizes = np.diff(bounds)
-        lengths = np.minimum(sizes * (100 - rule.percent) // 75 + 2, sizes)
+        lengths = np.minimum(sizes * (100 - rule.percent) // 100 + sizes // _SURPLUS + 1, sizes)
         heads = as_lists(shingles[ranges(bounds[:-1], lengths)].view(np.int64), bounds_of(lengths))
         origin = {name: batch[name] for name in IDENTITY}
-        yield pa.record_batch({**origin, "size": sizes, "head": heads})
+        yield pa.record_batch({**origin, "size": sizes, "head_size": lengths, "head": heads})
 
 
 @keeping_only_result
 def _screen(texts: DataFrame, rule: Similarity) -> DataFrame:
     """``doc_id, digest, size`` of every row, and ``may_link`` on the first row of a text."""
-    schema = "doc_id long, digest binary, size long, head array<long>"
+    schema = "doc_id long, digest binary, size long, head_size long, head array<long>"
     heads = materialize(texts.mapInArrow(partial(_list_heads, rule), schema))
     keyed = heads.withColumn("holder", F.xxhash64("digest"))
     unshared = (
@@ -87,12 +93,13 @@ def _screen(texts: DataFrame, rule: Similarity) -> DataFrame:
         .groupBy("holder")
         .agg(F.count("*").alias("unshared"))
     )
-    size = F.col("size")
-    possible = (size > 0) & rule.is_reachable(size - F.zeroifnull("unshared"), size)
-    distinct = keyed.groupBy("holder", "digest", "size").agg(F.min("doc_id").alias("doc_id"))
+    smallest_partner = F.ceil(F.col("size") * rule.percent / 100)
+    possible = F.col("head_size") - F.zeroifnull("unshared") > F.floor(smallest_partner / _SURPLUS)
+    copies = keyed.groupBy("holder", "digest", "size", "head_size")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"))
     firsts = lookup(distinct, unshared, ["holder"]).where(possible)
     marks = firsts.select(*IDENTITY, F.lit(True).alias("may_link"))
-    return lookup(heads.drop("head"), marks, IDENTITY)
+    return lookup(heads.drop("head", "head_size"), marks, IDENTITY)
 
 
 def _cut_sets(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Grouping near duplicates."""
 
+import math
 import random
 
 import pytest
@@ -30,6 +31,17 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     assert joined == {2: 1, 3: 1, 7: 6, 9005: 12, None: 13}
 
 
+def test_small_sets_link_with_their_smallest_subsets(spark):
+    rows = []
+    for key in range(0, 4000, 2):
+        size, first = 1 + key // 2 % 50, 100 * key
+        subset = math.ceil(size * 4 / 5)
+        rows += [
+            (key + n, numbered(first, first + 4 + own)) for n, own in enumerate([size, subset])
+        ]
+    assert bag(near_duplicate_groups(table(spark, rows)), "group_size") == {(2,): 4000}
+
+
 @pytest.mark.parametrize("rule", [Similarity(), Similarity(words=2, percent=60, fragments=3)])
 def test_families_around_the_threshold_equal_brute_force(spark, rule):
     draw, texts = random.Random(3), [random_words(seed, 40 + 9 * seed) for seed in range(8)]
