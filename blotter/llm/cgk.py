@@ -18,19 +18,27 @@ PHASES = 4
 # The symbol that separates sequences. A walk leaves it in phase 0, so it forgets what came before.
 BOUNDARY = 0
 
-# A symbol's coins are the bits of a number from 1 to 15: a set bit moves on in that phase. A move
-# maps the phase of arrival to that of departure, with two bits for each.
-_STAYS = np.array(
-    [
-        [next(n for n in range(1, 5) if coins >> (phase + n - 1) % 4 & 1) for phase in range(4)]
-        for coins in range(1, 16)
-    ],
-    np.uint8,
-)
-_MOVES = ((_STAYS + np.arange(4)) % 4 << 2 * np.arange(4)).sum(axis=1).astype(np.uint8)
-_DEPARTURES = np.arange(256)[:, None] >> 2 * np.arange(4) & 3
-_IN_SUCCESSION = (_DEPARTURES[:, _DEPARTURES] << 2 * np.arange(4)).sum(axis=2).astype(np.uint8)
-_LEAVES_IN_PHASE_0 = 0b1000 - 1
+
+def _stay(coins: int, phase: int) -> int:
+    """The steps spent on a symbol. Bit ``p`` of ``coins + 1`` says to move on in phase ``p``."""
+    return next(step + 1 for step in range(PHASES) if (coins + 1) >> (phase + step) % PHASES & 1)
+
+
+def _leaving_in(phase: int) -> int:
+    """The coins with which every walk reaches the next symbol in this phase."""
+    return (1 << (phase - 1) % PHASES) - 1
+
+
+def _as_moves(departures: np.ndarray) -> np.ndarray:
+    """A move is one byte that holds, for each phase of arrival, two bits for that of departure."""
+    return (departures << 2 * np.arange(PHASES)).sum(axis=-1).astype(np.uint8)
+
+
+_STAYS = np.array([[_stay(c, p) for p in range(PHASES)] for c in range(2**PHASES - 1)], np.uint8)
+_MOVES = _as_moves((_STAYS + np.arange(PHASES)) % PHASES)
+_DEPARTURES = np.arange(256)[:, None] >> 2 * np.arange(PHASES) & 3
+# By the second of two moves and then the first, the one move that does the same.
+_IN_SUCCESSION = _as_moves(_DEPARTURES[:, _DEPARTURES]).ravel()
 
 
 def _arrival_phases(moves: np.ndarray) -> np.ndarray:
@@ -55,7 +63,7 @@ class Walk:
     def draw(cls, random: np.random.Generator, alphabet: int, span: int, bits: int) -> "Walk":
         """A walk with two samples of ``bits`` coordinates each, spread over ``span`` steps."""
         coins = random.integers(len(_STAYS), size=alphabet, dtype=np.uint8)
-        coins[BOUNDARY] = _LEAVES_IN_PHASE_0
+        coins[BOUNDARY] = _leaving_in(0)
         even = np.linspace(0, span - 1, min(bits, span))
         shaken = even + np.pad(random.uniform(-1, 1, (2, len(even[1:-1]))), ((0, 0), (1, 1)))
         return cls(coins, [np.unique(sample.round().astype(int)) for sample in shaken])
@@ -64,7 +72,7 @@ class Walk:
         """How often each symbol is output, if every sequence is entered in ``phase``."""
         coins = self.coins.take(symbols)
         if phase:
-            coins[symbols == BOUNDARY] = (1 << phase - 1) - 1
+            coins[symbols == BOUNDARY] = _leaving_in(phase)
         return _STAYS.take(coins << 2 | _arrival_phases(_MOVES.take(coins)))
 
 

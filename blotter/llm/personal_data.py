@@ -187,8 +187,8 @@ def discover_identifiers(
 ) -> DataFrame:
     """``value, confidence, pattern`` of the tokens that count as personal data beyond the rules.
 
-    ``seeds`` may list further known identifiers in a column ``value``. An edge of the graph counts
-    once however many documents repeat it, so copies do not make a pattern look reliable.
+    ``seeds`` may list, as ``value``, candidate tokens that are known to be personal. An edge of the
+    graph counts once however many documents repeat it, so copies make no pattern look reliable.
     """
     mentions = scanned.select(F.inline("mentions"))
     seen = mentions.select("value", "kind", F.explode_outer("patterns").alias("pattern"))
