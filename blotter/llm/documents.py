@@ -11,6 +11,7 @@ from blotter.sources.tables import table_path
 IDENTITY = ["doc_id", "digest"]
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BITMAP_WORDS = 1 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +51,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return in_small_batches(docs).select(doc_id(), whole_text())
 
 
+def perhaps_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows with a key in ``wanted`` and some others, so that a join has less to shuffle.
+
+    The keys are hashed into a bitmap of a fixed size, which is broadcast. The more of them there
+    are, the more others get through.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(64 * _BITMAP_WORDS))
+    word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def beside(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each document, packed into the struct ``row``, with the one finding of its ``IDENTITY``."""
     packed = docs.select(doc_id(), digest(), F.struct("*").alias("row"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import all_of
 from blotter.llm.arrays import as_lists, bounds_of, ranges, sliced
-from blotter.llm.documents import IDENTITY, digest, doc_id, texts_of
+from blotter.llm.documents import IDENTITY, digest, doc_id, perhaps_among, texts_of
 from blotter.llm.shingles import segment_of, shingle_sets
 from blotter.operators.graph import connected_components
 from blotter.operators.keyed import lookup
@@ -225,14 +225,16 @@ def _connect(texts: DataFrame, screened: DataFrame, rule: Similarity) -> DataFra
     nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
     schema = "node long, segments array<array<long>>, parity array<long>"
     sets = materialize(
-        lookup(texts, nodes, IDENTITY, "inner")
+        lookup(perhaps_among(texts, nodes, "doc_id"), nodes, IDENTITY, "inner")
         .select("node", "text")
         .distinct()
         .mapInArrow(partial(_cut_sets, rule), schema)
     )
 
     def links_between(members: DataFrame, probes: DataFrame) -> DataFrame:
-        counted = overlaps(materialize(_candidates(members, probes, rule)), _segments(sets))
+        pairs = materialize(_candidates(members, probes, rule))
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        counted = overlaps(pairs, _segments(perhaps_among(sets, paired, "node")))
         linked = rule.suffices(F.col("overlap"), F.col("sizes"), F.lit(0))
         return materialize(counted.where(linked).select("a", "b"))
 
