@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.concurrency import side_by_side
 from blotter.operators import summaries
 from blotter.operators.keyed import lookup
 from blotter.operators.trades import (
@@ -89,10 +90,13 @@ def run_daily_batch(spark: SparkSession, source: str, target: str, database: str
     instrument summary, which is registered as ``trade_aggregations``.
     """
     tallies, rejects = tally_lines(read_raw_trades(spark, source))
-    write_table(rejects, f"{target}/rejects/trade-lines")
-    write_summary(summaries.activity_of(tallies), target, TRADER_METRICS)
     summary = summaries.stamp_processing_time(summaries.instrument_summary_of(tallies))
-    write_summary(summary, target, INSTRUMENT_SUMMARY)
+    side_by_side(
+        spark,
+        lambda: write_summary(summary, target, INSTRUMENT_SUMMARY),
+        lambda: write_summary(summaries.activity_of(tallies), target, TRADER_METRICS),
+        lambda: write_table(rejects, f"{target}/rejects/trade-lines"),
+    )
     return register_summary(spark, target, summary.schema, database)
 
 

@@ -1,11 +1,13 @@
 """Jobs that validate, route and enrich published events."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import folders, policy
+from blotter.concurrency import side_by_side
 from blotter.functions.columns import compute_once, first_label
 from blotter.functions.payload import Payload, with_payload
 from blotter.functions.times import iso_text, read_instant, utc_date
@@ -130,6 +132,7 @@ def read_landed_trades(spark: SparkSession, target: str) -> DataFrame:
     return read_loads(spark, _landed_trades_path(target), _LANDED_TRADE)
 
 
+@scratch_scope()
 def process_events(envelopes: DataFrame, instruments: DataFrame, target: str, load: LoadId) -> None:
     """Validate, route, enrich and land one load of events.
 
@@ -153,18 +156,21 @@ def process_events(envelopes: DataFrame, instruments: DataFrame, target: str, lo
             *Payload().decode(TRADE),
         )
     )
-    with scratch_scope():
-        addressed = materialize(decoded)
-        reached = addressed.agg(F.flatten(F.collect_set("targets"))).first()[0]
-        for name, (folder, columns) in _SIDE_OUTPUTS.items():
-            if name in reached or not folders.exists(envelopes.sparkSession, f"{target}/{folder}"):
-                append_once(
-                    addressed.where(goes_to(name)).select(*columns), f"{target}/{folder}", load
-                )
+    spark, addressed = envelopes.sparkSession, materialize(decoded)
+
+    def land() -> None:
         trades = with_trade_date(addressed.where(F.col("route").isNotNull()))
         enriched = enrich_trades(trades, instruments).select(*_LANDED_TRADE.names)
         append_once(enriched, _landed_trades_path(target), load, ["trade_date"])
 
+    def set_aside(name: str) -> None:
+        folder, columns = _SIDE_OUTPUTS[name]
+        rows, path = addressed.where(goes_to(name)).select(*columns), f"{target}/{folder}"
+        if not (folders.exists(spark, path) and rows.isEmpty()):
+            append_once(rows, path, load)
+
+    side_by_side(spark, land, *(partial(set_aside, name) for name in _SIDE_OUTPUTS))
+
 
 @scratch_scope()
 def submissions_to_summary(

@@ -7,11 +7,13 @@ attempt left undone and keeps its event ids; a run under a new id publishes agai
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.concurrency import side_by_side
 from blotter.operators import publishing
 from blotter.operators.enrichment import enrich_trades, read_queue_batches
 from blotter.policy import CREDIT_SOURCE, DEFAULT_BUS, TRADING_SOURCE
@@ -63,13 +65,22 @@ def publish_events(
                 raise RejectedRecordsError(dict(counts))
 
     run_id = run_id or new_run_id()
-    stored = {}
-    for name, rows in receipts.items():
+    spark = next(iter(receipts.values())).sparkSession
+
+    def store(name: str) -> DataFrame:
         path = f"{target}/receipts/{name}"
-        append_once(rows, path, run_id)
-        stored[name] = read_loads(rows.sparkSession, path, rows.schema, only=[run_id])
+        append_once(receipts[name], path, run_id)
+        return read_loads(spark, path, receipts[name].schema, only=[run_id])
+
+    def keep_rejects(name: str) -> None:
         append_once(publishing.rejected_records(stored[name]), f"{target}/rejects/{name}", run_id)
-    append_events(published_envelopes(stored), event_log_path(target), "-".join([run_id, *stored]))
+
+    def log() -> None:
+        load = "-".join([run_id, *stored])
+        append_events(published_envelopes(stored), event_log_path(target), load)
+
+    stored = dict(zip(receipts, side_by_side(spark, *(partial(store, name) for name in receipts))))
+    side_by_side(spark, log, *(partial(keep_rejects, name) for name in receipts))
     return stored
 
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.concurrency import side_by_side
 from blotter.functions.columns import first_label
 from blotter.functions.money import plausible_price
 from blotter.operators.quality import RELEASED, quality_gate
@@ -29,11 +30,14 @@ def write_regulatory_reports(
     The reports of a bank whose name is too long for a folder go to ``rejects/unfiled-reports``.
     """
     undated = with_trade_date(trades).where(F.col("trade_date").isNull()).drop("trade_date")
-    write_table(undated, f"{target}/rejects/undated-trades")
     report, partitions = materialize(regulatory_report(trades, traders)), ["bank", "trade_date"]
-    write_table(report.where(~fits_a_folder("bank")), f"{target}/rejects/unfiled-reports")
-    path = summary_path(target, "regulatory-reports")
-    write_reports(report.where(fits_a_folder("bank")), path, partitions)
+    path, fits = summary_path(target, "regulatory-reports"), fits_a_folder("bank")
+    side_by_side(
+        trades.sparkSession,
+        lambda: write_reports(report.where(fits), path, partitions),
+        lambda: write_table(report.where(~fits), f"{target}/rejects/unfiled-reports"),
+        lambda: write_table(undated, f"{target}/rejects/undated-trades"),
+    )
     return register_table(
         trades.sparkSession, path, report.schema, partitions, database, "regulatory_reports"
     )

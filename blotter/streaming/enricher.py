@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
+from blotter.concurrency import side_by_side
 from blotter.operators.publishing import accepted_envelopes, rejected_records
 from blotter.plans.instruments import read_instruments
 from blotter.plans.publishing import queue_receipts
@@ -70,9 +71,12 @@ def stream_queue_enricher(
         reference = read_instruments(spark, instruments)
         append_once(queue_receipts(batches, reference, bus, run_id), path, number)
         receipts = read_loads(spark, path, _RECEIPT, only=[number])
-        append_events(accepted_envelopes(receipts), event_log, run_id)
-        append_once(rejected_records(receipts), f"{target}/{_REJECTS}", number)
-        append_once(_counts(batches, receipts), f"{target}/{_COUNTS}", number)
+        side_by_side(
+            spark,
+            lambda: append_events(accepted_envelopes(receipts), event_log, run_id),
+            lambda: append_once(rejected_records(receipts), f"{target}/{_REJECTS}", number),
+            lambda: append_once(_counts(batches, receipts), f"{target}/{_COUNTS}", number),
+        )
 
     queue = table_stream(spark, source, QUEUE_BATCH, pace)
     return start_stream(queue, enrich, target, _RECEIPTS, pace)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
+from blotter.concurrency import side_by_side
 from blotter.functions.payload import Payload
 from blotter.operators.audit import enrichment_lag
 from blotter.operators.enrichment import attach_traders
@@ -44,8 +45,11 @@ def stream_trades(
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        append_events(batch, f"{target}/{_ARCHIVE_FOLDER}", number)
-        process_events(batch, read_instruments(spark, instruments), target, number)
+        side_by_side(
+            spark,
+            lambda: process_events(batch, read_instruments(spark, instruments), target, number),
+            lambda: append_events(batch, f"{target}/{_ARCHIVE_FOLDER}", number),
+        )
 
     events = table_stream(spark, source, ENVELOPE, pace)
     return start_stream(events, process, target, _ARCHIVE_FOLDER, pace)
