@@ -34,7 +34,7 @@ from blotter.sizing import tasks_for
 
 WINDOW_WORDS = 50
 
-_BYTES_PER_TASK = 32 << 20
+_BYTES_PER_TASK = 16 << 20
 # A stretch's id has room in its low bits for a word's place within the stretch.
 _PLACE_BITS = 16
 
@@ -54,13 +54,17 @@ def _list_anchors(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in sliced(batches):
         windows = Windows.of(split_words(batch["text"]), size)
         firsts, _, anchors = windows.stretches()
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(windows.text[firsts]), "anchor": anchors})
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"].take(windows.text[firsts]), "anchor": anchors}
+        )
 
 
 @keeping_only_result
 def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
     """``doc_id, anchors``: those of a document's anchors that another document has too."""
-    anchors = materialize(texts.mapInArrow(partial(_list_anchors, size), "doc_id long, anchor long"))
+    anchors = materialize(
+        texts.mapInArrow(partial(_list_anchors, size), "doc_id long, anchor long")
+    )
     in_two = (F.min("doc_id") < F.max("doc_id")).alias("shared")
     shared = anchors.groupBy("anchor").agg(in_two).where("shared")
     kept = lookup(anchors, shared, ["anchor"], "left_semi")
@@ -77,7 +81,9 @@ def _cut_stretches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         lengths = counts[wanted] + size - 1
         content = words.joined(ranges(words.bounds[text] + start, lengths), lengths)
         origin = {name: batch[name].take(text) for name in IDENTITY}
-        yield pa.record_batch({**origin, "start": start, "anchor": anchors[wanted], "text": content})
+        yield pa.record_batch(
+            {**origin, "start": start, "anchor": anchors[wanted], "text": content}
+        )
 
 
 @keeping_only_result
@@ -89,7 +95,9 @@ def shared_stretches(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         lookup(texts, _shared_anchors(texts, size), ["doc_id"], "inner")
         .withColumn("digest", digest())
         .mapInArrow(partial(_cut_stretches, size), schema)
-        .withColumn("stretch", F.shiftleft(F.xxhash64(F.monotonically_increasing_id()), _PLACE_BITS))
+        .withColumn(
+            "stretch", F.shiftleft(F.xxhash64(F.monotonically_increasing_id()), _PLACE_BITS)
+        )
     )
 
 
@@ -100,8 +108,7 @@ def _list_windows(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         leads = windows.leads()
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(windows.text),
-                "anchor": batch["anchor"].take(windows.text),
+                **{name: batch[name].take(windows.text) for name in ("doc_id", "latest", "anchor")},
                 "window": words.ngrams(size)[0].view(np.int64),
                 "lead": leads,
                 "site": batch["stretch"].to_numpy()[windows.text] + windows.start + leads,
@@ -109,20 +116,27 @@ def _list_windows(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         )
 
 
+@keeping_only_result
 def recurring_passages(stretches: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, anchor, text`` of passages that, together, cover every window that recurs.
 
     A site is one occurrence of an anchor. Windows that are found around exactly the same sites
     overlap in the anchor, so their union is a passage that is found at all of those sites.
     """
-    schema = "doc_id long, anchor long, window long, lead long, site long"
+    distinct = materialize(
+        stretches.groupBy("anchor", "text").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.max("doc_id").alias("latest"),
+            F.min_by("stretch", "doc_id").alias("stretch"),
+        )
+    )
+    schema = "doc_id long, latest long, anchor long, window long, lead long, site long"
     recurring = (
-        stretches.select("doc_id", "anchor", "stretch", "text")
-        .mapInArrow(partial(_list_windows, size), schema)
+        distinct.mapInArrow(partial(_list_windows, size), schema)
         .groupBy("anchor", "window", "lead")
         .agg(
             F.min("doc_id").alias("owner"),
-            F.max("doc_id").alias("latest"),
+            F.max("latest").alias("latest"),
             F.min_by("site", "doc_id").alias("site"),
             F.bit_xor(F.xxhash64("doc_id", "site")).alias("sites"),
         )
@@ -140,7 +154,7 @@ def recurring_passages(stretches: DataFrame, size: int = WINDOW_WORDS) -> DataFr
         )
     )
     words = F.slice(F.split("text", " "), "from_word", "n_words")
-    located = stretches.join(materialize(extents), ["doc_id", "stretch"])
+    located = distinct.join(materialize(extents), ["doc_id", "stretch"])
     return located.select("doc_id", "anchor", F.concat_ws(" ", words).alias("text"))
 
 
@@ -157,7 +171,9 @@ def _routed(rows: DataFrame, crowded: DataFrame, size: int, shards: int) -> Data
         rows = (
             lookup(rows, crowded, ["anchor"])
             .withColumn("words", words)
-            .withColumn("offset", F.explode_outer(F.sequence(F.lit(0), F.array_size("words") - size)))
+            .withColumn(
+                "offset", F.explode_outer(F.sequence(F.lit(0), F.array_size("words") - size))
+            )
             .withColumn("text", F.when(F.col("crowded"), window).otherwise(F.col("text")))
             .withColumn("start", F.col("start") + F.zeroifnull(offset))
         )
@@ -221,7 +237,7 @@ def find_repeats(
     if not 0 < size < (1 << _PLACE_BITS) - MOST_WINDOWS:
         raise ValueError(f"a window cannot have {size} words")
     stretches = shared_stretches(docs, size)
-    passages = materialize(recurring_passages(stretches, size))
+    passages = recurring_passages(stretches, size)
     volume = F.sum(F.length("text")).alias("volume")
     shards = (passages.agg(volume).first()[0] or 0) // automata.characters + 1
     large = passages.groupBy("anchor").agg(volume).where(F.col("volume") > 10 * automata.characters)
