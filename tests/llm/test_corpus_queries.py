@@ -38,9 +38,12 @@ def test_query_reports_on_every_document(spark, small_data, query):
 
 def test_toxicity_on_held_out_documents(spark, large_data):
     scored = queries.toxicity_scores(spark, large_data).where("held_out")
-    outcomes = bag(scored.join(load(spark, large_data, "labels"), "doc_id"), "toxic", "predicted")
-    assert outcomes[1, 1] >= 19 * outcomes[1, 0] and outcomes[0, 0] >= 99 * outcomes[0, 1]
-    assert outcomes[1, 1] > 50
+    labelled = scored.join(load(spark, large_data, "labels"), "doc_id").collect()
+    outcomes = bag([(row.toxic, row.predicted) for row in labelled])
+    assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 99 * outcomes[0, 1]
+    # Some junk is labelled toxic although no insult is left in its text. Prose has no such excuse.
+    in_prose = bag([(row.toxic, row.predicted) for row in labelled if row.quality == 1])
+    assert in_prose[1, 1] > 50 and in_prose[1, 0] == 0
 
 
 def test_weak_quality_agrees_with_labels_that_it_never_saw(spark, medium_data):
