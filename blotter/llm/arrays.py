@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text that a task works on at a time. Its working arrays are some tens of times larger.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -80,3 +80,5 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         for rows in slices(batch[column]):
             yield batch[rows]
+    # The worker outlives its task, and would otherwise sit on this memory while the heap grows.
+    pa.default_memory_pool().release_unused()
