@@ -1,11 +1,12 @@
 """Deciding by their decimal digits between numbers that doubles cannot tell apart."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ZERO = "0"
+_ZERO, _AFTER_NINE = "0", ":"
 
 
 def significant_digits(number: Column) -> Column:
@@ -33,14 +34,13 @@ def product_digits(first: Column, second: Column) -> Column:
     return F.transform(F.array(F.array(*lowest_first).cast("array<array<int>>")), multiply)[0]
 
 
-def sign_of_excess(digits: Column, bound: Decimal) -> Column:
-    """-1, 0 or 1 as the number with these significant digits is below, at or above ``bound``.
+def compare_close(digits: Column, relation: Callable[..., Column], bound: Decimal) -> Column:
+    """Whether the number with these significant digits stands in the relation to ``bound``.
 
     The number must be so close to the bound that only a power of ten between them can make their
-    first digits 9 and 1.
+    first digits 9 and 1. Otherwise the digits sort as text does.
     """
     limit = "".join(map(str, bound.as_tuple().digits)).strip(_ZERO)
-    across_a_power = {"1": "9", "9": "1"}.get(limit[:1], "none")
-    by_digits = F.when(digits > limit, 1).when(digits < limit, -1).otherwise(0)
-    outward = -1 if bound < 0 else 1
-    return by_digits * F.when(digits.startswith(across_a_power), -outward).otherwise(outward)
+    if across_a_power := {"1": ("^9", _ZERO), "9": ("^1", _AFTER_NINE)}.get(limit[:1]):
+        digits = F.regexp_replace(digits, *across_a_power)
+    return relation(limit, digits) if bound < 0 else relation(digits, limit)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.columns import ColumnOrName, any_of, as_column, compute_once, holds
-from blotter.functions.digits import sign_of_excess, significant_digits
+from blotter.functions.digits import compare_close, significant_digits
 from blotter.functions.money import read_amount
 from blotter.functions.text import non_empty
 from blotter.schemas import AMOUNT
@@ -233,12 +233,12 @@ class Json:
         if sign not in COMPARISONS:
             raise ValueError(f"unknown comparison: {sign!r}")
         relation, rough_bound = COMPARISONS[sign], float(bound)
-        excess = sign_of_excess(significant_digits(self._as("string")), Decimal(str(bound)))
+        digits = significant_digits(self._as("string"))
         return (
             F.when(~self.is_a("number"), False)
             .when(self._as("double") > rough_bound, relation(1, 0))
             .when(self._as("double") < rough_bound, relation(0, 1))
-            .otherwise(holds(relation(excess, 0)))
+            .otherwise(holds(compare_close(digits, relation, Decimal(str(bound)))))
         )
 
     def is_one_of(self, constants: Sequence[Constant]) -> Column:

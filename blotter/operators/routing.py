@@ -1,5 +1,6 @@
 """Filtering, routing and reshaping events by their content."""
 
+import operator
 from collections.abc import Mapping
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter import policy
 from blotter.functions.columns import any_of, compute_once, present_values
 from blotter.functions.contracts import Contract
-from blotter.functions.digits import product_digits, sign_of_excess, significant_digits
+from blotter.functions.digits import compare_close, product_digits, significant_digits
 from blotter.functions.patterns import Pattern, envelope_matches, event_matches, needs_payload
 from blotter.functions.payload import Json, Number, Payload, with_payload
 from blotter.operators.ordering import number_rows
@@ -72,7 +73,7 @@ def worth_more_than(trade: Json, minimum: Number) -> Column:
     excess = F.nanvl(quantity.double * price.double, F.lit(0.0)) - float(minimum)
     too_close = F.abs(excess) < abs(float(minimum)) * _PRODUCT_TOLERANCE
     digits = product_digits(significant_digits(quantity.text), significant_digits(price.text))
-    exactly = F.when(too_close, sign_of_excess(digits, Decimal(str(minimum))) > 0)
+    exactly = F.when(too_close, compare_close(digits, operator.gt, Decimal(str(minimum))))
     return F.coalesce(exactly, excess > 0, F.lit(False))
 
 
