@@ -35,6 +35,7 @@ from blotter.llm.arrays import (
 )
 from blotter.llm.documents import texts_of
 from blotter.llm.pieces import ID_TYPE, SPLIT_PATTERN, PieceEncoder
+from blotter.llm.splitting import aligned_split_pattern
 
 _NONE = -1
 
@@ -150,9 +151,11 @@ class _Replay:
         return self.token[remaining].astype(ID_TYPE), remaining.searchsorted(self.bounds)
 
 
-def encode_pieces(vocabulary: Vocabulary, pieces: pa.StringArray) -> pa.ListArray:
-    """The ids of each string, from one replay over the words of all of them."""
-    split, words, counts = regex.compile(SPLIT_PATTERN).findall, [], []
+def encode_pieces(
+    vocabulary: Vocabulary, pieces: pa.StringArray, pattern: str = SPLIT_PATTERN
+) -> pa.ListArray:
+    """The ids of each string, from one replay over the matches of ``pattern`` in all of them."""
+    split, words, counts = regex.compile(pattern).findall, [], []
     for rows in slices(pieces, 1 << 16):
         matches = [split(piece) for piece in pieces[rows].to_numpy(zero_copy_only=False)]
         words.append(pa.array(list(chain.from_iterable(matches)), pa.binary()))
@@ -189,9 +192,10 @@ def encode_documents(
     A null or empty text has no ids. There are no special tokens: their spellings are encoded as any
     other text. ``round_trip`` adds ``decoded``, the bytes that the ids stand for, in the same pass.
     """
+    replay = partial(encode_pieces, vocabulary, pattern=aligned_split_pattern())
 
     def encode_by_replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in PieceEncoder(partial(encode_pieces, vocabulary)).encode(batches):
+        for batch in PieceEncoder(replay).encode(batches):
             if round_trip:
                 batch = batch.append_column("decoded", _decode(vocabulary, batch["ids"]))
             yield batch

@@ -33,17 +33,14 @@ def _as_ranges(characters: set[str]) -> str:
 
 
 @cache
-def aligned_split_pattern() -> tuple[str, str]:
-    """``SPLIT_PATTERN`` such that ``regex`` reads it as tiktoken does, and where the two differ.
-
-    The second is the content of a character class, and empty if both know the same characters.
-    """
+def aligned_split_pattern() -> str:
+    """``SPLIT_PATTERN``, written so that the ``regex`` package reads it as tiktoken does."""
     points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
-    characters, pattern, disputed = points.tobytes().decode("utf-32-le"), SPLIT_PATTERN, set()
+    characters, pattern = points.tobytes().decode("utf-32-le"), SPLIT_PATTERN
     for name in _CLASSES:
         own, wanted = set(regex.findall(name, characters)), _matched_by_tiktoken(name, characters)
         aligned = f"[{name}{_as_ranges(wanted - own)}]"
         if own - wanted:
             aligned = f"[{aligned}--[{_as_ranges(own - wanted)}]]"
-        pattern, disputed = pattern.replace(name, aligned), disputed | own ^ wanted
-    return f"(?V1){pattern}", _as_ranges(disputed)
+        pattern = pattern.replace(name, aligned)
+    return f"(?V1){pattern}"

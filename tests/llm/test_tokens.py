@@ -68,6 +68,31 @@ def test_forgetting_pieces_changes_nothing(ranks):
     assert [batch["ids"].to_pylist() for batch in batches] == [[packed(e), b""] for e in expected]
 
 
+def every_character():
+    """The first four planes of Unicode, each character where its class decides a split."""
+    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    settings = [f"a{chr(point)}'s {chr(point)} \n" for point in points]
+    return [(start, "".join(settings[start : start + 256])) for start in range(0, len(points), 256)]
+
+
+def test_every_character_is_split_as_by_the_library(spark, ranks):
+    rows, encode = every_character(), library_encoder(ranks).encode_ordinary
+    encoded = bpe.encode_documents(table(spark, rows), bpe.Vocabulary.from_ranks(ranks))
+    found = dict(encoded.select("doc_id", "ids").collect())
+    assert [key for key, text in rows if found[key] != packed(encode(text))] == []
+
+
+def test_every_character_is_stored_as_the_library_encodes_it(spark, target):
+    rows, path = every_character(), tokenizer_path(TOKENIZER_FILE)
+    write_token_files(table(spark, rows), target, path, end_id=0)
+    found = dict(read_token_files(spark, target).select("doc_id", "ids").collect())
+    encodings = Tokenizer.from_file(path).encode_batch_fast(
+        [text for _, text in rows], add_special_tokens=False
+    )
+    expected = {key: packed([*encoding.ids, 0]) for (key, _), encoding in zip(rows, encodings)}
+    assert [key for key in expected if found[key] != expected[key]] == []
+
+
 def test_documents_encode_as_by_the_library_and_decode_to_their_text(spark, ranks):
     vocabulary, encode = bpe.Vocabulary.from_ranks(ranks), library_encoder(ranks).encode_ordinary
     encoded = bpe.encode_documents(table(spark, TRICKY_ROWS), vocabulary, round_trip=True)
