@@ -13,6 +13,7 @@ Filters that lose no link decide which pairs are counted at all:
 - texts that are already connected need no further link.
 
 By the last rule a large group of near copies is joined through a few hubs, not by all its pairs.
+``similar_pairs`` and ``count_links`` do without that rule, and so find every link.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,8 @@ from blotter.scratch import keeping_only_result, materialize
 # So many members of a bucket are compared with the rest at first; four times as many each time.
 _FIRST_PROBES = 64
 _PARITY_WORDS = 32
+# Where all links are wanted, a bucket is compared in blocks of about so many members.
+_BLOCK_MEMBERS = 256
 # A head has one shingle to spare for so many of the set, and one more.
 _SURPLUS = 14
 
@@ -218,41 +221,124 @@ def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-@keeping_only_result
-def _connect(texts: DataFrame, screened: DataFrame, rule: Similarity) -> DataFrame:
-    """``digest, component`` of the texts that may link."""
-    firsts = screened.where("may_link").select(*IDENTITY, "size").distinct()
-    nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
-    schema = "node long, segments array<array<long>>, parity array<long>"
-    sets = materialize(
-        lookup(perhaps_among(texts, nodes, "doc_id"), nodes, IDENTITY, "inner")
-        .select("node", "text")
-        .distinct()
-        .mapInArrow(partial(_cut_sets, rule), schema)
-    )
+class _Linkable:
+    """The distinct texts that may link, stored as numbered ``nodes`` and their shingle sets."""
 
-    def links_between(members: DataFrame, probes: DataFrame) -> DataFrame:
-        pairs = materialize(_candidates(members, probes, rule))
+    def __init__(self, texts: DataFrame, screened: DataFrame, rule: Similarity):
+        firsts = screened.where("may_link").select(*IDENTITY, "size").distinct()
+        self.nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
+        schema = "node long, segments array<array<long>>, parity array<long>"
+        self._rule = rule
+        self._sets = materialize(
+            lookup(perhaps_among(texts, self.nodes, "doc_id"), self.nodes, IDENTITY, "inner")
+            .select("node", "text")
+            .distinct()
+            .mapInArrow(partial(_cut_sets, rule), schema)
+        )
+
+    def members(self) -> DataFrame:
+        """The nodes in their buckets, each still a component of its own."""
+        buckets = _buckets(self.nodes, _segments(self._sets), self._rule)
+        return buckets.withColumn("component", F.col("node"))
+
+    def with_parity(self, members: DataFrame) -> DataFrame:
+        return members.join(self._sets.select("node", "parity"), "node")
+
+    def links_between(self, members: DataFrame, probes: DataFrame) -> DataFrame:
+        """``a, b, sizes, overlap`` of the links between members and the probes of their buckets."""
+        pairs = materialize(_candidates(members, probes, self._rule))
         paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-        counted = overlaps(pairs, _segments(perhaps_among(sets, paired, "node")))
-        linked = rule.suffices(F.col("overlap"), F.col("sizes"), F.lit(0))
-        return materialize(counted.where(linked).select("a", "b"))
+        counted = overlaps(pairs, _segments(perhaps_among(self._sets, paired, "node")))
+        linked = self._rule.suffices(F.col("overlap"), F.col("sizes"), F.lit(0))
+        return materialize(counted.where(linked))
+
 
-    members = _buckets(nodes, _segments(sets), rule).withColumn("component", F.col("node"))
-    links = links_between(members, _hubs(members))
+@keeping_only_result
+def _connect(texts: DataFrame, screened: DataFrame, rule: Similarity) -> DataFrame:
+    """``digest, component`` of the texts that may link."""
+    linkable = _Linkable(texts, screened, rule)
+    members = linkable.members()
+    links = linkable.links_between(members, _hubs(members))
     components, quota = connected_components(links), _FIRST_PROBES
     while True:
         members = materialize(_with_probes(_in_components(members, components), quota, rule))
         if members.isEmpty():
-            return _in_components(nodes, components).select("digest", "component")
-        detailed = members.join(sets.select("node", "parity"), "node")
-        more = links_between(detailed, detailed.where("probes"))
+            return _in_components(linkable.nodes, components).select("digest", "component")
+        detailed = linkable.with_parity(members)
+        more = linkable.links_between(detailed, detailed.where("probes"))
         if not more.isEmpty():
             links = links.unionByName(more)
             components = connected_components(links)
         members, quota = members.where(~F.col("probes")).drop("probes"), 4 * quota
 
 
+def _block_against_block(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two sides on which each pair of a bucket's blocks is a bucket, so that none is large."""
+    own, other, blocks = F.col("own"), F.col("other"), F.col("blocks")
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_MEMBERS).alias("blocks"))
+    dealt = lookup(members, sizes, ["bucket"]).withColumn("own", F.pmod(F.xxhash64("node"), blocks))
+    cell = F.array("bucket", F.least(own, other), F.greatest(own, other))
+
+    def facing(first: Column, last: Column) -> DataFrame:
+        spread = dealt.withColumn("other", F.explode(F.sequence(first, last)))
+        return spread.withColumn("bucket", cell).select(*members.columns)
+
+    return facing(own, blocks - 1), facing(F.lit(0), own)
+
+
+@keeping_only_result
+def _all_links(texts: DataFrame, screened: DataFrame, rule: Similarity) -> DataFrame:
+    """``a, b, sizes, overlap`` of every link between two texts, given by their ``IDENTITY``."""
+    linkable = _Linkable(texts, screened, rule)
+    links = linkable.links_between(*_block_against_block(linkable.with_parity(linkable.members())))
+    for end in "ab":
+        names = linkable.nodes.select(F.col("node").alias(end), F.struct(*IDENTITY).alias("name"))
+        links = lookup(links, names, [end], "inner").withColumn(end, F.col("name")).drop("name")
+    return links
+
+
+@keeping_only_result
+def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """``doc_id, other_id, overlap, jaccard`` of every link between different texts, once.
+
+    A text stands for all its exact copies, under their smallest id, and the smaller id comes first.
+    Texts without words link with nothing. The result is as large as the links are many, so to
+    remove duplicates use ``near_duplicate_groups``, which needs only a few of them.
+    """
+    texts, overlap = texts_of(docs).withColumn("digest", digest()), F.col("overlap")
+    ids = F.sort_array(F.array("a.doc_id", "b.doc_id"))
+    return _all_links(texts, _screen(texts, rule), rule).select(
+        ids[0].alias("doc_id"),
+        ids[1].alias("other_id"),
+        overlap,
+        (overlap / (F.col("sizes") - overlap)).alias("jaccard"),
+    )
+
+
+@keeping_only_result
+def count_links(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """``doc_id, text_id, n_links`` for every row: how many other rows it links with.
+
+    Exact copies are counted without being paired. ``text_id`` is the id under which the row's text
+    appears in ``similar_pairs``.
+    """
+    texts = texts_of(docs).withColumn("digest", digest())
+    screened = _screen(texts, rule)
+    classes = materialize(
+        screened.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("rows"))
+    )
+    both_ways = F.stack(F.lit(2), "a.digest", "b.digest", "b.digest", "a.digest")
+    ends = _all_links(texts, screened, rule).select(both_ways.alias("digest", "partner"))
+    reached = (
+        lookup(ends, classes, ["digest"], "inner")
+        .groupBy(F.col("partner").alias("digest"))
+        .agg(F.sum("rows").alias("reached"))
+    )
+    n_links = F.when(F.col("size") > 0, F.col("rows") - 1 + F.zeroifnull("reached")).otherwise(0)
+    counted = lookup(screened, lookup(classes, reached, ["digest"]), ["digest"])
+    return counted.select("doc_id", "text_id", n_links.alias("n_links"))
+
+
 @keeping_only_result
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """``doc_id, digest, n_shingles, component_id, group_size, leads`` for every row.

@@ -53,6 +53,14 @@ def jaccard_groups(docs: list[tuple], size: int = 5, percent: int = 80) -> list[
     return [(doc[0], len(own), min(met, default=None)) for doc, own, met in zip(docs, sets, ids)]
 
 
+def jaccard_links(docs: list[tuple]) -> list[tuple]:
+    """``row, other row, overlap, union`` of every link, at five words and 80 percent."""
+    sets = list(enumerate(shingles_of(text, 5) for _, text in docs))
+    counted = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(sets, 2))
+    pairs = ((a, b, common, sizes - common) for a, b, common, sizes in counted if common)
+    return [pair for pair in pairs if 100 * pair[2] >= 80 * pair[3]]
+
+
 def distance_within(item: list, text: list) -> int:
     """The edit distance from the item to the closest stretch of the text."""
     costs = [0] * (len(text) + 1)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -86,6 +87,27 @@ def test_large_groups_need_few_comparisons_whether_they_link_or_not(spark, compa
     assert sum(compared) < 10_000 and sum(compared[1:]) < 1000
 
 
+def test_all_links_equal_brute_force_when_buckets_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_MEMBERS", 4)
+    rows = [(key, numbered(key % 40, 104 + key % 50)) for key in range(230)]
+    rows += [(300, f"{prose(901)} more"), (301, "SOLITARY"), (302, ""), *ODD_ROWS]
+    links = brute_force.jaccard_links(rows)
+    first = {text: key for key, text in reversed(rows)}
+    pairs = {
+        (*sorted([first[rows[a][1]], first[rows[b][1]]]), overlap, overlap / union)
+        for a, b, overlap, union in links
+        if rows[a][1] != rows[b][1]
+    }
+    assert bag(jaccard.similar_pairs(table(spark, rows))) == bag(list(pairs))
+    degrees = Counter(end for link in links for end in link[:2])
+    counted = bag(jaccard.count_links(table(spark, rows)), "doc_id", "n_links")
+    assert counted == bag([(key, degrees[row]) for row, (key, _) in enumerate(rows)])
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert jaccard.count_links(table(spark, [])).count() == 0
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(2, prose(1)), (1, f"{prose(1)} too"), (3, prose(1)), (4, ""), *ODD_ROWS]
     expected = [(1, f"{prose(1)} too"), (4, ""), *dict.fromkeys(ODD_ROWS)]
