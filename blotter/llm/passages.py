@@ -11,6 +11,7 @@
 Routing by anchor is what keeps the work linear: no text meets an automaton that cannot match it.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import bounds_of, ranges, sliced
-from blotter.llm.documents import IDENTITY, digest, texts_of
+from blotter.llm.documents import IDENTITY, beside, digest, texts_of, with_text
 from blotter.llm.stretches import MOST_WINDOWS, Windows
 from blotter.llm.words import split_words
 from blotter.operators.keyed import lookup
@@ -37,6 +38,7 @@ WINDOW_WORDS = 50
 _BYTES_PER_TASK = 16 << 20
 # A stretch's id has room in its low bits for a word's place within the stretch.
 _PLACE_BITS = 16
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 @dataclass(frozen=True)
@@ -282,3 +284,32 @@ def remove_repeats(
     return marked.drop("digest").mapInArrow(
         _cut_out, "doc_id long, n_words long, n_removed long, text string"
     )
+
+
+def _text_around(text: str, repeats: list[dict[str, int]]) -> str:
+    edges = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+    pieces, reached = [], 0
+    for start, end in sorted(map(itemgetter("start", "end"), repeats)):
+        pieces.append(text[reached : edges[start]])
+        reached = max(reached, edges[end])
+    return "".join(pieces) + text[reached:]
+
+
+def trim_documents(
+    docs: DataFrame, size: int = WINDOW_WORDS, automata: Automata = Automata()
+) -> DataFrame:
+    """All documents with all their columns, less the words that ``remove_repeats`` removes.
+
+    A word takes the white space after it along; all other white space, and so the lines and
+    paragraphs, stay. Documents without a repeat, null texts among them, are left as they are.
+    """
+
+    @F.arrow_udf("string")
+    def trimmed(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), repeats.to_pylist())
+        return pa.array([text and _text_around(text, spans) for text, spans in rows], pa.string())
+
+    row, repeats = F.col("row"), F.col("repeats")
+    text = trimmed(F.when(repeats.isNotNull(), row.text), repeats)
+    rows = F.when(repeats.isNull(), row).otherwise(with_text(docs, row, text))
+    return beside(docs, find_repeats(docs, size, automata)).select(F.inline(F.array(rows)))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from blotter.llm.passages import Automata, remove_repeats
+from blotter.llm.passages import Automata, remove_repeats, trim_documents
 from tests.llm import brute_force
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, prose, table
 
@@ -49,5 +49,19 @@ def test_a_tangle_of_overlapping_repeats_equals_brute_force(spark, size, automat
     assert bag(kept) == bag(brute_force.without_repeats(rows, size))
 
 
+def test_trimmed_documents_keep_their_layout_and_columns(spark):
+    passage = prose(1, 120)
+    changed = {
+        f"  Títle\n\n{passage}\nfirst\tline\n": "  Títle\n\nfirst\tline\n",
+        f"{passage} between\r\n{passage}": "between\r\n",
+        passage.replace(" ", "\n"): "",
+    }
+    before, after = (list(enumerate(side, 2)) * 2 for side in (changed, changed.values()))
+    untouched = [(1, f"{passage}\n\n"), *ODD_ROWS]
+    trimmed = trim_documents(table(spark, before + untouched))
+    assert bag(trimmed) == bag(table(spark, after + untouched))
+    assert trimmed.columns == table(spark, []).columns
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, [])).count() == 0
