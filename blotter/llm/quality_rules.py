@@ -204,7 +204,18 @@ def judge_quality(
     false_rejection: float = 0.05,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """Measure all documents, calibrate on the labelled ones, and give each its verdict."""
+    """Measure all documents, calibrate on the labelled ones, and give each its verdict.
+
+    Null and empty texts fail the base rule. Labels with a null id or quality are ignored.
+    """
     measures = materialize(measure_texts(docs, stratum))
     cutoffs = calibrate(measures, labels, rules, false_rejection, confidence)
-    return apply_cutoffs(measures, cutoffs, rules).drop("text_hash")
+    return apply_cutoffs(measures, cutoffs, rules)
+
+
+def drop_rejected(docs: DataFrame, verdicts: DataFrame, stratum: Column) -> DataFrame:
+    """The documents less those that ``judge_quality``, given the same ``stratum``, did not keep."""
+    keys = {"doc_id": doc_id(), "stratum": stratum, "text_hash": F.xxhash64(whole_text())}
+    rejected = materialize(verdicts.where(~F.col("kept")).select(*keys).distinct())
+    packed = docs.select(*keys.values(), F.struct("*")).toDF(*keys, "row")
+    return lookup(packed, rejected, list(keys), "left_anti").select("row.*")

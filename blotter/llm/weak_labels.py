@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import bounds_of, bytes_of, owners_of, run_starts, sliced
-from blotter.llm.documents import texts_of
+from blotter.llm.documents import in_small_batches, texts_of, whole_text
 from blotter.llm.linear import LinearScorer, fit_scorer, training_examples
 from blotter.llm.logistic import SparseRows, sigmoid
 from blotter.llm.words import Words, fingerprints, mix, split_words
@@ -194,6 +194,10 @@ class QualityClassifier:
     label_model: LabelModel
     scorer: LinearScorer
 
+    def score(self, text: Column) -> Column:
+        """The probability that a text is good; 0 for one without words."""
+        return F.when(text.rlike(r"[^\x20\x09-\x0D]"), self.scorer.score(text)).otherwise(0.0)
+
 
 def train_quality(
     docs: DataFrame,
@@ -223,7 +227,10 @@ def train_quality(
 
 def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     """``doc_id, score, kept``. A null, empty or blank text scores 0."""
-    text = F.col("text")
-    score = F.when(text.rlike(r"[^\x20\x09-\x0D]"), classifier.scorer.score(text)).otherwise(0.0)
-    scored = texts_of(docs).select("doc_id", score.alias("score"))
+    scored = texts_of(docs).select("doc_id", classifier.score(F.col("text")).alias("score"))
     return scored.withColumn("kept", F.col("score") >= THRESHOLD)
+
+
+def drop_low_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
+    """The documents that ``score_quality`` keeps. Null, empty and blank texts go."""
+    return in_small_batches(docs).where(classifier.score(whole_text()) >= THRESHOLD)

@@ -104,6 +104,9 @@ def test_quality_is_learned_without_labels(spark):
     odd = weak_labels.score_quality(table(spark, ODD_ROWS), classifier).collect()
     assert len(odd) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in odd)
     assert {row.score for row in odd if row.doc_id in (9001, 9002, 9003)} == {0}
+    mixed = table(spark, corpus(range(1000, 1010)) + ODD_ROWS[:3])
+    good = table(spark, corpus(key for key in range(1000, 1010) if key % 5))
+    assert bag(weak_labels.drop_low_quality(mixed, classifier)) == bag(good)
 
 
 def test_quality_of_an_empty_table(spark):
