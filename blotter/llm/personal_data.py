@@ -1,10 +1,11 @@
 """Finding personal data by bootstrapping from certain cases, in Spark SQL alone.
 
 Validated expressions find e-mail addresses, IP addresses, card numbers and phone numbers. These are
-the seeds. The words around any identifier-like token form lexical patterns, and patterns and tokens
-form a bipartite graph over the whole corpus. A pattern is as reliable as the tokens it surrounds,
-and a token as the best pattern that surrounds it; a few iterations carry the confidence from the
-seeds to identifiers that no expression describes. See Agichtein and Gravano, "Snowball" (2000).
+the seeds, along with access keys and values that a text itself names, as in ``password: ...``. The
+words around any identifier-like token form lexical patterns, and patterns and tokens form a
+bipartite graph over the whole corpus. A pattern is as reliable as the tokens it surrounds, and a
+token as the best pattern that surrounds it; a few iterations carry the confidence from the seeds to
+identifiers that no expression describes. See Agichtein and Gravano, "Snowball" (2000).
 """
 
 from collections.abc import Callable
@@ -13,13 +14,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.documents import IDENTITY, beside, digest, doc_id, whole_text, with_text
+from blotter.llm.documents import (
+    IDENTITY,
+    beside,
+    digest,
+    doc_id,
+    perhaps_among,
+    whole_text,
+    with_text,
+)
 from blotter.llm.expressions import let, running
 from blotter.operators.keyed import lookup
 from blotter.scratch import keeping_only_result, materialize
 
 DISCOVERED = "identifier"
 
+# Names under which forms and settings give credentials and official numbers.
+FIELD_NAMES = "api.?key|access.?key|iban|passport|passwd|password|secret|ssn|token"
+# The published shapes of access keys for common cloud, code hosting and chat services.
+KEY_FORMATS = r"(?:AKIA|ASIA)[A-Z0-9]{16}|AIza[\w-]{35}|gh[opsu]_\w{36}|xox[bp]-[\w-]{10,}"
+
 _CONTEXT_CHARACTERS = 48
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -83,25 +97,43 @@ class Bootstrap:
     if it also surrounded ``doubt`` tokens that are certainly harmless, so that luck with a few
     seeds proves nothing. A token needs ``threshold`` to count as personal data and to vouch for
     other patterns.
+
+    Where most tokens are personal, even "the" looks precise. So a pattern takes part only if a
+    token stands beside its words at ``least_yield`` of their occurrences in the corpus. A token is
+    a seed if it has one of the ``key_formats``, or follows one of the lower-case ``field_names``
+    and ``:`` or ``=``. Both are regular expressions.
     """
 
     iterations: int = 3
     threshold: float = 0.7
     doubt: float = 3.0
+    least_yield: float = 0.01
+    field_names: str = FIELD_NAMES
+    key_formats: str = KEY_FORMATS
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The two words before a token, the word before it, and the words on both sides."""
+    """The two words before a token, the word before it, and the words on both sides.
+
+    A word is a run of letters, and the signs around it belong to the ``pattern``. The ``cue`` is a
+    hash of the words before the token or, without any, of the word after it.
+    """
 
     def plain(words: Column) -> Column:
         return F.regexp_replace(F.regexp_replace(F.lower(words), "[0-9]+", "0"), r"\s+", " ")
 
+    def with_cue(form: Column, place: Column) -> Column:
+        words = F.regexp_extract_all(form, F.lit(r"\p{L}+"), 0)
+        cue = F.xxhash64(F.slice(words, 1, F.when(place == 0, 2).otherwise(1)))
+        return F.when(form.rlike(r"\p{L}"), F.struct(form.alias("pattern"), cue.alias("cue")))
+
     def combine(left: Column) -> Column:
-        one, two = (F.regexp_extract(left, rf"(?<!\S)(?:\S++ ?){{{n}}}\z", 0) for n in (1, 2))
+        word = r"(?<!\p{L})\p{L}++\P{L}*+"
+        one, two = (F.regexp_extract(left, rf"(?:{word}){{{n}}}\z", 0) for n in (1, 2))
         right = F.regexp_extract(plain(F.left(after, F.lit(_CONTEXT_CHARACTERS))), r"^ ?\S+", 0)
         slot = F.lit("{}")
         forms = F.array(F.concat(two, slot), F.concat(one, slot), F.concat(one, slot, right))
-        return F.array_distinct(F.filter(forms, lambda form: form.rlike(r"\p{L}")))
+        return F.array_distinct(F.array_compact(F.transform(forms, with_cue)))
 
     return let(plain(F.right(before, F.lit(_CONTEXT_CHARACTERS))), combine)
 
@@ -170,6 +202,53 @@ def scan_mentions(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), digest(), mentions.alias("mentions"))
 
 
+def _edges(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
+    """``value, kind, pattern, cue, is_seed``, once however many documents repeat them."""
+    edges = materialize(mentions.select("value", "kind", F.inline_outer("patterns")).distinct())
+    is_field = F.col("pattern").rlike(rf"^(?:{settings.field_names})\W*[:=]\W*\{{\}}\z")
+    is_key = F.col("value").rlike(rf"^(?:{settings.key_formats})\z")
+    known = edges.where(is_field | is_key).select("value")
+    if seeds is not None:
+        known = known.unionByName(seeds.select("value"))
+    marked = lookup(edges, known.distinct().withColumn("known", F.lit(True)), ["value"])
+    is_seed = (F.col("kind") != DISCOVERED) | F.col("known").isNotNull()
+    return materialize(marked.select(*edges.columns, is_seed.alias("is_seed")))
+
+
+def _count_cues(docs: DataFrame, cues: DataFrame) -> DataFrame:
+    """``cue, occurrences`` in the whole corpus, for the ``cues`` and perhaps some others."""
+
+    def with_previous(words: Column) -> Column:
+        return F.arrays_zip(F.array_prepend(words, "").alias("previous"), words.alias("word"))
+
+    pairs = let(F.split(F.lower(whole_text()), r"\P{L}+"), with_previous)
+    words = docs.select(F.inline(pairs)).toDF("previous", "word").where(F.col("word") != "")
+    both = F.stack(F.lit(2), F.xxhash64("word"), F.xxhash64("previous", "word"))
+    met = perhaps_among(words.select(both.alias("cue")), cues, "cue")
+    return met.groupBy("cue").agg(F.count("*").alias("occurrences"))
+
+
+def _telling_edges(
+    docs: DataFrame, mentions: DataFrame, edges: DataFrame, settings: Bootstrap
+) -> DataFrame:
+    """The edges of the patterns that could discover something and whose words announce a token."""
+    tokens = F.col("tokens")
+    hopeful = materialize(
+        edges.dropna(subset="pattern")
+        .groupBy("pattern", "cue")
+        .agg(F.count("*").alias("tokens"), F.every("is_seed").alias("spent"))
+        .where(~F.col("spent") & (tokens / (tokens + settings.doubt) >= settings.threshold))
+    )
+    beside_tokens = mentions.select(F.explode(F.array_distinct("patterns.cue")).alias("cue"))
+    telling = (
+        _count_cues(docs, hopeful)
+        .join(beside_tokens.groupBy("cue").count(), "cue")
+        .where(F.col("count") >= settings.least_yield * F.col("occurrences"))
+    )
+    patterns = lookup(hopeful, telling.select("cue"), ["cue"], "left_semi")
+    return materialize(lookup(edges, patterns.select("pattern"), ["pattern"], "left_semi"))
+
+
 def _score_patterns(edges: DataFrame, found: DataFrame | None, doubt: float) -> DataFrame:
     """``pattern, precision``, given the ``confidence`` of the tokens ``found`` so far."""
     if found is None:
@@ -183,26 +262,25 @@ def _score_patterns(edges: DataFrame, found: DataFrame | None, doubt: float) ->
 
 @keeping_only_result
 def discover_identifiers(
-    scanned: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+    docs: DataFrame,
+    scanned: DataFrame,
+    seeds: DataFrame | None = None,
+    settings: Bootstrap = Bootstrap(),
 ) -> DataFrame:
     """``value, confidence, pattern`` of the tokens that count as personal data beyond the rules.
 
-    ``seeds`` may list, as ``value``, candidate tokens that are known to be personal. An edge of the
-    graph counts once however many documents repeat it, so copies make no pattern look reliable.
+    ``scanned`` is ``scan_mentions(docs)``. ``seeds`` may list, as ``value``, candidate tokens that
+    are known to be personal. An edge of the graph counts once however many documents repeat it, so
+    copies make no pattern look reliable.
     """
     mentions = scanned.select(F.inline("mentions"))
-    seen = mentions.select("value", "kind", F.explode_outer("patterns").alias("pattern"))
-    edges = seen.distinct()
-    is_seed = F.col("kind") != DISCOVERED
-    if seeds is not None:
-        listed = seeds.select("value", F.lit(True).alias("listed")).distinct()
-        edges, is_seed = lookup(edges, listed, ["value"]), is_seed | F.col("listed").isNotNull()
-    edges = materialize(edges.select("value", "kind", "pattern", is_seed.alias("is_seed")))
+    edges = _edges(mentions, seeds, settings)
+    telling = _telling_edges(docs, mentions, edges, settings)
     candidates = edges.where(F.col("kind") == DISCOVERED)
     confidence = F.when(F.col("is_seed"), 1.0).otherwise(F.col("precision")).alias("confidence")
     found, mass = None, None
     for _ in range(max(settings.iterations, 1)):
-        patterns = _score_patterns(edges.dropna(subset="pattern"), found, settings.doubt)
+        patterns = _score_patterns(telling, found, settings.doubt)
         reliable = patterns.where(F.col("precision") >= settings.threshold)
         found = materialize(
             lookup(candidates, reliable, ["pattern"])
@@ -232,8 +310,9 @@ def find_personal_data(
     """
     scanned = materialize(scan_mentions(docs))
     candidates = scanned.select(*IDENTITY, F.inline("mentions")).where(F.col("kind") == DISCOVERED)
+    identifiers = discover_identifiers(docs, scanned, seeds, settings)
     discovered = (
-        lookup(candidates, discover_identifiers(scanned, seeds, settings), ["value"], "left_semi")
+        lookup(candidates, identifiers, ["value"], "left_semi")
         .groupBy(*IDENTITY)
         .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("discovered"))
     )

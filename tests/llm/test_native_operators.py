@@ -56,6 +56,30 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_more(spark, iteration
     assert values == {f"handle_{n}": 2 for n in range(reached)}
 
 
+def identifiers_in(spark, texts, settings=Bootstrap()):
+    found = find_personal_data(table(spark, list(enumerate(texts))), settings=settings)
+    spans = found.select("doc_id", F.inline("spans")).where("kind = 'identifier'").collect()
+    return {texts[span.doc_id][span.start : span.end] for span in spans}
+
+
+def test_named_fields_are_seeds_and_patterns_reach_across_punctuation(spark):
+    texts = [f'API_KEY = "madeup{n}" is sent as bearer : "madeup{n}"' for n in range(20)]
+    texts += ['sent as bearer : "unseen77"', 'colour = "shade500"', "a token madeup99 of thanks"]
+    assert identifiers_in(spark, texts) == {"unseen77", *(f"madeup{n}" for n in range(20))}
+
+
+def test_access_keys_need_no_context(spark):
+    key = "AKIA" + "MADEUP00" * 2
+    assert identifiers_in(spark, [key, f"part {key}0", "part AKIA500"]) == {key}
+
+
+def test_a_common_word_is_no_pattern_however_many_seeds_follow_it(spark):
+    texts = [f"{'the cat ' * 200}{prose(n, 1)} the user{n}@example.org" for n in range(30)]
+    texts += [f"ring the 10.0.0.{n}" for n in range(30)] + ["buy the model500", "ring the desk4711"]
+    assert identifiers_in(spark, texts, Bootstrap(least_yield=0.05)) == {"desk4711"}
+    assert identifiers_in(spark, texts, Bootstrap(least_yield=0)) == {"desk4711", "model500"}
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     changed = {
         "﻿🙂 a@b.org﻿, 10.0.0.1!": "﻿🙂 [EMAIL]﻿, [IP]!",
@@ -123,6 +147,13 @@ def test_verdicts_keep_prose_and_reject_junk(spark):
     assert judge_quality(table(spark, []), labels, F.col("lang")).count() == 0
 
 
+def test_rejected_documents_go_even_if_a_kept_one_has_their_id(spark):
+    good = [(1, prose(1)), (1, prose(1)), (None, prose(2))]
+    docs = table(spark, [*good, (1, "too short"), (None, None), (3, "echo " * 60)])
+    verdicts = judge_quality(docs, spark.createDataFrame([], "doc_id long, quality int"), docs.lang)
+    assert bag(quality_rules.drop_rejected(docs, verdicts, docs.lang)) == bag(table(spark, good))
+
+
 @pytest.mark.parametrize("shards", [1, 40, 2**31 - 1])
 def test_the_jump_hash_is_the_published_one(spark, shards):
     draw = random.Random(shards)
